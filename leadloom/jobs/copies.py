@@ -1,0 +1,34 @@
+"""Plain copies of tables: leads for spreadsheets, and paid orders out of a database."""
+
+import logging
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from leadloom.functions.text import clean_text_columns
+from leadloom.sinks.exports import Export, export_table
+from leadloom.sources.database import DatabaseTable
+from leadloom.sources.tables import Sources
+
+log = logging.getLogger(__name__)
+
+SNAPSHOT_COLUMNS = ("order_id", "phone", "order_date", "price", "package_id", "customer_name")
+
+
+def export_leads(leads: DataFrame, output: str, run_time: datetime) -> Export:
+    """Write all leads, free of control characters, as CSV to `<output>/leads_<stamp>`."""
+    export = export_table(clean_text_columns(leads), output, "leads", run_time, "csv")
+    log.info("Wrote %d leads to %s", export.row_count, export.path)
+    return export
+
+
+def snapshot_paid_orders(
+    spark: SparkSession, orders: DatabaseTable, output: str, run_time: datetime
+) -> Export:
+    """Copy the paid orders of a database table, in parallel, to `<output>/paid_orders_<stamp>`."""
+    database = Sources(spark, purchases=orders)
+    database.check({"purchases": SNAPSHOT_COLUMNS})
+    paid = database.purchases.where("price > 0").select(*SNAPSHOT_COLUMNS)
+    export = export_table(paid, output, "paid_orders", run_time)
+    log.info("Copied %d paid orders from %s to %s", export.row_count, orders.table, export.path)
+    return export

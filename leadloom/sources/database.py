@@ -1,0 +1,62 @@
+"""Parallel reads from a relational database over JDBC."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A database table, read in `slices` ranges of its integer `id_column` at once.
+
+    `options` are Spark's JDBC options, such as `url`, `user` and `password`. They come from the
+    caller and are never printed. Filters and column choices are pushed into the database.
+    """
+
+    options: Mapping[str, str] = field(repr=False)
+    table: str
+    id_column: str
+    slices: int = 8
+    # Where the ids are expected to lie; by default the database is asked. The outer slices are
+    # open-ended and the first takes null ids, so bounds decide only how even the slices are.
+    bounds: tuple[int, int] | None = None
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        rows = self.scan(spark)
+        present = set(rows.columns)
+        return rows.select(
+            *[
+                (F.col(column.name) if column.name in present else F.lit(None))
+                .cast(column.dataType)
+                .alias(column.name)
+                for column in schema
+            ]
+        )
+
+    def columns(self, spark: SparkSession) -> list[str]:
+        return [name.lower() for name in self._reader(spark).load(dbtable=self.table).columns]
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The table with the database's own types and its column names in lower case."""
+        lower, upper = self.bounds or self._id_range(spark)
+        rows = self._reader(spark).load(
+            dbtable=self.table,
+            partitionColumn=self.id_column,
+            lowerBound=str(lower),
+            upperBound=str(upper),
+            numPartitions=str(self.slices),
+        )
+        return rows.toDF(*[name.lower() for name in rows.columns])
+
+    def _id_range(self, spark: SparkSession) -> tuple[int, int]:
+        query = f"SELECT MIN({self.id_column}) AS lo, MAX({self.id_column}) AS hi FROM {self.table}"
+        lower, upper = self._reader(spark).load(query=query).first()
+        return int(lower or 0), int(upper or 0)
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**{**_DEFAULT_OPTIONS, **self.options})
