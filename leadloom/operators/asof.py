@@ -11,56 +11,45 @@ or time are ignored; probes must have a time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import reversed_time
-from leadloom.operators.ordered import Measure, along_key, last_seen
+from leadloom.operators.ordered import Measure, along_key, last_seen, next_seen
 
 
 def latest_event(
     probes: DataFrame, events: DataFrame, key: str, time: str, event: str
 ) -> DataFrame:
-    """Add the struct column `event` of the last event at or before each probe.
-
-    Of simultaneous events, the one with the greatest first field, an integer id, counts.
-    """
-    order = [F.col(time), F.col("_is_probe"), _event_id(events, event)]
-    found = _read_timeline(probes, events, key, time, order, {"_found": last_seen(F.col(event))})
+    """Add the column `event` of the last event at or before each probe; of ties, the greatest."""
+    order = [time, "_is_probe", event]
+    found = _read_timeline(probes, events, key, order, {"_found": last_seen(F.col(event))})
     return found.withColumnRenamed("_found", event)
 
 
 def next_event(probes: DataFrame, events: DataFrame, key: str, time: str, event: str) -> DataFrame:
-    """Add the struct column `event` of the first event at or after each probe.
-
-    Of simultaneous events, the one with the least first field, an integer id, counts.
-    """
-    order = [reversed_time(time), F.col("_is_probe"), F.bitwise_not(_event_id(events, event))]
-    found = _read_timeline(probes, events, key, time, order, {"_found": last_seen(F.col(event))})
+    """Add the column `event` of the first event at or after each probe; of ties, the least."""
+    order = [time, ~F.col("_is_probe"), event]
+    found = _read_timeline(probes, events, key, order, {"_found": next_seen(event)})
     return found.withColumnRenamed("_found", event)
 
 
-def look_back(
+def measure_events(
     probes: DataFrame, events: DataFrame, key: str, time: str, **measures: Measure
 ) -> DataFrame:
-    """Add running `measures` over the events strictly before each probe.
+    """Add any `measures` of the events, with each probe placed before those of its own time.
 
-    The measures also pass over the probes, on which the columns of the events are null.
+    Running measures thus see the events strictly before a probe, and `next_seen` those from its
+    time on. They also pass over the probes, on which the columns of the events are null.
     """
-    return _read_timeline(probes, events, key, time, [F.col(time), ~F.col("_is_probe")], measures)
-
-
-def _event_id(events: DataFrame, event: str) -> Column:
-    return F.col(f"{event}.{events.schema[event].dataType.names[0]}")
+    return _read_timeline(probes, events, key, [time, ~F.col("_is_probe")], measures)
 
 
 def _read_timeline(
     probes: DataFrame,
     events: DataFrame,
     key: str,
-    time: str,
-    order: list[Column],
+    order: list[Column | str],
     measures: dict[str, Measure],
 ) -> DataFrame:
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        events.dropna(subset=[key, time]).withColumn("_is_probe", F.lit(False)),
+        events.dropna(subset=[key, order[0]]).withColumn("_is_probe", F.lit(False)),
         allowMissingColumns=True,
     )
     # The hash lets a hot key be cut even where very many of its rows have the same time.

@@ -105,6 +105,18 @@ def last_seen(value: Column) -> Measure:
     )
 
 
+def next_seen(column: str) -> Measure:
+    """The first non-null value of `column` after the row."""
+    value = F.col(column)
+    # Unlike a frame that reaches to the key's end, `lead` takes time linear in the key's rows.
+    return Measure(
+        lambda rows: F.expr(f"lead({column}) IGNORE NULLS").over(rows),
+        lambda position: F.min_by(value, F.when(value.isNotNull(), position)),
+        lambda seen, slices: F.first(seen, ignorenulls=True).over(slices.rowsBetween(1, _LAST)),
+        F.coalesce,
+    )
+
+
 class KeyOrder:
     """An order of the rows of each key, with the places at which hot keys are cut.
 

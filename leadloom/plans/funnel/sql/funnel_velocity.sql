@@ -1,22 +1,26 @@
-WITH levels AS (
+WITH families AS (
          SELECT level2,
-                CAST(unnest(range(2, 9)) AS INTEGER) AS funnel_level,
-                unnest([l1, l2, l3, l4, l5, l6, l7]) AS lower_at,
-                unnest([l2, l3, l4, l5, l6, l7, l8]) AS reached_at
+                [list(date_sub('second', l1, l2)),
+                 list(date_sub('second', l2, l3)),
+                 list(date_sub('second', l3, l4)),
+                 list(date_sub('second', l4, l5)),
+                 list(date_sub('second', l5, l6)),
+                 list(date_sub('second', l6, l7)),
+                 list(date_sub('second', l7, l8))] AS steps
          FROM {{family_milestones}}
+         GROUP BY level2
      ),
      durations AS (
          SELECT level2,
-                funnel_level,
-                list_sort(list(date_sub('second', lower_at, reached_at))) AS sorted
-         FROM levels
-         WHERE reached_at IS NOT NULL
-         GROUP BY level2, funnel_level
+                CAST(unnest(range(2, 9)) AS INTEGER) AS funnel_level,
+                list_sort(unnest(steps), 'ASC', 'NULLS LAST') AS sorted
+         FROM families
      )
 SELECT level2,
        funnel_level,
-       len(sorted) AS deals,
+       list_count(sorted) AS deals,
        list_avg(sorted) AS mean_seconds,
-       sorted[(len(sorted) + 1) // 2] AS median_seconds,
-       sorted[(9 * len(sorted) + 9) // 10] AS p90_seconds
+       sorted[(list_count(sorted) + 1) // 2] AS median_seconds,
+       sorted[(9 * list_count(sorted) + 9) // 10] AS p90_seconds
 FROM durations
+WHERE list_count(sorted) > 0

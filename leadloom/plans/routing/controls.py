@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import mentions
-from leadloom.operators.asof import look_back
+from leadloom.operators.asof import measure_events
 from leadloom.operators.ordered import along_key, last_seen, row_number, running_sum
 from leadloom.plans.conversion.counts import dated_rows
 from leadloom.settings import BUYERS, NON_BUYERS, SEED
@@ -36,7 +36,7 @@ def misrouted(report_rows: DataFrame, orders: DataFrame) -> DataFrame:
         .where(for_buyers != mentions("campaign_name", NON_BUYERS))
         .drop("sheet")
     )
-    history = look_back(
+    history = measure_events(
         assignments,
         orders.selectExpr("phone", "order_date AS happened_at", "order_id"),
         "phone",
