@@ -5,7 +5,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.jobs import copies, ingest, inputs, report, routing, shipments
+from leadloom.jobs import extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
 from leadloom.plans.conversion.counts import split_sheets
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
@@ -79,8 +79,8 @@ def conversion_report_from_workbooks(spark: SparkSession, data_dir: str) -> Data
 
 def export_leads_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the leads as CSV that spreadsheets open, and read the main columns back."""
-    leads, output = Sources(spark, data_dir).leads, scratch_folder(spark, "leads")
-    written = copies.export_leads(leads, output, RUN_TIME).read(spark)
+    data, output = Sources(spark, data_dir), scratch_folder(spark, "leads")
+    written = extracts.export_leads(data, output, RUN_TIME).read(spark)
     lead = ["lead_id", "full_name", "created_at", "status_id"]
     return written.select(*lead, "failure_reason", "call_count", "student_class")
 

@@ -17,7 +17,7 @@ from leadloom.settings import RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.workspace import scratch_folder
 
-# Models learn from what was known at this moment and are judged on what came after it.
+# Models learn from what was known at this moment and are tested on what came after it.
 CUTOFF = datetime(2025, 3, 1)
 
 

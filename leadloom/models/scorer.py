@@ -99,7 +99,7 @@ class Quality:
 
 
 def measure_quality(scored: DataFrame, label: str) -> Quality:
-    """Judge `score` against the non-null `label`s, from a histogram of a fixed size."""
+    """Check `score` against the non-null `label`s, from a histogram of a fixed size."""
     steps = (
         scored.where(F.col(label).isNotNull())
         .groupBy(F.floor(F.col("score") * _SCORE_STEPS))

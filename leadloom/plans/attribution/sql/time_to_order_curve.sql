@@ -9,7 +9,9 @@ WITH cases AS (
            ON contains(lower(campaign_name), segment)
          WHERE phone IS NOT NULL
      ),
-     lags AS (SELECT segment, duration, count(*) AS ordered FROM cases WHERE has_order GROUP BY ALL),
+     lags AS (
+         SELECT segment, duration, count(*) AS ordered FROM cases WHERE has_order GROUP BY ALL
+     ),
      steps AS (
          SELECT l.segment, CAST(l.duration AS INTEGER) AS lag_days, count(*) AS at_risk, ordered
          FROM lags l JOIN cases c ON c.segment = l.segment AND c.duration >= l.duration

@@ -1,16 +1,17 @@
 """Where the input tables are, and whether they have the columns that jobs need."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import reduce
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from leadloom.sources.locations import Location, ParquetTable
 from leadloom.sources.schemas import SCHEMAS
 
 
+class UnknownSourceError(LookupError):
+    """A table is needed that has no source, or a source is given for no known table."""
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job needs."""
 
@@ -31,43 +32,6 @@ def _missing(present: Iterable[str], needed: Iterable[str]) -> list[str]:
     return [column for column in needed if column not in lowered]
 
 
-class Location(Protocol):
-    """A place that one table can be read from."""
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table with the columns and types of `schema`; absent columns are null."""
-
-    def columns(self, spark: SparkSession) -> list[str]:
-        """The names of the columns that are really stored."""
-
-
-@dataclass(frozen=True)
-class ParquetTable:
-    """A Parquet file or folder."""
-
-    path: str
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return spark.read.schema(schema).parquet(self.path)
-
-    def columns(self, spark: SparkSession) -> list[str]:
-        return spark.read.parquet(self.path).columns
-
-
-class SplitTable:
-    """One table kept in several places, like frozen shipments and today's. Overlap is kept."""
-
-    def __init__(self, *parts: Location):
-        self.parts = parts
-
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        return reduce(DataFrame.unionByName, [part.read(spark, schema) for part in self.parts])
-
-    def columns(self, spark: SparkSession) -> list[str]:
-        stored = [{name.lower() for name in part.columns(spark)} for part in self.parts]
-        return sorted(set.intersection(*stored))
-
-
 class Sources:
     """The input tables of a run, as attributes: `sources.deals`, `sources.leads` and so on.
 
@@ -80,7 +44,7 @@ class Sources:
     ):
         unknown = sorted(set(tables) - set(SCHEMAS))
         if unknown:
-            raise ValueError(f"Unknown tables: {', '.join(unknown)}.")
+            raise UnknownSourceError(f"Unknown tables: {', '.join(unknown)}.")
         self.spark = spark
         self._folder = folder
         self._tables = tables
@@ -96,7 +60,7 @@ class Sources:
         if name in self._tables:
             return self._tables[name]
         if self._folder is None:
-            raise LookupError(f"No source is given for the table {name}.")
+            raise UnknownSourceError(f"No source is given for the table {name}.")
         return ParquetTable(f"{self._folder}/{name}.parquet")
 
     def replace(self, **tables: Location | DataFrame) -> "Sources":
@@ -118,4 +82,4 @@ class Sources:
 
     def _columns(self, name: str) -> list[str]:
         table = self.locate(name)
-        return table.columns if isinstance(table, DataFrame) else table.columns(self.spark)
+        return (table if isinstance(table, DataFrame) else table.scan(self.spark)).columns

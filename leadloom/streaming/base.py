@@ -16,7 +16,7 @@ from leadloom.workspace import scratch_folder
 def file_stream(
     spark: SparkSession, table: str, inbox: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in `inbox` as a stream, with the schema of the input `table`."""
+    """The Parquet files that arrive in `inbox` as a stream of rows of the input `table`."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

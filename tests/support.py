@@ -73,8 +73,7 @@ def run_sql(sql: str, folder: Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result as tuples, in a fixed order."""
-    arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    return sort_rows(zip(*[column.to_pylist() for column in arrow.columns]))
+    return sort_rows(zip(*[column.to_pylist() for column in _arrow(result).columns]))
 
 
 def sort_rows(rows) -> list[tuple]:
@@ -95,15 +94,19 @@ def assert_rows(actual: DataFrame | pa.Table, expected) -> None:
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} instead of {other}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare the names, order and types of the columns, and then the rows."""
-    got = actual.toArrow()
+    got = _arrow(actual)
     assert _columns(got) == _columns(expected)
     assert_rows(got, rows_of(expected))
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(arrow: pa.Table) -> list[tuple]:
-    return [(column.name, getattr(column.type, "value_type", column.type)) for column in arrow.schema]
+    return [(field.name, getattr(field.type, "value_type", field.type)) for field in arrow.schema]
 
 
 def _same(value, other) -> bool:
