@@ -236,7 +236,7 @@ def _daily(sources: Sources, given: Arguments) -> None:
     run = DailyRun(
         sources, given.output, given.run_time, _rules(given), given.family, given.campaign
     )
-    for product, row_count in run.steps():
+    for product, row_count in run.run().items():
         log.info("%s/%s is complete with %d rows", run.stamp, product, row_count)
 
 

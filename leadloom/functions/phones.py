@@ -22,12 +22,3 @@ def normal_phone(phone: Column | str) -> Column:
     digits = F.regexp_replace(phone, r"\.0\z|[^0-9]", "")
     subscriber = F.regexp_extract(digits, r"\A(?:0|84|(?!0))(?!0{9})(\d{9})\z", 1)
     return F.concat(F.lit("0"), F.nullif(subscriber, F.lit("")))
-
-
-def digit_masks(phone: Column | str) -> Column:
-    """The ten copies of a phone with one digit hidden.
-
-    Two different phones share a mask exactly if they differ in that one digit.
-    """
-    hidden = F.lit("?")
-    return F.array(*[F.overlay(phone, hidden, place) for place in range(1, PHONE_DIGITS + 1)])

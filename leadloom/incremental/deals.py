@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import lookup
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.funnel.milestones import deal_milestones
 from leadloom.plans.funnel.moves import IS_ENTRY, stays
 from leadloom.session import concurrently
@@ -29,7 +29,7 @@ class MilestoneTable:
         """Upsert new stage-log rows."""
         reached = deal_milestones(self._deals, stage_history, self._stages, self._funnel)
         changes = reached.select("deal_id", *self._funnel.milestones, "furthest_sort", "entries")
-        self.table.merge(changes, load, self._combine)
+        self.table.merge(changes, load, "deal_id", self._combine)
 
     def read(self) -> DataFrame:
         """The milestones of all loads so far."""
@@ -70,11 +70,12 @@ class StayHistory:
         if not applied:
             self.stays.append(stays(new), load)
             return
-        deals = new.select("deal_id").distinct()
-        touched = self.stays.partitions_of(new)
-        affected = lookup(self.entries.read(touched), deals, "deal_id", "left_semi")
-        unchanged = lookup(self.stays.read(touched), deals, "deal_id", "left_anti")
-        self.stays.replace(unchanged.unionByName(stays(materialize(affected))), load, touched)
+        deals = materialize(new.select("deal_id").distinct())
+        touched, mentioned = self.stays.partitions_of(deals), KeyFilter(deals, "deal_id")
+        affected, _ = mentioned.split(self.entries.read(touched))
+        _, unchanged = mentioned.split(self.stays.read(touched))
+        redone = stays(affected if mentioned.is_small else materialize(affected))
+        self.stays.replace(redone, load, touched, unchanged)
 
     def read(self) -> DataFrame:
         """The stays according to all loads so far."""

@@ -24,7 +24,7 @@ class ShipmentHistory:
             shipments.sparkSession,
             lambda: self.quarantine.append(shipments.where("shipment_id IS NULL"), load),
             lambda: self.table.merge(
-                shipments.where("shipment_id IS NOT NULL"), load, current_versions
+                shipments.where("shipment_id IS NOT NULL"), load, "shipment_id", current_versions
             ),
         )
 

@@ -14,6 +14,7 @@ from leadloom.plans.funnel.milestones import stage_by_phone
 from leadloom.plans.leads.roster import family_roster
 from leadloom.plans.orders.status import purchase_status
 from leadloom.plans.routing.routes import CLASS_COLUMNS, combine_standing, route_by_standing
+from leadloom.session import concurrently
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, ROUTING_RULES, RoutingRules
 from leadloom.sinks.exports import export_table, publish, run_stamp, write_table
 from leadloom.sinks.files import Folder
@@ -47,32 +48,42 @@ class DailyRun:
 
     def run(self) -> dict[str, int]:
         """Make what is not complete yet, and return the row count of every product."""
-        return dict(self.steps())
+        return {product: rows for phase in self.phases() for product, rows in phase.items()}
 
-    def steps(self) -> Iterator[tuple[str, int]]:
-        """Make the products one by one, giving each one's name and row count when it is done."""
+    def phases(self) -> Iterator[dict[str, int]]:
+        """Make the products phase by phase, giving the row counts of each phase as it ends.
+
+        The products of one phase are made side by side; the second builds on the first.
+        """
         self.sources.check(
             inputs.ROUTING, inputs.LEAD_ROSTER, inputs.SHIPMENT_EXTRACT, inputs.REPORT
         )
-        makers = {
+        first = {
             "deal_stage_by_phone": self._deal_stages,
             "purchase_status_by_phone": self._purchase_status,
             "lead_roster": self._lead_roster,
+        }
+        second = {
             "campaign_shipments_export": self._shipments,
             "route_audience": self._routed_list,
             "conversion_report": self._report,
         }
+        for makers in (first, second):
+            tasks = [partial(self._complete, product, make) for product, make in makers.items()]
+            yield dict(zip(makers, concurrently(self.sources.spark, *tasks)))
+
+    def _complete(self, product: str, make: Callable[[str], int]) -> int:
         spark = self.sources.spark
         folder = Folder(spark, f"{self.output}/{self.stamp}")
-        for product, make in makers.items():
-            if folder.has(f"{product}/{_RECORD}"):
-                log.info("Keeping %s, which is complete", product)
-            else:
-                publish(spark, folder.path, product, partial(self._make_and_record, make))
-            yield product, folder.read_json(f"{product}/{_RECORD}")["row_count"]
-
-    def _make_and_record(self, make: Callable[[str], int], draft: str) -> None:
-        Folder(self.sources.spark, draft).write_json(_RECORD, {"row_count": make(draft)})
+
+        def make_and_record(draft: str) -> None:
+            Folder(spark, draft).write_json(_RECORD, {"row_count": make(draft)})
+
+        if folder.has(f"{product}/{_RECORD}"):
+            log.info("Keeping %s, which is complete", product)
+        else:
+            publish(spark, folder.path, product, make_and_record)
+        return folder.read_json(f"{product}/{_RECORD}")["row_count"]
 
     def _deal_stages(self, path: str) -> int:
         data = self.sources

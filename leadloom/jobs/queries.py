@@ -1,7 +1,5 @@
 """The jobs over a folder of input tables. Each writes to the shared folder and reads that back."""
 
-from itertools import islice
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,7 +115,7 @@ def load_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_products_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the six daily products in two sittings, the second resuming the first; count them."""
     daily = DailyRun(Sources(spark, data_dir), scratch_folder(spark, "daily"), RUN_TIME)
-    list(islice(daily.steps(), 3))
+    next(daily.phases())
     counts = daily.run()
     stamps = [daily.stamp] * len(counts)
     return spark.createDataFrame(

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.plans.conversion import segments, tables
 from leadloom.plans.conversion.counts import SHEETS, campaign_week_counts, combine_sheets
 from leadloom.plans.conversion.matrices import Matrices
+from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS
 from leadloom.sinks.exports import Export, export_tables
 from leadloom.sources.tables import require_columns
@@ -64,17 +65,18 @@ def report_tables(
     """Every table of the report, from a single pass over the rows."""
     counts = materialize(campaign_week_counts(report_rows))
     matrices = Matrices(counts)
-    return {
-        "overview": tables.overview(counts),
-        "weekly": tables.by_week(counts),
-        "campaigns": tables.by_campaign(counts, fragments),
-        "cells": tables.by_campaign_and_week(counts),
-        "mix_matrix": matrices.mix(),
-        "rate_matrix": matrices.rates(),
-        "order_matrix": matrices.orders(),
-        "segments": segments.by_segment(counts),
-        "findings": segments.findings(counts),
+    builders = {
+        "overview": partial(tables.overview, counts),
+        "weekly": partial(tables.by_week, counts),
+        "campaigns": partial(tables.by_campaign, counts, fragments),
+        "cells": partial(tables.by_campaign_and_week, counts),
+        "mix_matrix": matrices.mix,
+        "rate_matrix": matrices.rates,
+        "order_matrix": matrices.orders,
+        "segments": partial(segments.by_segment, counts),
+        "findings": partial(segments.findings, counts),
     }
+    return dict(zip(builders, concurrently(counts.sparkSession, *builders.values())))
 
 
 def write_report(

@@ -3,184 +3,195 @@
 Relatives share phones and offices share numbers, so a shared phone alone proves nothing. Two
 named records are the same person if
 
-- their names are equal and they share a phone, an e-mail address or a contact id;
+- their names are equal and they share a clue: a phone, an e-mail address or a contact id;
 - their names are equal and their phones differ in one digit; or
 - they share a phone and their names are equal once a letter is dropped from either or both.
 
 Names are compared without case, accents or spacing, and phones in their normal form. Each rule
-is a key that both records produce, so records are never compared in pairs. A record without a
-name joins the person who has most of the records with one of its phones, addresses or contact
-ids, but never joins two people to each other.
+is a key to group by, so records are never compared in pairs. A record without a name joins the
+person who has most of the named records with one of its clues, but never joins two people to
+each other.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.phones import digit_masks, normal_phone
+from leadloom.functions.phones import normal_phone
 from leadloom.functions.text import name_key, remove_control_characters, squeeze_spaces
-from leadloom.operators.components import link_by_shared_values
+from leadloom.operators.components import with_component
 from leadloom.operators.joins import lookup, salted_join
-from leadloom.operators.skew import hot_keys
+from leadloom.operators.skew import hot_keys, hot_keys_of
+from leadloom.plans.customers.contacts import near_phone_sets
 from leadloom.workspace import materialize
 
 # In a shorter name, one letter makes another name rather than a typing error.
 MIN_FUZZY_NAME_LENGTH = 8
 
 
-def record_facts(leads: DataFrame, contact_points: DataFrame, purchases: DataFrame) -> DataFrame:
-    """What each source `record` says: a row per `field` and `value`, with its name and time.
+def merge_customers(
+    leads: DataFrame, contact_points: DataFrame, purchases: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The best record of every person, and which `customer_id` each source `record` went into."""
+    resolved = _resolve(materialize(_record_clues(leads, contact_points, purchases)))
+    return _best_records(resolved), resolved.where("clue = anchor").select("record", "customer_id")
+
+
+def _record_clues(leads: DataFrame, contact_points: DataFrame, purchases: DataFrame) -> DataFrame:
+    """A row per source `record` and `clue`, with the record's name and time.
 
-    Every record has a row for the field `record`, so those that say nothing are kept too.
+    One clue of each record is its `anchor`. A record without any has its own id as its clue.
     """
-    from_leads = leads.selectExpr("'lead:' || lead_id AS record", "full_name", "created_at")
-    from_orders = purchases.select(
-        F.expr("'order:' || order_id AS record"),
-        F.expr("customer_name AS full_name"),
-        F.expr("order_date AS created_at"),
-        normal_phone("phone").alias("phone"),
-        F.expr("string(contact_id) AS contact"),
+    email = F.concat(F.lit("email:"), F.lower(squeeze_spaces("contact_value")))
+    clue = F.when(F.col("type_id") == "PHONE", _phone_clue("contact_value")).when(
+        F.expr("type_id = 'EMAIL' AND contact_value LIKE '%_@_%'"), email
     )
-    named = materialize(
-        from_orders.unionByName(from_leads, allowMissingColumns=True).withColumns(
-            {
-                "name": F.nullif(name_key("full_name"), F.lit("")),
-                "full_name": squeeze_spaces(remove_control_characters("full_name")),
-            }
-        )
-    )
-    own = named.selectExpr(
-        "record",
-        "name",
-        "created_at",
-        "stack(3, 'record', full_name, 'phone', phone, 'contact', contact) AS (field, value)",
+    points = contact_points.where("element_id IS NOT NULL").withColumn("clue", clue)
+
+    of_contacts = (
+        points.where("entity_id = 'CONTACT'")
+        .selectExpr("'contact:' || element_id AS record", "clue")
+        .selectExpr("record", "explode(array(record, coalesce(clue, record))) AS clue")
+        .distinct()
+        .withColumn("anchor", F.col("record"))
     )
 
-    is_email = F.expr("type_id = 'EMAIL' AND contact_value LIKE '%_@_%'")
-    value = F.when(is_email, F.lower(squeeze_spaces("contact_value"))).when(
-        F.col("type_id") == "PHONE", normal_phone("contact_value")
-    )
-    points = contact_points.where("entity_id IN ('LEAD', 'CONTACT') AND element_id IS NOT NULL")
-    points = points.withColumn("record", F.expr("lower(entity_id) || ':' || element_id"))
-    details = points.select("record", F.lower("type_id").alias("field"), value.alias("value"))
-    of_leads = salted_join(
-        details.where("record LIKE 'lead:%'").distinct(),
-        named.select("record", "name", "created_at"),
-        "record",
-        left_hot=hot_keys(points, "record"),
-    )
-    own_id = "substring_index(record, ':', -1)"
-    of_contacts = details.where("record LIKE 'contact:%'").selectExpr(
-        "record", f"stack(3, field, value, 'record', NULL, 'contact', {own_id}) AS (field, value)"
+    lead_points = points.where("entity_id = 'LEAD'").selectExpr("element_id AS lead_id", "clue")
+    clues = materialize(lead_points.distinct()).dropna()
+    anchors = clues.groupBy("lead_id").agg(F.expr("min(clue) AS anchor"))
+    anchored = leads.join(anchors, "lead_id", "left")
+    of_leads = (
+        salted_join(anchored, clues, "lead_id", "left", right_hot=hot_keys(clues, "lead_id"))
+        .withColumn("record", F.expr("'lead:' || lead_id"))
+        .selectExpr(
+            "record",
+            "coalesce(anchor, record) AS anchor",
+            "coalesce(clue, record) AS clue",
+            "full_name",
+            "created_at AS seen_at",
+        )
     )
-    facts = own.unionByName(of_leads).unionByName(of_contacts.distinct(), allowMissingColumns=True)
-    return facts.where("field = 'record' OR value IS NOT NULL")
-
 
-def resolve(facts: DataFrame) -> DataFrame:
-    """Add `person` to `record_facts`: a label that the records of one person share."""
-    facts = materialize(facts)
-    hot_records = hot_keys(facts, "record")
-    clues = facts.where("field <> 'record'")
-
-    def label(rows: DataFrame, people: DataFrame) -> DataFrame:
-        joined = salted_join(rows, people.toDF("record", "person"), "record", "left", hot_records)
-        return joined.withColumn("person", F.coalesce("person", "record"))
-
-    people = link_by_shared_values(_match_keys(clues.where("name IS NOT NULL")))
-    named = materialize(label(facts.where("name IS NOT NULL"), people))
-    adopted = _likeliest_people(clues.where("name IS NULL"), named.where("field <> 'record'"))
-    return named.unionByName(label(facts.where("name IS NULL"), adopted))
+    of_orders = (
+        purchases.withColumn("record", F.expr("'order:' || order_id"))
+        .withColumn("contact", F.expr("'contact:' || contact_id"))
+        .withColumn("anchor", F.coalesce(_phone_clue("phone"), "contact", "record"))
+        .selectExpr(
+            "record",
+            "anchor",
+            "explode(array_distinct(array(anchor, coalesce(contact, anchor)))) AS clue",
+            "customer_name",
+            "order_date",
+        )
+    )
 
+    tidy_name = squeeze_spaces(remove_control_characters("full_name"))
+    named = of_leads.union(of_orders).withColumns(
+        {"name": F.nullif(name_key("full_name"), F.lit("")), "full_name": tidy_name}
+    )
+    return named.unionByName(of_contacts, allowMissingColumns=True)
 
-def best_records(resolved: DataFrame) -> DataFrame:
-    """One row per person, with the name, phone and address that most of their records give.
 
-    Ties go to the value seen last. Of a name's spellings, mixed case and then accents win.
-    """
-    spelling = "struct(value <> upper(value), octet_length(value) - length(value), value)"
-    sources = {"leads": "lead", "contacts": "contact", "orders": "order"}
-    votes = resolved.groupBy(
-        "person", "field", F.expr("if(field = 'record', name, value) AS choice")
-    ).agg(
-        F.expr(f"max({spelling}).value AS value"),
-        F.expr("count(*) AS votes"),
-        F.expr("min(created_at) AS first_seen"),
-        F.expr("max(created_at) AS last_seen"),
-        *[
-            F.expr(f"count_if(field = 'record' AND record LIKE '{source}:%') AS {name}")
-            for name, source in sources.items()
-        ],
-    )
+def _phone_clue(phone: str) -> Column:
+    return F.concat(F.lit("phone:"), normal_phone(phone))
 
-    def winner(field: str) -> Column:
-        among = f"field = '{field}' AND choice IS NOT NULL"
-        return F.expr(f"max_by(value, struct(votes, last_seen, choice)) FILTER (WHERE {among})")
 
-    return votes.groupBy(F.expr("person AS customer_id")).agg(
-        winner("record").alias("full_name"),
-        winner("phone").alias("phone"),
-        winner("email").alias("email"),
-        *[F.sum(name).alias(name) for name in sources],
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-    )
+def _clue_value(clue: Column | str) -> Column:
+    return F.regexp_replace(clue, r"\A\w+:", "")
 
 
-def merge_customers(
-    leads: DataFrame, contact_points: DataFrame, purchases: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The best record of every person, and which `customer_id` each source `record` went into."""
-    resolved = resolve(record_facts(leads, contact_points, purchases))
-    crosswalk = resolved.where("field = 'record'").selectExpr("record", "person AS customer_id")
-    return best_records(resolved), crosswalk
+def _node(clue: str) -> Column:
+    """The node of the matching graph for a name with a clue. Records that share one are equal."""
+    return F.md5(F.concat_ws("\n", "name", clue))
 
 
-def _match_keys(clues: DataFrame) -> DataFrame:
-    """`(node, value)` rows such that two records match exactly if they share a value."""
-    exact = clues.select("record", F.array("field", "name", "value"))
-    # One record stands in for all with the same name and phone, which the exact keys link.
+def _resolve(clues: DataFrame) -> DataFrame:
+    """Add `customer_id`, which the records of one person share."""
+    named = clues.where("name IS NOT NULL").withColumn("node", _node("anchor"))
     spellings = materialize(
-        clues.where("field = 'phone'")
-        .groupBy("name", F.expr("value AS phone"))
-        .agg(F.expr("min(record) AS record"))
+        named.where("clue LIKE 'phone:%'")
+        .select("name", "clue")
+        .distinct()
+        .select("name", _clue_value("clue").alias("phone"), _node("clue").alias("node"))
     )
-    near_phones = (
-        _with_rivals(spellings, "name")
-        .withColumn("mask", F.explode(digit_masks("phone")))
-        .selectExpr("record", "array('digit', name, mask)")
+    same_record = named.where("clue <> anchor").select("node", _node("clue"))
+    near_phones = near_phone_sets(spellings, "name", "node").selectExpr(
+        "phones[0].node", "explode(phones.node)"
     )
-    near_names = (
-        _with_rivals(spellings.where(F.length("name") >= MIN_FUZZY_NAME_LENGTH), "phone")
+    edges = same_record.union(near_phones).union(_near_names(spellings))
+    people = with_component(named, "node", edges).withColumnRenamed("component", "customer_id")
+    people = materialize(people.drop("node"))
+    return people.unionByName(_adopt(clues.where("name IS NULL"), people))
+
+
+def _near_names(spellings: DataFrame) -> DataFrame:
+    """Edges between the names on one phone that agree once a letter is dropped."""
+    names = spellings.where(F.length("name") >= MIN_FUZZY_NAME_LENGTH)
+    shared_phones = names.groupBy("phone").count().where("count > 1")
+    variants = materialize(
+        lookup(names, shared_phones, "phone", "left_semi")
         .withColumn("gap", F.expr("explode(sequence(1, length(name) + 1))"))
-        .selectExpr("record", "array('letter', phone, overlay(name, '', gap, 1))")
+        .selectExpr("node", "phone || xxhash64(overlay(name, '', gap, 1)) AS variant")
     )
-    keys = exact.union(near_phones).union(near_names).toDF("node", "key")
-    return materialize(keys.selectExpr("node", "md5(to_json(key)) AS value"))
+    hubs = variants.groupBy("variant").agg(F.expr("nullif(min(node), max(node)) AS hub")).dropna()
+    return lookup(variants, hubs, "variant", "inner").select("node", "hub")
 
 
-def _with_rivals(spellings: DataFrame, column: str) -> DataFrame:
-    """The rows that share `column` with another; only they can have a near match on it."""
-    shared = spellings.groupBy(column).count().where("count > 1").select(column)
-    return lookup(spellings, shared, column, "left_semi")
+def _adopt(nameless: DataFrame, people: DataFrame) -> DataFrame:
+    """Add `customer_id` to records without a name.
 
-
-def _likeliest_people(nameless: DataFrame, named: DataFrame) -> DataFrame:
-    """`(record, person)` for records without a name, by the named records that share a clue.
-
-    Where there are none, the record's own least clue names a person, so that nameless records
-    with the same contact id, address or phone still come together.
+    One that points to no named person goes with the other nameless records that have the same
+    unclaimed phone, address or contact id.
     """
-    clue = F.expr("field || ':' || value AS clue")
     owners = (
-        named.groupBy(clue, "person")
+        people.groupBy("clue", "customer_id")
         .count()
         .groupBy("clue")
-        .agg(F.expr("max(struct(count, person)) AS owner"), F.expr("sum(count) AS records"))
-        # A number that mostly others use, like an office's, points to nobody.
-        .selectExpr("clue", "if(2 * owner.count > records, owner, NULL) AS owner", "records")
+        .agg(F.expr("max(struct(count, customer_id)) AS owner"), F.expr("sum(count) AS claims"))
+        # A number that many people use, like an office's, points to none of them.
+        .withColumn("owner", F.expr("if(2 * owner.count > claims, owner, NULL)"))
+    )
+    unclaimed = "max(clue) FILTER (WHERE claims IS NULL)"
+    choice = f"coalesce(max(owner).customer_id, md5(coalesce({unclaimed}, record))) AS customer_id"
+    hot_clues, hot_records = hot_keys_of((nameless, "clue"), (nameless, "record"))
+    claimed = salted_join(nameless.select("record", "clue"), owners, "clue", "left", hot_clues)
+    chosen = claimed.groupBy("record").agg(F.expr(choice))
+    return salted_join(nameless, chosen, "record", left_hot=hot_records)
+
+
+def _best_records(resolved: DataFrame) -> DataFrame:
+    """One row per person, with the name, phone and address that most of their records give.
+
+    Ties go to the value seen last. Of a name's spellings, mixed case and then accents win.
+    """
+    sources = {"leads": "lead", "contacts": "contact", "orders": "order"}
+    names = resolved.where("clue = anchor").selectExpr(
+        "customer_id", "'name:' || name AS choice", "full_name", "seen_at", "record"
+    )
+    details = resolved.where("clue LIKE ANY ('phone:%', 'email:%')").selectExpr(
+        "customer_id", "clue AS choice", "seen_at"
+    )
+    accents = "octet_length(full_name) - length(full_name)"
+    votes = (
+        names.unionByName(details, allowMissingColumns=True)
+        .groupBy("customer_id", "choice")
+        .agg(
+            F.expr(f"max(struct(full_name <> upper(full_name), {accents}, full_name)) AS best"),
+            F.expr("count(*) AS votes"),
+            F.expr("min(seen_at) AS first_seen"),
+            F.expr("max(seen_at) AS last_seen"),
+            *[F.expr(f"count_if(record LIKE '{kind}:%') {name}") for name, kind in sources.items()],
+        )
     )
-    return (
-        lookup(nameless.select("record", clue), owners, "clue")
-        .groupBy("record")
-        .agg(F.expr("coalesce(max(owner).person, min(clue) FILTER (WHERE records IS NULL))"))
+
+    def winner(value: str, kind: str) -> Column:
+        among = f"FILTER (WHERE choice LIKE '{kind}:%')"
+        return F.expr(f"max_by({value}, struct(votes, last_seen, choice)) {among}")
+
+    return votes.groupBy("customer_id").agg(
+        winner("best.full_name", "name").alias("full_name"),
+        _clue_value(winner("choice", "phone")).alias("phone"),
+        _clue_value(winner("choice", "email")).alias("email"),
+        *[F.sum(name).alias(name) for name in sources],
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
     )

@@ -37,7 +37,7 @@ def with_history(moments: DataFrame, report_rows: DataFrame, orders: DataFrame)
         dated_rows(report_rows)
         .selectExpr("phone", "happened_at", "row_id AS event_id", "sheet AS kind", "NULL AS bought")
         .union(orders.selectExpr("phone", "order_date", "order_id", "'purchases'", "product_group"))
-        .where(is_real_phone())
+        .where(is_real_phone() & F.col("happened_at").isNotNull())
         .withColumns({kind: F.expr(f"if(kind = '{kind}', happened_at, NULL)") for kind in _KINDS})
         .drop("kind")
     )

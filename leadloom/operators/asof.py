@@ -1,11 +1,9 @@
 """As-of joins: what had happened to a key before a moment, and what happened next.
 
 A join on the key with a condition on time would pair every probe with every event of its key.
-Instead, probes and events are merged into one timeline per key that is read once, so the work
-grows with the number of rows, whatever the size of a key.
-
-Both inputs have the columns `key` and `time`, and no other name in common. Events without key
-or time are ignored; probes must have a time.
+Instead, probes and events form one timeline per key that is read once, so the work grows with
+the number of rows, whatever the size of a key. Every row must have a time. A null key matches
+nothing.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,44 +12,47 @@ from pyspark.sql import functions as F
 from leadloom.operators.ordered import Measure, along_key, last_seen, next_seen
 
 
-def latest_event(
-    probes: DataFrame, events: DataFrame, key: str, time: str, event: str
-) -> DataFrame:
-    """Add the column `event` of the last event at or before each probe; of ties, the greatest."""
-    order = [time, "_is_probe", event]
-    found = _read_timeline(probes, events, key, order, {"_found": last_seen(F.col(event))})
-    return found.withColumnRenamed("_found", event)
+def latest_event(rows: DataFrame, key: str, time: str, event: str) -> DataFrame:
+    """The rows whose column `event` is null, filled in from the last event at or before them.
+
+    Of simultaneous events, the greatest counts.
+    """
+    is_probe = F.col(event).isNull()
+    return _read(rows, is_probe, key, [time, is_probe, event], {event: last_seen(F.col(event))})
 
 
-def next_event(probes: DataFrame, events: DataFrame, key: str, time: str, event: str) -> DataFrame:
-    """Add the column `event` of the first event at or after each probe; of ties, the least."""
-    order = [time, ~F.col("_is_probe"), event]
-    found = _read_timeline(probes, events, key, order, {"_found": next_seen(event)})
-    return found.withColumnRenamed("_found", event)
+def next_event(rows: DataFrame, key: str, time: str, event: str) -> DataFrame:
+    """The rows whose column `event` is null, filled in from the first event at or after them.
+
+    Of simultaneous events, the least counts.
+    """
+    return _read(rows, F.col(event).isNull(), key, [time, event], {event: next_seen(event)})
 
 
 def measure_events(
     probes: DataFrame, events: DataFrame, key: str, time: str, **measures: Measure
 ) -> DataFrame:
-    """Add any `measures` of the events, with each probe placed before those of its own time.
+    """Add any `measures` of `events` to `probes`; the two share only `key` and `time`.
 
-    Running measures thus see the events strictly before a probe, and `next_seen` those from its
-    time on. They also pass over the probes, on which the columns of the events are null.
+    A probe is placed before the events of its own time. Running measures thus see the events
+    strictly before it, and `next_seen` those from its time on. Measures also pass over the
+    probes, on which the columns of the events are null.
     """
-    return _read_timeline(probes, events, key, [time, ~F.col("_is_probe")], measures)
+    timeline = probes.withColumn("_probe", F.lit(True)).unionByName(
+        events.withColumn("_probe", F.lit(False)), allowMissingColumns=True
+    )
+    measured = _read(timeline, F.col("_probe"), key, [time, ~F.col("_probe")], measures)
+    return measured.select(*probes.columns, *measures)
 
 
-def _read_timeline(
-    probes: DataFrame,
-    events: DataFrame,
+def _read(
+    rows: DataFrame,
+    is_probe: Column,
     key: str,
     order: list[Column | str],
     measures: dict[str, Measure],
 ) -> DataFrame:
-    timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        events.dropna(subset=[key, order[0]]).withColumn("_is_probe", F.lit(False)),
-        allowMissingColumns=True,
-    )
+    timeline = rows.withColumn("_probe", is_probe).where(f"_probe OR {key} IS NOT NULL")
     # The hash lets a hot key be cut even where very many of its rows have the same time.
-    measured = along_key(timeline, [key], [*order, F.xxhash64(*timeline.columns)], **measures)
-    return measured.where("_is_probe").select(*probes.columns, *measures)
+    measured = along_key(timeline, [key], [*order, F.xxhash64(*rows.columns)], **measures)
+    return measured.where("_probe").drop("_probe")

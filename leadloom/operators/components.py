@@ -1,32 +1,22 @@
-"""Connected components of records that share values."""
+"""Connected components of a graph of any size."""
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup, salted_join
-from leadloom.operators.skew import hot_keys, rows_per_task
+from leadloom.operators.skew import hot_keys_of, rows_per_task
 from leadloom.workspace import materialize
 
 
-def link_by_shared_values(memberships: DataFrame) -> DataFrame:
-    """Components of the nodes that are chained by equal values, given `(node, value)` rows.
-
-    Every holder of a value is linked only to its least holder. That connects the same nodes as
-    linking all pairs would, with one edge per row. Returns what `connected_components` returns.
-    """
-    hubs = (
-        memberships.groupBy("value")
-        .agg(F.expr("min(node) AS hub"), F.expr("max(node) AS last"))
-        .where("hub <> last")
-        .select("value", "hub")
-    )
-    spokes = lookup(memberships, hubs, "value", "inner")
-    return connected_components(spokes.selectExpr("node AS a", "hub AS b"))
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node` in the graph `edges`; a lone node is its own."""
+    labels = connected_components(edges).toDF(node, "component")
+    return lookup(rows, labels, node).withColumn("component", F.coalesce("component", node))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component)` for the undirected edges `(a, b)`, whose ends are non-null.
+    """`(node, component)` for undirected edges, given as two columns; nulls link nothing.
 
     A component is named by one of its nodes. A node without an edge to another gets no row.
 
@@ -36,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     limit = rows_per_task(edges.sparkSession)
-    edges = _simple_edges(edges)
+    edges = _simple_edges(edges.toDF("a", "b"))
     passes = []
     while edges.count() > limit:
         moves, edges = _contract(edges, seed=len(passes))
@@ -61,9 +51,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS target"))
     )
     moved = edges
-    for end in ("a", "b"):
-        targets = moves.toDF(end, f"new_{end}")
-        moved = salted_join(moved, targets, end, left_hot=hot_keys(edges, end))
+    for end, hot in zip("ab", hot_keys_of((edges, "a"), (edges, "b"))):
+        moved = salted_join(moved, moves.toDF(end, f"new_{end}"), end, left_hot=hot)
     return moves, _simple_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
 
 

@@ -133,12 +133,15 @@ class KeyOrder:
         self._cuts = self._sample_cuts(rows) if self._hot else None
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add `measures` to the rows this order was made from, or to a selection of them."""
+        """Add `measures` to the rows this order was made from, or to a selection of them.
+
+        The result may have a column `_slice`. Keep it to measure again without another shuffle.
+        """
         if not self._hot:
             window = Window.partitionBy(*self._keys or [self._key_hash]).orderBy(*self._order)
             return rows.withColumns({name: how.within(window) for name, how in measures.items()})
 
-        sliced = self._slice(rows)
+        sliced = rows if "_slice" in rows.columns else self._slice(rows)
         slice_keys = [*self._keys, "_slice"]
         window = Window.partitionBy(*slice_keys).orderBy(*self._order)
         carried = self._carry(sliced, measures)
@@ -150,7 +153,7 @@ class KeyOrder:
             sliced.withColumns({name: how.within(window) for name, how in measures.items()})
             .join(F.broadcast(carried), F.struct(*slice_keys) == F.col("_slice_key"), "left")
             .withColumns(combined)
-            .drop("_slice", *carried.columns)
+            .drop(*carried.columns)
         )
 
     def _position(self) -> Column:
@@ -163,9 +166,9 @@ class KeyOrder:
         """Evenly spaced sampled positions of each hot key, at most `MAX_PARTS` in all."""
         fraction = min(1.0, SAMPLES_PER_PART / self._hot.part_rows)
         return materialize(
-            rows.where(self._is_hot())
+            rows.sample(fraction, seed=0)
+            .where(self._is_hot())
             .select(self._key_hash.alias("_hash"), self._position().alias("position"))
-            .sample(fraction, seed=0)
             .groupBy("_hash")
             .agg(F.sort_array(F.collect_list("position")).alias("sampled"))
             .withColumn("parts", self._hot.parts_of(F.col("_hash")))
@@ -210,7 +213,7 @@ def along_key(
 
     `rows` is read more than once, so materialize it first if it is costly to compute.
     """
-    return KeyOrder(rows, keys, order).measure(rows, **measures)
+    return KeyOrder(rows, keys, order).measure(rows, **measures).drop("_slice")
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -7,11 +7,14 @@ a key it misses or overrates gives the same result.
 
 import math
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.session import concurrently
+
 ROWS_PER_TASK_SETTING = "spark.leadloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
@@ -56,9 +59,9 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     least_rows = rows_per_task(spark)
     fraction = min(1.0, SAMPLES_PER_PART / least_rows)
     largest = (
-        rows.select(key)
+        rows.sample(fraction, seed=0)
+        .select(key)
         .toDF("key")
-        .sample(fraction, seed=0)
         .rollup("key")
         .agg(F.expr("count(*) AS sampled"), F.expr("grouping(key) AS is_total"))
         .orderBy(F.desc("sampled"))
@@ -70,3 +73,9 @@ def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     part_rows = max(least_rows, math.ceil(largest[0].sampled / fraction / total_parts))
     sizes = {row.key: row.sampled / fraction / part_rows for row in largest if not row.is_total}
     return HotKeys({value: int(size) for value, size in sizes.items() if size >= 2}, part_rows)
+
+
+def hot_keys_of(*columns: tuple[DataFrame, str]) -> list[HotKeys]:
+    """`hot_keys` for each table and key, sampled side by side."""
+    spark = columns[0][0].sparkSession
+    return concurrently(spark, *[partial(hot_keys, rows, key) for rows, key in columns])

@@ -11,12 +11,11 @@ from leadloom.plans.conversion.counts import dated_rows
 from leadloom.settings import ORDER_WINDOW_HOURS, SEGMENTS
 
 
-def with_next_order(assignments: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Add `next_order`: the `row_id` and `ordered_at` of the phone's first order from then on."""
-    orders = conversions.selectExpr(
-        "phone", "happened_at", "struct(row_id, happened_at AS ordered_at) AS next_order"
-    )
-    return next_event(assignments, orders, "phone", "happened_at", "next_order")
+def with_next_order(report_rows: DataFrame) -> DataFrame:
+    """The hand-outs with `next_order`: `row_id` and `ordered_at` of their phone's next order."""
+    order = F.expr("if(sheet = 'conversions', struct(row_id, happened_at AS ordered_at), NULL)")
+    timeline = dated_rows(report_rows).withColumn("next_order", order).drop("sheet")
+    return next_event(timeline, "phone", "happened_at", "next_order")
 
 
 def ordered_in_time(window_hours: int = ORDER_WINDOW_HOURS) -> Column:
@@ -27,11 +26,9 @@ def ordered_in_time(window_hours: int = ORDER_WINDOW_HOURS) -> Column:
 
 def last_touch(report_rows: DataFrame) -> DataFrame:
     """Each order with the latest hand-out of its phone up to then, if there was one."""
-    orders = dated_rows(report_rows, "conversions").drop("sheet")
-    touches = dated_rows(report_rows, "assignments").selectExpr(
-        "phone", "happened_at", "struct(row_id, campaign_name, happened_at) AS touch"
-    )
-    return latest_event(orders, touches, "phone", "happened_at", "touch").select(
+    touch = F.expr("if(sheet = 'assignments', struct(row_id, campaign_name, happened_at), NULL)")
+    timeline = dated_rows(report_rows).withColumn("touch", touch).drop("sheet")
+    return latest_event(timeline, "phone", "happened_at", "touch").select(
         "row_id",
         F.expr("touch.row_id AS assignment_row_id"),
         F.expr("touch.campaign_name AS credited_campaign"),
@@ -42,13 +39,12 @@ def last_touch(report_rows: DataFrame) -> DataFrame:
 
 def weekly_cohorts(report_rows: DataFrame) -> DataFrame:
     """Per week and campaign, the hand-outs that had an order by its end and 1 and 2 weeks on."""
-    assignments = dated_rows(report_rows, "assignments").drop("sheet")
     converted = [
         F.expr(f"count_if(date(next_order.ordered_at) < week + {7 * (n + 1)}) AS converted_w{n}")
         for n in range(3)
     ]
     return (
-        with_next_order(assignments, dated_rows(report_rows, "conversions"))
+        with_next_order(report_rows)
         .withColumn("week", week_start("happened_at"))
         .groupBy("week", "campaign_name")
         .agg(F.expr("count(*) AS assignments"), *converted)
@@ -62,17 +58,15 @@ def time_to_order(report_rows: DataFrame) -> DataFrame:
     A hand-out without an order stays at risk until the report's last day, so recent ones do not
     drag the curve down.
     """
-    assignments = (
-        dated_rows(report_rows, "assignments")
-        .where("phone IS NOT NULL")
-        .withColumn("segments", words_mentioned("campaign_name", SEGMENTS))
-        .where("size(segments) > 0")
-        .select("row_id", "phone", "happened_at", "segments")
+    rows = (
+        report_rows.withColumn("segments", words_mentioned("campaign_name", SEGMENTS))
+        .where("phone IS NOT NULL AND (sheet = 'conversions' OR size(segments) > 0)")
+        .drop("campaign_name")
     )
     last_moment = dated_rows(report_rows).agg(F.max("happened_at")).scalar()
     end = F.coalesce("next_order.ordered_at", last_moment)
     durations = (
-        with_next_order(assignments, dated_rows(report_rows, "conversions"))
+        with_next_order(rows)
         .withColumn("lag_days", days_between("happened_at", end))
         .selectExpr("explode(segments) AS segment", "lag_days", "next_order")
         .groupBy("segment", "lag_days")

@@ -49,24 +49,23 @@ def overlaps(report_rows: DataFrame, precision: int = 16) -> DataFrame:
 
     Phones are never paired. Each campaign is reduced to one theta sketch of about
     `2 ** precision` hashes, and two sketches give one row of the result. By default the standard
-    error of both estimates is at most 0.4% of the union.
+    error of both estimates is about 0.4% of the union at most.
     """
     sketch = F.theta_sketch_agg("phone", precision).alias("phones")
     sketches = materialize(_calls(report_rows).groupBy("campaign_name").agg(sketch))
-    campaigns = with_position(sketches, "campaign_name")
     tasks = report_rows.sparkSession.sparkContext.defaultParallelism
-    later = (
-        campaigns.where("position > 1")
+    campaigns = (
+        with_position(sketches, "campaign_name")
         .repartition(tasks, "position")
-        .selectExpr("campaign_name", "phones", "explode(sequence(1L, position - 1))")
-        .toDF("campaign_b", "b", "position")
+        .selectExpr("campaign_name", "phones", "theta_sketch_estimate(phones) AS size", "position")
     )
-    pairs = campaigns.toDF("campaign_a", "a", "position").join(later, "position")
-    return pairs.selectExpr(
-        "campaign_a",
-        "campaign_b",
-        "theta_sketch_estimate(theta_intersection(a, b)) AS shared",
-        f"theta_sketch_estimate(theta_union(a, b, {precision})) AS approx_union",
-    ).selectExpr(
-        "campaign_a", "campaign_b", "least(shared, approx_union) AS approx_shared", "approx_union"
+    earlier_positions = F.expr("explode(sequence(1L, position - 1))")
+    later = campaigns.where("position > 1").withColumn("position", earlier_positions)
+    shared = "least(theta_sketch_estimate(theta_intersection(a, b)), size_a, size_b)"
+    return (
+        campaigns.toDF("campaign_a", "a", "size_a", "position")
+        .join(later.toDF("campaign_b", "b", "size_b", "position"), "position")
+        .withColumn("approx_shared", F.expr(shared))
+        .withColumn("approx_union", F.expr("size_a + size_b - approx_shared"))
+        .select("campaign_a", "campaign_b", "approx_shared", "approx_union")
     )

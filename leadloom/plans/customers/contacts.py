@@ -1,17 +1,15 @@
-"""The phones of leads and contacts, and restricting work to a list of phones."""
+"""The phones of leads and contacts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadloom.functions.phones import PHONE_DIGITS
 from leadloom.operators.joins import salted_join
 from leadloom.operators.skew import hot_keys
 
 # The kind of owner that each id column refers to. The two ranges of ids overlap.
 OWNER_ENTITIES = {"contact_id": "CONTACT", "lead_id": "LEAD"}
 
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 64
-
 
 def phone_entries(contact_points: DataFrame, owner: str) -> DataFrame:
     """`(owner, phone)` for every phone entry of a `contact_id` or a `lead_id`, repeats kept."""
@@ -27,35 +25,26 @@ def under_each_phone(owners: DataFrame, contact_points: DataFrame, owner: str) -
     return salted_join(owners, entries.distinct(), owner, right_hot=hot_keys(entries, owner))
 
 
-class PhoneList:
-    """Restricts a per-phone result to the phones on a list of any size, or to all without one.
+def near_phone_sets(rows: DataFrame, name: str, detail: str) -> DataFrame:
+    """The sets of two or more `phones` of one `name` that differ only in the digit `digit_no`.
 
-    A list that is measured and found small is broadcast, and filters the input where it is
-    scanned. A larger one filters the result, which by then has one row per phone and is already
-    partitioned by it.
-    """
+    `rows` has one row per name and ten-digit `phone`. A set is a sorted array of `(phone,
+    detail)` with at most ten members, one per value of that digit.
 
-    def __init__(self, listed: DataFrame | None, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._phones = None
-        self.is_small = False
-        if listed is not None:
-            self._phones = listed.select("phone").where("phone IS NOT NULL")
-            size = self._phones.selectExpr(f"sum(octet_length(phone) + {_BYTES_PER_ENTRY})")
-            self.is_small = (size.first()[0] or 0) <= max_broadcast_bytes
-
-    @classmethod
-    def of(cls, listed: "PhoneList | DataFrame | None") -> "PhoneList":
-        """Wrap a table with a `phone` column; pass on a list that is measured already."""
-        return listed if isinstance(listed, cls) else cls(listed)
-
-    def filter_input(self, rows: DataFrame) -> DataFrame:
-        """Apply a small list."""
-        if not self.is_small:
-            return rows
-        return rows.join(F.broadcast(self._phones), "phone", "left_semi")
-
-    def filter_result(self, rows: DataFrame) -> DataFrame:
-        """Apply a large list."""
-        if self._phones is None or self.is_small:
-            return rows
-        return rows.join(self._phones.distinct(), "phone", "left_semi")
+    Phones are grouped, never compared. Two that differ in one digit agree in the other half of
+    the number, so a phone is shuffled once per half, into groups that five digits limit to
+    100,000 rows. The few that are not alone there are grouped by their remaining digits.
+    """
+    half = PHONE_DIGITS // 2
+    halves = f"array(right(phone, {half}), left(phone, {half}))"
+    block = [name, "side", "other_half"]
+    return (
+        rows.selectExpr("*", f"posexplode({halves}) AS (side, other_half)")
+        .withColumn("block_size", F.count("*").over(Window.partitionBy(*block)))
+        .where("block_size > 1")
+        .selectExpr("*", f"explode(sequence(side * {half} + 1, (side + 1) * {half})) AS digit_no")
+        .groupBy(*block, "digit_no", F.expr("overlay(phone, '', digit_no, 1)"))
+        .agg(F.expr(f"sort_array(collect_list(struct(phone, {detail}))) AS phones"))
+        .where("size(phones) > 1")
+        .select(name, "digit_no", "phones")
+    )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.components import link_by_shared_values
+from leadloom.functions.phones import is_real_phone
+from leadloom.operators.components import with_component
 from leadloom.operators.joins import lookup
 from leadloom.plans.customers.contacts import OWNER_ENTITIES, under_each_phone
-from leadloom.settings import PLACEHOLDER_PHONE
+from leadloom.workspace import materialize
 
 
 def phone_profiles(
@@ -42,32 +43,36 @@ def households(contact_points: DataFrame) -> DataFrame:
     """Each contact and lead with the cluster that chains of shared phones and e-mails put it in.
 
     A cluster is named by its least owner, contacts before leads.
+
+    The graph is one of values, not of owners: each owner links its values to its least one, its
+    anchor. Most owners have a single value and add no edge, however many others share it.
     """
+    owner = ["entity_id", "element_id"]
+    is_filled = F.expr("type_id IN ('PHONE', 'EMAIL') AND trim(contact_value) <> ''")
+    links = is_filled & is_real_phone("contact_value")
+    value = F.expr("type_id || if(type_id = 'EMAIL', lower(trim(contact_value)), contact_value)")
     points = (
         contact_points.where(F.col("entity_id").isin(*OWNER_ENTITIES.values()))
         .where("element_id IS NOT NULL")
-        .withColumn("node", F.expr("entity_id || ':' || element_id"))
+        .select(*owner, F.concat(*owner).alias("owner"), F.when(links, value).alias("value"))
     )
-    value = "type_id || if(type_id = 'EMAIL', lower(trim(contact_value)), contact_value) AS value"
-    links = (
-        points.where("type_id IN ('PHONE', 'EMAIL') AND trim(contact_value) <> ''")
-        .where(F.col("contact_value") != PLACEHOLDER_PHONE)
-        .selectExpr("node", value)
+    owners = materialize(
+        points.groupBy(*owner).agg(
+            F.coalesce(F.min("value"), F.concat(*owner)).alias("anchor"),
+            F.expr("min(value) < max(value) AS has_several"),
+        )
     )
-    linked = link_by_shared_values(links)
-    owner = "struct(split_part(node, ':', 1) AS entity, bigint(split_part(node, ':', 2)) AS id)"
-    clusters = linked.groupBy("component").agg(
-        F.expr(f"min({owner}) AS root"), F.expr("count(*) AS owners")
+    bridges = owners.where("has_several").select(F.concat(*owner).alias("owner"), "anchor")
+    edges = lookup(points.select("owner", "value").dropna(), bridges, "owner", "inner")
+    members = materialize(with_component(owners, "anchor", edges.select("value", "anchor")))
+    clusters = members.groupBy("component").agg(
+        F.expr("min(element_id) FILTER (WHERE entity_id = 'CONTACT') AS first_contact"),
+        F.expr("min(element_id) AS first_id"),
+        F.expr("count(*) AS cluster_size"),
     )
-    return (
-        points.select("entity_id", "element_id", "node")
-        .distinct()
-        .join(lookup(linked, clusters, "component", "inner"), "node", "left")
-        .selectExpr(
-            "entity_id",
-            "element_id",
-            "coalesce(root.entity, entity_id) AS root_entity",
-            "coalesce(root.id, element_id) AS root_id",
-            "coalesce(owners, 1) AS cluster_size",
-        )
+    return lookup(members, clusters, "component", "inner").selectExpr(
+        *owner,
+        "if(first_contact IS NULL, 'LEAD', 'CONTACT') AS root_entity",
+        "coalesce(first_contact, first_id) AS root_id",
+        "cluster_size",
     )

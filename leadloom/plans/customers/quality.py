@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.phones import normal_phone
 from leadloom.operators.joins import salted_join
-from leadloom.operators.skew import hot_keys
+from leadloom.operators.skew import hot_keys_of
 from leadloom.settings import SEED
+from leadloom.workspace import materialize
 
 # Each link, as `table.column`, with the table in which it looks for a column of the same name.
 LINKS = {
@@ -83,12 +84,13 @@ def frequent_values(columns: Sequence[DataFrame], one_in: int = 2000) -> DataFra
 def match_phones(audience: DataFrame, known_phones: DataFrame) -> DataFrame:
     """Whether each listed phone is `invalid`, known `exact`ly, only `normalized`, or `unknown`."""
     listed = audience.select("row_id", "phone", normal_phone("phone").alias("normal_phone"))
-    spellings = known_phones.where("phone IS NOT NULL").distinct()
+    spellings = materialize(known_phones.where("phone IS NOT NULL").distinct())
     forms = spellings.select(normal_phone("phone").alias("normal_phone")).distinct()
+    known = {"phone": spellings, "normal_phone": forms}
     matched = listed
-    for known, key in ((spellings, "phone"), (forms, "normal_phone")):
-        marked = known.withColumn(f"known_{key}", F.lit(True))
-        matched = salted_join(matched, marked, key, "left", left_hot=hot_keys(listed, key))
+    for key, hot in zip(known, hot_keys_of(*[(listed, key) for key in known])):
+        marked = known[key].withColumn(f"known_{key}", F.lit(True))
+        matched = salted_join(matched, marked, key, "left", hot)
     kind = """CASE
         WHEN normal_phone IS NULL THEN 'invalid'
         WHEN known_phone THEN 'exact'

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import newest_first
-from leadloom.operators.joins import salted_join
-from leadloom.operators.skew import hot_keys
-from leadloom.plans.customers.contacts import PhoneList, phone_entries
+from leadloom.operators.joins import lookup, salted_join
+from leadloom.operators.key_filter import KeyFilter
+from leadloom.operators.skew import hot_keys_of
+from leadloom.plans.customers.contacts import phone_entries
 from leadloom.settings import SALES_FUNNEL, Funnel
+from leadloom.workspace import materialize
+
+# A list is followed through to its deals if the CRM has this many times more of those.
+SELECTIVE_LIST_RATIO = 20
 
 
 def funnel_stages(stages: DataFrame, funnel: Funnel = SALES_FUNNEL) -> DataFrame:
@@ -78,8 +83,7 @@ def milestones_by_phone(
         entries.distinct(),
         "contact_id",
         "left",
-        left_hot=hot_keys(funnel_deals(deals, funnel), "contact_id"),
-        right_hot=hot_keys(entries, "contact_id"),
+        *hot_keys_of((funnel_deals(deals, funnel), "contact_id"), (entries, "contact_id")),
     ).selectExpr(
         "deal_id",
         "phone",
@@ -97,7 +101,7 @@ def stage_by_phone(
     stages: DataFrame,
     contact_points: DataFrame,
     funnel: Funnel = SALES_FUNNEL,
-    phones: PhoneList | DataFrame | None = None,
+    phones: KeyFilter | DataFrame | None = None,
 ) -> DataFrame:
     """For each phone, or each one in `phones`, the furthest stage that its newest deal reached.
 
@@ -105,17 +109,23 @@ def stage_by_phone(
     deal counts as the newest. Deals are reduced to one per contact before they meet the phones,
     so a contact with many of both gives no more rows than it has phones.
     """
-    listed = PhoneList.of(phones)
+    listed = KeyFilter.of(phones, "phone")
+    entries = listed.filter_input(phone_entries(contact_points, "contact_id")).dropna()
+    if listed.is_small and listed.row_count * SELECTIVE_LIST_RATIO < deals.count():
+        # Cut the deals and the stage log down where they are scanned, so little is shuffled.
+        entries = materialize(entries)
+        deals = deals.select("deal_id", "contact_id", "category_id", "created_at")
+        deals = materialize(KeyFilter(entries, "contact_id").filter_input(deals))
+        stage_history = KeyFilter(deals, "deal_id").filter_input(stage_history)
+
     deal = F.struct(*newest_first("created_at", "deal_id"), "deal_id", "furthest_sort")
     per_contact = (
         deal_milestones(deals, stage_history, stages, funnel)
         .groupBy("contact_id")
         .agg(F.min(deal).alias("newest"))
     )
-    entries = phone_entries(contact_points, "contact_id").where("phone IS NOT NULL")
-    hot = hot_keys(entries, "contact_id")
     per_phone = (
-        salted_join(listed.filter_input(entries), per_contact, "contact_id", left_hot=hot)
+        lookup(entries, per_contact, "contact_id", "inner")
         .groupBy("phone")
         .agg(F.expr("min(newest) AS newest"))
         .selectExpr("phone", "newest.deal_id", "newest.furthest_sort AS stage_sort")

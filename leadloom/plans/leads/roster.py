@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import hours, newest_first, seconds_between
-from leadloom.functions.phones import PHONE_DIGITS, digit_masks
+from leadloom.functions.phones import PHONE_DIGITS
 from leadloom.functions.text import name_key
 from leadloom.operators.joins import repeat_rows, salted_join
 from leadloom.operators.ordered import along_key, previous_row, running_sum
 from leadloom.operators.skew import hot_keys
-from leadloom.plans.customers.contacts import phone_entries, under_each_phone
+from leadloom.plans.customers.contacts import near_phone_sets, phone_entries, under_each_phone
 from leadloom.settings import CAMPAIGN_FAMILY
 from leadloom.workspace import materialize
 
@@ -84,28 +84,26 @@ def repeats(leads: DataFrame, contact_points: DataFrame, within_hours: int = 720
 def one_digit_apart(leads: DataFrame, contact_points: DataFrame) -> DataFrame:
     """All pairs of phones under one name that differ in exactly one digit.
 
-    A name's phones are never compared with each other. They are grouped by their digit masks,
-    and at most ten phones, one per value of the hidden digit, can share a mask.
+    `leads_a` and `leads_b` count the leads of that name with each of the two phones.
     """
     names = leads.select("lead_id", name_key("full_name").alias("name_key"))
     well_formed = contact_points.where(F.col("contact_value").rlike(rf"\A\d{{{PHONE_DIGITS}}}\z"))
-    later = "slice(phones, place + 2, size(phones))"
-    return (
+    phones = (
         under_each_phone(names, well_formed, "lead_id")
         .groupBy("name_key", "phone")
         .agg(F.expr("count_if(name_key <> '') AS leads"))
         .where("leads > 0")
-        .select("*", F.explode(digit_masks("phone")).alias("mask"))
-        .groupBy("name_key", "mask")
-        .agg(F.expr("sort_array(collect_list(struct(phone, leads))) AS phones"))
-        .where("size(phones) > 1")
+    )
+    # A set holds at most ten phones, and each two of them are a row of the result.
+    return (
+        near_phone_sets(phones, "name_key", "leads")
         .selectExpr("*", "posexplode(phones) AS (place, a)")
-        .selectExpr("name_key", "mask", "a", f"explode({later}) AS b")
+        .selectExpr("*", "explode(slice(phones, place + 2, size(phones))) AS b")
         .selectExpr(
             "name_key",
             "a.phone AS phone_a",
             "b.phone AS phone_b",
-            "instr(mask, '?') AS digit_no",
+            "digit_no",
             "a.leads AS leads_a",
             "b.leads AS leads_b",
         )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import newest_first
 from leadloom.functions.rules import buyer_type
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.ordered import along_key, key_values, row_number
-from leadloom.plans.customers.contacts import PhoneList
 from leadloom.settings import EXCLUDED_PACKAGE_TEXT
 
 
@@ -64,10 +64,10 @@ def purchase_status(
     purchases: DataFrame,
     packages: DataFrame,
     excluded_text: str = EXCLUDED_PACKAGE_TEXT,
-    phones: PhoneList | DataFrame | None = None,
+    phones: KeyFilter | DataFrame | None = None,
 ) -> DataFrame:
     """For each phone, or each one in `phones`, the group and rank of its latest order."""
-    listed = PhoneList.of(phones)
+    listed = KeyFilter.of(phones, "phone")
     orders = listed.filter_input(qualifying_orders(purchases, packages, excluded_text))
     return listed.filter_result(buyer_summaries(orders).drop("orders", "product_groups"))
 

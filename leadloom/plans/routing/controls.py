@@ -38,7 +38,7 @@ def misrouted(report_rows: DataFrame, orders: DataFrame) -> DataFrame:
     )
     history = measure_events(
         assignments,
-        orders.selectExpr("phone", "order_date AS happened_at", "order_id"),
+        orders.selectExpr("phone", "order_date AS happened_at", "order_id").dropna(),
         "phone",
         "happened_at",
         earlier_orders=running_sum(F.expr("int(order_id IS NOT NULL)")),

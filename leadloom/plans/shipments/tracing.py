@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import remove_control_characters
 from leadloom.operators.joins import repeat_rows, salted_join
-from leadloom.operators.skew import hot_keys
+from leadloom.operators.skew import hot_keys, hot_keys_of
 from leadloom.plans.funnel.milestones import with_family
 from leadloom.plans.shipments.versions import IS_PAID
 
@@ -38,19 +38,15 @@ def attribute(
     paid = shipments.where(IS_PAID)
     shipped = deals.where("shipment_id IS NOT NULL").select("shipment_id", "deal_id", "utm_content")
     origins = leads.where("deal_id IS NOT NULL").select("deal_id", "lead_id", "agent_login")
-    hot_deals = hot_keys(origins, "deal_id")
-    chains = salted_join(shipped, origins, "deal_id", "left", right_hot=hot_deals)
+    hot_orders, hot_shipments, many_deals, many_leads = hot_keys_of(
+        (paid, "order_id"), (paid, "shipment_id"), (shipped, "shipment_id"), (origins, "deal_id")
+    )
+    chains = salted_join(shipped, origins, "deal_id", "left", right_hot=many_leads)
+    many_chains = hot_keys(chains, "shipment_id") if many_leads else many_deals
 
     groups = purchases.select("order_id", "group_id")
-    ordered = salted_join(paid, groups, "order_id", "left", left_hot=hot_keys(paid, "order_id"))
-    traced = salted_join(
-        with_family(ordered, campaigns),
-        chains,
-        "shipment_id",
-        "left",
-        left_hot=hot_keys(paid, "shipment_id"),
-        right_hot=hot_keys(chains if hot_deals else shipped, "shipment_id"),
-    )
+    ordered = with_family(salted_join(paid, groups, "order_id", "left", hot_orders), campaigns)
+    traced = salted_join(ordered, chains, "shipment_id", "left", hot_shipments, many_chains)
     origin = ["level2", "group_id", "deal_id", "utm_content", "lead_id", "agent_login"]
     return traced.withColumn("freeze_status", freeze_status()).selectExpr(
         *shipments.columns,

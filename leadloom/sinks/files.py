@@ -22,6 +22,10 @@ class Folder:
         """The folder's path from the root of its file system."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().getPath()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._files.getContentSummary(self._new_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._new_path(self / name))

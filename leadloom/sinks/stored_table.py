@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.operators.key_filter import KeyFilter
+from leadloom.session import concurrently
 from leadloom.sinks.exports import no_rows
 from leadloom.sinks.files import Folder
 from leadloom.workspace import materialize
@@ -73,14 +75,25 @@ class StoredTable:
         """Add `rows`, unless `load` is applied already."""
         self.replace(rows, load, partitions=())
 
-    def replace(self, rows: DataFrame, load: str, partitions: Collection[str]) -> None:
-        """Put `rows` in the place of `partitions`, unless `load` is applied already."""
+    def replace(
+        self,
+        rows: DataFrame,
+        load: str,
+        partitions: Collection[str],
+        unchanged: DataFrame | None = None,
+    ) -> None:
+        """Put `rows` in the place of `partitions`, unless `load` is applied already.
+
+        `unchanged` are the rows of those partitions that stay; they are copied without a shuffle.
+        """
         commit = self._last_commit()
         if load in commit["loads"]:
             return
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives small partitions one file and deals large ones over many tasks.
         labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        if unchanged is not None:
+            labelled = labelled.unionByName(unchanged.withColumn("part", self._partition))
         labelled.write.partitionBy("part").parquet(self._folder / folder)
 
         kept = {name: old for name, old in commit["partitions"].items() if name not in partitions}
@@ -94,16 +107,24 @@ class StoredTable:
         )
 
     def merge(
-        self, changes: DataFrame, load: str, reduce: Callable[[DataFrame], DataFrame]
+        self, changes: DataFrame, load: str, key: str, reduce: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Upsert: store `reduce` of `changes` and the rows of the partitions that they touch."""
+        """Upsert: for each `key` in `changes`, store `reduce` of its new and its stored rows.
+
+        `reduce` must leave the rows of any other key as they are.
+        """
         applied = self.loads()
         if not applied:
             self.append(reduce(changes), load)
         elif load not in applied:
             changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            self.replace(reduce(self.read(touched).unionByName(changes)), load, touched)
+            touched, keys = concurrently(
+                self._spark, lambda: self.partitions_of(changes), lambda: KeyFilter(changes, key)
+            )
+            stored = self.read(touched)
+            # With many keys, reducing all stored rows is cheaper than picking theirs out.
+            affected, unchanged = keys.split(stored) if keys.is_small else (stored, None)
+            self.replace(reduce(changes.unionByName(affected)), load, touched, unchanged)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

@@ -17,6 +17,11 @@ _JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 class Location(ABC):
     """A place that one table can be read from."""
 
+    @property
+    def is_files(self) -> bool:
+        """Whether reading the table again is a plain scan that gives the same rows."""
+        return False
+
     @abstractmethod
     def scan(self, spark: SparkSession) -> DataFrame:
         """The table with the columns and types that are really stored."""
@@ -35,6 +40,10 @@ class ParquetTable(Location):
 
     path: str
 
+    @property
+    def is_files(self) -> bool:
+        return True
+
     def scan(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
@@ -85,6 +94,10 @@ class Renamed(Location):
     stored: Location
     columns: Mapping[str, str]
 
+    @property
+    def is_files(self) -> bool:
+        return self.stored.is_files
+
     def scan(self, spark: SparkSession) -> DataFrame:
         return self.stored.scan(spark).withColumnsRenamed(dict(self.columns))
 
@@ -113,6 +126,10 @@ class SplitTable(Location):
     def __init__(self, *parts: Location):
         self.parts = parts
 
+    @property
+    def is_files(self) -> bool:
+        return all(part.is_files for part in self.parts)
+
     def scan(self, spark: SparkSession) -> DataFrame:
         parts = [part.scan(spark) for part in self.parts]
         shared = set.intersection(*[{name.lower() for name in part.columns} for part in parts])

@@ -1,11 +1,22 @@
 """Where the input tables are, and whether they have the columns that jobs need."""
 
 from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadloom.operators.key_filter import max_broadcast_bytes
+from leadloom.sinks.files import Folder
 from leadloom.sources.locations import Location, ParquetTable
 from leadloom.sources.schemas import SCHEMAS
+from leadloom.workspace import scratch_folder
+
+# The tables that others look a few, very uneven keys up in. They are broadcast if their files
+# are small enough, and otherwise joined by a shuffle.
+LOOKUP_TABLES = ("stages", "campaigns", "packages")
+# About how much larger rows are in memory than in Parquet files.
+_PARQUET_EXPANSION = 10
 
 
 class UnknownSourceError(LookupError):
@@ -36,7 +47,9 @@ class Sources:
     """The input tables of a run, as attributes: `sources.deals`, `sources.leads` and so on.
 
     A table is `<folder>/<name>.parquet` unless a keyword gives it another location or a
-    DataFrame.
+    DataFrame. Jobs read some tables more than once. A table in a live database is therefore
+    copied to the shared folder on first use, which spares the database and gives the whole run
+    one state of the table.
     """
 
     def __init__(
@@ -48,10 +61,19 @@ class Sources:
         self.spark = spark
         self._folder = folder
         self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
+        self._opening = Lock()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._open(name)
+            return self._opened[name]
+
+    def read_once(self, name: str) -> DataFrame:
+        """The table straight from its source, for a job that makes a single pass over it."""
         table = self.locate(name)
         return table if isinstance(table, DataFrame) else table.read(self.spark, SCHEMAS[name])
 
@@ -65,7 +87,9 @@ class Sources:
 
     def replace(self, **tables: Location | DataFrame) -> "Sources":
         """These sources with some tables exchanged."""
-        return Sources(self.spark, self._folder, **(self._tables | tables))
+        changed = Sources(self.spark, self._folder, **(self._tables | tables))
+        changed._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
+        return changed
 
     def check(self, *needs: Mapping[str, Iterable[str]]) -> None:
         """Raise one error that names every needed column that is absent.
@@ -80,6 +104,23 @@ class Sources:
         if any(missing.values()):
             raise MissingColumnsError({name: gaps for name, gaps in missing.items() if gaps})
 
+    def _open(self, name: str) -> DataFrame:
+        table = self.locate(name)
+        if isinstance(table, DataFrame):
+            return table
+        if not table.is_files:
+            copy = ParquetTable(scratch_folder(self.spark, name))
+            self.read_once(name).write.parquet(copy.path)
+            table = copy
+        rows = table.read(self.spark, SCHEMAS[name])
+        return F.broadcast(rows) if name in LOOKUP_TABLES and self._is_small(table) else rows
+
+    def _is_small(self, table: Location) -> bool:
+        if not isinstance(table, ParquetTable):
+            return False
+        in_memory = Folder(self.spark, table.path).size() * _PARQUET_EXPANSION
+        return in_memory <= max_broadcast_bytes(self.spark)
+
     def _columns(self, name: str) -> list[str]:
         table = self.locate(name)
         return (table if isinstance(table, DataFrame) else table.scan(self.spark)).columns

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadloom.sinks.stored_table import StoredTable
+from leadloom.sources.locations import ParquetTable
 from leadloom.sources.schemas import SCHEMAS
+from leadloom.sources.tables import Sources
 from leadloom.workspace import scratch_folder
 
 
@@ -23,14 +25,28 @@ def file_stream(
     return reader.parquet(inbox)
 
 
-def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
-    """Existing rows of the input `table` as a stream, to start a job off in bounded batches."""
-    inbox = scratch_folder(rows.sparkSession, f"{table}-replay")
-    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
-    if files_per_batch == 1:
-        rows = rows.repartitionByRange(batches, rows.columns[0])
-    rows.write.parquet(inbox)
-    return file_stream(rows.sparkSession, table, inbox, files_per_batch)
+class Replay:
+    """An existing input table as a stream, to start a job off in a few bounded batches.
+
+    A Parquet folder with enough files is streamed in place. Any other table is first copied
+    into enough files in the shared folder.
+    """
+
+    def __init__(self, sources: Sources, table: str, batches: int = 3):
+        self._spark, self._table = sources.spark, table
+        rows, location = sources.read_once(table), sources.locate(table)
+        files = len(rows.inputFiles())
+        if isinstance(location, ParquetTable) and files >= batches:
+            self._inbox = location.path
+        else:
+            self._inbox = scratch_folder(self._spark, f"{table}-replay")
+            files = batches * max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
+            rows.repartitionByRange(files, rows.columns[0]).write.parquet(self._inbox)
+        self._files_per_batch = files // batches
+
+    def stream(self) -> DataFrame:
+        """A new stream of all the table's rows."""
+        return file_stream(self._spark, self._table, self._inbox, self._files_per_batch)
 
 
 class StreamJob(ABC):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from leadloom.plans.customers.contacts import PhoneList
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.routing.routes import CLASS_COLUMNS, phone_standing, route_by_standing
 from leadloom.plans.shipments.versions import IS_PAID
 from leadloom.session import concurrently
@@ -44,7 +44,7 @@ class RoutingStream(StreamJob):
         standing = store(known, scratch_folder(self.spark, "phone-standing"))
 
         def route_batch(rows: DataFrame, batch_id: int) -> None:
-            listed = PhoneList(rows).filter_input(standing)
+            listed = KeyFilter(rows, "phone").filter_input(standing)
             routed = route_by_standing(rows, listed, self._rules).drop(*CLASS_COLUMNS)
             self.routed.append(routed, batch_name(batch_id))
 

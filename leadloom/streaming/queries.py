@@ -6,40 +6,40 @@ from pyspark.sql import functions as F
 from leadloom.plans.conversion.counts import SHEETS, combine_sheets
 from leadloom.sources.tables import Sources
 from leadloom.streaming import aggregates, feeds, timelines
-from leadloom.streaming.base import replay
+from leadloom.streaming.base import Replay
 from leadloom.workspace import scratch_folder
 
 
 def stream_weekly_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts and closing rates per week and campaign."""
     job = aggregates.WeeklyConversionStream(spark, scratch_folder(spark, "weekly-conversion"))
-    return job.catch_up(replay(Sources(spark, data_dir).report_rows, "report_rows"))
+    return job.catch_up(Replay(Sources(spark, data_dir), "report_rows").stream())
 
 
 def stream_purchase_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's buyer type, updated with every order."""
     data = Sources(spark, data_dir)
     job = aggregates.PurchaseStatusStream(scratch_folder(spark, "purchase-status"), data.packages)
-    return job.catch_up(replay(data.purchases, "purchases"))
+    return job.catch_up(Replay(data, "purchases").stream())
 
 
 def stream_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's latest and furthest stage, updated with every stage change."""
     data = Sources(spark, data_dir)
     job = aggregates.DealStageStream(scratch_folder(spark, "deal-stage"), data.deals, data.stages)
-    return job.catch_up(replay(data.stage_history, "stage_history"))
+    return job.catch_up(Replay(data, "stage_history").stream())
 
 
 def stream_stage_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of stage changes so rapid that a loop or a click-through is likely behind them."""
     job = timelines.StageBurstStream(spark, scratch_folder(spark, "stage-bursts"))
-    return job.catch_up(replay(Sources(spark, data_dir).stage_history, "stage_history"))
+    return job.catch_up(Replay(Sources(spark, data_dir), "stage_history").stream())
 
 
 def stream_assignment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-outs with their first order in two weeks, matched across a stream of each."""
-    rows = Sources(spark, data_dir).report_rows
-    streams = [replay(rows.where(F.col("sheet") == sheet), "report_rows") for sheet in SHEETS]
+    rows = Replay(Sources(spark, data_dir), "report_rows")
+    streams = [rows.stream().where(F.col("sheet") == sheet) for sheet in SHEETS]
     job = timelines.OrderMatchStream(spark, scratch_folder(spark, "order-matches"))
     return job.catch_up(combine_sheets(*streams))
 
@@ -48,17 +48,17 @@ def stream_route_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """List rows routed as they are added."""
     data = Sources(spark, data_dir)
     job = feeds.RoutingStream(scratch_folder(spark, "routing"), data)
-    return job.catch_up(replay(data.audience, "audience"))
+    return job.catch_up(Replay(data, "audience").stream())
 
 
 def stream_paid_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of one family's paid shipments in which no version comes twice."""
     data = Sources(spark, data_dir)
     job = feeds.PaidShipmentStream(scratch_folder(spark, "paid-shipments"), data.campaigns)
-    return job.catch_up(replay(data.shipments, "shipments"))
+    return job.catch_up(Replay(data, "shipments").stream())
 
 
 def stream_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load report sheets as they are uploaded, and show the log of the files."""
     job = feeds.UploadStream(spark, scratch_folder(spark, "uploads"))
-    return job.catch_up(replay(Sources(spark, data_dir).workbooks, "workbooks"))
+    return job.catch_up(Replay(Sources(spark, data_dir), "workbooks").stream())

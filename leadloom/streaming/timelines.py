@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leadloom.functions.dates import hours, month_start
 from leadloom.operators.joins import lookup
 from leadloom.plans.attribution.matching import ordered_in_time, with_next_order
-from leadloom.plans.conversion.counts import dated_rows, split_sheets
+from leadloom.plans.conversion.counts import dated_rows
 from leadloom.plans.funnel.moves import IS_ENTRY
 from leadloom.settings import ORDER_WINDOW_HOURS
 from leadloom.sinks.stored_table import StoredTable, id_stripes
@@ -50,7 +50,7 @@ class StageBurstStream(StreamJob):
             F.expr("count(*) AS entries"),
             F.expr("collect_set(stage_id) AS stages"),
         )
-        self.runs.merge(slots.drop("slot"), batch_name(batch_id), self._join_runs)
+        self.runs.merge(slots.drop("slot"), batch_name(batch_id), "deal_id", self._join_runs)
 
     def _join_runs(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("deal_id").orderBy("started_at")
@@ -101,7 +101,7 @@ class OrderMatchStream(StreamJob):
         stored = lookup(self.events.read(nearby), spans, "phone", "inner")
         related = stored.where("happened_at BETWEEN since AND until").drop("since", "until")
 
-        matched = with_next_order(*split_sheets(materialize(related)))
+        matched = with_next_order(materialize(related))
         self.matches.update(
             matched.where(ordered_in_time(self._window_hours)).selectExpr(
                 "row_id",

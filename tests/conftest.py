@@ -7,7 +7,9 @@ import pytest
 
 from leadloom.operators.skew import ROWS_PER_TASK_SETTING
 from leadloom.session import build_session
-from tests.support import session_settings
+from leadloom.sources.tables import Sources
+from tests.odd_tables import odd_tables
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +38,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture
+def odd(spark, odd_folder) -> Sources:
+    return Sources(spark, str(odd_folder))
+
+
 @pytest.fixture
 def tiny_tasks(spark):
     """Make a handful of rows too many for one task, so that small inputs have hot keys."""

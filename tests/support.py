@@ -1,10 +1,13 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from leadloom.sinks.files import Folder
 from leadloom.sources.schemas import SCHEMAS
 
 
@@ -31,6 +35,21 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_commit(path_part: str, after_commit: bool = False):
+    """Stop a job just before, or just after, it writes a commit file with this in its path."""
+    write_json = Folder.write_json
+
+    def write_or_stop(folder, name, value):
+        if after_commit or path_part not in folder / name:
+            write_json(folder, name, value)
+        if path_part in folder / name:
+            raise ConnectionError("made-up outage")
+
+    with patch.object(Folder, "write_json", write_or_stop):
+        yield
+
+
 def at(text: str) -> datetime:
     """A time from its ISO form."""
     return datetime.fromisoformat(text)
@@ -52,8 +71,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def table(spark: SparkSession, name: str, columns: str = "", *rows: tuple) -> DataFrame:
     """An input table from tuples of the values of the space-separated `columns`."""
-    records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
+    named = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(arrow_table(name, named), SCHEMAS[name])
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:
@@ -76,6 +95,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sort_rows(zip(*[column.to_pylist() for column in _arrow(result).columns]))
 
 
+def records(result: DataFrame | pa.Table) -> list[SimpleNamespace]:
+    """The rows of a result with their values as attributes."""
+    return [SimpleNamespace(**row) for row in _arrow(result).to_pylist()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def sort_rows(rows) -> list[tuple]:
     """Order rows by their exact values first, nulls before others, and by their floats last."""
 

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from leadloom.catalog import named_queries
+from leadloom.operators.key_filter import MAX_BROADCAST_SETTING
 from leadloom.operators.skew import ROWS_PER_TASK_SETTING
 from leadloom.sql_text import sql_files, sql_text
 from tests.odd_tables import odd_tables
@@ -12,8 +13,12 @@ from tests.support import assert_same_table, run_sql, session_settings, write_ta
 
 QUERIES = named_queries()
 
-# The odd tables are run as if they were huge: keys are hot and Spark broadcasts nothing itself.
-AS_IF_HUGE = {ROWS_PER_TASK_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The odd tables are run as if they were huge: keys are hot and no table fits a broadcast.
+AS_IF_HUGE = {
+    ROWS_PER_TASK_SETTING: "8",
+    MAX_BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
