@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.funnel.milestones import deal_milestones
 from leadloom.plans.funnel.moves import IS_ENTRY, stays
 from leadloom.session import concurrently
@@ -71,7 +70,7 @@ class StayHistory:
             self.stays.append(stays(new), load)
             return
         deals = materialize(new.select("deal_id").distinct())
-        touched, mentioned = self.stays.partitions_of(deals), KeyFilter(deals, "deal_id")
+        touched, mentioned = self.stays.footprint(deals, "deal_id")
         affected, _ = mentioned.split(self.entries.read(touched))
         _, unchanged = mentioned.split(self.stays.read(touched))
         redone = stays(affected if mentioned.is_small else materialize(affected))

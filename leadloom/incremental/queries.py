@@ -6,16 +6,17 @@ from leadloom.incremental.backfill import backfill
 from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
+from leadloom.plans.shipments.versions import frozen_and_today
 from leadloom.sources.tables import Sources
 from leadloom.workspace import scratch_folder
 
 
 def freeze_shipments_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the frozen shipments, merge today's input in, and show the current versions."""
-    shipments = Sources(spark, data_dir).shipments
+    frozen, today = frozen_and_today(Sources(spark, data_dir).shipments)
     history = ShipmentHistory(spark, scratch_folder(spark, "shipment-history"))
-    history.apply(shipments.where("table_source = 'FREEZE'"), "frozen")
-    history.apply(shipments.where("table_source <> 'FREEZE'"), "today")
+    history.apply(frozen, "frozen")
+    history.apply(today, "today")
     version = ["shipment_id", "table_source", "shipment_modified_date", "freeze_price"]
     return history.read().select(*version, "current_order_date", "order_id", "campaign_id", "phone")
 

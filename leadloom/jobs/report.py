@@ -67,7 +67,7 @@ def report_tables(
     matrices = Matrices(counts)
     builders = {
         "overview": partial(tables.overview, counts),
-        "weekly": partial(tables.by_week, counts),
+        "weekly": lambda: tables.by_week(counts).orderBy("week"),
         "campaigns": partial(tables.by_campaign, counts, fragments),
         "cells": partial(tables.by_campaign_and_week, counts),
         "mix_matrix": matrices.mix,

@@ -10,7 +10,6 @@ from leadloom.jobs import inputs
 from leadloom.plans.shipments import tracing
 from leadloom.sinks.exports import Export, export_table, publish, run_stamp
 from leadloom.sources.tables import Sources
-from leadloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ def export_campaign(
     """
     sources.check(inputs.SHIPMENT_EXTRACT)
     tables = (sources.shipments, sources.campaigns, sources.deals, sources.leads)
-    rows = materialize(tracing.campaign_extract(*tables, family, campaign_name))
+    rows = tracing.campaign_extract(*tables, family, campaign_name)
     if rows.isEmpty():
         log.warning("%s in %s has no paid shipments; nothing was written", campaign_name, family)
         return Export(None, 0, rows.schema, file_format)

@@ -8,7 +8,8 @@ joins do both. Without hot keys they are plain joins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, rows_per_task
+from leadloom.operators.skew import MAX_PARTS, NO_HOT_KEYS, HotKeys, hot_keys, rows_per_task
+from leadloom.workspace import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -50,13 +51,18 @@ def salted_join(
 def repeat_rows(rows: DataFrame, copies: str, spread: bool = True) -> DataFrame:
     """Give each row as often as its column `copies`, at least 1, says; `copy_no` counts from 0.
 
-    With `spread`, the copies of one row are made by many tasks, at the cost of a shuffle.
+    With `spread`, `rows` are materialized, and those with too many copies for one task are
+    shuffled in blocks so that many tasks make them.
     """
     size = rows_per_task(rows.sparkSession)
-    blocks = rows.withColumn("_first", F.expr(f"explode(sequence(0L, {copies} - 1, {size}L))"))
+    first_copies = F.expr(f"explode(sequence(0L, {copies} - 1, {size}L))")
+    blocks = rows.withColumn("_first", first_copies)
     if spread:
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, *blocks.columns)
+        blocks = materialize(blocks)
+        large = blocks.where(f"{copies} > {size}")
+        if tasks := min(large.count(), MAX_PARTS):
+            dealt = large.repartition(tasks, *large.columns)
+            blocks = blocks.where(f"{copies} <= {size}").union(dealt)
     numbers = F.expr(f"explode(sequence(_first, least(_first + {size}, {copies}) - 1))")
     return blocks.withColumn("copy_no", numbers).drop("_first")
 
@@ -71,10 +77,12 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's rows over their key's parts and copy the other side's to each part.
 
-    The salt is a hash of the row, not a random number, so a task that is run again after the
-    loss of an executor sends every row where it went before.
+    The salt is a hash, not a random number, so a task that is run again after the loss of an
+    executor sends every row where it went before. The task's number goes into it, which parts
+    even identical rows.
     """
+    row_hash = F.xxhash64(F.spark_partition_id(), *dealt.columns)
     return (
-        dealt.withColumn(salt, F.pmod(F.xxhash64(*dealt.columns), parts).cast("int")),
+        dealt.withColumn(salt, F.pmod(row_hash, parts).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1))),
     )

@@ -36,11 +36,12 @@ def solve_chains(moves: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
         step[source[target >= 0], target[target >= 0]] = shares[target >= 0]
 
         visits = np.linalg.inv(np.eye(size) - step)
-        wins = visits @ (totals["wins"] / totals["moves"]).to_numpy()
+        direct = (totals["wins"] / totals["moves"]).to_numpy()
+        wins = direct + step @ (visits @ direct)
         first = totals["starts"].to_numpy() / max(totals["starts"].sum(), 1)
 
         # Floating-point error must not give a state without a path to success a chance.
-        can_win = frontier = totals["wins"].to_numpy() > 0
+        can_win = frontier = direct > 0
         while frontier.any():
             frontier = step[:, frontier].any(axis=1) & ~can_win
             can_win = can_win | frontier

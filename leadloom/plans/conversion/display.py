@@ -1,17 +1,20 @@
 """The report as text that is ready to print. Only here are numbers rounded."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import week_label
 from leadloom.functions.rates import dash_unless_positive, decimal_text
 from leadloom.functions.text import short_label
+from leadloom.plans.conversion import segments, tables
 from leadloom.plans.conversion.matrices import cells_with_shares
 from leadloom.settings import LABEL_FRAGMENTS
 
 MATRIX_LABEL_WIDTH = 35
+TABLE_LABEL_WIDTH = 42
 
 
 def matrix_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
@@ -29,3 +32,32 @@ def matrix_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS)
     place = ["campaign_name", "week", "row_label", "week_label"]
     cells = texts.unpivot(place, ["mix", "rate", "orders"], "matrix", "cell_text")
     return cells.select("matrix", *place, "cell_text")
+
+
+def table_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
+    """The text of each figure in the report's other tables, by `report_table` and `row_key`."""
+    overview = tables.overview(counts)
+    period = F.concat(week_label("first_week"), F.lit(" - "), week_label("last_week"))
+    label = F.substring("short_name", 1, TABLE_LABEL_WIDTH)
+    parts = [
+        _figures("overview", overview, F.lit("all"), period),
+        _figures("weekly", tables.by_week(counts), F.col("week"), F.col("week_label")),
+        _figures("campaigns", tables.by_campaign(counts, fragments), F.col("campaign_name"), label),
+        _figures("segments", segments.by_segment(counts), F.col("segment"), F.col("segment")),
+        _figures("findings", segments.findings(counts), F.lit("all"), F.col("verdict")),
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _figures(name: str, table: DataFrame, key: Column, label: Column) -> DataFrame:
+    """Counts as digits, a correlation with three decimals, other figures with one, null as `-`."""
+    texts = {
+        column: decimal_text(column, 3 if column == "correlation" else 1)
+        if kind == "double"
+        else F.col(column).cast("string")
+        for column, kind in table.dtypes
+        if kind in ("bigint", "double")
+    }
+    row = {"report_table": F.lit(name), "row_key": key.cast("string"), "row_label": label}
+    cells = table.withColumns(texts | row).unpivot(list(row), list(texts), "figure", "cell_text")
+    return cells.fillna("-")

@@ -74,6 +74,11 @@ def report_display_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return display.matrix_texts(_shared_counts(spark, data_dir))
 
 
+def report_display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overview, weeks, campaigns, segments and findings as the labels and texts to print."""
+    return display.table_texts(_shared_counts(spark, data_dir))
+
+
 def segment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and closing rate of the campaigns for non-buyers and of those for buyers."""
     return segments.by_segment(_shared_counts(spark, data_dir))

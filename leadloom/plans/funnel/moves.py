@@ -120,6 +120,38 @@ def weekly_snapshot(stage_history: DataFrame) -> DataFrame:
     )
 
 
+def stage_mismatches(deals: DataFrame, stage_history: DataFrame) -> DataFrame:
+    """Deals whose own stage is not the one that their log ends in.
+
+    Routing and the funnel analyses go by the log, so these are the deals they may get wrong.
+    The `finding` is `no_log`, `never_logged` for a stage that the log lacks, or else `moved_on`.
+    """
+    stages = (
+        stage_history.where(IS_ENTRY)
+        .groupBy("deal_id")
+        .agg(
+            F.max(F.struct(*ENTRY_ORDER, "stage_id")).alias("latest"),
+            F.expr("collect_set(stage_id) AS visited"),
+        )
+    )
+    finding = """CASE
+        WHEN latest IS NULL THEN 'no_log'
+        WHEN array_contains(visited, stage_id) THEN 'moved_on'
+        ELSE 'never_logged'
+    END AS finding"""
+    return (
+        deals.join(stages, "deal_id", "left")
+        .where("stage_id IS DISTINCT FROM latest.stage_id")
+        .selectExpr(
+            "deal_id",
+            "stage_id",
+            "latest.stage_id AS logged_stage_id",
+            "latest.entered_at AS logged_at",
+            finding,
+        )
+    )
+
+
 def win_probabilities(
     deals: DataFrame, stage_history: DataFrame, funnel: Funnel = SALES_FUNNEL
 ) -> DataFrame:

@@ -59,6 +59,12 @@ def weekly_stage_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.weekly_snapshot(Sources(spark, data_dir).stage_history)
 
 
+def deal_stage_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals on whose current stage the CRM and its stage log disagree."""
+    data = Sources(spark, data_dir)
+    return moves.stage_mismatches(data.deals, data.stage_history)
+
+
 def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a deal is to be won from each stage, per campaign."""
     data = Sources(spark, data_dir)

@@ -1,16 +1,50 @@
-"""Checking that routing does its job: a control group, and hand-outs that went astray."""
+"""Checking that routing does its job: a forecast, a control group and stray hand-outs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.dates import hours
+from leadloom.functions.phones import is_real_phone
 from leadloom.functions.text import mentions
 from leadloom.operators.asof import measure_events
 from leadloom.operators.ordered import along_key, last_seen, row_number, running_sum
+from leadloom.plans.attribution.matching import ordered_in_time, with_next_order
 from leadloom.plans.conversion.counts import dated_rows
-from leadloom.settings import BUYERS, NON_BUYERS, SEED
+from leadloom.settings import BUYERS, NON_BUYERS, ORDER_WINDOW_HOURS, SEED
 from leadloom.workspace import materialize
 
 
+def forecast(routed: DataFrame, campaigns: DataFrame, report_rows: DataFrame) -> DataFrame:
+    """Per campaign that a list is routed to: its rows, whether it exists, and orders to expect.
+
+    Campaign names are built from tiers as written, so a tier like `1.0` names one that does not
+    exist. The expectation is the share of the campaign's past hand-outs that ordered in time.
+    Placeholder phones, and hand-outs too recent for their outcome to be known, are left out.
+    """
+    last_settled = dated_rows(report_rows).agg(F.max("happened_at") - hours(ORDER_WINDOW_HOURS))
+    past = (
+        with_next_order(report_rows.where(is_real_phone()))
+        .where(F.col("happened_at") <= last_settled.scalar())
+        .groupBy("campaign_name")
+        .agg(F.expr("count(*) AS handouts"), F.count_if(ordered_in_time()).alias("ordered"))
+    )
+    existing = campaigns.selectExpr("campaign_name", "true AS is_known").distinct()
+    return (
+        routed.groupBy(F.expr("campaign_mapped AS campaign_name"))
+        .agg(F.expr("count(*) AS list_rows"), F.count_if(is_real_phone()).alias("callable_rows"))
+        .join(past, "campaign_name", "left")
+        .join(existing, "campaign_name", "left")
+        .selectExpr(
+            "campaign_name AS campaign_mapped",
+            "is_known IS TRUE AS campaign_exists",
+            "list_rows",
+            "callable_rows",
+            "coalesce(handouts, 0) AS past_handouts",
+            "ordered / handouts * callable_rows AS expected_orders",
+        )
+    )
+
+
 def control_group(routed: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFrame:
     """Each routed phone, in the campaign of its first row, and whether it is `held_back`.
 

@@ -23,6 +23,12 @@ def route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.changes_since(data.audience, data, LAST_ROUTED)
 
 
+def routed_list_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and orders that the routed list will bring each campaign, if that exists at all."""
+    data = Sources(spark, data_dir)
+    return controls.forecast(routes.route(data.audience, data), data.campaigns, data.report_rows)
+
+
 def audience_control_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random tenth of each campaign's phones to leave uncalled, as a yardstick for the calls."""
     data = Sources(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.plans.shipments import revenue
+from leadloom.plans.shipments import revenue, versions
 from leadloom.sources.tables import Sources
 
 
@@ -22,3 +22,9 @@ def shipment_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """Orders that were not shipped, shipped twice, shipped at another price or never placed."""
     data = Sources(spark, data_dir)
     return revenue.reconcile(data.shipments, data.purchases)
+
+
+def todays_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What today's shipment input would add to or change in the frozen history."""
+    shipments = Sources(spark, data_dir).shipments
+    return versions.pending_changes(*versions.frozen_and_today(shipments))

@@ -1,5 +1,7 @@
 """Choosing one current version of each shipment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ VERSION_ORDER = (
 )
 
 
+def frozen_and_today(shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the frozen history, and all others."""
+    return shipments.where("table_source = 'FREEZE'"), shipments.where("table_source <> 'FREEZE'")
+
+
 def current_versions(shipments: DataFrame) -> DataFrame:
     """One whole input row per shipment id.
 
@@ -24,15 +31,39 @@ def current_versions(shipments: DataFrame) -> DataFrame:
     however often versions are merged.
     """
     rest = [name for name in shipments.columns if name not in ("shipment_id", *VERSION_ORDER)]
-    return (
-        shipments.where("shipment_id IS NOT NULL")
-        .groupBy("shipment_id")
-        .agg(F.max(F.struct(*VERSION_ORDER, *rest)).alias("version"))
-        .select("shipment_id", "version.*")
-        .selectExpr(*shipments.columns)
-    )
+    versions = _greatest(shipments, [*VERSION_ORDER, *rest], "version")
+    return versions.select("shipment_id", "version.*").selectExpr(*shipments.columns)
 
 
 def paid_current_versions(shipments: DataFrame) -> DataFrame:
     """The shipments whose current version is paid, with the columns of `VERSION_ORDER`."""
     return current_versions(shipments.select("shipment_id", *VERSION_ORDER)).where(IS_PAID)
+
+
+def pending_changes(frozen: DataFrame, today: DataFrame) -> DataFrame:
+    """For each shipment in today's input, what merging it would do to the frozen history.
+
+    Its `change` is `new`, `stale` (the frozen version stays), `updated` or `unchanged`.
+    `changed_columns` names what differs, and `revenue_change` is the effect on paid revenue.
+    """
+    compared = VERSION_ORDER[2:]
+    differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, '{name}')" for name in compared)
+    change = """CASE
+        WHEN old IS NULL THEN 'new'
+        WHEN new < old THEN 'stale'
+        WHEN size(changed_columns) > 0 THEN 'updated'
+        ELSE 'unchanged'
+    END AS change"""
+    gain = "greatest(greatest(new, old).freeze_price, 0) - greatest(old.freeze_price, 0)"
+    return (
+        _greatest(today, VERSION_ORDER, "new")
+        .join(_greatest(frozen, VERSION_ORDER, "old"), "shipment_id", "left")
+        .selectExpr("*", f"nvl2(old, array_compact(array({differing})), array()) changed_columns")
+        .selectExpr("shipment_id", change, "changed_columns", f"{gain} AS revenue_change")
+    )
+
+
+def _greatest(shipments: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Per shipment id, the greatest of its rows in the order of `columns`, as the struct `name`."""
+    by_id = shipments.where("shipment_id IS NOT NULL").groupBy("shipment_id")
+    return by_id.agg(F.expr(f"max(struct({', '.join(columns)})) AS {name}"))

@@ -1,9 +1,9 @@
 """Parquet tables that are kept up to date load by load.
 
-A load writes the partitions it changes to a new folder and then adds one small commit file that
-lists the folders of the whole table and the loads applied so far. Readers follow the last
-commit. So a stop at any point leaves the earlier table readable, and a load that is applied
-again is recognised and skipped. A table has one writer at a time.
+A load writes the partitions it changes to a new folder, and then adds one small numbered commit
+file that says so. Readers follow the commits. So a stop at any point leaves the earlier table
+readable, and a load that is applied again is recognised and skipped. A table has one writer at
+a time.
 """
 
 import uuid
@@ -35,41 +35,35 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition = (F.lit(0) if partition is None else partition).cast("string")
+        self._known_commits: list[dict] = []
 
     def loads(self) -> list[str]:
         """The names of the applied loads, in order."""
-        return list(self._last_commit()["loads"])
+        return [commit["load"] for commit in self._commits()]
 
-    def read(
-        self, partitions: Collection[str] | None = None, schema: StructType | None = None
-    ) -> DataFrame:
-        """The current rows, of all or some partitions.
-
-        Before its first load the table has no columns, and can be read only with a `schema`.
-        """
-        commit = self._last_commit()
-        if not commit["loads"] and schema is None:
-            raise FileNotFoundError(f"Nothing has been loaded into {self._folder.path} yet.")
-        paths = [
-            f"{folder}/part={partition}"
-            for partition, folders in commit["partitions"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self._scan(paths, schema or StructType.fromJson(commit["schema"]))
-
-    def written_by(self, load: str) -> DataFrame:
-        """The rows that an applied load wrote."""
-        commit = self._last_commit()
-        return self._scan([commit["loads"][load]], StructType.fromJson(commit["schema"]))
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that make up each partition now. All others hold superseded rows."""
+        current: dict[str, list[str]] = {}
+        for commit in self._commits():
+            for partition in commit["replaced"]:
+                current.pop(partition, None)
+            for partition in commit["written"]:
+                current.setdefault(partition, []).append(f"{commit['folder']}/part={partition}")
+        return current
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each partition. Others hold only earlier versions."""
-        return self._last_commit()["partitions"]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all or some partitions."""
+        folders = self.folders()
+        chosen = folders if partitions is None else partitions
+        return self._scan([folder for name in chosen for folder in folders.get(name, [])])
+
+    def written_by(self, load: str) -> DataFrame:
+        """The rows that an applied load wrote."""
+        return self._scan([entry["folder"] for entry in self._commits() if entry["load"] == load])
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows`, unless `load` is applied already."""
@@ -86,8 +80,8 @@ class StoredTable:
 
         `unchanged` are the rows of those partitions that stay; they are copied without a shuffle.
         """
-        commit = self._last_commit()
-        if load in commit["loads"]:
+        applied = self.loads()
+        if load in applied:
             return
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives small partitions one file and deals large ones over many tasks.
@@ -96,15 +90,15 @@ class StoredTable:
             labelled = labelled.unionByName(unchanged.withColumn("part", self._partition))
         labelled.write.partitionBy("part").parquet(self._folder / folder)
 
-        kept = {name: old for name, old in commit["partitions"].items() if name not in partitions}
-        for name in self._folder.names(folder):
-            if name.startswith("part="):
-                kept.setdefault(name.removeprefix("part="), []).append(folder)
-        loads = commit["loads"] | {load: folder}
-        self._folder.write_json(
-            f"commits/{len(loads):010d}.json",
-            {"loads": loads, "schema": rows.schema.jsonValue(), "partitions": kept},
-        )
+        names = self._folder.names(folder)
+        commit = {
+            "load": load,
+            "folder": folder,
+            "written": [name.removeprefix("part=") for name in names if name.startswith("part=")],
+            "replaced": sorted(partitions),
+            "schema": rows.schema.jsonValue(),
+        }
+        self._folder.write_json(_commit_file(len(applied) + 1), commit)
 
     def merge(
         self, changes: DataFrame, load: str, key: str, reduce: Callable[[DataFrame], DataFrame]
@@ -118,22 +112,37 @@ class StoredTable:
             self.append(reduce(changes), load)
         elif load not in applied:
             changes = materialize(changes)
-            touched, keys = concurrently(
-                self._spark, lambda: self.partitions_of(changes), lambda: KeyFilter(changes, key)
-            )
+            touched, keys = self.footprint(changes, key)
             stored = self.read(touched)
             # With many keys, reducing all stored rows is cheaper than picking theirs out.
             affected, unchanged = keys.split(stored) if keys.is_small else (stored, None)
             self.replace(reduce(changes.unionByName(affected)), load, touched, unchanged)
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def footprint(self, changes: DataFrame, key: str) -> tuple[set[str], KeyFilter]:
+        """The partitions and the values of `key` whose stored rows `changes` can affect."""
+        partitions, keys = concurrently(
+            self._spark, lambda: self.partitions_of(changes), lambda: KeyFilter(changes, key)
+        )
+        return partitions, keys
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        commits = self._commits()
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been loaded into {self._folder.path} yet.")
+        schema = StructType.fromJson(commits[-1]["schema"]).toNullable()
         if not folders:
             return no_rows(self._spark, schema)
         paths = [self._folder / folder for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _last_commit(self) -> dict:
-        commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        if not commits:
-            return {"loads": {}, "partitions": {}}
-        return self._folder.read_json(f"commits/{commits[-1]}")
+    def _commits(self) -> list[dict]:
+        """All commits; only those added since the last call are read."""
+        commits = list(self._known_commits)
+        while self._folder.has(following := _commit_file(len(commits) + 1)):
+            commits.append(self._folder.read_json(following))
+        self._known_commits = commits
+        return commits
+
+
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"

@@ -1,12 +1,14 @@
 """Where the input tables are, and whether they have the columns that jobs need."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.key_filter import max_broadcast_bytes
+from leadloom.session import concurrently
 from leadloom.sinks.files import Folder
 from leadloom.sources.locations import Location, ParquetTable
 from leadloom.sources.schemas import SCHEMAS
@@ -100,7 +102,8 @@ class Sources:
         for need in needs:
             for name, columns in need.items():
                 needed.setdefault(name, {}).update(dict.fromkeys(columns))
-        missing = {name: _missing(self._columns(name), needed[name]) for name in needed}
+        stored = concurrently(self.spark, *[partial(self._columns, name) for name in needed])
+        missing = {name: _missing(columns, needed[name]) for name, columns in zip(needed, stored)}
         if any(missing.values()):
             raise MissingColumnsError({name: gaps for name, gaps in missing.items() if gaps})
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leadloom.functions.rules import buyer_type
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.conversion.counts import campaign_week_counts, closing_rate
 from leadloom.plans.funnel.milestones import funnel_deals, stage_sorts
 from leadloom.plans.orders.status import buyer_summaries, qualifying_orders
 from leadloom.settings import EXCLUDED_PACKAGE_TEXT, SALES_FUNNEL, Funnel
 from leadloom.streaming.base import CurrentRows, StreamJob
+from leadloom.workspace import materialize
 
 
 class AggregateStream(StreamJob):
@@ -31,7 +33,11 @@ class AggregateStream(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(stream).writeStream.outputMode("update")
-        return changes.foreachBatch(self.current.update)
+        return changes.foreachBatch(self.record)
+
+    def record(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed."""
+        self.current.update(changed, batch_id)
 
     def read(self) -> DataFrame:
         return self.current.read()
@@ -71,7 +77,6 @@ class DealStageStream(AggregateStream):
         self._sorts = stage_sorts(stages, funnel)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        # Deals are joined after the aggregation, when a looping deal is down to one row.
         return (
             stream.where("deal_id IS NOT NULL AND entered_at IS NOT NULL")
             .join(self._sorts, "stage_id")
@@ -81,7 +86,6 @@ class DealStageStream(AggregateStream):
                 F.expr("max(stage_sort) AS furthest_sort"),
                 F.expr("count(*) AS entries"),
             )
-            .join(self._deals, "deal_id")
             .selectExpr(
                 "deal_id",
                 "latest.stage_id",
@@ -91,3 +95,9 @@ class DealStageStream(AggregateStream):
                 "entries",
             )
         )
+
+    def record(self, changed: DataFrame, batch_id: int) -> None:
+        """Keep the funnel's deals. A stream-static join would shuffle all deals in every batch."""
+        changed = materialize(changed)
+        deals = KeyFilter(changed, "deal_id").filter_input(self._deals)
+        super().record(changed.join(deals, "deal_id"), batch_id)

@@ -75,11 +75,15 @@ class PaidShipmentStream(StreamJob):
         return self.versions.read()
 
     def _apply(self, rows: DataFrame, batch_id: int) -> None:
-        sent = materialize(rows.distinct())
-        stored = self.versions.read(self.versions.partitions_of(sent), sent.schema)
-        seen = stored.select(F.struct(*VERSION_COLUMNS).alias("seen"))
-        new = sent.join(seen, F.struct(*VERSION_COLUMNS) == F.col("seen"), "left_anti")
-        self.versions.append(new, batch_name(batch_id))
+        sent = rows.distinct()
+        if self.versions.loads():
+            sent = materialize(sent)
+            partitions, shipments = self.versions.footprint(sent, "shipment_id")
+            stored = shipments.filter_input(self.versions.read(partitions))
+            version = F.struct(*VERSION_COLUMNS)
+            seen = stored.select(version.alias("seen"))
+            sent = sent.join(seen, version == F.col("seen"), "left_anti")
+        self.versions.append(sent, batch_name(batch_id))
 
 
 class UploadStream(StreamJob):

@@ -5,6 +5,8 @@ state store, all of a hot key's in one task. These jobs keep their state in part
 instead, and a batch reads back only the partitions that it can affect.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +16,7 @@ from leadloom.operators.joins import lookup
 from leadloom.plans.attribution.matching import ordered_in_time, with_next_order
 from leadloom.plans.conversion.counts import dated_rows
 from leadloom.plans.funnel.moves import IS_ENTRY
+from leadloom.session import concurrently
 from leadloom.settings import ORDER_WINDOW_HOURS
 from leadloom.sinks.stored_table import StoredTable, id_stripes
 from leadloom.streaming.base import CurrentRows, StreamJob, batch_name
@@ -90,15 +93,19 @@ class OrderMatchStream(StreamJob):
 
     def _apply(self, arrived: DataFrame, batch_id: int) -> None:
         arrived, window = materialize(arrived), hours(self._window_hours)
-        self.events.append(arrived, batch_name(batch_id))
-
         time = F.col("happened_at")
         spans = arrived.groupBy("phone").agg(
             F.min(time - window).alias("since"), F.max(time + window).alias("until")
         )
+        _, spans = concurrently(
+            self.spark,
+            partial(self.events.append, arrived, batch_name(batch_id)),
+            partial(materialize, spans),
+        )
         months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
-        nearby = self.events.partitions_of(spans.select(F.explode(months).alias("happened_at")))
-        stored = lookup(self.events.read(nearby), spans, "phone", "inner")
+        reach = spans.select("phone", F.explode(months).alias("happened_at"))
+        partitions, phones = self.events.footprint(reach, "phone")
+        stored = lookup(phones.filter_input(self.events.read(partitions)), spans, "phone", "inner")
         related = stored.where("happened_at BETWEEN since AND until").drop("since", "until")
 
         matched = with_next_order(materialize(related))
