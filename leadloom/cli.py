@@ -56,9 +56,11 @@ _OPTIONS = {
     "--product-prefix": {"default": settings.ROUTING_RULES.product_prefix},
     "--funnel": {"type": int, "default": settings.SALES_FUNNEL.category_id},
     "--exclude-packages": {"default": settings.EXCLUDED_PACKAGE_TEXT, "metavar": "TEXT"},
+    "--count-groups": {"action": "store_true", "help": "route by the number of groups bought"},
 }
 _STAMPED = ("--output", "--run-time")
-_RULES = ("--general-prefix", "--product-prefix", "--funnel", "--exclude-packages")
+_PREFIXES = ("--general-prefix", "--product-prefix")
+_RULES = (*_PREFIXES, "--funnel", "--exclude-packages", "--count-groups")
 
 Arguments = argparse.Namespace
 
@@ -140,6 +142,7 @@ def _rules(given: Arguments) -> settings.RoutingRules:
         product_prefix=given.product_prefix,
         funnel=settings.Funnel(category_id=given.funnel),
         excluded_package_text=given.exclude_packages,
+        count_groups=given.count_groups,
     )
 
 

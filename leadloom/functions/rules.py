@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leadloom.functions.text import WHITE_SPACE, mentions
-from leadloom.settings import ROUTING_RULES, RoutingRules
+from leadloom.settings import BUYERS, NON_BUYERS, ROUTING_RULES, RoutingRules
 
 STAGE_CLASSES = ("Lead", "Deal")
 BUYER_TYPES = ("nobuy", "isbuy", "isbuy_2sp")
@@ -45,6 +45,12 @@ def target_campaign(rules: RoutingRules = ROUTING_RULES) -> Column:
     return F.concat(name, F.lit("_c"), "tier")
 
 
+def contradicts_campaign(campaign_name: str, has_bought: Column) -> Column:
+    """Whether a buyer is in a campaign only for non-buyers, or a non-buyer in one for buyers."""
+    for_buyers = mentions(campaign_name, BUYERS)
+    return (for_buyers != mentions(campaign_name, NON_BUYERS)) & (for_buyers != has_bought)
+
+
 def correlation_verdict(correlation: str = "correlation", negligible: float = 0.1) -> Column:
     """A correlation in a word: `undefined`, `none`, `negative` or `positive`."""
     value = F.col(correlation)

@@ -91,8 +91,11 @@ class DailyRun:
         return write_table(stage_by_phone(*tables, self.rules.funnel), path)
 
     def _purchase_status(self, path: str) -> int:
-        data, excluded = self.sources, self.rules.excluded_package_text
-        return write_table(purchase_status(data.purchases, data.packages, excluded), path)
+        data, rules = self.sources, self.rules
+        status = purchase_status(
+            data.purchases, data.packages, rules.excluded_package_text, None, rules.count_groups
+        )
+        return write_table(status, path)
 
     def _lead_roster(self, path: str) -> int:
         data = self.sources

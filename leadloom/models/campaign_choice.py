@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import moment
 from leadloom.functions.phones import is_real_phone
+from leadloom.functions.rules import contradicts_campaign
 from leadloom.models.propensity import HISTORY_FEATURES, handouts, with_history
 from leadloom.models.scorer import Scorer
 from leadloom.operators.joins import lookup
@@ -35,8 +36,9 @@ def best_campaigns(
 ) -> DataFrame:
     """Each list row with a real phone, its `best_campaign` and what that is expected to add.
 
-    A campaign whose name ends in `_c` and a tier is offered only to rows of that tier. Where
-    no campaign is known to help, `best_campaign` is null and the routing rules should stand.
+    A campaign named for buyers, for non-buyers or for a tier (`_c1`) is offered only to those.
+    Where none is known to help, `best_campaign` is null and the routing rules should stand.
+
     So that a small campaign cannot win by luck, each uplift is shrunk as if `prior_handouts` more
     hand-outs had shown none, and must then exceed its standard error. The `baseline` model and
     all `uplifts` are written below `output`.
@@ -48,7 +50,10 @@ def best_campaigns(
 
     baseline = Scorer.fit(cases.where(settled), HISTORY_FEATURES, "ordered", f"{output}/baseline")
     scored = baseline.score(cases).withColumn("profile", F.expr(_PROFILE))
-    uplifts = store(_uplifts(scored.where(settled), prior_handouts), f"{output}/uplifts")
+    # Such hand-outs rest on facts that the history lacks, so they are no evidence of an effect.
+    misrouted = contradicts_campaign("campaign_name", F.col("earlier_purchases") > 0)
+    past = scored.where(settled & ~misrouted)
+    uplifts = store(_uplifts(past, prior_handouts), f"{output}/uplifts")
     return (
         lookup(scored.where(~settled), _best_options(uplifts), "profile")
         .withColumn("level", F.regexp_extract("tier", r"\d+", 0))

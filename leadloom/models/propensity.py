@@ -22,6 +22,7 @@ HISTORY_FEATURES = (
     *[f"earlier_{kind}" for kind in _KINDS],
     *[f"since_{kind}" for kind in _KINDS],
     "last_group",
+    "last_campaign",
     "well_formed",
 )
 FEATURES = (*HISTORY_FEATURES, "campaign_name", "segment_fit")
@@ -33,10 +34,18 @@ def with_history(moments: DataFrame, report_rows: DataFrame, orders: DataFrame)
     The features use only what is dated strictly earlier. Both come from one pass along each
     phone's timeline. The placeholder stands for nobody, so it has no history.
     """
+    reported = dated_rows(report_rows).selectExpr(
+        "phone", "happened_at", "row_id AS event_id", "sheet AS kind", "campaign_name AS called_for"
+    )
+    bought = orders.selectExpr(
+        "phone",
+        "order_date AS happened_at",
+        "order_id AS event_id",
+        "'purchases' AS kind",
+        "product_group",
+    )
     events = (
-        dated_rows(report_rows)
-        .selectExpr("phone", "happened_at", "row_id AS event_id", "sheet AS kind", "NULL AS bought")
-        .union(orders.selectExpr("phone", "order_date", "order_id", "'purchases'", "product_group"))
+        reported.unionByName(bought, allowMissingColumns=True)
         .where(is_real_phone() & F.col("happened_at").isNotNull())
         .withColumns({kind: F.expr(f"if(kind = '{kind}', happened_at, NULL)") for kind in _KINDS})
         .drop("kind")
@@ -48,7 +57,8 @@ def with_history(moments: DataFrame, report_rows: DataFrame, orders: DataFrame)
         "happened_at",
         **{f"earlier_{kind}": running_sum(F.expr(f"int({kind} IS NOT NULL)")) for kind in _KINDS},
         **{f"last_{kind}": last_seen(F.col(kind)) for kind in _KINDS},
-        last_group=last_seen(F.col("bought")),
+        last_group=last_seen(F.col("product_group")),
+        last_campaign=last_seen(F.col("called_for")),
         ordered_at=next_seen("conversions"),
     )
     deadline = f"happened_at + INTERVAL {ORDER_WINDOW_HOURS} HOURS"
@@ -60,6 +70,7 @@ def with_history(moments: DataFrame, report_rows: DataFrame, orders: DataFrame)
             for kind in _KINDS
         ],
         "last_group",
+        "last_campaign",
         normal_phone("phone").eqNullSafe(F.col("phone")).alias("well_formed"),
         F.expr(f"(ordered_at <= {deadline}) IS TRUE AS ordered"),
     )

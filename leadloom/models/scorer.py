@@ -70,7 +70,7 @@ class Scorer:
             weightCol="weight",
             regParam=prior_strength / weighted.agg(F.sum("weight")).first()[0],
             standardization=False,
-            maxIter=60,
+            maxIter=30,
             tol=1e-4,
         )
         Pipeline(stages=[hasher, regression]).fit(weighted).save(path)

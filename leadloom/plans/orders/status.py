@@ -65,11 +65,17 @@ def purchase_status(
     packages: DataFrame,
     excluded_text: str = EXCLUDED_PACKAGE_TEXT,
     phones: KeyFilter | DataFrame | None = None,
+    count_groups: bool = False,
 ) -> DataFrame:
-    """For each phone, or each one in `phones`, the group and rank of its latest order."""
+    """For each phone, or each one in `phones`, the group and rank of its latest order.
+
+    With `count_groups`, the rank is replaced by the number of groups that the phone has bought.
+    """
     listed = KeyFilter.of(phones, "phone")
     orders = listed.filter_input(qualifying_orders(purchases, packages, excluded_text))
-    return listed.filter_result(buyer_summaries(orders).drop("orders", "product_groups"))
+    rank = F.col("product_groups" if count_groups else "product_rank").alias("product_rank")
+    buyers = buyer_summaries(orders).select("phone", "order_id", rank, "product_group")
+    return listed.filter_result(buyers)
 
 
 def buyer_types_compared(orders: DataFrame) -> DataFrame:

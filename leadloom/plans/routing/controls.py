@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import hours
 from leadloom.functions.phones import is_real_phone
-from leadloom.functions.text import mentions
+from leadloom.functions.rules import contradicts_campaign
+from leadloom.functions.text import words_mentioned
 from leadloom.operators.asof import measure_events
 from leadloom.operators.ordered import along_key, last_seen, row_number, running_sum
 from leadloom.plans.attribution.matching import ordered_in_time, with_next_order
 from leadloom.plans.conversion.counts import dated_rows
-from leadloom.settings import BUYERS, NON_BUYERS, ORDER_WINDOW_HOURS, SEED
+from leadloom.settings import ORDER_WINDOW_HOURS, SEED, SEGMENTS
 from leadloom.workspace import materialize
 
 
@@ -63,11 +64,10 @@ def control_group(routed: DataFrame, one_in: int = 10, seed: int = SEED) -> Data
 
 def misrouted(report_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Hand-outs of buyers to campaigns for non-buyers, and the reverse, as of their own time."""
-    for_buyers = mentions("campaign_name", BUYERS)
     assignments = (
         dated_rows(report_rows, "assignments")
         .where("phone IS NOT NULL")
-        .where(for_buyers != mentions("campaign_name", NON_BUYERS))
+        .where(F.size(words_mentioned("campaign_name", SEGMENTS)) == 1)
         .drop("sheet")
     )
     history = measure_events(
@@ -80,6 +80,6 @@ def misrouted(report_rows: DataFrame, orders: DataFrame) -> DataFrame:
     )
     had_bought = F.col("earlier_orders") > 0
     finding = F.when(had_bought, "buyer_in_nobuy").otherwise("non_buyer_in_isbuy").alias("finding")
-    return history.where(had_bought != for_buyers).select(
+    return history.where(contradicts_campaign("campaign_name", had_bought)).select(
         "row_id", "phone", "campaign_name", finding, "earlier_orders", "last_order_date"
     )

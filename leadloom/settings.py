@@ -64,6 +64,8 @@ class RoutingRules:
     product_keys: tuple[str, ...] = ("Edu", "Babi", "Tutor")
     funnel: Funnel = SALES_FUNNEL
     excluded_package_text: str = EXCLUDED_PACKAGE_TEXT
+    # Go by the number of product groups bought, not by the rank of the latest one.
+    count_groups: bool = False
 
 
 ROUTING_RULES = RoutingRules()

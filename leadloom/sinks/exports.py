@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadloom.functions.text import clean_text_columns
 from leadloom.session import concurrently
 from leadloom.sinks.files import Folder
 
@@ -66,7 +67,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
-    """Write `rows` to a new folder and return their number, counted on the way."""
+    """Write `rows` to a new folder and return their number, counted on the way.
+
+    CSV is meant for spreadsheets, so its text loses the control characters that they reject.
+    """
+    if file_format == "csv":
+        rows = clean_text_columns(rows)
     written = Observation()
     counted = rows.observe(written, F.expr("count(*) AS row_count"))
     counted.write.save(path, file_format, **_WRITE_OPTIONS[file_format])

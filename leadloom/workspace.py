@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlsplit(configured).path.rstrip("/") not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write."
             )
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="leadloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="leadloom-"))
     return context.getCheckpointDir()
 
 

@@ -125,6 +125,8 @@ def test_product_rank_is_the_alphabetical_place_of_the_latest_group(spark):
     for text, kept in (("uni", "other case"), ("Uni", "excluded")):
         status = purchase_status(purchases, packages, excluded_text=text).drop("order_id")
         assert_rows(status, [*expected, (kept, 1, "Edu")])
+    counted = purchase_status(purchases, packages, count_groups=True).where("product_rank = 2")
+    assert_rows(counted.select("phone"), [("upwards",), ("downwards",), ("no group",)])
 
 
 def test_the_routing_table(spark):
