@@ -160,9 +160,10 @@ def _route(sources: Sources, given: Arguments) -> None:
     """Send each phone on a list to its campaign."""
     audience = ParquetTable(given.list) if given.list else sources.locate("audience")
     name = PurePath(given.list or "audience").stem
-    routing.route_list(
+    routed = routing.route_list(
         audience, sources, given.output, given.run_time, _rules(given), name, given.format
     )
+    routed.show()
 
 
 def _route_workbooks(sources: Sources, given: Arguments) -> None:

@@ -7,16 +7,15 @@ from datetime import datetime
 from functools import partial
 
 from leadloom.jobs import inputs
-from leadloom.jobs.report import write_report
-from leadloom.jobs.shipments import export_campaign
-from leadloom.plans.conversion.counts import split_sheets
+from leadloom.jobs.report import Report, report_tables
 from leadloom.plans.funnel.milestones import stage_by_phone
 from leadloom.plans.leads.roster import family_roster
 from leadloom.plans.orders.status import purchase_status
 from leadloom.plans.routing.routes import CLASS_COLUMNS, combine_standing, route_by_standing
+from leadloom.plans.shipments.tracing import campaign_extract
 from leadloom.session import concurrently
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, ROUTING_RULES, RoutingRules
-from leadloom.sinks.exports import export_table, publish, run_stamp, write_table
+from leadloom.sinks.exports import publish, run_stamp, write_table, write_tables
 from leadloom.sinks.files import Folder
 from leadloom.sources.tables import Sources
 
@@ -103,8 +102,10 @@ class DailyRun:
         return write_table(roster, path)
 
     def _shipments(self, path: str) -> int:
-        export = export_campaign(self.sources, self.family, self.campaign_name, path, self.run_time)
-        return export.row_count
+        data = self.sources
+        tables = (data.shipments, data.campaigns, data.deals, data.leads)
+        rows = campaign_extract(*tables, self.family, self.campaign_name)
+        return 0 if rows.isEmpty() else write_table(rows, path)
 
     def _routed_list(self, path: str) -> int:
         """Routes by the two products already written instead of reading the CRM again."""
@@ -113,8 +114,8 @@ class DailyRun:
             for product in ("deal_stage_by_phone", "purchase_status_by_phone")
         )
         standing = combine_standing(stages, purchases)
-        routed = route_by_standing(self.sources.audience, standing, self.rules).drop(*CLASS_COLUMNS)
-        return export_table(routed, path, "audience_result", self.run_time).row_count
+        routed = route_by_standing(self.sources.audience, standing, self.rules)
+        return write_table(routed.drop(*CLASS_COLUMNS), path)
 
     def _report(self, path: str) -> int:
-        return write_report(*split_sheets(self.sources.report_rows), path, self.run_time).row_count
+        return Report(write_tables(report_tables(self.sources.report_rows), path)).row_count

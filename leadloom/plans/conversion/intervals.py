@@ -54,7 +54,7 @@ def _phone_profiles(report_rows: DataFrame) -> DataFrame:
         .withColumns({word: mentions("campaign_name", word) for word in SEGMENTS})
         .where(" OR ".join(SEGMENTS))
     )
-    rows = dated_rows(report_rows).where(is_real_phone()).select("campaign_name", "phone", "sheet")
+    rows = dated_rows(report_rows).where(is_real_phone()).drop("happened_at")
     counts = [
         F.expr(f"count_if({segment} AND sheet = '{sheet}') AS {segment}_{sheet}")
         for segment in SEGMENTS

@@ -12,10 +12,9 @@ from leadloom.plans.conversion.tables import grid
 
 def rolling_rates(counts: DataFrame, weeks: int = 4) -> DataFrame:
     """Each grid cell's counts and rate over the `weeks` calendar weeks that end with it."""
-    later_weeks = f"explode(sequence(week, week + {7 * (weeks - 1)}, INTERVAL 7 DAYS)) AS week"
     sums = (
-        counts.selectExpr("campaign_name", later_weeks, *SHEETS)
-        .groupBy("campaign_name", "week")
+        counts.selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS lag")
+        .groupBy("campaign_name", F.expr("week + 7 * lag AS week"))
         .agg(*summed_counts())
     )
     cells = grid(counts).join(sums, ["campaign_name", "week"], "left").fillna(0, list(SHEETS))

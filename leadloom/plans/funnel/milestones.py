@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import newest_first
 from leadloom.operators.joins import lookup, salted_join
 from leadloom.operators.key_filter import KeyFilter
-from leadloom.operators.skew import hot_keys_of
+from leadloom.operators.skew import hot_keys, hot_keys_of
 from leadloom.plans.customers.contacts import phone_entries
 from leadloom.settings import SALES_FUNNEL, Funnel
 from leadloom.workspace import materialize
@@ -78,13 +78,16 @@ def milestones_by_phone(
 ) -> DataFrame:
     """Each deal's milestones under every phone of its contact, or once under a null phone."""
     entries = phone_entries(contact_points, "contact_id")
-    return salted_join(
-        with_family(deal_milestones(deals, stage_history, stages, funnel), campaigns),
-        entries.distinct(),
-        "contact_id",
-        "left",
-        *hot_keys_of((funnel_deals(deals, funnel), "contact_id"), (entries, "contact_id")),
-    ).selectExpr(
+    many_deals, many_phones = hot_keys_of(
+        (funnel_deals(deals, funnel), "contact_id"), (entries, "contact_id")
+    )
+    phones = entries.distinct()
+    if many_phones:
+        # Mere repeats of one entry are no reason to copy all of a contact's deals.
+        phones = materialize(phones)
+        many_phones = hot_keys(phones, "contact_id")
+    reached = with_family(deal_milestones(deals, stage_history, stages, funnel), campaigns)
+    return salted_join(reached, phones, "contact_id", "left", many_deals, many_phones).selectExpr(
         "deal_id",
         "phone",
         "stage_id",

@@ -23,7 +23,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(name: str = "leadloom", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
     merged = RECOMMENDED_SETTINGS | (settings or {})
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -54,6 +54,19 @@ class Sources:
     one state of the table.
     """
 
+    stages: DataFrame
+    campaigns: DataFrame
+    packages: DataFrame
+    leads: DataFrame
+    deals: DataFrame
+    stage_history: DataFrame
+    contact_points: DataFrame
+    purchases: DataFrame
+    shipments: DataFrame
+    audience: DataFrame
+    report_rows: DataFrame
+    workbooks: DataFrame
+
     def __init__(
         self, spark: SparkSession, folder: str | None = None, **tables: Location | DataFrame
     ):

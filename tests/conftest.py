@@ -11,6 +11,9 @@ from leadloom.sources.tables import Sources
 from tests.odd_tables import odd_tables
 from tests.support import session_settings, write_tables
 
+# The tests run thousands of tiny plans, for which the optimising compiler only costs time.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

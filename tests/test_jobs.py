@@ -16,6 +16,17 @@ from leadloom.sql_text import sql_text
 from tests.support import assert_rows, assert_same_table, at, rows_of, run_sql, table
 
 STAMP = "20250701_060000"
+REPORT_TABLES = [
+    "campaigns",
+    "cells",
+    "findings",
+    "mix_matrix",
+    "order_matrix",
+    "overview",
+    "rate_matrix",
+    "segments",
+    "weekly",
+]
 
 
 def names_in(folder):
@@ -36,6 +47,13 @@ def test_routing_reports_what_it_wrote(odd, odd_folder, tmp_path):
     assert result.stage_classes | result.buyer_types == {row[1]: row[2] for row in counts}
 
 
+def test_a_routed_csv_list_keeps_its_order(odd, tmp_path):
+    routing.route_list(odd.audience, odd, str(tmp_path), RUN_TIME, file_format="csv")
+    files = sorted(tmp_path.glob("audience_result_*/*.csv"))
+    lines = [line for file in files for line in file.read_text("utf-8").split("\n")[1:-1]]
+    assert [(int(line.split(",")[0]),) for line in lines] == rows_of(odd.audience.select("row_id"))
+
+
 def test_a_list_without_tiers_stops_routing_before_it_writes(odd, tmp_path):
     with pytest.raises(MissingColumnsError, match="audience lacks tier"):
         routing.route_list(odd.audience.drop("tier"), odd, str(tmp_path), RUN_TIME)
@@ -91,7 +109,7 @@ def test_csv_keeps_awkward_text_and_earlier_exports(spark, tmp_path):
 def test_the_report_can_be_written_as_csv(spark, odd, odd_folder, tmp_path):
     named = odd.report_rows.replace("", "no name")
     written = report.write_report(*split_sheets(named), str(tmp_path), RUN_TIME, "csv")
-    assert names_in(tmp_path / f"conversion_report_{STAMP}") == sorted(written.tables)
+    assert names_in(tmp_path / f"conversion_report_{STAMP}") == REPORT_TABLES
     results = {"conversion_report": written.summary(spark).replace("no name", "")}
     results["segment_findings"] = written.tables["findings"].read(spark)
     for name, result in results.items():
@@ -99,13 +117,13 @@ def test_the_report_can_be_written_as_csv(spark, odd, odd_folder, tmp_path):
 
 
 def test_a_stopped_daily_run_keeps_what_is_complete(spark, odd, odd_folder, tmp_path, monkeypatch):
-    def stop_halfway(assignments, conversions, output, run_time):
-        assignments.write.parquet(f"{output}/half")
+    def stop_halfway(tables, output):
+        tables["weekly"].write.parquet(f"{output}/half")
         raise ConnectionError("made-up outage")
 
     run, folder = daily.DailyRun(odd, str(tmp_path), RUN_TIME), tmp_path / STAMP
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(daily, "write_report", stop_halfway)
+        patch.setattr(daily, "write_tables", stop_halfway)
         run.run()
     assert "conversion_report" not in names_in(folder)
     kept = files_in(folder / "lead_roster")
@@ -114,9 +132,9 @@ def test_a_stopped_daily_run_keeps_what_is_complete(spark, odd, odd_folder, tmp_
     expected = rows_of(run_sql(sql_text("daily_products_run"), odd_folder))
     assert counts == {product: row_count for product, _, row_count in expected}
     assert names_in(folder) == sorted(counts)
-    assert names_in(folder / "conversion_report") == [f"conversion_report_{STAMP}"]
+    assert names_in(folder / "conversion_report") == REPORT_TABLES
     assert kept and files_in(folder / "lead_roster") == kept
-    routed = spark.read.parquet(f"{folder}/route_audience/audience_result_{STAMP}")
+    routed = spark.read.parquet(f"{folder}/route_audience")
     assert_same_table(routed, run_sql(sql_text("route_audience"), odd_folder))
 
 

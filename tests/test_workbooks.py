@@ -1,9 +1,6 @@
 """Reading, checking and using workbooks. All files, the damaged ones included, are made up."""
 
-import io
-import re
-import zipfile
-from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -14,8 +11,9 @@ from leadloom.settings import RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.sql_text import sql_text
 from leadloom.workbooks.sheets import Sheets, read_workbook_folder
-from leadloom.workbooks.uploads import REQUIRED_HEADERS
+from leadloom.workbooks.uploads import REQUIRED_HEADERS, Uploads
 from tests.odd_tables import HOT_PHONE
+from tests.plain_workbook_reader import read_cells
 from tests.support import assert_rows, assert_same_table, at, records, rows_of, run_sql, table
 from tests.workbook_files import ods_file, ods_from_xml, xlsx_file, xlsx_from_xml, zipped
 
@@ -119,18 +117,48 @@ def test_unreadable_files_are_listed_and_give_no_cells(spark, tmp_path):
     assert {row.file_path for row in records(written["unreadable"].read(spark))} == set(damaged)
 
 
-def test_every_stored_value_of_the_supplied_xlsx_files_becomes_a_cell(spark, data_root):
-    uploads = Sources(spark, str(data_root / "sf0.01")).workbooks.where("file_path LIKE '%.xlsx'")
-    expected = Counter()
-    for file in records(uploads):
-        if zipfile.is_zipfile(io.BytesIO(file.file_bytes)):
-            read = zipfile.ZipFile(io.BytesIO(file.file_bytes)).read
-            link = re.search(rb'r:id="(\w+)"', read("xl/workbook.xml"))[1]
-            links = read("xl/_rels/workbook.xml.rels")
-            part = re.search(rb'Id="%b"[^>]*Target="([^"]+)"' % link, links)[1].decode()
-            sheet = read("xl/" + part.removeprefix("/xl/"))
-            expected[file.file_path] = len(re.findall(rb'<c r="[A-Z]+(?!1")\d+"[^>/]*>', sheet))
-    assert_rows(Sheets(uploads).cells().groupBy("file_path").count(), (+expected).items())
+def plain_time(value):
+    """The time in a date cell or in text, None for a blank, and ValueError for anything else."""
+    if isinstance(value, datetime) or not str(value).strip():
+        return value if isinstance(value, datetime) else None
+    return datetime.strptime(str(value), "%Y-%m-%d %H:%M:%S" if " " in str(value) else "%Y-%m-%d")
+
+
+def plain_verdict(kind, cells):
+    """A file's status and, for an accepted report sheet, its `(row_no, time, campaign)` rows."""
+    columns = {value: col for (row, col), value in sorted(cells.items(), reverse=True) if row == 1}
+    if not set(REQUIRED_HEADERS[kind].values()) <= set(columns):
+        return "missing_column", []
+    if kind == "audience":
+        return "ok", []
+    date, campaign = (columns[name] for name in REQUIRED_HEADERS[kind].values())
+    try:
+        times = {row: plain_time(cells[row, col]) for row, col in cells if col == date and row > 1}
+    except ValueError:
+        return "bad_date", []
+    return "ok", [(row, time, cells.get((row, campaign))) for row, time in times.items() if time]
+
+
+def test_the_supplied_workbooks_against_a_plain_reader(spark, data_root):
+    files = Sources(spark, str(data_root / "sf0.1")).workbooks
+    all_cells, statuses, report_rows = [], [], []
+    for file in records(files):
+        path, cells = file.file_path, read_cells(file.file_path, file.file_bytes)
+        if cells is None:
+            statuses.append((path, "unreadable", None))
+            continue
+        body = {place: value for place, value in cells.items() if place[0] > 1}
+        for (row, col), value in body.items():
+            typed = [value if isinstance(value, kind) else None for kind in (str, float, datetime)]
+            all_cells.append((path, row, col, cells.get((1, col)), *typed))
+        status, rows = plain_verdict(file.kind, cells)
+        statuses.append((path, status, len({row for row, _ in body})))
+        report_rows += [(path, *row) for row in rows]
+
+    uploads = Uploads(files)
+    assert_rows(Sheets(files).cells(), all_cells)
+    assert_rows(uploads.statuses.select("file_path", "status", "data_rows"), statuses)
+    assert_rows(uploads.report_rows().drop("kind", "week"), report_rows)
 
 
 @pytest.mark.parametrize("suffix", FORMATS)
