@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import wraps
 from pathlib import PurePath
 
 from leadloom import settings
@@ -14,9 +15,10 @@ from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
 from leadloom.jobs import extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
+from leadloom.models import runs
 from leadloom.plans.conversion.counts import split_sheets
 from leadloom.session import build_session
-from leadloom.sinks.exports import FORMATS, write_table
+from leadloom.sinks.exports import FORMATS, export_table, write_table
 from leadloom.sources.config import load_sources
 from leadloom.sources.locations import ParquetTable
 from leadloom.sources.schemas import SCHEMAS
@@ -44,9 +46,14 @@ STREAMS = {
     "uploads": ("workbooks", lambda p, s: feeds.UploadStream(s.spark, p)),
 }
 
+# The models that learn from the time before a cutoff, and those that take all the data.
+DATED_MODELS = (runs.score_leads, runs.score_handouts, runs.suggest_products, runs.choose_campaigns)
+OTHER_MODELS = (runs.cluster_buyers, runs.merge_customers)
+
 _OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--run-time": {"type": datetime.fromisoformat, "help": "the time in the stamp (default: now)"},
+    "--cutoff": {"type": datetime.fromisoformat, "required": True, "help": "learn up to this time"},
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--list": {"help": "a Parquet phone list (default: the table audience)"},
     "--workbooks": {"help": "a folder of workbooks, or one (default: the table workbooks)"},
@@ -80,7 +87,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             arguments.run(load_sources(spark, arguments.sources), arguments)
         else:
             arguments.run(Sources(spark, arguments.data), arguments)
-    except (MissingColumnsError, UnknownSourceError, FileExistsError) as problem:
+    except (MissingColumnsError, UnknownSourceError, FileExistsError, FileNotFoundError) as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -123,6 +130,10 @@ def _parser() -> argparse.ArgumentParser:
     job("snapshot-orders", _snapshot_orders, *_STAMPED)
     job("daily", _daily, *_STAMPED, "--family", "--campaign", *_RULES)
 
+    for model in (*DATED_MODELS, *OTHER_MODELS):
+        cutoff = ["--cutoff"] if model in DATED_MODELS else []
+        job(model.__name__.replace("_", "-"), _model_command(model), *cutoff, "--output")
+
     load = job("load", _load, "--output")
     load.add_argument("table", choices=list(STORED_TABLES))
     load.add_argument("--rows", required=True, help="the Parquet file or folder with the new rows")
@@ -133,6 +144,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--every", help="an interval like '1 minute' (default: catch up and stop)")
     stream.add_argument("--files-per-batch", type=int)
+
+    read = job("read", _read, *_STAMPED, "--format")
+    read.add_argument("table", choices=[*STORED_TABLES, *STREAMS])
+    read.add_argument("--path", required=True, help="the folder that `load` or `stream` writes to")
     return parser
 
 
@@ -244,6 +259,15 @@ def _daily(sources: Sources, given: Arguments) -> None:
         log.info("%s/%s is complete with %d rows", run.stamp, product, row_count)
 
 
+def _model_command(model: Callable) -> Callable[[Sources, Arguments], None]:
+    @wraps(model)
+    def run(sources: Sources, given: Arguments) -> None:
+        cutoff = [given.cutoff] if model in DATED_MODELS else []
+        model(sources, *cutoff, given.output)
+
+    return run
+
+
 def _load(sources: Sources, given: Arguments) -> None:
     """Apply one load of new rows to a stored table."""
     table, open_at = STORED_TABLES[given.table]
@@ -257,3 +281,11 @@ def _stream(sources: Sources, given: Arguments) -> None:
     table, open_at = STREAMS[given.job]
     arriving = file_stream(sources.spark, table, given.inbox, given.files_per_batch)
     open_at(given.output, sources).start(arriving, given.every).awaitTermination()
+
+
+def _read(sources: Sources, given: Arguments) -> None:
+    """Export the current rows of a stored table or of a stream."""
+    _, open_at = (STORED_TABLES | STREAMS)[given.table]
+    rows = open_at(given.path, sources).read()
+    export = export_table(rows, given.output, given.table, given.run_time, given.format)
+    log.info("Wrote %d rows to %s", export.row_count, export.path)

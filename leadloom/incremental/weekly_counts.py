@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.dates import month_start, week_start
 from leadloom.plans.conversion.counts import dated_rows
+from leadloom.session import concurrently
 from leadloom.sinks.stored_table import StoredTable
 from leadloom.workspace import materialize
 
@@ -33,10 +34,14 @@ class WeeklyCounts:
             .groupBy(*_CELL, "phone")
             .count()
         )
-        self.phones.append(new, load)
-        weeks = self.counts.partitions_of(new)
+        _, months, weeks = concurrently(
+            new.sparkSession,
+            lambda: self.phones.append(new, load),
+            lambda: self.phones.partitions_of(new),
+            lambda: self.counts.partitions_of(new),
+        )
         counts = (
-            self.phones.read(self.phones.partitions_of(new))
+            self.phones.read(months)
             .where(F.col("week").cast("string").isin(sorted(weeks)))
             .groupBy(*_CELL)
             .agg(F.expr("sum(count) AS row_count"), F.expr("count(DISTINCT phone) AS phones"))

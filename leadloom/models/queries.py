@@ -4,15 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.models import (
-    buyer_segments,
-    campaign_choice,
-    golden_records,
-    lead_scores,
-    propensity,
-    suggestions,
-)
-from leadloom.plans.orders.status import qualifying_orders
+from leadloom.models import runs
 from leadloom.settings import RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.workspace import scratch_folder
@@ -21,46 +13,35 @@ from leadloom.workspace import scratch_folder
 CUTOFF = datetime(2025, 3, 1)
 
 
-def _orders(data: Sources) -> DataFrame:
-    return qualifying_orders(data.purchases, data.packages)
-
-
 def lead_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent lead's chance of converting, beside what became of it."""
-    data, output = Sources(spark, data_dir), scratch_folder(spark, "lead-scores")
-    return lead_scores.score_leads(data.leads, data.campaigns, CUTOFF, output)
+    output = scratch_folder(spark, "lead-scores")
+    return runs.score_leads(Sources(spark, data_dir), CUTOFF, output)
 
 
 def order_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent hand-out's chance of an order in two weeks, beside whether one came."""
-    data, output = Sources(spark, data_dir), scratch_folder(spark, "order-propensity")
-    return propensity.score_handouts(data.report_rows, _orders(data), CUTOFF, output)
+    output = scratch_folder(spark, "order-propensity")
+    return runs.score_handouts(Sources(spark, data_dir), CUTOFF, output)
 
 
 def best_campaign_per_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign that is expected to do most for each listed phone's chance of ordering."""
-    data, output = Sources(spark, data_dir), scratch_folder(spark, "campaign-choice")
-    return campaign_choice.best_campaigns(
-        data.audience, data.report_rows, _orders(data), RUN_TIME, output
-    )
+    output = scratch_folder(spark, "campaign-choice")
+    return runs.choose_campaigns(Sources(spark, data_dir), RUN_TIME, output)
 
 
 def buyer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of buyers by recency, frequency and spend; their centres are written too."""
-    clustered = buyer_segments.cluster_buyers(_orders(Sources(spark, data_dir)))
-    centres = buyer_segments.cluster_centres(clustered)
-    centres.write.parquet(scratch_folder(spark, "cluster-centres"))
-    return clustered
+    return runs.cluster_buyers(Sources(spark, data_dir), scratch_folder(spark, "buyer-clusters"))
 
 
 def next_product_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three products to offer each buyer next; their hit rate is written and logged."""
     output = scratch_folder(spark, "suggestions")
-    return suggestions.suggest_and_check(_orders(Sources(spark, data_dir)), CUTOFF, output)
+    return runs.suggest_products(Sources(spark, data_dir), CUTOFF, output)
 
 
 def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per person, merged from their leads, contacts and orders despite typing errors."""
-    data = Sources(spark, data_dir)
-    records, _ = golden_records.merge_customers(data.leads, data.contact_points, data.purchases)
-    return records
+    return runs.merge_customers(Sources(spark, data_dir), scratch_folder(spark, "customers"))

@@ -1,6 +1,8 @@
 """Connected components of a graph of any size."""
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def _follow(moves: DataFrame, labels: DataFrame) -> DataFrame:
 def _label_small_graph(edges: DataFrame) -> DataFrame:
     """Union-find over edges that have been counted and found to fit one task."""
 
-    def label(batches):
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent = {}
 
         def root(node):
@@ -75,11 +77,12 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
                 first, second = sorted((root(a), root(b)))
                 parent[second] = first
         if parent:
-            yield pd.DataFrame({"node": list(parent), "component": [root(n) for n in parent]})
+            columns = [list(parent), [root(node) for node in parent]]
+            yield pa.record_batch(columns, batch.schema).rename_columns(["node", "component"])
 
     node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInPandas(label, f"node {node_type}, component {node_type}")
+    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +25,26 @@ def solve_chains(moves: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
     chain, limit = list(chain), MAX_STATES
 
     def solve(table: pa.Table) -> pa.Table:
-        edges = table.drop_columns(chain).to_pandas()
-        totals = edges.groupby("state")[["moves", "wins", "starts"]].sum()
-        size = len(totals)
+        states = pc.unique(table["state"])
+        size = len(states)
         if size > limit:
             raise ValueError(f"A chain has {size} states; at most {limit} can be solved.")
-        source = totals.index.get_indexer(edges["state"])
-        target = totals.index.get_indexer(edges["next_state"])
-        shares = edges["moves"].to_numpy() / totals["moves"].to_numpy()[source]
+        source, target = (
+            pc.index_in(table[end], states).fill_null(-1).to_numpy()
+            for end in ("state", "next_state")
+        )
+        moves_out, wins_out, starts = (
+            np.bincount(source, table[count].to_numpy()) for count in ("moves", "wins", "starts")
+        )
+        shares, goes_on = table["moves"].to_numpy() / moves_out[source], target >= 0
         step = np.zeros((size, size))
-        step[source[target >= 0], target[target >= 0]] = shares[target >= 0]
+        step[source[goes_on], target[goes_on]] = shares[goes_on]
 
+        # The fundamental matrix: how often a walk from one state is expected in another.
         visits = np.linalg.inv(np.eye(size) - step)
-        direct = (totals["wins"] / totals["moves"]).to_numpy()
+        direct = wins_out / moves_out
         wins = direct + step @ (visits @ direct)
-        first = totals["starts"].to_numpy() / max(totals["starts"].sum(), 1)
+        first = starts / max(starts.sum(), 1)
 
         # Floating-point error must not give a state without a path to success a chance.
         can_win = frontier = direct > 0
@@ -48,8 +54,8 @@ def solve_chains(moves: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
         return pa.table(
             {name: pa.repeat(table[name][0], size) for name in chain}
             | {
-                "state": pa.array(totals.index, table["state"].type),
-                "moves": totals["moves"].to_numpy(),
+                "state": states,
+                "moves": moves_out.astype(np.int64),
                 "win_probability": np.where(can_win, wins.clip(0, 1), 0.0),
                 "visit_probability": first @ visits / visits.diagonal(),
             }

@@ -152,7 +152,8 @@ def test_the_daily_run_checks_all_inputs_before_it_writes(odd, tmp_path):
         ("shipments {time}", f"Data_Campaign_{STAMP}"),
         ("roster {time}", f"lead_roster_{STAMP}"),
         ("load-workbooks", "rows"),
-        ("load milestones --rows {data}/stage_history.parquet", "commits"),
+        ("suggest-products --cutoff 2025-03-01", "hit_rates.json"),
+        ("cluster-buyers", "centres"),
         ("stream conversion --inbox {data}/report_rows*", "current"),
         ("query weekly_conversion", "_SUCCESS"),
     ],
@@ -163,6 +164,16 @@ def test_commands(spark, odd_folder, tmp_path, command, made):
     assert (tmp_path / "out" / made).exists()
 
 
+def test_a_table_is_loaded_and_exported_from_the_command_line(spark, odd_folder, tmp_path):
+    for command in (
+        f"load milestones --rows {odd_folder}/stage_history.parquet --output {tmp_path}/table",
+        f"read milestones --path {tmp_path}/table --output {tmp_path} --run-time 2025-07-01T06:00",
+    ):
+        assert cli.main([*command.split(), "--data", str(odd_folder)]) == 0
+    expected = run_sql(sql_text("incremental_deal_milestones"), odd_folder)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/milestones_{STAMP}"), expected)
+
+
 def test_the_command_line_lists_queries_and_explains_a_missing_source(spark, capsys, caplog):
     assert cli.main(["list"]) == 0
     assert "route_audience" in capsys.readouterr().out
