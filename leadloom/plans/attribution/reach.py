@@ -1,13 +1,17 @@
 """How many different phones campaigns reach, from sketches of a fixed size."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import month_start
-from leadloom.operators.ordered import with_position
+from leadloom.operators.skew import MAX_PARTS
 from leadloom.plans.conversion.counts import dated_rows
 from leadloom.workspace import materialize
 
+_CAMPAIGNS_PER_TILE_SIDE = 20
+
 
 def _calls(report_rows: DataFrame) -> DataFrame:
     assignments = dated_rows(report_rows, "assignments")
@@ -53,18 +57,22 @@ def overlaps(report_rows: DataFrame, precision: int = 16) -> DataFrame:
     """
     sketch = F.theta_sketch_agg("phone", precision).alias("phones")
     sketches = materialize(_calls(report_rows).groupBy("campaign_name").agg(sketch))
-    tasks = report_rows.sparkSession.sparkContext.defaultParallelism
-    campaigns = (
-        with_position(sketches, "campaign_name")
-        .repartition(tasks, "position")
-        .selectExpr("campaign_name", "phones", "theta_sketch_estimate(phones) AS size", "position")
+    # The result is cut into tiles, so a sketch is sent once per tile rather than once per row.
+    sides = math.ceil(max(sketches.count(), 1) / _CAMPAIGNS_PER_TILE_SIDE)
+    tiled = sketches.selectExpr(
+        "campaign_name",
+        "phones",
+        "theta_sketch_estimate(phones)",
+        f"pmod(hash(campaign_name), {sides})",
+        f"explode(sequence(0, {sides - 1}))",
     )
-    earlier_positions = F.expr("explode(sequence(1L, position - 1))")
-    later = campaigns.where("position > 1").withColumn("position", earlier_positions)
+    tile, tasks = ["tile_a", "tile_b"], min(sides * sides, MAX_PARTS)
+    first = tiled.toDF("campaign_a", "a", "size_a", "tile_a", "tile_b").repartition(tasks, *tile)
+    second = tiled.toDF("campaign_b", "b", "size_b", "tile_b", "tile_a").repartition(tasks, *tile)
     shared = "least(theta_sketch_estimate(theta_intersection(a, b)), size_a, size_b)"
     return (
-        campaigns.toDF("campaign_a", "a", "size_a", "position")
-        .join(later.toDF("campaign_b", "b", "size_b", "position"), "position")
+        first.join(second, tile)
+        .where("campaign_a < campaign_b")
         .withColumn("approx_shared", F.expr(shared))
         .withColumn("approx_union", F.expr("size_a + size_b - approx_shared"))
         .select("campaign_a", "campaign_b", "approx_shared", "approx_union")

@@ -35,14 +35,14 @@ class Replay:
     def __init__(self, sources: Sources, table: str, batches: int = 3):
         self._spark, self._table = sources.spark, table
         rows, location = sources.read_once(table), sources.locate(table)
-        files = len(rows.inputFiles())
-        if isinstance(location, ParquetTable) and files >= batches:
+        if isinstance(location, ParquetTable) and len(rows.inputFiles()) >= batches:
             self._inbox = location.path
         else:
             self._inbox = scratch_folder(self._spark, f"{table}-replay")
-            files = batches * max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
-            rows.repartitionByRange(files, rows.columns[0]).write.parquet(self._inbox)
-        self._files_per_batch = files // batches
+            rows_per_file = math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self._inbox)
+        files = ParquetTable(self._inbox).read(self._spark, SCHEMAS[table]).inputFiles()
+        self._files_per_batch = max(1, round(len(files) / batches))
 
     def stream(self) -> DataFrame:
         """A new stream of all the table's rows."""
