@@ -1,4 +1,4 @@
-"""The jobs over a folder of input tables. Each writes to the shared folder and reads that back."""
+"""The jobs over a folder of input tables. What they write goes to the shared folder."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from leadloom.jobs.daily import DailyRun
 from leadloom.plans.conversion.counts import split_sheets
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
 from leadloom.sources.tables import Sources
+from leadloom.workbooks.uploads import Uploads, report_workbooks
 from leadloom.workspace import scratch_folder
 
 _ATTRIBUTION_SUMMARY = (
@@ -112,6 +113,11 @@ def load_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return written["rows"].read(spark)
 
 
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploaded report sheets repeat another one, and so count twice in the report."""
+    return Uploads(report_workbooks(Sources(spark, data_dir).workbooks)).repeated_sheets()
+
+
 def daily_products_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the six daily products in two sittings, the second resuming the first; count them."""
     daily = DailyRun(Sources(spark, data_dir), scratch_folder(spark, "daily"), RUN_TIME)

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while edges.count() > limit:
         moves, edges = _contract(edges, seed=len(passes))
         passes.append(moves)
-    labels = materialize(_label_small_graph(edges))
+    labels = _label_small_graph(edges)
     for moves in reversed(passes):
         labels = materialize(_follow(moves, labels))
     return labels

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import days_between, hours, week_start
+from leadloom.functions.phones import is_real_phone
 from leadloom.functions.rates import percent
 from leadloom.functions.text import words_mentioned
 from leadloom.operators.asof import latest_event, next_event
+from leadloom.operators.ordered import along_key, next_seen, running_sum
 from leadloom.plans.conversion.counts import dated_rows
 from leadloom.settings import ORDER_WINDOW_HOURS, SEGMENTS
 
@@ -24,6 +26,12 @@ def ordered_in_time(window_hours: int = ORDER_WINDOW_HOURS) -> Column:
     return F.coalesce(F.col("next_order.ordered_at") <= deadline, F.lit(False))
 
 
+def is_settled(report_rows: DataFrame, window_hours: int = ORDER_WINDOW_HOURS) -> Column:
+    """Whether a hand-out is old enough, by the report's last row, for its outcome to be known."""
+    last_moment = dated_rows(report_rows).agg(F.max("happened_at")).scalar()
+    return F.col("happened_at") + hours(window_hours) <= last_moment
+
+
 def last_touch(report_rows: DataFrame) -> DataFrame:
     """Each order with the latest hand-out of its phone up to then, if there was one."""
     touch = F.expr("if(sheet = 'assignments', struct(row_id, campaign_name, happened_at), NULL)")
@@ -52,6 +60,32 @@ def weekly_cohorts(report_rows: DataFrame) -> DataFrame:
     )
 
 
+def fatigue(report_rows: DataFrame, pooled_from: int = 10) -> DataFrame:
+    """The share of hand-outs that ordered in time, by how often the phone had been handed out.
+
+    `attempt` numbers a real phone's hand-outs from 1, and its last value stands for all later
+    ones. Phones that had ordered before are shown apart, as they order more readily.
+    """
+    is_order = F.expr("sheet = 'conversions'")
+    timeline = along_key(
+        dated_rows(report_rows)
+        .where(is_real_phone())
+        .withColumn("next_order", F.when(is_order, F.expr("struct(happened_at AS ordered_at)"))),
+        ["phone"],
+        ["happened_at", is_order, "row_id"],
+        handouts=running_sum((~is_order).cast("int")),
+        orders=running_sum(is_order.cast("int")),
+        next_order=next_seen("next_order"),
+    )
+    return (
+        timeline.where(~is_order & is_settled(report_rows))
+        .withColumn("attempt", F.least("handouts", F.lit(pooled_from)))
+        .groupBy("attempt", F.expr("orders > 0 AS had_ordered"))
+        .agg(F.expr("count(*) AS assignments"), F.count_if(ordered_in_time()).alias("ordered"))
+        .withColumn("ordered_pct", percent("ordered", "assignments"))
+    )
+
+
 def time_to_order(report_rows: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of days from hand-out to order, for non-buyers and for buyers.
 

@@ -23,6 +23,11 @@ def time_to_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.time_to_order(Sources(spark, data_dir).report_rows)
 
 
+def handout_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether calling a phone again and again still pays: the order rate of each attempt."""
+    return matching.fatigue(Sources(spark, data_dir).report_rows)
+
+
 def campaign_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's credit for orders, by how many would be lost without it."""
     return journeys.removal_effects(Sources(spark, data_dir).report_rows)

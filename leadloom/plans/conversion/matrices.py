@@ -27,7 +27,8 @@ class Matrices:
     """Matrices with a row per campaign and a column `w_yyyyMMdd` per week, in date order.
 
     Each starts with `position`, the order in which to show its rows. They share one shuffle of
-    the cells. A campaign has one cell per week, so the calendar bounds the size of a row.
+    the cells. The calendar bounds both the size of a row and the list of weeks, which is all
+    that is collected.
     """
 
     def __init__(self, counts: DataFrame):

@@ -48,6 +48,7 @@ def transitions(stage_history: DataFrame) -> DataFrame:
             F.expr("avg(seconds) AS mean_seconds"),
         )
     )
+    # By now a stage has one row per stage that can follow it.
     share = percent("moves", F.sum("moves").over(Window.partitionBy("from_stage")))
     return pairs.select(
         "from_stage", "to_stage", "moves", "deals", share.alias("share_pct"), "mean_seconds"

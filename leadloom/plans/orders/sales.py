@@ -47,6 +47,7 @@ def next_purchases(orders: DataFrame) -> DataFrame:
             F.avg(days_between("order_date", "after.order_date")).alias("mean_days"),
         )
     )
+    # By now a group has one row per group of the catalogue at most.
     share = percent("moves", F.sum("moves").over(Window.partitionBy("from_group")))
     return paths.select(
         "from_group", "to_group", "moves", "phones", share.alias("share_pct"), "mean_days"

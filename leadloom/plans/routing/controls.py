@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import hours
 from leadloom.functions.phones import is_real_phone
 from leadloom.functions.rules import contradicts_campaign
 from leadloom.functions.text import words_mentioned
 from leadloom.operators.asof import measure_events
 from leadloom.operators.ordered import along_key, last_seen, row_number, running_sum
-from leadloom.plans.attribution.matching import ordered_in_time, with_next_order
+from leadloom.plans.attribution.matching import is_settled, ordered_in_time, with_next_order
 from leadloom.plans.conversion.counts import dated_rows
-from leadloom.settings import ORDER_WINDOW_HOURS, SEED, SEGMENTS
+from leadloom.settings import SEED, SEGMENTS
 from leadloom.workspace import materialize
 
 
@@ -22,10 +21,9 @@ def forecast(routed: DataFrame, campaigns: DataFrame, report_rows: DataFrame) ->
     exist. The expectation is the share of the campaign's past hand-outs that ordered in time.
     Placeholder phones, and hand-outs too recent for their outcome to be known, are left out.
     """
-    last_settled = dated_rows(report_rows).agg(F.max("happened_at") - hours(ORDER_WINDOW_HOURS))
     past = (
         with_next_order(report_rows.where(is_real_phone()))
-        .where(F.col("happened_at") <= last_settled.scalar())
+        .where(is_settled(report_rows))
         .groupBy("campaign_name")
         .agg(F.expr("count(*) AS handouts"), F.count_if(ordered_in_time()).alias("ordered"))
     )

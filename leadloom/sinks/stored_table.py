@@ -52,7 +52,7 @@ class StoredTable:
         return current
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` belong to."""
+        """The partitions that `rows` belong to: at most all stripes, or all weeks or months."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ class StageBurstStream(StreamJob):
 
     Shorter runs are stored as well, because a late entry may extend one or join two. A deal's
     runs lie more than `gap_minutes` apart, so the calendar bounds their number, however many
-    entries the deal has.
+    entries the deal has. A run keeps only its ends, its count and the set of its stages.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30, min_entries: int = 3):

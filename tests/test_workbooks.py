@@ -221,6 +221,18 @@ def test_report_rows_survive_a_trip_through_workbooks(spark, odd, odd_folder, tm
     assert_rows(rejected, [("assignments/bad.ods", "bad_date", "row 2")])
 
 
+def test_a_sheet_is_a_copy_whatever_its_row_order_and_format(spark):
+    header, a, b = ["NGAY_CHIA", "CAMPAIGN_NAME"], [at("2024-01-01"), "a"], ["2024-01-02", None]
+    files = {
+        "assignments/1.xlsx": xlsx_file([header, a, a, b]),
+        "assignments/2.ods": ods_file([header, b, a, [None, "undated"], ["2024-01-01", "a"]]),
+        "assignments/3.xlsx": xlsx_file([header, a, b, b]),
+        "conversions/4.xlsx": xlsx_file([["CURRENT_ORDER_DATE", "CAMPAIGN"], a, a, b]),
+    }
+    repeated = Uploads(workbooks(spark, files)).repeated_sheets().drop("kind")
+    assert_rows(repeated, zip(files, [3] * 4, [None, "assignments/1.xlsx", None, None]))
+
+
 def test_uploaded_lists_are_routed_like_a_table(spark, odd, tmp_path):
     cells = [[HOT_PHONE, 1, None], [900000003, "2 ", None], [None] * 3, [1.5, at("2024-01-01"), 0]]
     rows = [["phone", "cap", "note"], *cells]
