@@ -20,7 +20,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for undirected edges, given as two columns; nulls link nothing.
 
-    A component is named by one of its nodes. A node without an edge to another gets no row.
+    A component is named by its least node. A node without an edge to another gets no row.
 
     The graph is contracted until its edges fit one task. In each pass every node moves to the
     neighbour, or stays at itself, with the least hash. That removes a constant share of the
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = _label_small_graph(edges)
     for moves in reversed(passes):
         labels = materialize(_follow(moves, labels))
-    return labels
+    return _named_by_least(labels) if passes else labels
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -64,6 +64,12 @@ def _follow(moves: DataFrame, labels: DataFrame) -> DataFrame:
     return followed.selectExpr("node", "coalesce(component, target) AS component")
 
 
+def _named_by_least(labels: DataFrame) -> DataFrame:
+    """Contraction names a component by whichever node the hashes left standing."""
+    names = labels.groupBy("component").agg(F.min("node").alias("least"))
+    return lookup(labels, names, "component").selectExpr("node", "least AS component")
+
+
 def _label_small_graph(edges: DataFrame) -> DataFrame:
     """Union-find over edges that have been counted and found to fit one task."""
 

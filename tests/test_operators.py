@@ -154,7 +154,7 @@ def test_components_of_a_long_chain_a_star_and_loose_ends(spark, rows_per_task):
     for node, component in labels:
         groups.setdefault(component, []).append(node)
     assert sorted(groups.values()) == [list(range(200)), [500, 501], sorted(chain)]
-    assert all(component in nodes for component, nodes in groups.items())
+    assert all(component == min(nodes) for component, nodes in groups.items())
 
 
 @pytest.mark.parametrize("limit, is_small", [("100", False), ("10000", True)])
