@@ -1,27 +1,38 @@
-"""All named queries: the public functions of the `queries` modules.
+"""All named queries on the CRM tables: the public functions of the subjects' `queries` modules.
 
 Each takes a session and a folder of input tables, and returns a DataFrame.
 """
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import leadloom
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+SUBJECTS = (
+    "incremental",
+    "jobs",
+    "models",
+    "plans.attribution",
+    "plans.conversion",
+    "plans.customers",
+    "plans.funnel",
+    "plans.leads",
+    "plans.orders",
+    "plans.routing",
+    "plans.shipments",
+    "streaming",
+)
+
 
 def named_queries() -> dict[str, Query]:
-    """The queries by name, module by module."""
+    """The queries by name, subject by subject."""
     found = {}
-    for package in pkgutil.walk_packages(leadloom.__path__, "leadloom."):
-        if package.name.endswith(".queries"):
-            module = importlib.import_module(package.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == package.name and not name.startswith("_"):
-                    found[name] = function
+    for subject in SUBJECTS:
+        module = importlib.import_module(f"leadloom.{subject}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
