@@ -1,6 +1,8 @@
 """Applying a `tokenizers` vocabulary file to whole columns of text."""
 
 import os
+import re
+import string
 from collections import deque
 from itertools import chain
 from pathlib import Path
@@ -20,7 +22,8 @@ _CALL_BYTES = 256 << 10
 
 # White space, and the first bytes of all white space beyond ASCII.
 _MAY_BEGIN_SPACE = [*range(33), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's one  two,\n\nThree 45 6 .\n- six \n\tÉté\n/ end "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PROBE = "It's one,  two.\n\nThree, four. 45 6 .\n- six \n\tÉté\n/ end "
 
 
 class SharedTokenizer:
@@ -79,11 +82,17 @@ class Codec:
         return pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
 
     def word_cuts(self, texts: Texts) -> np.ndarray:
-        """The bounds of the texts, and every space or line feed that is sure to precede a word."""
+        """The bounds of the texts, and every space or line feed that is sure to precede a word.
+
+        A comma or full stop between a letter and such a place counts as a word of its own.
+        """
         data = texts.data
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        spaces = spaces[self._begins_word[data[spaces + 1]]]
+        marks = spaces[spaces > 1] - 1
+        marks = marks[(data[marks] == ord(",")) | (data[marks] == ord("."))]
+        is_cut[spaces] = is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
         is_cut[texts.bounds - 1] = False
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
@@ -129,7 +138,7 @@ class Codec:
         """Whether the model sees the same pieces of a text if the text is first cut into words."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if splitter is None or any(
-            token.lstrip or token.rstrip or token.content.split() != [token.content]
+            token.lstrip or token.rstrip or re.search(r"\s|[.,]$", token.content)
             for token in self._added
         ):
             return False
