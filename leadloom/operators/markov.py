@@ -1,16 +1,29 @@
-"""Absorbing Markov chains, given as counts of the moves between their states."""
+"""Absorbing Markov chains of any size, given as counts of the moves between their states.
 
-from collections.abc import Sequence
+States are dealt into blocks, which cut the matrix of move probabilities into tiles. Each round
+lets walks pass through one more block, as in Kleene's algorithm, until the tiles hold how often a
+walk from one state is expected in another. A task sees three tiles at most, and a tile keeps only
+the rows and columns that have an entry. Nothing is subtracted, so no path means exactly 0.
+"""
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The states of a chain are stages or campaigns, so the business limits their number, however
-# many rows the moves are counted from. At this many, the matrix of one chain takes 512 MB.
-MAX_STATES = 8192
+from leadloom.workspace import materialize
+
+# Executors get this code with their tasks and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATES_PER_BLOCK = 1024
+_PLACE = ("chain", "i", "j")
+_CONTENT = "sources array<string>, targets array<string>, entries binary"
 
 
 def solve_chains(moves: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
@@ -22,46 +35,121 @@ def solve_chains(moves: DataFrame, chain: Sequence[str] = ()) -> DataFrame:
     `moves` out of it; `win_probability`, the chance that a walk from there ends in success; and
     `visit_probability`, the chance that a new walk ever gets there.
     """
-    chain, limit = list(chain), MAX_STATES
-
-    def solve(table: pa.Table) -> pa.Table:
-        states = pc.unique(table["state"])
-        size = len(states)
-        if size > limit:
-            raise ValueError(f"A chain has {size} states; at most {limit} can be solved.")
-        source, target = (
-            pc.index_in(table[end], states).fill_null(-1).to_numpy()
-            for end in ("state", "next_state")
-        )
-        moves_out, wins_out, starts = (
-            np.bincount(source, table[count].to_numpy()) for count in ("moves", "wins", "starts")
-        )
-        shares, goes_on = table["moves"].to_numpy() / moves_out[source], target >= 0
-        step = np.zeros((size, size))
-        step[source[goes_on], target[goes_on]] = shares[goes_on]
-
-        # The fundamental matrix: how often a walk from one state is expected in another.
-        visits = np.linalg.inv(np.eye(size) - step)
-        direct = wins_out / moves_out
-        wins = direct + step @ (visits @ direct)
-        first = starts / max(starts.sum(), 1)
-
-        # Floating-point error must not give a state without a path to success a chance.
-        can_win = frontier = direct > 0
-        while frontier.any():
-            frontier = step[:, frontier].any(axis=1) & ~can_win
-            can_win = can_win | frontier
-        return pa.table(
-            {name: pa.repeat(table[name][0], size) for name in chain}
-            | {
-                "state": states,
-                "moves": moves_out.astype(np.int64),
-                "win_probability": np.where(can_win, wins.clip(0, 1), 0.0),
-                "visit_probability": first @ visits / visits.diagonal(),
-            }
+    key = F.to_json(F.struct(F.lit(0), *chain))
+    moves = materialize(moves.withColumns({"chain": key, "source": F.expr("'at ' || state")}))
+    states = moves.groupBy("chain", "source", *chain, "state").agg(
+        *[F.sum(count).alias(f"all_{count}") for count in ("moves", "wins", "starts")]
+    )
+    chains = states.groupBy("chain").agg(F.expr("count(*) AS n"), F.expr("sum(all_starts) walks"))
+    blocks = (chains.agg(F.max("n")).first()[0] or 0) // STATES_PER_BLOCK + 1
+    steps = (
+        moves.join(states.select("chain", "source", "all_moves"), ["chain", "source"])
+        .selectExpr("chain", "source", "'at ' || next_state target", "moves / all_moves share")
+        .union(states.selectExpr("chain", "source", "'win'", "all_wins / all_moves"))
+        .union(states.selectExpr("chain", "'start'", "source", "all_starts"))
+        .where("target IS NOT NULL AND share > 0")
+        .withColumn("i", F.expr(f"pmod(xxhash64(source), {blocks})"))
+        .withColumn("j", F.expr(f"pmod(xxhash64(target), {blocks})"))
+    )
+    tiles = _per_tile(steps, _from_steps)
+    for block in range(blocks):
+        tiles = _through(materialize(tiles), block, blocks)
+    figures = tiles.mapInArrow(_figures, "chain string, source string, kind string, value double")
+    solved = figures.groupBy("chain", "source").pivot("kind", ["wins", "visits", "returns"]).sum()
+    return (
+        states.join(solved, ["chain", "source"], "left")
+        .join(chains, "chain")
+        .fillna(0.0, ["wins", "visits", "returns"])
+        .selectExpr(
+            *chain,
+            "state",
+            "all_moves AS moves",
+            "least(wins, 1) AS win_probability",
+            "visits / greatest(walks, 1) / (1 + returns) AS visit_probability",
         )
-
-    schema = moves.select(*chain, "state").schema.toDDL()
-    return moves.groupBy(*chain or [F.lit(True)]).applyInArrow(
-        solve, f"{schema}, moves bigint, win_probability double, visit_probability double"
     )
+
+
+def _through(tiles: DataFrame, block: int, blocks: int) -> DataFrame:
+    """Add the walks that enter `block`, stay for any number of moves, and go on from there."""
+
+    def spread(chosen: DataFrame, role: str, along: str) -> DataFrame:
+        everywhere = F.expr(f"explode(sequence(0L, {blocks - 1}L))")
+        return chosen.withColumn(along, everywhere).withColumn("role", F.lit(role))
+
+    def dealt(parts: DataFrame) -> DataFrame:
+        # Tiles compress far better than they compute, so Spark must not merge them by size.
+        tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return parts.repartition(tasks, *_PLACE) if blocks > 1 else parts
+
+    own, into = tiles.withColumn("role", F.lit("own")), tiles.where(F.col("j") == block)
+    is_from_block = F.col("i") == block
+    loops = spread(into.where(is_from_block), "loops", "j")
+    onward = _per_tile(dealt(own.where(is_from_block).union(loops)), _after_loops)
+    detours = spread(into, "into", "j").union(spread(onward, "onward", "i"))
+    return _per_tile(dealt(own.union(detours)), _with_detours)
+
+
+def _per_tile(rows: DataFrame, compute: Callable[[pa.Table], pd.DataFrame]) -> DataFrame:
+    def tile(group: pa.Table) -> pa.Table:
+        matrix = compute(group)
+        matrix = matrix.loc[matrix.any(axis=1), matrix.any(axis=0)]
+        content = {
+            "sources": pa.array([list(matrix.index)], pa.list_(pa.string())),
+            "targets": pa.array([list(matrix.columns)], pa.list_(pa.string())),
+            "entries": pa.array([matrix.to_numpy(float).tobytes()]),
+        }
+        return pa.table({name: group[name][:1] for name in _PLACE} | content)[: matrix.size]
+
+    return rows.groupBy(*_PLACE).applyInArrow(tile, f"chain string, i long, j long, {_CONTENT}")
+
+
+def _from_steps(steps: pa.Table) -> pd.DataFrame:
+    return steps.to_pandas().pivot(index="source", columns="target", values="share").fillna(0)
+
+
+def _after_loops(tiles: pa.Table) -> pd.DataFrame:
+    """Each squaring doubles the number of moves within the block that are accounted for."""
+    onward, loops = _of_role(tiles, "own"), _of_role(tiles, "loops")
+    states = onward.index.union(loops.index)
+    power = loops.reindex(index=states, columns=states, fill_value=0).to_numpy(float)
+    total = onward.reindex(states, fill_value=0).to_numpy(float)
+    while power.max(initial=0) > 1e-30:
+        total, power = total + power @ total, power @ power
+        if total.max(initial=0) > 1e30:
+            raise ValueError("The moves describe walks that never end.")
+    return pd.DataFrame(total, states, onward.columns)
+
+
+def _with_detours(tiles: pa.Table) -> pd.DataFrame:
+    own, into, onward = (_of_role(tiles, role) for role in ("own", "into", "onward"))
+    via = into.columns.intersection(onward.index)
+    own, detours = own.align(into[via] @ onward.loc[via], fill_value=0.0)
+    return own + detours
+
+
+def _of_role(tiles: pa.Table, role: str) -> pd.DataFrame:
+    roles = tiles["role"].to_pylist()
+    if role not in roles:
+        return _matrix({"sources": [], "targets": [], "entries": b""})
+    return _matrix(tiles.slice(roles.index(role), 1).to_pylist()[0])
+
+
+def _matrix(tile: dict) -> pd.DataFrame:
+    sources, targets = (pd.Index(tile[side], dtype=object) for side in ("sources", "targets"))
+    entries = np.frombuffer(tile["entries"]).reshape(len(sources), len(targets))
+    return pd.DataFrame(entries, sources, targets)
+
+
+def _figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each state: the `wins` from it, its `visits` from the start, and the `returns` to it."""
+    for tile in (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch))):
+        matrix = _matrix(tile)
+        found = [(s, "returns", matrix.at[s, s]) for s in matrix.index.intersection(matrix.columns)]
+        if "win" in matrix.columns:
+            found += [(state, "wins", value) for state, value in matrix["win"].items()]
+        if "start" in matrix.index:
+            found += [(state, "visits", value) for state, value in matrix.loc["start"].items()]
+        if found:
+            columns = [[tile["chain"]] * len(found), *map(list, zip(*found))]
+            yield pa.record_batch(columns, ["chain", "source", "kind", "value"])

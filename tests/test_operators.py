@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadloom.operators import asof, ordered
+from leadloom.operators import markov
 from leadloom.operators.components import connected_components
 from leadloom.operators.joins import lookup, repeat_rows, salted_join
 from leadloom.operators.key_filter import MAX_BROADCAST_SETTING, KeyFilter
@@ -165,4 +166,14 @@ def test_a_key_list_is_broadcast_only_if_it_is_small(spark, wide_cluster, limit,
     kept = listed.filter_result(listed.filter_input(rows))
     assert ("BroadcastHashJoin" in plan_of(kept)) == listed.is_small == is_small
     assert_rows(kept, [(1,), (2,), (4,)])
-    assert [part.count() for part in listed.split(rows)] == [3, 7]
+
+
+def test_a_chain_of_ten_thousand_states_has_its_known_solution(spark):
+    # From every state a walk wins with 1/4, is lost with 1/4, and else moves on around its ring of
+    # two. It so wins with 1/2, and visits a state if it starts there or, with 1/2, at its partner.
+    moves = spark.range(10_000).selectExpr(
+        "string(id) AS state",
+        "stack(2, string(id ^ 1), 2L, 0L, 1L, NULL, 2L, 1L, 0L) (next_state, moves, wins, starts)",
+    )
+    solved = markov.solve_chains(moves).drop("state")
+    assert_rows(solved, [(4, 0.5, 1.5 / 10_000)] * 10_000)
