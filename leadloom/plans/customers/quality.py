@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from leadloom.functions.phones import normal_phone
 from leadloom.operators.joins import salted_join
 from leadloom.operators.skew import hot_keys_of
-from leadloom.settings import SEED
 from leadloom.workspace import materialize
 
 # Each link, as `table.column`, with the table in which it looks for a column of the same name.
@@ -25,10 +24,6 @@ LINKS = {
     "deals.contact_id": "contact_phones",
 }
 
-# How often a phone right at the threshold is expected in the sample. The chance that it shows
-# up less than half as often, and is missed, is below 1e-50.
-_EXPECTED_HITS = 1000
-
 
 def audit_links(tables: Mapping[str, DataFrame], links: Mapping[str, str] = LINKS) -> DataFrame:
     """Per link, how many source rows have no key, or match no, one or several target rows.
@@ -66,19 +61,12 @@ def audit_links(tables: Mapping[str, DataFrame], links: Mapping[str, str] = LINK
 def frequent_values(columns: Sequence[DataFrame], one_in: int = 2000) -> DataFrame:
     """The non-null values that make up at least one in `one_in` of the pooled one-column tables.
 
-    Counting every value would shuffle all the rare ones. Instead a sample of a fixed size names
-    the candidates, and only those are counted, exactly, over the whole pool.
+    Every value is counted exactly, in one pass that combines equal values before the shuffle.
     """
     pool = reduce(DataFrame.union, columns).toDF("value").where("value IS NOT NULL")
-    total = pool.count()
-    sample_size = _EXPECTED_HITS * one_in
-    if total > sample_size:
-        sampled = pool.sample(sample_size / total, SEED).groupBy("value").count()
-        # Each takes up half of _EXPECTED_HITS, so there are at most about 2 * one_in.
-        candidates = sampled.where(F.col("count") >= _EXPECTED_HITS // 2)
-        pool = pool.join(F.broadcast(candidates), "value", "left_semi")
-    counts = pool.groupBy("value").count().where(F.col("count") * one_in >= total)
-    return counts.withColumn("total_rows", F.lit(total).cast("bigint"))
+    counts = materialize(pool.groupBy("value").count())
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.withColumn("total_rows", total).where(f"count * {one_in:d} >= total_rows")
 
 
 def match_phones(audience: DataFrame, known_phones: DataFrame) -> DataFrame:

@@ -174,7 +174,7 @@ def test_overlaps_of_audiences_larger_than_a_sketch(spark):
         assert row[2:] == pytest.approx((shared, either), abs=0.01 * either)
 
 
-def test_frequent_values_are_counted_exactly_after_sampling(spark):
+def test_frequent_values_are_counted_exactly(spark):
     value = "if(id < 10000, -1, if(id < 19999, -2, if(id < 90000, -3, id)))"
     pool = spark.range(200_000).selectExpr(value)
     assert_rows(frequent_values([pool], one_in=20), [(-1, 10_000, 200_000), (-3, 70_001, 200_000)])
