@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadloom.operators.skew import SAMPLES_PER_PART, hot_keys
+from leadloom.operators.skew import hot_keys_in_sample, rows_per_task, sample_fraction
 from leadloom.workspace import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -129,8 +129,12 @@ class KeyOrder:
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         # Keys with equal hashes merely share their cuts.
         self._key_hash = F.xxhash64(F.lit(0), *keys)
-        self._hot = hot_keys(rows, self._key_hash)
-        self._cuts = self._sample_cuts(rows) if self._hot else None
+        sample = rows.sample(sample_fraction(rows.sparkSession), seed=0)
+        sample = materialize(
+            sample.select(self._key_hash.alias("_hash"), self._position().alias("position"))
+        )
+        self._hot = hot_keys_in_sample(sample, "_hash")
+        self._cuts = self._sample_cuts(sample) if self._hot else None
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add `measures` to the rows this order was made from, or to a selection of them.
@@ -162,13 +166,11 @@ class KeyOrder:
     def _is_hot(self) -> Column:
         return self._key_hash.isin(list(self._hot.parts))
 
-    def _sample_cuts(self, rows: DataFrame) -> DataFrame:
+    def _sample_cuts(self, sample: DataFrame) -> DataFrame:
         """Evenly spaced sampled positions of each hot key, at most `MAX_PARTS` in all."""
-        fraction = min(1.0, SAMPLES_PER_PART / self._hot.part_rows)
         return materialize(
-            rows.sample(fraction, seed=0)
-            .where(self._is_hot())
-            .select(self._key_hash.alias("_hash"), self._position().alias("position"))
+            sample.sample(rows_per_task(sample.sparkSession) / self._hot.part_rows, seed=1)
+            .where(F.col("_hash").isin(list(self._hot.parts)))
             .groupBy("_hash")
             .agg(F.sort_array(F.collect_list("position")).alias("sampled"))
             .withColumn("parts", self._hot.parts_of(F.col("_hash")))

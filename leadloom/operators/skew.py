@@ -55,12 +55,20 @@ NO_HOT_KEYS = HotKeys()
 
 def hot_keys(rows: DataFrame, key: Column | str) -> HotKeys:
     """The values of `key`, null included, that would overfill a shuffle partition."""
-    spark = rows.sparkSession
-    least_rows = rows_per_task(spark)
-    fraction = min(1.0, SAMPLES_PER_PART / least_rows)
+    return hot_keys_in_sample(rows.sample(sample_fraction(rows.sparkSession), seed=0), key)
+
+
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of a table that shows its hot keys."""
+    return min(1.0, SAMPLES_PER_PART / rows_per_task(spark))
+
+
+def hot_keys_in_sample(sample: DataFrame, key: Column | str) -> HotKeys:
+    """`hot_keys` of a table, given a `sample_fraction` of its rows."""
+    spark = sample.sparkSession
+    least_rows, fraction = rows_per_task(spark), sample_fraction(spark)
     largest = (
-        rows.sample(fraction, seed=0)
-        .select(key)
+        sample.select(key)
         .toDF("key")
         .rollup("key")
         .agg(F.expr("count(*) AS sampled"), F.expr("grouping(key) AS is_total"))
