@@ -32,16 +32,16 @@ def best_campaigns(
     orders: DataFrame,
     run_time: datetime,
     output: str,
-    prior_handouts: int = 200,
+    min_z: float = 2.5,
 ) -> DataFrame:
     """Each list row with a real phone, its `best_campaign` and what that is expected to add.
 
     A campaign named for buyers, for non-buyers or for a tier (`_c1`) is offered only to those.
     Where none is known to help, `best_campaign` is null and the routing rules should stand.
 
-    So that a small campaign cannot win by luck, each uplift is shrunk as if `prior_handouts` more
-    hand-outs had shown none, and must then exceed its standard error. The `baseline` model and
-    all `uplifts` are written below `output`.
+    Among many campaigns some always look good by luck. So one half of the phones chooses the best,
+    and the other half measures its `uplift`, which must exceed `min_z` standard errors. The
+    `baseline` model and all `uplifts` are written below `output`.
     """
     settled = F.col("happened_at") < moment(run_time - timedelta(hours=ORDER_WINDOW_HOURS))
     listed = audience.where(is_real_phone()).withColumn("happened_at", moment(run_time))
@@ -53,9 +53,9 @@ def best_campaigns(
     # Such hand-outs rest on facts that the history lacks, so they are no evidence of an effect.
     misrouted = contradicts_campaign("campaign_name", F.col("earlier_purchases") > 0)
     past = scored.where(settled & ~misrouted)
-    uplifts = store(_uplifts(past, prior_handouts), f"{output}/uplifts")
+    uplifts = store(_uplifts(past), f"{output}/uplifts")
     return (
-        lookup(scored.where(~settled), _best_options(uplifts), "profile")
+        lookup(scored.where(~settled), _best_options(uplifts, min_z), "profile")
         .withColumn("level", F.regexp_extract("tier", r"\d+", 0))
         .withColumn("best", F.expr("greatest(options[level], options[''])"))
         .selectExpr(
@@ -70,26 +70,42 @@ def best_campaigns(
     )
 
 
-def _uplifts(past: DataFrame, prior_handouts: int) -> DataFrame:
-    """Per profile and campaign, the shrunk `uplift` over the baseline and its `standard_error`."""
-    weight = f"(count(*) + {prior_handouts:d})"
-    return (
+def _uplifts(past: DataFrame) -> DataFrame:
+    """Per profile and campaign, the `promise` seen in one half and the `uplift` in the other.
+
+    Both are relative to the profile's other hand-outs. A promise is shrunk by as much as chance
+    explains of the spread between the profile's campaigns, and to nothing if it explains all.
+    """
+    cells = materialize(
         past.where("campaign_name IS NOT NULL")
-        .groupBy("profile", "campaign_name")
+        .groupBy("profile", "campaign_name", F.expr("xxhash64(phone) < 0 AS chooses"))
         .agg(
             F.expr("count(*) AS handouts"),
-            F.expr(f"sum(int(ordered) - score) / {weight} AS uplift"),
-            F.expr(f"sqrt(avg(score * (1 - score)) / {weight}) AS standard_error"),
+            F.expr("avg(int(ordered) - score) AS excess"),
+            F.expr("greatest(avg(score * (1 - score)), 1e-9) / count(*) AS noise"),
         )
     )
+    half = ["profile", "chooses"]
+    usual = cells.groupBy(*half).agg(F.expr("sum(excess * handouts) / sum(handouts) AS usual"))
+    effects = cells.join(usual, half).withColumn("effect", F.expr("excess - usual"))
+    true_variance = "greatest((sum(effect * effect / noise) - count(*)) / sum(1 / noise), 0)"
+    spreads = effects.where("chooses").groupBy(*half).agg(F.expr(f"{true_variance} AS spread"))
+    promises = effects.join(spreads, half).selectExpr(
+        "profile", "campaign_name", "effect * spread / (spread + noise) AS promise"
+    )
+    tests = effects.where("NOT chooses").selectExpr(
+        "profile", "campaign_name", "handouts", "effect AS uplift", "sqrt(noise) AS standard_error"
+    )
+    return promises.join(tests, ["profile", "campaign_name"])
 
 
-def _best_options(uplifts: DataFrame) -> DataFrame:
-    """Per profile, a map from tier, or '' for campaigns open to all, to the best campaign."""
+def _best_options(uplifts: DataFrame, min_z: float) -> DataFrame:
+    """Per profile, a map from tier, or '' for campaigns open to all, to a confirmed campaign."""
     return (
-        uplifts.where("uplift > standard_error")
+        uplifts.where("promise > 0")
         .groupBy("profile", F.regexp_extract("campaign_name", r"(?i)_c(\d+)\s*$", 1).alias("level"))
-        .agg(F.expr("max(struct(uplift, campaign_name, handouts)) AS best"))
+        .agg(F.expr("max(struct(promise, campaign_name, handouts, uplift, standard_error)) best"))
+        .where(F.col("best.uplift") > min_z * F.col("best.standard_error"))
         .groupBy("profile")
         .agg(F.expr("map_from_entries(collect_list(struct(level, best))) AS options"))
     )

@@ -5,12 +5,12 @@ named records are the same person if
 
 - their names are equal and they share a clue: a phone, an e-mail address or a contact id;
 - their names are equal and their phones differ in one digit; or
-- they share a phone and their names are equal once a letter is dropped from either or both.
+- they share a phone that few names use, and one name is a slip of the other (see `_typing_errors`).
 
 Names are compared without case, accents or spacing, and phones in their normal form. Each rule
-is a key to group by, so records are never compared in pairs. A record without a name joins the
-person who has most of the named records with one of its clues, but never joins two people to
-each other.
+is a key to group by, and only the few names on one phone are compared in pairs. A record without a
+name joins the person who has most of the named records with one of its clues, but never joins two
+people to each other.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,17 @@ from leadloom.workspace import materialize
 
 # In a shorter name, one letter makes another name rather than a typing error.
 MIN_FUZZY_NAME_LENGTH = 8
+# A phone with more spellings than a household and its slips make says nothing about who is who.
+MAX_NAMES_PER_PHONE = 10
+# A full name on this many phones is a real one rather than a slip.
+MIN_PHONES_OF_REAL_NAME = 5
+# Common Vietnamese given names, without their accents.
+GIVEN_NAMES = (
+    "an anh bao binh chau chi cuong dat diep duc dung duong duy giang ha hai han hang hanh hien "
+    "hieu hoa hoai hoang hong hue hung huong huy huyen khanh khoa kien lam lan lien linh loan long "
+    "ly mai minh my nam nga ngan ngoc nhi nhung oanh phong phuc phuong quan quang quynh son tam "
+    "thai thang thanh thao thu thuy tien trang trinh trung tu tuan tung uyen van viet vy xuan yen"
+).split()
 
 
 def merge_customers(
@@ -117,23 +128,56 @@ def _resolve(clues: DataFrame) -> DataFrame:
     near_phones = near_phone_sets(spellings, "name", "node").selectExpr(
         "phones[0].node", "explode(phones.node)"
     )
-    edges = same_record.union(near_phones).union(_near_names(spellings))
+    edges = same_record.union(near_phones).union(_typing_errors(named, spellings))
     people = with_component(named, "node", edges).withColumnRenamed("component", "customer_id")
     people = materialize(people.drop("node"))
     return people.unionByName(_adopt(clues.where("name IS NULL"), people))
 
 
-def _near_names(spellings: DataFrame) -> DataFrame:
-    """Edges between the names on one phone that agree once a letter is dropped."""
-    names = spellings.where(F.length("name") >= MIN_FUZZY_NAME_LENGTH)
-    shared_phones = names.groupBy("phone").count().where("count > 1")
-    variants = materialize(
-        lookup(names, shared_phones, "phone", "left_semi")
-        .withColumn("gap", F.expr("explode(sequence(1, length(name) + 1))"))
-        .selectExpr("node", "phone || xxhash64(overlay(name, '', gap, 1)) AS variant")
+def _typing_errors(named: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Edges from a mistyped name to the one on its phone that was meant.
+
+    Two names are alike if one letter is missing or wrong, or two are swapped. They are not if both
+    are real names or if their e-mail addresses differ. A name is taken for a slip only if it is
+    like exactly one other, which is better attested or like no third, so likeness never chains.
+    """
+    is_household = F.col("count").between(2, MAX_NAMES_PER_PHONE)
+    households = spellings.groupBy("phone").count().where(is_household)
+    on_phones = named.where("clue LIKE 'phone:%'").withColumn("phone", _clue_value("clue"))
+    members = materialize(
+        lookup(on_phones, households, "phone", "left_semi")
+        .where(F.length("name") >= MIN_FUZZY_NAME_LENGTH)
+        .select("record", "phone", "name", _node("clue").alias("node"))
+    )
+    emails = named.where("clue LIKE 'email:%'").groupBy("record").agg(F.expr("min(clue) AS email"))
+    spread = spellings.groupBy("name").agg(F.expr(f"count(*) >= {MIN_PHONES_OF_REAL_NAME} AS real"))
+    names = materialize(
+        lookup(members, emails, "record")
+        .groupBy("phone", "name", "node")
+        .agg(F.expr("count(*) AS records"), F.expr("array(min(email), max(email)) AS emails"))
+    )
+    alike = """a.name <> b.name
+        AND CASE levenshtein(a.name, b.name, 2)
+            WHEN 1 THEN true
+            WHEN 2 THEN array_sort(split(a.name, '')) = array_sort(split(b.name, ''))
+        END
+        AND NOT (a.real AND b.real)
+        AND (a.given = b.given) IS NOT FALSE
+        AND arrays_overlap(a.emails, b.emails) IS NOT FALSE"""
+    unrivalled = f"size(filter(names, a -> {alike})) = 1"
+    given = F.substring_index("name", " ", -1)
+    return (
+        lookup(names, spread, "name")
+        .withColumn("given", F.when(given.isin(GIVEN_NAMES), given))
+        .groupBy("phone")
+        .agg(F.expr("collect_list(struct(name, node, records, emails, real, given)) AS names"))
+        .selectExpr("names", "explode(names) AS a")
+        .selectExpr("names", "a AS slip", f"filter(names, b -> {alike}) AS likes")
+        .where("size(likes) = 1")
+        .selectExpr("names", "slip", "explode(likes) AS b")
+        .where(f"b.records > slip.records OR {unrivalled}")
+        .select("slip.node", "b.node")
     )
-    hubs = variants.groupBy("variant").agg(F.expr("nullif(min(node), max(node)) AS hub")).dropna()
-    return lookup(variants, hubs, "variant", "inner").select("node", "hub")
 
 
 def _adopt(nameless: DataFrame, people: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.models import buyer_segments, lead_scores, propensity, suggestions
 from leadloom.models.campaign_choice import best_campaigns
@@ -216,3 +218,54 @@ def test_every_record_goes_into_exactly_one_golden_record(odd):
         best.selectExpr("sum(leads)", "sum(contacts)", "sum(orders)"),
         [(odd.leads.count(), contacts.distinct().count(), odd.purchases.count())],
     )
+
+
+def people_of(spark, leads: list[tuple]) -> list[list[int]]:
+    """Which of the leads, given as name, phone and e-mail address, are taken for one person."""
+    points = [
+        ("LEAD", i, kind, value)
+        for i, (_, *values) in enumerate(leads)
+        for kind, value in zip(("PHONE", "EMAIL"), values)
+    ]
+    _, crosswalk = merge_customers(
+        table(spark, "leads", "lead_id full_name", *enumerate(lead[0] for lead in leads)),
+        table(spark, "contact_points", "entity_id element_id type_id contact_value", *points),
+        table(spark, "purchases"),
+    )
+    people = defaultdict(list)
+    for record, customer_id in rows_of(crosswalk):
+        people[customer_id].append(int(record.removeprefix("lead:")))
+    return sorted(map(sorted, people.values()))
+
+
+def test_similar_people_on_one_phone_stay_apart(spark):
+    # All people, numbers and addresses here are made up.
+    given = ["Hoa", "Hà", "Hân", "Lan", "Vân", "Loan"]
+    leads = [(f"Nguyễn Thị {name}", "0911111111", f"{name}@example.org") for name in given]
+    leads += [(f"Lê Thị {name}", "0922222222", None) for name in ("Lan", "Vân")]
+    leads += [(f"Anna {name}", "0933333333", f"{name}@example.org") for name in ("Berg", "Borg")]
+    leads += [(f"Maria {name}", "0944444444", None) for name in ("Ross", "Rose", "Rowe", "Lowe")]
+    assert people_of(spark, leads) == [[i] for i in range(len(leads))]
+
+
+def test_planted_people_are_found_with_high_precision_and_recall(spark):
+    # Made-up households of three, in which everybody has three leads, one with a slip.
+    draw, leads = random.Random(2), []
+    for household in range(60):
+        family, phone = draw.choice(["Nguyen", "Pham", "Tran"]), f"09{household * 1010101:08}"
+        for given in draw.sample(["Hoa", "Ha", "Han", "Lan", "Van", "Loan", "Linh", "Minh"], 3):
+            name = f"{family} Thi {given}"
+            place = draw.randrange(len(name))
+            slip = name[:place] + draw.choice(["", "q"]) + name[place + 1 :]
+            leads += [(spelling, phone, None) for spelling in (name, name, slip)]
+    pairs = [pair for person in people_of(spark, leads) for pair in combinations(person, 2)]
+    right = sum(a // 3 == b // 3 for a, b in pairs)
+    assert right >= 0.97 * len(pairs)
+    assert right >= 0.85 * len(leads)
+
+
+def test_campaigns_without_an_effect_are_not_recommended(data, tmp_path):
+    label = F.expr("'campaign ' || pmod(xxhash64(row_id), 40)")
+    shuffled = data.report_rows.withColumn("campaign_name", label)
+    choice = best_campaigns(data.audience, shuffled, orders_of(data), CUTOFF, str(tmp_path))
+    assert choice.selectExpr("count(best_campaign) / count(*)").first()[0] <= 0.05
