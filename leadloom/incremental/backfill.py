@@ -1,14 +1,19 @@
 """Filling a stored table from a history that is too large to take as one load."""
 
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.sinks.files import Folder
+
 
 class LoadedTable(Protocol):
     """A stored table that takes its input in named loads."""
 
+    path: str
+
     def apply(self, rows: DataFrame, load: str, /) -> None:
         """Take in `rows`, unless `load` is applied already."""
 
@@ -19,14 +24,32 @@ class LoadedTable(Protocol):
 def backfill(table: LoadedTable, rows: DataFrame, id_column: str, loads: int = 3) -> DataFrame:
     """Apply `rows` in `loads` equal ranges of their non-null ids, ascending; return the table.
 
-    A load is named after its range. Run again on the same rows, a stopped backfill goes on from
-    the load that it had reached.
+    The ranges are stored with the table before they are applied. Run again, a stopped backfill
+    keeps to them and goes on from the load that it had reached. Ids that have since been added
+    beyond them become further loads; a row added within a range that was applied is not seen.
     """
+    folder = Folder(rows.sparkSession, table.path)
+    plans = [name for name in folder.names(f"backfill/{id_column}") if name.endswith(".json")]
+    ranges = [ids for name in plans for ids in folder.read_json(f"backfill/{id_column}/{name}")]
     least, greatest = rows.agg(F.min(id_column), F.max(id_column)).first()
-    start, span = least or 0, (greatest or 0) - (least or 0) + 1
-    for number in range(loads):
-        first = start + span * number // loads
-        last = start + span * (number + 1) // loads - 1
+    if least is None:
+        table.apply(rows.limit(0), "no rows")
+    elif added := _new_ranges(ranges, least, greatest, loads):
+        folder.write_json(f"backfill/{id_column}/{len(plans):010d}.json", added)
+        ranges += added
+    for first, last in ranges:
         load = rows.where(f"{id_column} BETWEEN {first} AND {last}")
         table.apply(load, f"{id_column} {first} to {last}")
     return table.read()
+
+
+def _new_ranges(planned: list[list[int]], least: int, greatest: int, loads: int) -> list[list[int]]:
+    """Inclusive ranges for the ids that lie below or above all `planned` ones."""
+    stretches = [(least, greatest)]
+    if planned:
+        stretches = [(least, min(planned)[0] - 1), (max(planned)[1] + 1, greatest)]
+    ranges = []
+    for start, end in stretches:
+        cuts = [start + (end - start + 1) * number // loads for number in range(loads + 1)]
+        ranges += [[first, after - 1] for first, after in pairwise(cuts) if first < after]
+    return ranges

@@ -1,13 +1,17 @@
 """Tables about deals that follow the stage log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.operators.joins import salted_join
+from leadloom.operators.skew import hot_keys
 from leadloom.plans.funnel.milestones import deal_milestones
 from leadloom.plans.funnel.moves import IS_ENTRY, stays
 from leadloom.session import concurrently
 from leadloom.settings import SALES_FUNNEL, Funnel
-from leadloom.sinks.stored_table import StoredTable, id_stripes
+from leadloom.sinks.stored_table import StoredTable, id_stripes, latest_versions
 from leadloom.workspace import materialize
 
 
@@ -21,14 +25,15 @@ class MilestoneTable:
     def __init__(
         self, path: str, deals: DataFrame, stages: DataFrame, funnel: Funnel = SALES_FUNNEL
     ):
-        self.table = StoredTable(deals.sparkSession, path, id_stripes("deal_id"))
+        self.path = path
+        self.table = StoredTable(deals.sparkSession, path, id_stripes("deal_id"), self._combine)
         self._deals, self._stages, self._funnel = deals, stages, funnel
 
     def apply(self, stage_history: DataFrame, load: str) -> None:
         """Upsert new stage-log rows."""
         reached = deal_milestones(self._deals, stage_history, self._stages, self._funnel)
         changes = reached.select("deal_id", *self._funnel.milestones, "furthest_sort", "entries")
-        self.table.merge(changes, load, "deal_id", self._combine)
+        self.table.append(changes, load)
 
     def read(self) -> DataFrame:
         """The milestones of all loads so far."""
@@ -46,13 +51,16 @@ class StayHistory:
     """The periods that deals spent in their stages, corrected when late entries come.
 
     A late entry can split a stay, and only the stay's own entries tell how many fall on either
-    side. So entries are kept beside the stays, and a load works out anew the stays of just the
-    deals that it mentions. Rows without deal, stage or time go to `quarantine`.
+    side. So entries are kept beside the stays, and a load works out a deal's stays anew from the
+    last one that began before its earliest new entry. More entries never make fewer stays, so these
+    simply supersede those with their numbers. Rows without deal, stage or time go to `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        latest = partial(latest_versions, keys=["deal_id", "stay_no"], version="load_no")
         self.entries = StoredTable(spark, f"{path}/entries", id_stripes("deal_id"))
-        self.stays = StoredTable(spark, f"{path}/stays", id_stripes("deal_id"))
+        self.stays = StoredTable(spark, f"{path}/stays", id_stripes("deal_id"), latest)
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def apply(self, stage_history: DataFrame, load: str) -> None:
@@ -66,16 +74,31 @@ class StayHistory:
             lambda: self.entries.append(new, load),
             lambda: self.quarantine.append(stage_history.where(f"NOT ({IS_ENTRY})"), load),
         )
-        if not applied:
-            self.stays.append(stays(new), load)
-            return
-        deals = materialize(new.select("deal_id").distinct())
-        touched, mentioned = self.stays.footprint(deals, "deal_id")
-        affected, _ = mentioned.split(self.entries.read(touched))
-        _, unchanged = mentioned.split(self.stays.read(touched))
-        redone = stays(affected if mentioned.is_small else materialize(affected))
-        self.stays.replace(redone, load, touched, unchanged)
+        redone = self._tails(new) if applied else stays(new)
+        self.stays.append(redone.withColumn("load_no", F.lit(len(applied))), load)
 
     def read(self) -> DataFrame:
         """The stays according to all loads so far."""
-        return self.stays.read()
+        return self.stays.read().drop("first_entry", "load_no")
+
+    def _tails(self, new: DataFrame) -> DataFrame:
+        """The stays that the `new` entries, which are stored already, can have changed."""
+        earliest = materialize(new.groupBy("deal_id").agg(F.min("entered_at").alias("earliest")))
+        footprint = self.stays.footprint(earliest, "deal_id")
+        entries = self.entries.read(*footprint)
+        join = partial(salted_join, key="deal_id", left_hot=hot_keys(entries, "deal_id"))
+        unharmed = (
+            join(self.stays.read(*footprint), earliest)
+            .where("valid_from < earliest")
+            .groupBy("deal_id")
+            .agg(
+                F.expr("max(stay_no) - 1 AS kept"),
+                F.expr("max(valid_from) AS since"),
+                F.expr("max_by(first_entry, stay_no) AS since_id"),
+            )
+        )
+        starts = materialize(earliest.join(unharmed, "deal_id", "left"))
+        in_tail = "if(entered_at = since, history_id < since_id, entered_at < since) IS NOT TRUE"
+        redone = stays(materialize(join(entries, starts).where(in_tail).select(*entries.columns)))
+        numbered = join(redone, starts).withColumn("stay_no", F.expr("stay_no + coalesce(kept, 0)"))
+        return numbered.select(*redone.columns)

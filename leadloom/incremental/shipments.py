@@ -15,7 +15,8 @@ class ShipmentHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, f"{path}/current", id_stripes("shipment_id"))
+        self.path, stripes = path, id_stripes("shipment_id")
+        self.table = StoredTable(spark, f"{path}/current", stripes, current_versions)
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
 
     def apply(self, shipments: DataFrame, load: str) -> None:
@@ -23,9 +24,7 @@ class ShipmentHistory:
         concurrently(
             shipments.sparkSession,
             lambda: self.quarantine.append(shipments.where("shipment_id IS NULL"), load),
-            lambda: self.table.merge(
-                shipments.where("shipment_id IS NOT NULL"), load, "shipment_id", current_versions
-            ),
+            lambda: self.table.append(current_versions(shipments), load),
         )
 
     def read(self) -> DataFrame:

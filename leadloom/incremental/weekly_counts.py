@@ -21,6 +21,7 @@ class WeeklyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.phones = StoredTable(spark, f"{path}/phones", month_start("week"))
         self.counts = StoredTable(spark, f"{path}/counts", F.col("week"))
 

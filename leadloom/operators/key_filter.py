@@ -3,9 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import salted_join
-from leadloom.operators.skew import hot_keys
-
 MAX_BROADCAST_SETTING = "spark.leadloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
@@ -41,21 +38,10 @@ class KeyFilter:
 
     def filter_input(self, rows: DataFrame) -> DataFrame:
         """Apply a small list, which costs no shuffle. A large one is left to `filter_result`."""
-        return self._broadcast_join(rows, "left_semi") if self.is_small else rows
+        return rows.join(F.broadcast(self._keys), self._key, "left_semi") if self.is_small else rows
 
     def filter_result(self, rows: DataFrame) -> DataFrame:
         """Apply a large list to rows that by now are one per key and partitioned by it."""
         if self._keys is None or self.is_small:
             return rows
         return rows.join(self._keys.distinct(), self._key, "left_semi")
-
-    def split(self, rows: DataFrame) -> list[DataFrame]:
-        """The rows whose key is on the list, and the others."""
-        sides = ("left_semi", "left_anti")
-        if self.is_small:
-            return [self._broadcast_join(rows, how) for how in sides]
-        hot = hot_keys(rows, self._key)
-        return [salted_join(rows, self._keys.distinct(), self._key, how, hot) for how in sides]
-
-    def _broadcast_join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(F.broadcast(self._keys), self._key, how)

@@ -85,6 +85,7 @@ def stays(stage_history: DataFrame) -> DataFrame:
         "after.entered_at AS valid_to",
         "after IS NULL AS is_current",
         "coalesce(after.entry_no, total + 1) - entry_no AS entries",
+        "history_id AS first_entry",
     )
 
 

@@ -1,13 +1,16 @@
 """Making a Spark session, and running independent jobs in it side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
+_SETTINGS_LOCK = Lock()
 
 # Results do not depend on these settings; they only make jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -30,6 +33,20 @@ def build_session(name: str = "leadloom", settings: dict[str, str] | None = None
     return spark
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, which one thread is in at a time, fill in the `settings` that are unset."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent actions at once, so that one's idle cores serve the others.
 

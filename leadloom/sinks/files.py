@@ -2,9 +2,23 @@
 
 import json
 import uuid
+from collections.abc import Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The URIs of the files behind `rows`, as an array that stays in the JVM."""
+    return rows._jdf.inputFiles()
+
+
+def input_file_table(rows: DataFrame) -> DataFrame:
+    """`input_files` as a table with the column `uri`."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(input_files(rows))
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("uri")
 
 
 class Folder:
@@ -37,6 +51,21 @@ class Folder:
         listing = self._files.listStatus(self._new_path(self / subfolder))
         return sorted(status.getPath().getName() for status in listing)
 
+    def is_file(self) -> bool:
+        """Whether the path is that of a single file."""
+        return self._files.getFileStatus(self._new_path(self.path)).isFile()
+
+    def hidden_paths(self) -> Iterator[str]:
+        """The absolute paths that Spark's readers skip, as their names begin with `_` or `.`."""
+        if self.is_file() and self._new_path(self.path).getName().startswith(("_", ".")):
+            yield self.absolute_path()
+        level = self.path
+        while len(self._files.globStatus(self._new_path(f"{level}/*"))):
+            for pattern in ("[_.]*", "[^_.]*._COPYING_"):
+                for status in self._files.globStatus(self._new_path(f"{level}/{pattern}")):
+                    yield status.getPath().toUri().getPath()
+            level += "/[^_.]*"
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if self.has(new_name):

@@ -1,9 +1,12 @@
 """Parquet tables that are kept up to date load by load.
 
-A load writes the partitions it changes to a new folder, and then adds one small numbered commit
-file that says so. Readers follow the commits. So a stop at any point leaves the earlier table
-readable, and a load that is applied again is recognised and skipped. A table has one writer at
-a time.
+A load writes its rows to a new folder, and then adds one small numbered commit file that says so.
+Readers follow the commits. So a stop at any point leaves the earlier table readable, and a load
+that is applied again is recognised and skipped. A table has one writer at a time.
+
+Every `FAN_IN`-th commit also compacts the loads since the one before, every `FAN_IN`-th of those
+compacts these, and so on. Such a commit stands for all that it covers. Readers therefore open only
+logarithmically many commits and folders, and a row is rewritten only logarithmically often.
 """
 
 import uuid
@@ -17,7 +20,8 @@ from leadloom.operators.key_filter import KeyFilter
 from leadloom.session import concurrently
 from leadloom.sinks.exports import no_rows
 from leadloom.sinks.files import Folder
-from leadloom.workspace import materialize
+
+FAN_IN = 16
 
 
 def id_stripes(id_column: str, width: int = 1 << 22, stripes: int = 1024) -> Column:
@@ -28,95 +32,78 @@ def id_stripes(id_column: str, width: int = 1 << 22, stripes: int = 1024) -> Col
     return F.expr(f"pmod({id_column} div {width}, {stripes})")
 
 
+def latest_versions(rows: DataFrame, keys: Collection[str], version: str) -> DataFrame:
+    """Of the rows with equal `keys`, the one with the greatest `version`."""
+    latest = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
+
+
 class StoredTable:
-    """A table at `path`, partitioned by a non-null integer or date expression of few values."""
+    """A table at `path`, partitioned by a non-null integer or date expression of few values.
+
+    With `combine`, appending is an upsert that costs only what it changes. That function reduces
+    the rows of each key, and must give the same result if it is first applied to any part of them.
+    Each load must come reduced; several are reduced together when they are read or compacted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition = (F.lit(0) if partition is None else partition).cast("string")
-        self._known_commits: list[dict] = []
+        self._combine = combine
+        self._known_commits: dict[int, dict] = {}
 
     def loads(self) -> list[str]:
         """The names of the applied loads, in order."""
-        return [commit["load"] for commit in self._commits()]
+        return [load for commit in self._commits() for load in commit["loads"]]
 
     def folders(self) -> dict[str, list[str]]:
         """The folders that make up each partition now. All others hold superseded rows."""
-        current: dict[str, list[str]] = {}
-        for commit in self._commits():
-            for partition in commit["replaced"]:
-                current.pop(partition, None)
-            for partition in commit["written"]:
-                current.setdefault(partition, []).append(f"{commit['folder']}/part={partition}")
-        return current
+        return _folders(self._commits())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to: at most all stripes, or all weeks or months."""
         return {row[0] for row in rows.select(self._partition).distinct().collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all or some partitions."""
+    def read(
+        self, partitions: Collection[str] | None = None, keys: KeyFilter | None = None
+    ) -> DataFrame:
+        """The current rows, of all or some partitions; rows without one of `keys` may be spared."""
         folders = self.folders()
-        chosen = folders if partitions is None else partitions
-        return self._scan([folder for name in chosen for folder in folders.get(name, [])])
+        chosen = [folders.get(name, []) for name in (folders if partitions is None else partitions)]
+        rows = self._scan([folder for part in chosen for folder in part], self._schema())
+        rows = keys.filter_input(rows) if keys else rows
+        return self._combine(rows) if any(len(part) > 1 for part in chosen) else rows
 
-    def written_by(self, load: str) -> DataFrame:
-        """The rows that an applied load wrote."""
-        return self._scan([entry["folder"] for entry in self._commits() if entry["load"] == load])
+    def last_written(self) -> DataFrame:
+        """The rows that the latest load wrote."""
+        schema = self._schema()
+        return self._scan(self._commits()[-1]["own"], schema)
 
     def append(self, rows: DataFrame, load: str) -> None:
         """Add `rows`, unless `load` is applied already."""
         self.replace(rows, load, partitions=())
 
-    def replace(
-        self,
-        rows: DataFrame,
-        load: str,
-        partitions: Collection[str],
-        unchanged: DataFrame | None = None,
-    ) -> None:
-        """Put `rows` in the place of `partitions`, unless `load` is applied already.
-
-        `unchanged` are the rows of those partitions that stay; they are copied without a shuffle.
-        """
+    def replace(self, rows: DataFrame, load: str, partitions: Collection[str]) -> None:
+        """Put `rows` in the place of `partitions`, unless `load` is applied already."""
         applied = self.loads()
         if load in applied:
             return
-        folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives small partitions one file and deals large ones over many tasks.
-        labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        if unchanged is not None:
-            labelled = labelled.unionByName(unchanged.withColumn("part", self._partition))
-        labelled.write.partitionBy("part").parquet(self._folder / folder)
-
-        names = self._folder.names(folder)
+        written, number = self._write(rows), len(applied) + 1
         commit = {
-            "load": load,
-            "folder": folder,
-            "written": [name.removeprefix("part=") for name in names if name.startswith("part=")],
+            "loads": [load],
+            "own": list(written.values()),
+            "written": written,
             "replaced": sorted(partitions),
             "schema": rows.schema.jsonValue(),
         }
-        self._folder.write_json(_commit_file(len(applied) + 1), commit)
-
-    def merge(
-        self, changes: DataFrame, load: str, key: str, reduce: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert: for each `key` in `changes`, store `reduce` of its new and its stored rows.
-
-        `reduce` must leave the rows of any other key as they are.
-        """
-        applied = self.loads()
-        if not applied:
-            self.append(reduce(changes), load)
-        elif load not in applied:
-            changes = materialize(changes)
-            touched, keys = self.footprint(changes, key)
-            stored = self.read(touched)
-            # With many keys, reducing all stored rows is cheaper than picking theirs out.
-            affected, unchanged = keys.split(stored) if keys.is_small else (stored, None)
-            self.replace(reduce(changes.unionByName(affected)), load, touched, unchanged)
+        self._folder.write_json(_commit_file(number), self._compacted(commit, number))
 
     def footprint(self, changes: DataFrame, key: str) -> tuple[set[str], KeyFilter]:
         """The partitions and the values of `key` whose stored rows `changes` can affect."""
@@ -125,23 +112,69 @@ class StoredTable:
         )
         return partitions, keys
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _compacted(self, commit: dict, number: int) -> dict:
+        """`commit`, standing also for as many earlier ones as its number calls for."""
+        span, earlier, covered = 1, self._commits(), [commit]
+        while number % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        while sum(len(entry["loads"]) for entry in covered) < span:
+            covered.insert(0, earlier.pop())
+        folders = _folders(covered)
+        written = {name: part[0] for name, part in folders.items() if len(part) == 1}
+        if split := [folder for part in folders.values() if len(part) > 1 for folder in part]:
+            written |= self._write(self._combine(self._scan(split, commit["schema"])))
+        return commit | {
+            "loads": [load for entry in covered for load in entry["loads"]],
+            "written": written,
+            "replaced": sorted({name for entry in covered for name in entry["replaced"]}),
+        }
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write `rows` to a new folder, and return the subfolder of each partition."""
+        folder = f"data/{uuid.uuid4().hex}"
+        # Rebalancing gives small partitions one file and deals large ones over many tasks.
+        labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        labelled.write.partitionBy("part").parquet(self._folder / folder)
+        names = [name for name in self._folder.names(folder) if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+
+    def _schema(self) -> dict:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"Nothing has been loaded into {self._folder.path} yet.")
-        schema = StructType.fromJson(commits[-1]["schema"]).toNullable()
+        return commits[-1]["schema"]
+
+    def _scan(self, folders: list[str], schema: dict) -> DataFrame:
+        columns = StructType.fromJson(schema).toNullable()
         if not folders:
-            return no_rows(self._spark, schema)
+            return no_rows(self._spark, columns)
         paths = [self._folder / folder for folder in folders]
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self._spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
 
     def _commits(self) -> list[dict]:
-        """All commits; only those added since the last call are read."""
-        commits = list(self._known_commits)
-        while self._folder.has(following := _commit_file(len(commits) + 1)):
-            commits.append(self._folder.read_json(following))
-        self._known_commits = commits
-        return commits
+        """The commits that no later one stands for, in order."""
+        known, current = self._known_commits, {}
+        number, step = max(known, default=0), 1
+        while step:
+            if self._folder.has(_commit_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        while number:
+            current[number] = known.get(number) or self._folder.read_json(_commit_file(number))
+            number -= len(current[number]["loads"])
+        self._known_commits = current
+        return list(reversed(current.values()))
+
+
+def _folders(commits: list[dict]) -> dict[str, list[str]]:
+    current: dict[str, list[str]] = {}
+    for commit in commits:
+        for partition in commit["replaced"]:
+            current.pop(partition, None)
+        for partition, folder in commit["written"].items():
+            current.setdefault(partition, []).append(folder)
+    return current
 
 
 def _commit_file(number: int) -> str:

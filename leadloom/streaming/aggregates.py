@@ -8,21 +8,33 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leadloom.functions.rules import buyer_type
 from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.conversion.counts import campaign_week_counts, closing_rate
 from leadloom.plans.funnel.milestones import funnel_deals, stage_sorts
 from leadloom.plans.orders.status import buyer_summaries, qualifying_orders
+from leadloom.session import default_settings
 from leadloom.settings import EXCLUDED_PACKAGE_TEXT, SALES_FUNNEL, Funnel
 from leadloom.streaming.base import CurrentRows, StreamJob
 from leadloom.workspace import materialize
 
+# For state that grows with the phones or deals: it is kept off the heap, and a batch checkpoints
+# only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class AggregateStream(StreamJob):
     """Keeps the table `current` at the latest row per `keys` of a streaming aggregation."""
 
+    state_settings: dict[str, str] = {}
+
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         super().__init__(spark, path)
         self.current = CurrentRows(spark, f"{path}/current", keys)
@@ -31,6 +43,10 @@ class AggregateStream(StreamJob):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The aggregation, with a row per key."""
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with default_settings(self.spark, self.state_settings):
+            return super().start(stream, every)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = self.aggregate(stream).writeStream.outputMode("update")
         return changes.foreachBatch(self.record)
@@ -56,6 +72,8 @@ class WeeklyConversionStream(AggregateStream):
 class PurchaseStatusStream(AggregateStream):
     """From purchases: each phone's latest order, product rank and buyer type."""
 
+    state_settings = STATE_ON_DISK
+
     def __init__(self, path: str, packages: DataFrame, excluded_text: str = EXCLUDED_PACKAGE_TEXT):
         super().__init__(packages.sparkSession, path, ["phone"])
         self._packages, self._excluded_text = packages, excluded_text
@@ -69,6 +87,8 @@ class PurchaseStatusStream(AggregateStream):
 class DealStageStream(AggregateStream):
     """From the stage log: each deal's latest and furthest funnel stage, and if it fell back."""
 
+    state_settings = STATE_ON_DISK
+
     def __init__(
         self, path: str, deals: DataFrame, stages: DataFrame, funnel: Funnel = SALES_FUNNEL
     ):

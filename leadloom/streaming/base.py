@@ -3,12 +3,14 @@
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from leadloom.sinks.stored_table import StoredTable
+from leadloom.sinks.files import input_files
+from leadloom.sinks.stored_table import StoredTable, latest_versions
 from leadloom.sources.locations import ParquetTable
 from leadloom.sources.schemas import SCHEMAS
 from leadloom.sources.tables import Sources
@@ -35,13 +37,13 @@ class Replay:
     def __init__(self, sources: Sources, table: str, batches: int = 3):
         self._spark, self._table = sources.spark, table
         rows, location = sources.read_once(table), sources.locate(table)
-        if isinstance(location, ParquetTable) and len(rows.inputFiles()) >= batches:
+        if isinstance(location, ParquetTable) and len(input_files(rows)) >= batches:
             self._inbox = location.path
         else:
             self._inbox = scratch_folder(self._spark, f"{table}-replay")
             rows_per_file = math.ceil(rows.count() / batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self._inbox)
-        files = ParquetTable(self._inbox).read(self._spark, SCHEMAS[table]).inputFiles()
+        files = input_files(ParquetTable(self._inbox).read(self._spark, SCHEMAS[table]))
         self._files_per_batch = max(1, round(len(files) / batches))
 
     def stream(self) -> DataFrame:
@@ -88,34 +90,22 @@ def batch_name(batch_id: int) -> str:
 class CurrentRows:
     """A table of the latest row per key, fed with the rows that each batch changed.
 
-    A batch only appends, so its cost does not grow with the table. Every `compact_every` batches
-    the superseded rows are left behind, which bounds the versions that a reader meets per key.
+    A batch only appends, so its cost does not grow with the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32
-    ):
-        self._table = StoredTable(spark, path)
-        self._keys = list(keys)
-        self._compact_every = compact_every
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        latest = partial(latest_versions, keys=keys, version="batch_id")
+        self._table = StoredTable(spark, path, combine=latest)
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         """Record a batch's rows, at most one per key, unless that batch is recorded already."""
-        load, versions = batch_name(batch_id), changed.withColumn("batch_id", F.lit(batch_id))
+        load = batch_name(batch_id)
         if load in self._table.loads():
             # Spark moves an aggregation's state on only if the repeated batch is computed.
             changed.write.format("noop").mode("append").save()
-        elif batch_id > 0 and batch_id % self._compact_every == 0:
-            latest = self._latest(self._table.read().unionByName(versions))
-            self._table.replace(latest, load, self._table.folders())
         else:
-            self._table.append(versions, load)
+            self._table.append(changed.withColumn("batch_id", F.lit(batch_id)), load)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._table.read()).drop("batch_id")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in versions.columns if name not in self._keys]
-        latest = [F.expr(f"max_by({name}, batch_id) AS {name}") for name in values]
-        return versions.groupBy(*self._keys).agg(*latest).select(*versions.columns)
+        return self._table.read().drop("batch_id")

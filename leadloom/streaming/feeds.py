@@ -78,8 +78,7 @@ class PaidShipmentStream(StreamJob):
         sent = rows.distinct()
         if self.versions.loads():
             sent = materialize(sent)
-            partitions, shipments = self.versions.footprint(sent, "shipment_id")
-            stored = shipments.filter_input(self.versions.read(partitions))
+            stored = self.versions.read(*self.versions.footprint(sent, "shipment_id"))
             version = F.struct(*VERSION_COLUMNS)
             seen = stored.select(version.alias("seen"))
             sent = sent.join(seen, version == F.col("seen"), "left_anti")
@@ -111,7 +110,7 @@ class UploadStream(StreamJob):
             lambda: self.rows.append(uploads.report_rows(), load),
             lambda: self.rejected.append(uploads.rejected(), load),
         )
-        loaded = self.rows.written_by(load).groupBy("file_path")
+        loaded = self.rows.last_written().groupBy("file_path")
         counts = loaded.agg(
             F.expr("count(*) AS loaded_rows"),
             F.expr("min(happened_at) AS first_at"),

@@ -33,7 +33,7 @@ class StageBurstStream(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30, min_entries: int = 3):
         super().__init__(spark, path)
-        self.runs = StoredTable(spark, f"{path}/runs", id_stripes("deal_id"))
+        self.runs = StoredTable(spark, f"{path}/runs", id_stripes("deal_id"), self._join_runs)
         self._gap = f"INTERVAL {gap_minutes:d} MINUTES"
         self._min_entries = min_entries
 
@@ -53,7 +53,7 @@ class StageBurstStream(StreamJob):
             F.expr("count(*) AS entries"),
             F.expr("collect_set(stage_id) AS stages"),
         )
-        self.runs.merge(slots.drop("slot"), batch_name(batch_id), "deal_id", self._join_runs)
+        self.runs.append(self._join_runs(slots.drop("slot")), batch_name(batch_id))
 
     def _join_runs(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("deal_id").orderBy("started_at")
@@ -105,7 +105,7 @@ class OrderMatchStream(StreamJob):
         months = F.sequence(month_start("since"), month_start("until"), F.expr("INTERVAL 1 MONTH"))
         reach = spans.select("phone", F.explode(months).alias("happened_at"))
         partitions, phones = self.events.footprint(reach, "phone")
-        stored = lookup(phones.filter_input(self.events.read(partitions)), spans, "phone", "inner")
+        stored = lookup(self.events.read(partitions, phones), spans, "phone", "inner")
         related = stored.where("happened_at BETWEEN since AND until").drop("since", "until")
 
         matched = with_next_order(materialize(related))

@@ -98,16 +98,44 @@ def test_only_the_weeks_that_a_load_touches_are_replaced(spark, tmp_path):
     )
 
 
-def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+@pytest.mark.parametrize("name", list(TABLES)[:3])
+def test_a_backfill_resumes_although_its_source_has_grown(odd, odd_folder, tmp_path, name):
+    source, open_table, last_commit = TABLES[name]
+    rows, path = getattr(odd, source), f"{tmp_path}/table"
+    key = rows.columns[0]
+    with failing_commit(f"{last_commit}/0000000002"), pytest.raises(ConnectionError):
+        backfill(open_table(odd, path), rows.where(f"{key} BETWEEN 10 AND 600"), key, loads=2)
+    resumed = backfill(open_table(odd, path), rows, key, loads=1)
+    assert_same_table(resumed, run_sql(sql_text(name), odd_folder))
+
+
+def test_a_load_writes_only_its_own_keys_and_loads_are_compacted(spark, tmp_path, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.expr("sum(n) AS n"))
 
-    stored = StoredTable(spark, str(tmp_path), id_stripes("id", width=2))
+    def reopened():
+        return StoredTable(spark, str(tmp_path), id_stripes("id", width=500), add_up)
+
+    monkeypatch.setattr("leadloom.sinks.stored_table.FAN_IN", 2)
     with pytest.raises(FileNotFoundError):
-        stored.read()
-    stored.merge(spark.range(4).selectExpr("id", "1L AS n"), "first", "id", add_up)
-    before = stored.folders()
-    stored.merge(spark.range(3, 5).selectExpr("id", "1L AS n"), "second", "id", add_up)
-    assert_rows(stored.read(), [(0, 1), (1, 1), (2, 1), (3, 2), (4, 1)])
-    assert_rows(stored.written_by("second"), [(2, 1), (3, 2), (4, 1)])
-    assert stored.folders()["0"] == before["0"]
+        reopened().read()
+    reopened().append(spark.range(1000).selectExpr("id", "1L AS n"), "0")
+    folders = []
+    for load in "12345":
+        reopened().append(spark.range(0, 1000, 900).selectExpr("id", "1L AS n"), load)
+        assert_rows(reopened().last_written(), [(0, 1), (900, 1)])
+        folders.append(len(reopened().folders()["0"]))
+    assert folders == [1, 2, 1, 2, 2]
+    assert reopened().loads() == list("012345")
+    assert_rows(reopened().read(), [(key, 1 if key % 900 else 6) for key in range(1000)])
+
+
+def test_a_late_entry_redoes_only_the_stays_from_its_own_on(spark, tmp_path):
+    columns = "history_id deal_id stage_id entered_at"
+    entries = [(day, 1, "AB"[day % 2], f"2024-01-{day:02}") for day in range(1, 31)]
+    history = StayHistory(spark, str(tmp_path))
+    history.apply(table(spark, "stage_history", columns, *entries, (0, 2, "A", "2024-01-01")), "1")
+    history.apply(table(spark, "stage_history", columns, (31, 1, "C", "2024-01-29 12:00")), "2")
+    written = history.stays.last_written().select("stay_no", "stage_id")
+    assert_rows(written, [(29, "B"), (30, "C"), (31, "A")])
+    assert history.read().count() == 32

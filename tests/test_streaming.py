@@ -99,8 +99,9 @@ def test_an_order_may_come_first_and_a_late_earlier_one_replaces_it(spark, tmp_p
         assert_rows(result.select("row_id", "conversion_row_id"), matches)
 
 
-def test_current_rows_are_compacted_without_change(spark, tmp_path):
-    current = CurrentRows(spark, str(tmp_path), ["key"], compact_every=2)
+def test_current_rows_are_compacted_without_change(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadloom.sinks.stored_table.FAN_IN", 2)
+    current = CurrentRows(spark, str(tmp_path), ["key"])
     for batch_id in range(4):
         changed = spark.range(4 - batch_id).selectExpr("nullif(id, 0) AS key")
         current.update(changed.withColumn("value", F.nullif(F.lit(batch_id), F.lit(2))), batch_id)
@@ -115,3 +116,9 @@ def test_a_table_of_many_files_is_replayed_in_several_batches(odd, odd_folder, t
     query.awaitTermination()
     assert len(query.recentProgress) == 3
     assert_same_table(job.read(), run_sql(sql_text("stream_weekly_conversion"), odd_folder))
+
+
+def test_state_per_phone_is_kept_off_the_heap(odd, tmp_path):
+    STREAMS["purchase-status"][1](str(tmp_path), odd).catch_up(Replay(odd, "purchases").stream())
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+    assert odd.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
