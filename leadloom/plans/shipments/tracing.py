@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from leadloom.functions.text import remove_control_characters
 from leadloom.operators.joins import repeat_rows, salted_join
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.skew import hot_keys, hot_keys_of
 from leadloom.plans.funnel.milestones import with_family
 from leadloom.plans.shipments.versions import IS_PAID
+from leadloom.workspace import materialize
 
 # The labels of a shipment whose order date is as it was frozen, and of any other.
 FROZEN_UNIQUE = "1.Đóng băng unique"
@@ -62,17 +64,22 @@ def campaign_extracts(
     """Cleaned `phone` and `current_order_date` of the attributed shipments of `campaigns`.
 
     The other columns of `campaigns` are carried along. Nothing of a chain is shown, so chains
-    are only counted and each row is repeated that often.
+    are only counted and each row is repeated that often. If the campaigns' shipment ids fit a
+    broadcast, the deals and leads of all others are dropped where they are read.
     """
     carried = [name for name in campaigns.columns if name != "campaign_id"]
-    paid = (
+    paid = materialize(
         shipments.where(IS_PAID)
         .select("campaign_id", "shipment_id", "phone", "current_order_date")
         .join(campaigns, "campaign_id")
     )
+    shipped = deals.where("shipment_id IS NOT NULL").select("deal_id", "shipment_id")
+    wanted = KeyFilter(paid, "shipment_id")
+    if wanted.is_small:
+        shipped = materialize(wanted.filter_input(shipped))
+        leads = KeyFilter(shipped, "deal_id").filter_input(leads)
     chains = (
-        deals.where("shipment_id IS NOT NULL")
-        .join(leads.groupBy("deal_id").count(), "deal_id", "left")
+        shipped.join(leads.groupBy("deal_id").count(), "deal_id", "left")
         .groupBy("shipment_id")
         .agg(F.expr("sum(coalesce(count, 1)) AS chains"))
     )
