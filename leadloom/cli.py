@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import wraps
 from pathlib import PurePath
 
@@ -13,10 +13,9 @@ from leadloom.catalog import named_queries
 from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
-from leadloom.jobs import extracts, ingest, inputs, report, routing, shipments
+from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
 from leadloom.models import runs
-from leadloom.plans.conversion.counts import split_sheets
 from leadloom.session import build_session
 from leadloom.sinks.exports import FORMATS, export_table, write_table
 from leadloom.sources.config import load_sources
@@ -57,6 +56,8 @@ _OPTIONS = {
     "--format": {"choices": FORMATS, "default": "parquet"},
     "--list": {"help": "a Parquet phone list (default: the table audience)"},
     "--workbooks": {"help": "a folder of workbooks, or one (default: the table workbooks)"},
+    "--pair": {"nargs": 2, "metavar": ("ASSIGNMENTS", "CONVERSIONS"), "help": "two workbooks"},
+    "--recent-days": {"type": float, "default": 30, "help": "how long a phone is left alone"},
     "--family": {"default": settings.CAMPAIGN_FAMILY},
     "--campaign": {"default": settings.CAMPAIGN_NAME},
     "--general-prefix": {"default": settings.ROUTING_RULES.general_prefix},
@@ -116,13 +117,14 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     job("route", _route, "--list", *_STAMPED, "--format", *_RULES)
-    job("route-workbooks", _route_workbooks, "--workbooks", *_STAMPED, *_RULES)
+    job("route-workbooks", _route_workbooks, "--workbooks", *_STAMPED, "--format", *_RULES)
+    job("call-lists", _call_lists, "--list", "--recent-days", *_STAMPED, *_RULES)
     job("shipments", _shipments, "--family", "--campaign", *_STAMPED, "--format")
     job("shipments-per-campaign", _shipments_per_campaign, *_STAMPED)
     job("attribution", _attribution, *_STAMPED, "--format")
     job("roster", _roster, "--family", *_STAMPED, "--format")
     job("report", _report, *_STAMPED, "--format")
-    job("report-workbooks", _report_workbooks, "--workbooks", *_STAMPED, "--format")
+    job("report-workbooks", _report_workbooks, "--workbooks", "--pair", *_STAMPED, "--format")
     job("validate-workbooks", _validate_workbooks, "--workbooks", "--output")
     job("load-workbooks", _load_workbooks, "--workbooks", "--output")
     job("ingest-cells", _ingest_cells, "--workbooks", "--output")
@@ -182,9 +184,24 @@ def _route(sources: Sources, given: Arguments) -> None:
 
 
 def _route_workbooks(sources: Sources, given: Arguments) -> None:
-    """Route uploaded XLSX and ODS phone lists."""
-    workbooks = given.workbooks or sources.workbooks
-    routing.route_workbooks(workbooks, sources, given.output, given.run_time, _rules(given))
+    """Route uploaded XLSX and ODS phone lists, to one Parquet table or to a CSV file each."""
+    job = given.workbooks or sources.workbooks, sources, given.output, given.run_time, _rules(given)
+    if given.format == "csv":
+        summary = call_lists.route_to_spreadsheets(*job)
+        summary.orderBy("file_path").show(truncate=False, vertical=True)
+    else:
+        routing.route_workbooks(*job)
+
+
+def _call_lists(sources: Sources, given: Arguments) -> None:
+    """Route a list and deal it out to the agents."""
+    audience = ParquetTable(given.list) if given.list else sources.locate("audience")
+    recent = timedelta(days=given.recent_days)
+    written = call_lists.deal_out_to_agents(
+        audience, sources, given.output, given.run_time, recent, _rules(given)
+    )
+    for table in written.values():
+        log.info("Wrote %d rows to %s", table.row_count, table.path)
 
 
 def _shipments(sources: Sources, given: Arguments) -> None:
@@ -212,13 +229,15 @@ def _roster(sources: Sources, given: Arguments) -> None:
 def _report(sources: Sources, given: Arguments) -> None:
     """Write the conversion report."""
     sources.check(inputs.REPORT)
-    sheets = split_sheets(sources.report_rows)
-    report.write_report(*sheets, given.output, given.run_time, given.format)
+    report.write_report(sources.report_rows, given.output, given.run_time, given.format)
 
 
 def _report_workbooks(sources: Sources, given: Arguments) -> None:
     """Write the conversion report on uploaded sheets."""
-    workbooks = given.workbooks or sources.workbooks
+    if given.pair:
+        workbooks = report.named_sheets(sources.spark, *given.pair)
+    else:
+        workbooks = given.workbooks or sources.workbooks
     report.write_report_from_workbooks(
         sources.spark, workbooks, given.output, given.run_time, given.format
     )

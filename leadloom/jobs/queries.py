@@ -3,9 +3,8 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadloom.jobs import extracts, ingest, inputs, report, routing, shipments
+from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
-from leadloom.plans.conversion.counts import split_sheets
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.workbooks.uploads import Uploads, report_workbooks
@@ -43,6 +42,19 @@ def route_workbook_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.route_workbooks(data.workbooks, data, output, RUN_TIME).routed.read(spark)
 
 
+def export_routed_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each uploaded phone list to a CSV file of its own, and sum each up."""
+    data, output = Sources(spark, data_dir), scratch_folder(spark, "routing")
+    return call_lists.route_to_spreadsheets(data.workbooks, data, output, RUN_TIME)
+
+
+def agent_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the routed list out evenly to agents, without the phones that should be left alone."""
+    data, output = Sources(spark, data_dir), scratch_folder(spark, "calls")
+    written = call_lists.deal_out_to_agents(data.locate("audience"), data, output, RUN_TIME)
+    return written["calls"].read(spark).union(written["set_aside"].read(spark))
+
+
 def campaign_shipments_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export who ordered when for the paid shipments of one campaign."""
     data, output = Sources(spark, data_dir), scratch_folder(spark, "shipments")
@@ -67,7 +79,7 @@ def conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole conversion report, and list its counts by section."""
     data, output = Sources(spark, data_dir), scratch_folder(spark, "report")
     data.check(inputs.REPORT)
-    return report.write_report(*split_sheets(data.report_rows), output, RUN_TIME).summary(spark)
+    return report.write_report(data.report_rows, output, RUN_TIME).summary(spark)
 
 
 def conversion_report_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leadloom.plans.conversion import segments, tables
-from leadloom.plans.conversion.counts import SHEETS, campaign_week_counts, combine_sheets
+from leadloom.plans.conversion import display, segments, tables
+from leadloom.plans.conversion.counts import SHEETS, campaign_week_counts
 from leadloom.plans.conversion.matrices import Matrices
 from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS
 from leadloom.sinks.exports import Export, export_tables
 from leadloom.sources.tables import require_columns
-from leadloom.workbooks.sheets import as_workbooks
+from leadloom.workbooks.sheets import as_workbooks, read_workbook_folder
 from leadloom.workbooks.uploads import Uploads, report_workbooks
 from leadloom.workspace import materialize
 
@@ -75,27 +76,33 @@ def report_tables(
         "order_matrix": matrices.orders,
         "segments": partial(segments.by_segment, counts),
         "findings": partial(segments.findings, counts),
+        "print_tables": partial(display.table_texts, counts, fragments),
+        "print_matrices": partial(display.matrix_texts, counts, fragments),
     }
     return dict(zip(builders, concurrently(counts.sparkSession, *builders.values())))
 
 
 def write_report(
-    assignments: DataFrame,
-    conversions: DataFrame,
+    report_rows: DataFrame,
     output: str,
     run_time: datetime,
     file_format: str = "parquet",
     fragments: Sequence[str] = LABEL_FRAGMENTS,
 ) -> Report:
-    """Write the report on two sheets to `<output>/conversion_report_<stamp>`.
+    """Write the report to `<output>/conversion_report_<stamp>`, reading the rows once.
 
-    Each sheet has `happened_at` and `campaign_name`; its undated rows are dropped.
+    Rows have `sheet`, `happened_at` and `campaign_name`, and undated ones are dropped. Two separate
+    sheets become such a table through `combine_sheets`.
     """
-    needed = ["happened_at", "campaign_name"]
-    require_columns(assignments, "the sheet of assignments", needed)
-    require_columns(conversions, "the sheet of conversions", needed)
-    rows = combine_sheets(assignments.select(*needed), conversions.select(*needed))
-    return _write(report_tables(rows, fragments), output, run_time, file_format)
+    require_columns(report_rows, "report_rows", ["sheet", "happened_at", "campaign_name"])
+    return _write(report_tables(report_rows, fragments), output, run_time, file_format)
+
+
+def named_sheets(spark: SparkSession, assignments: str, conversions: str) -> DataFrame:
+    """Two workbooks, or folders of them, wherever they lie, as one table of uploads."""
+    handed_out = read_workbook_folder(spark, assignments, "assignments")
+    both = handed_out.union(read_workbook_folder(spark, conversions, "conversions"))
+    return both.withColumn("file_path", F.concat_ws("/", "kind", "file_path"))
 
 
 def write_report_from_workbooks(

@@ -18,11 +18,6 @@ def combine_sheets(assignments: DataFrame, conversions: DataFrame) -> DataFrame:
     )
 
 
-def split_sheets(report_rows: DataFrame) -> list[DataFrame]:
-    """The sheet of assignments and the sheet of conversions."""
-    return [report_rows.where(F.col("sheet") == sheet).drop("sheet") for sheet in SHEETS]
-
-
 def dated_rows(report_rows: DataFrame, *sheets: str) -> DataFrame:
     """The rows with a date of the given sheets, by default of both."""
     return report_rows.where(F.col("sheet").isin(*sheets or SHEETS)).where(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.plans.orders.status import qualifying_orders
-from leadloom.plans.routing import controls, routes
+from leadloom.plans.routing import calls, controls, routes
 from leadloom.sources.tables import Sources
 
 LAST_ROUTED = datetime(2025, 4, 1)
@@ -35,6 +35,12 @@ def audience_control_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.control_group(routes.route(data.audience, data))
 
 
+def control_group_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What calling adds in each campaign, measured against the phones that were held back."""
+    data = Sources(spark, data_dir)
+    return calls.calling_uplift(data.control_groups, data.report_rows)
+
+
 def misrouted_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers who were handed out as non-buyers, and non-buyers handed out as buyers."""
     data = Sources(spark, data_dir)

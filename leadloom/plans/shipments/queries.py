@@ -28,3 +28,8 @@ def todays_shipment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's shipment input would add to or change in the frozen history."""
     shipments = Sources(spark, data_dir).shipments
     return versions.pending_changes(*versions.frozen_and_today(shipments))
+
+
+def frozen_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How redating and repricing turned each month's frozen revenue into its current revenue."""
+    return revenue.bridge(Sources(spark, data_dir).shipments)

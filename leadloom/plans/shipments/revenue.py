@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.functions.dates import month_start
 from leadloom.operators.joins import lookup
 from leadloom.plans.shipments.versions import paid_current_versions
 
@@ -77,3 +78,28 @@ def reconcile(shipments: DataFrame, purchases: DataFrame) -> DataFrame:
             finding,
         )
     )
+
+
+def bridge(shipments: DataFrame) -> DataFrame:
+    """Per month: frozen revenue - moved out + moved in + repriced = current revenue.
+
+    Each shipment is booked twice: as it was frozen, in the month of the order's date then, and as
+    it is now. Without a current price the frozen one stands. No date is a month of its own.
+    """
+    frozen, now = month_start("order_date"), month_start("current_order_date")
+    bookings = (
+        paid_current_versions(shipments, "order_date", "current_price")
+        .withColumn("is_now", F.explode(F.lit([False, True])))
+        .withColumn("month", F.when(F.col("is_now"), now).otherwise(frozen))
+        .withColumn("moved", ~frozen.eqNullSafe(now))
+        .withColumn("price", F.coalesce("current_price", "freeze_price"))
+    )
+    amounts = {
+        "frozen_revenue": "if(is_now, 0, freeze_price)",
+        "moved_out": "if(moved AND NOT is_now, freeze_price, 0)",
+        "moved_in": "if(moved AND is_now, freeze_price, 0)",
+        "repriced": "if(is_now, price - freeze_price, 0)",
+        "current_revenue": "if(is_now, price, 0)",
+    }
+    sums = [F.expr(f"sum({amount})::DECIMAL(28, 2) AS {name}") for name, amount in amounts.items()]
+    return bookings.groupBy("month").agg(*sums)

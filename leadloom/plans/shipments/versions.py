@@ -35,9 +35,9 @@ def current_versions(shipments: DataFrame) -> DataFrame:
     return versions.select("shipment_id", "version.*").selectExpr(*shipments.columns)
 
 
-def paid_current_versions(shipments: DataFrame) -> DataFrame:
-    """The shipments whose current version is paid, with the columns of `VERSION_ORDER`."""
-    return current_versions(shipments.select("shipment_id", *VERSION_ORDER)).where(IS_PAID)
+def paid_current_versions(shipments: DataFrame, *more: str) -> DataFrame:
+    """The shipments whose current version is paid, with `VERSION_ORDER` and `more` columns."""
+    return current_versions(shipments.select("shipment_id", *VERSION_ORDER, *more)).where(IS_PAID)
 
 
 def pending_changes(frozen: DataFrame, today: DataFrame) -> DataFrame:

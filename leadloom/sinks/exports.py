@@ -29,10 +29,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": _CSV_DIALECT | {"emptyValue": "", "maxRecordsPerFile": str(SHEET_ROWS)},
-}
+CSV_WRITE_OPTIONS = _CSV_DIALECT | {"emptyValue": "", "maxRecordsPerFile": str(SHEET_ROWS)}
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITE_OPTIONS}
 _READ_OPTIONS = {
     "parquet": {},
     "csv": _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -130,4 +131,7 @@ SCHEMAS = {
     "audience": _table(row_id=ID, phone=TEXT, tier=TEXT),
     "report_rows": _table(row_id=ID, sheet=TEXT, happened_at=TIME, campaign_name=TEXT, phone=TEXT),
     "workbooks": _table(file_path=TEXT, kind=TEXT, uploaded_at=TIME, file_bytes=BinaryType()),
+    "control_groups": _table(
+        row_id=ID, drawn_at=TIME, campaign_name=TEXT, phone=TEXT, held_back=BooleanType()
+    ),
 }

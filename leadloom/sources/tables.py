@@ -66,6 +66,7 @@ class Sources:
     audience: DataFrame
     report_rows: DataFrame
     workbooks: DataFrame
+    control_groups: DataFrame
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, **tables: Location | DataFrame

@@ -243,4 +243,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             },
         ],
         "workbooks": [workbook(number) for number in range(12)],
+        "control_groups": [
+            {
+                "row_id": i,
+                "drawn_at": time(),
+                "campaign_name": pick(CAMPAIGN_NAMES, CAMPAIGN_NAMES[2]),
+                "phone": phone(),
+                "held_back": pick([True, False, False]),
+            }
+            for i in range(150)
+        ],
     }

@@ -8,7 +8,6 @@ import pytest
 
 from leadloom import cli
 from leadloom.jobs import daily, extracts, report, routing, shipments
-from leadloom.plans.conversion.counts import split_sheets
 from leadloom.settings import RUN_TIME
 from leadloom.sources.schemas import SCHEMAS
 from leadloom.sources.tables import MissingColumnsError, Sources
@@ -108,7 +107,7 @@ def test_csv_keeps_awkward_text_and_earlier_exports(spark, tmp_path):
 
 def test_the_report_can_be_written_as_csv(spark, odd, odd_folder, tmp_path):
     named = odd.report_rows.replace("", "no name")
-    written = report.write_report(*split_sheets(named), str(tmp_path), RUN_TIME, "csv")
+    written = report.write_report(named, str(tmp_path), RUN_TIME, "csv")
     assert names_in(tmp_path / f"conversion_report_{STAMP}") == REPORT_TABLES
     results = {"conversion_report": written.summary(spark).replace("no name", "")}
     results["segment_findings"] = written.tables["findings"].read(spark)

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from leadloom.jobs.report import write_report
+from leadloom.operators.ordered import KeyOrder
 from leadloom.plans.conversion.counts import campaign_week_counts
 from leadloom.plans.conversion.tables import by_campaign_and_week
 from leadloom.plans.leads.roster import family_roster
 from leadloom.plans.orders.status import purchase_status
 from leadloom.plans.routing.routes import route
-from leadloom.plans.shipments.tracing import attribute
+from leadloom.plans.shipments.tracing import attribute, campaign_extract
+from leadloom.settings import RUN_TIME
 from tests.odd_tables import PHONES
 from tests.support import plan_of, table
 
@@ -54,3 +57,39 @@ def test_a_short_phone_list_filters_before_the_shuffle(odd):
     listed = table(odd.spark, "audience", "phone", (PHONES[0],))
     names = steps(purchase_status(odd.purchases, odd.packages, phones=listed))
     assert names[: names.index("Exchange")].count("BroadcastHashJoin") == 2
+
+
+def counted(rows):
+    """`rows` with a counter of how many of them are read, over all passes."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+def test_the_report_reads_its_rows_once(odd, tmp_path):
+    rows, read = counted(odd.report_rows)
+    write_report(rows, str(tmp_path), RUN_TIME)
+    assert read.value == odd.report_rows.count()
+
+
+def test_hot_keys_and_their_cuts_come_from_one_pass(odd, tiny_tasks):
+    rows, read = counted(odd.stage_history)
+    KeyOrder(rows, ["deal_id"], ["history_id"])
+    assert read.value == odd.stage_history.count()
+
+
+def test_one_campaigns_extract_drops_other_leads_before_counting(odd, monkeypatch):
+    plans = []
+
+    def note_plan(rows, copies):
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr("leadloom.plans.shipments.tracing.repeat_rows", note_plan)
+    campaign_extract(odd.shipments, odd.campaigns, odd.deals, odd.leads, "a family", "a name")
+    assert re.search(r"HashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet", plans[0])

@@ -1,15 +1,19 @@
 """Reading, checking and using workbooks. All files, the damaged ones included, are made up."""
 
+import csv
+import io
+import zipfile
 from datetime import datetime
 
 import pytest
 
-from leadloom.jobs import ingest, report, routing
-from leadloom.plans.conversion.counts import split_sheets
+from leadloom.jobs import call_lists, ingest, report, routing
 from leadloom.plans.routing.routes import CLASS_COLUMNS, route
 from leadloom.settings import RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.sql_text import sql_text
+from leadloom.streaming.base import Replay
+from leadloom.streaming.feeds import UploadStream
 from leadloom.workbooks.sheets import Sheets, read_workbook_folder
 from leadloom.workbooks.uploads import REQUIRED_HEADERS, Uploads
 from tests.odd_tables import HOT_PHONE
@@ -193,13 +197,16 @@ def test_a_folder_reads_like_the_table_empty_files_included(spark, tmp_path):
         "audience/danh sách 50%+1.ods": ods_file([["phone"]]),
         "audience/old/an empty+one.xlsx": b"",
         "conversions/b.xlsx": xlsx_file([[1]]),
+        "conversions/c.Xlsm": xlsx_file([[1]]),
+        "audience/readme.txt": b"no workbook",
     }
-    for path, content in (files | {"audience/readme.txt": b"no workbook"}).items():
+    hidden = dict.fromkeys(["audience/_d.ods", "audience/old/.e.xlsx"], b"PK")
+    for path, content in (files | hidden).items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
     assert_rows(
         read_workbook_folder(spark, str(folder)),
-        [(path, content, path.split("/")[0]) for path, content in files.items()],
+        [(path, files.get(path), path.split("/")[0]) for path in files | hidden],
     )
     single = read_workbook_folder(spark, f"{folder}/conversions/b.xlsx", "audience")
     assert_rows(single.drop("file_bytes"), [("b.xlsx", "audience")])
@@ -207,7 +214,8 @@ def test_a_folder_reads_like_the_table_empty_files_included(spark, tmp_path):
 
 def test_report_rows_survive_a_trip_through_workbooks(spark, odd, odd_folder, tmp_path):
     files = {"assignments/bad.ods": ods_file([["NGAY_CHIA", "CAMPAIGN_NAME"], ["soon", "a"]])}
-    for kind, sheet in zip(("assignments", "conversions"), split_sheets(odd.report_rows)):
+    for kind in ("assignments", "conversions"):
+        sheet = odd.report_rows.where(f"sheet = '{kind}'")
         rows = rows_of(sheet.select("happened_at", "campaign_name").replace("", "no name"))
         as_text = [(time and str(time), name) for time, name in rows[1::2]]
         header = list(REQUIRED_HEADERS[kind].values())
@@ -247,3 +255,72 @@ def test_uploaded_lists_are_routed_like_a_table(spark, odd, tmp_path):
         assert_rows(result.result_of(spark, path).drop("file_path"), expected)
     assert result.routed.path == f"{tmp_path}/lists_result_20250701_060000/routed"
     assert (result.routed.row_count, result.rejected.row_count) == (6, 1)
+
+
+def test_each_uploaded_list_gets_a_csv_file_and_a_summary(spark, odd, tmp_path):
+    listed = [[phone, 1] for phone in (' 0"a",b\n', None, *[f"0{n}" for n in range(30, 0, -1)])]
+    files = {
+        "audience/a.xlsx": xlsx_file([["phone", "cap"], *listed]),
+        "audience/a.ods": ods_file([["phone", "cap"]]),
+        "audience/cut.xlsx": b"PK",
+    }
+    uploads, phones = workbooks(spark, files), [phone for phone, _ in listed]
+    summary = call_lists.route_to_spreadsheets(uploads, odd, str(tmp_path), RUN_TIME)
+    counts = ["row_count", "lead_rows", "deal_rows", "nobuy_rows", "isbuy_rows", "isbuy_2sp_rows"]
+    assert summary.columns == ["file_path", "status", *counts, "first_phones", "first_campaigns"]
+    assert_rows(
+        summary.drop("first_campaigns"),
+        [
+            ("audience/a.xlsx", "ok", 32, 32, 0, 32, 0, 0, phones[:10]),
+            ("audience/a.ods", "ok", 0, 0, 0, 0, 0, 0, []),
+            ("audience/cut.xlsx", "unreadable", *[None] * 7),
+        ],
+    )
+    written = {
+        path.parts[-3]: [row[0] for row in csv.reader(io.StringIO(path.read_text()))]
+        for path in tmp_path.glob("lists_result_*/lists/*/*/part-*.csv")
+    }
+    assert written == {
+        "list=audience%2Fa.xlsx_result_20250701_060000": ["phone", *[p or "" for p in phones]],
+        "list=audience%2Fa.ods_result_20250701_060000": ["phone"],
+    }
+
+
+def test_no_kind_of_damage_stops_a_job_or_a_stream(spark, tmp_path):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_LZMA) as members:
+        members.writestr("content.xml", " ".join(map(str, range(999))))
+    spaces = f'<table:table-cell><text:p><text:s text:c="{10**30}"/></text:p></table:table-cell>'
+    files = {
+        "assignments/lzma.ods": archive.getvalue()[:50] + b"\xff" * 20 + archive.getvalue()[70:],
+        "assignments/spaces.ods": ods_from_xml(f"<table:table-row>{spaces}</table:table-row>"),
+    }
+    uploads = Sources(spark, workbooks=workbooks(spark, files))
+    streamed = UploadStream(spark, str(tmp_path)).catch_up(Replay(uploads, "workbooks").stream())
+    for statuses in (Uploads(uploads.workbooks).statuses, streamed):
+        assert_rows(statuses.select("file_path", "status"), zip(files, ["unreadable"] * 2))
+
+
+def test_a_large_block_of_repeats_is_written_out_by_many_tasks(spark, tiny_tasks):
+    cell = '<table:table-cell table:number-columns-repeated="9"><text:p>x</text:p>'
+    row = f'<table:table-row table:number-rows-repeated="8">{cell}</table:table-cell>'
+    cells = Sheets(workbooks(spark, {"a.ods": ods_from_xml(f"{row}</table:table-row>")})).cells()
+    places = [(row_no, col_no) for row_no in range(2, 9) for col_no in range(1, 10)]
+    assert_rows(cells.select("row_no", "col_no"), places)
+    assert len(set(rows_of(cells.selectExpr("spark_partition_id()")))) > 4
+
+
+def test_two_workbooks_make_a_report_wherever_they_lie(spark, tmp_path):
+    folder, row = tmp_path / "desk", ["2024-01-03", "A"]
+    folder.mkdir()
+    (folder / "l5.xlsx").write_bytes(xlsx_file([["NGAY_CHIA", "CAMPAIGN_NAME"], row, row]))
+    (folder / "l8.ods").write_bytes(ods_file([["CURRENT_ORDER_DATE", "CAMPAIGN"], row]))
+    (folder / "other.xlsx").write_bytes(xlsx_file([["notes"]]))
+    assert_rows(
+        Uploads(read_workbook_folder(spark, str(folder))).statuses.select("kind", "status"),
+        [("assignments", "ok"), ("conversions", "ok"), ("unsorted", "unknown_kind")],
+    )
+    pair = report.named_sheets(spark, f"{folder}/l5.xlsx", f"{folder}/l8.ods")
+    written = report.write_report_from_workbooks(spark, pair, str(tmp_path), RUN_TIME)
+    texts = written.tables["print_matrices"].read(spark).select("matrix", "cell_text")
+    assert_rows(texts, [("mix", "100.0"), ("rate", "50.0"), ("orders", "1")])
