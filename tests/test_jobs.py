@@ -15,17 +15,10 @@ from leadloom.sql_text import sql_text
 from tests.support import assert_rows, assert_same_table, at, rows_of, run_sql, table
 
 STAMP = "20250701_060000"
-REPORT_TABLES = [
-    "campaigns",
-    "cells",
-    "findings",
-    "mix_matrix",
-    "order_matrix",
-    "overview",
-    "rate_matrix",
-    "segments",
-    "weekly",
-]
+REPORT_TABLES = (
+    "campaigns cells findings mix_matrix order_matrix overview print_matrices print_tables "
+    "rate_matrix segments weekly"
+).split()
 
 
 def names_in(folder):
