@@ -38,8 +38,9 @@ def suggest(past: DataFrame, count: int = 3, prior_links: float = 20.0) -> DataF
     row per purchase, not one per pair. A candidate scores the sum of its shares of the links of
     the buyer's products. Each product starts with `prior_links` links, spread as sales are.
 
-    Buyers of the same products get the same answer, so only distinct baskets are scored. The
-    product catalogue bounds every array.
+    Buyers of the same products get the same answer, so only distinct baskets are scored. Products
+    without a link to a basket rank as they sell, so only the best sellers among them can win and
+    the others need no score. The product catalogue bounds every array.
     """
     buyers = materialize(
         past.groupBy("phone", "product")
@@ -48,20 +49,29 @@ def suggest(past: DataFrame, count: int = 3, prior_links: float = 20.0) -> DataF
         .agg(F.expr("sort_array(collect_list(struct(since, product))).product AS bought"))
         .withColumn("basket", F.expr("to_json(sort_array(bought))"))
     )
-
-    def best(score: str) -> str:
-        return f"slice(sort_array(collect_list(struct(-{score}, candidate))).candidate, 1, {count})"
-
-    answers = (
+    products, links = _products_and_links(buyers, prior_links)
+    ranking = products.selectExpr("sort_array(collect_list(struct(-buyers, product))).product")
+    enough = F.slice(ranking.scalar(), 1, F.size("bought") + count)
+    baskets = materialize(
         buyers.selectExpr("basket", "sort_array(bought) AS bought")
         .distinct()
-        .withColumn("product", F.explode("bought"))
-        .join(_affinities(buyers, prior_links), "product")
+        .withColumn("best_sellers", F.slice(F.array_except(enough, "bought"), 1, count))
+    )
+    items = baskets.withColumn("product", F.explode("bought")).join(products, "product")
+    weights = items.groupBy("basket").agg(F.expr("sum(link_weight) AS weight"))
+    ranked = "sort_array(collect_list(struct(-(observed + prior * weight), candidate))).candidate"
+    answers = (
+        items.join(links, "product")
         .where("NOT array_contains(bought, candidate)")
-        .groupBy("basket", "candidate", "buyers")
-        .agg(F.expr("sum(affinity) AS score"))
+        .selectExpr("basket", "candidate", "count * link_weight AS observed")
+        .union(baskets.selectExpr("basket", "explode(best_sellers)", "0"))
+        .groupBy("basket", "candidate")
+        .agg(F.expr("sum(observed) AS observed"))
+        .join(products.selectExpr("product AS candidate", "prior"), "candidate")
+        .join(weights, "basket")
         .groupBy("basket")
-        .agg(F.expr(f"{best('score')} AS suggested"), F.expr(f"{best('buyers')} AS best_sellers"))
+        .agg(F.expr(f"slice({ranked}, 1, {count}) AS suggested"))
+        .join(baskets.drop("bought"), "basket")
     )
     return lookup(buyers, answers, "basket", "inner").drop("basket")
 
@@ -92,22 +102,24 @@ def suggest_and_check(orders: DataFrame, cutoff: datetime, output: str) -> DataF
     return rows.selectExpr("phone", "place + 1 AS position", "product")
 
 
-def _affinities(buyers: DataFrame, prior_links: float) -> DataFrame:
-    """The model: each `candidate`'s share of each `product`'s links, and its number of `buyers`."""
+def _products_and_links(buyers: DataFrame, prior_links: float) -> tuple[DataFrame, DataFrame]:
+    """The model, as two tables.
+
+    Each `product` has its `buyers`, the `prior` links that every product has to it, and the
+    `link_weight`, the share that one is of its own links. The observed links from a `product` to a
+    `candidate` have their `count`.
+    """
     purchases = buyers.selectExpr("bought", "posexplode(bought) AS (place, product)").selectExpr(
         "product", "array_compact(array(get(bought, place - 1), get(bought, place + 1))) AS beside"
     )
-    links = purchases.selectExpr("product", "explode(beside) AS candidate")
-    products = purchases.groupBy("product").agg(
-        F.expr("count(*) AS buyers"), F.expr("sum(size(beside)) AS all_links")
-    )
-    catalogue = products.selectExpr("collect_list(struct(product AS candidate, buyers))").scalar()
-    prior = prior_links * F.col("buyers") / products.agg(F.sum("buyers")).scalar()
-    share = (F.expr("coalesce(count, 0)") + prior) / (F.col("all_links") + prior_links)
-    return (
-        products.select("product", "all_links", catalogue.alias("catalogue"))
-        .selectExpr("product", "all_links", "inline(catalogue)")
-        .join(links.groupBy("product", "candidate").count(), ["product", "candidate"], "left")
+    all_purchases = buyers.selectExpr("sum(size(bought))").scalar()
+    products = materialize(
+        purchases.groupBy("product")
+        .agg(F.expr("count(*) AS buyers"), F.expr("sum(size(beside)) AS all_links"))
+        .withColumn("prior", prior_links * F.col("buyers") / all_purchases)
         # Decimals add up to the same score in any order, so ties stay ties.
-        .select("product", "candidate", "buyers", share.cast("decimal(13,12)").alias("affinity"))
+        .withColumn("link_weight", (1 / (F.col("all_links") + prior_links)).cast("decimal(22,18)"))
     )
+    links = purchases.selectExpr("product", "explode(beside) AS candidate")
+    count = F.expr("CAST(count(*) AS DECIMAL(13)) AS count")
+    return products, links.groupBy("product", "candidate").agg(count)

@@ -4,7 +4,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -269,3 +269,25 @@ def test_campaigns_without_an_effect_are_not_recommended(data, tmp_path):
     shuffled = data.report_rows.withColumn("campaign_name", label)
     choice = best_campaigns(data.audience, shuffled, orders_of(data), CUTOFF, str(tmp_path))
     assert choice.selectExpr("count(best_campaign) / count(*)").first()[0] <= 0.05
+
+
+def test_suggestions_are_the_best_of_the_whole_catalogue(spark):
+    chance, catalogue = random.Random(5), [f"p{i:02}" for i in range(40)]
+    drawn = (chance.choices(catalogue, range(1, 41), k=chance.randint(1, 4)) for _ in range(60))
+    baskets = [list(dict.fromkeys(products)) for products in drawn]
+    sales = Counter(product for basket in baskets for product in basket)
+    links = Counter(pair for b in baskets for pair in [*pairwise(b), *pairwise(reversed(b))])
+    all_links = Counter(product for product, _ in links.elements())
+
+    def score(basket, candidate):
+        prior = 20 * sales[candidate] / sales.total()
+        return sum((links[own, candidate] + prior) / (all_links[own] + 20) for own in basket)
+
+    rows = [(i, *order) for i, basket in enumerate(baskets) for order in enumerate(basket)]
+    past = spark.createDataFrame(rows, "phone int, order_date int, product string")
+    answers = records(suggestions.suggest(past))
+    assert len(answers) == len(baskets)
+    for row in answers:
+        scores = [score(row.bought, other) for other in sales if other not in row.bought]
+        found = [score(row.bought, product) for product in row.suggested]
+        assert found == pytest.approx(sorted(scores, reverse=True)[:3])
