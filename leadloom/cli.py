@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from functools import wraps
 from pathlib import PurePath
 
+from pyspark.sql import DataFrame
+
 from leadloom import settings
 from leadloom.catalog import named_queries
 from leadloom.incremental.deals import MilestoneTable, StayHistory
@@ -15,6 +17,7 @@ from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
+from leadloom.jobs.pair_reports import write_pair_reports
 from leadloom.models import runs
 from leadloom.session import build_session
 from leadloom.sinks.exports import FORMATS, export_table, write_table
@@ -125,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     job("roster", _roster, "--family", *_STAMPED, "--format")
     job("report", _report, *_STAMPED, "--format")
     job("report-workbooks", _report_workbooks, "--workbooks", "--pair", *_STAMPED, "--format")
+    job("report-pairs", _report_pairs, "--workbooks", "--pair", *_STAMPED)
     job("validate-workbooks", _validate_workbooks, "--workbooks", "--output")
     job("load-workbooks", _load_workbooks, "--workbooks", "--output")
     job("ingest-cells", _ingest_cells, "--workbooks", "--output")
@@ -232,17 +236,26 @@ def _report(sources: Sources, given: Arguments) -> None:
     report.write_report(sources.report_rows, given.output, given.run_time, given.format)
 
 
+def _report_sheets(sources: Sources, given: Arguments) -> DataFrame | str:
+    if given.pair:
+        return report.named_sheets(sources.spark, *given.pair)
+    return given.workbooks or sources.workbooks
+
+
 def _report_workbooks(sources: Sources, given: Arguments) -> None:
     """Write the conversion report on uploaded sheets."""
-    if given.pair:
-        workbooks = report.named_sheets(sources.spark, *given.pair)
-    else:
-        workbooks = given.workbooks or sources.workbooks
     report.write_report_from_workbooks(
-        sources.spark, workbooks, given.output, given.run_time, given.format
+        sources.spark, _report_sheets(sources, given), given.output, given.run_time, given.format
     )
 
 
+def _report_pairs(sources: Sources, given: Arguments) -> None:
+    """Write a separate conversion report on each pair of uploaded sheets."""
+    sheets = _report_sheets(sources, given)
+    reports = write_pair_reports(sources.spark, sheets, given.output, given.run_time)
+    reports.table("summary").orderBy("assignments_path").show(truncate=40)
+
+
 def _validate_workbooks(sources: Sources, given: Arguments) -> None:
     """Check uploads, and list the unusable ones in a quarantine."""
     statuses = ingest.validate(sources.spark, given.workbooks or sources.workbooks, given.output)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
 from leadloom.jobs.daily import DailyRun
+from leadloom.jobs.pair_reports import write_pair_reports
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
 from leadloom.sources.tables import Sources
 from leadloom.workbooks.uploads import Uploads, report_workbooks
@@ -88,6 +89,12 @@ def conversion_report_from_workbooks(spark: SparkSession, data_dir: str) -> Data
     return report.write_report_from_workbooks(spark, workbooks, output, RUN_TIME).summary(spark)
 
 
+def workbook_pair_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a report of its own on each pair of uploaded sheets, and list their findings."""
+    workbooks, output = Sources(spark, data_dir).workbooks, scratch_folder(spark, "report")
+    return write_pair_reports(spark, workbooks, output, RUN_TIME).table("summary")
+
+
 def export_leads_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the leads as CSV that spreadsheets open, and read the main columns back."""
     data, output = Sources(spark, data_dir), scratch_folder(spark, "leads")

@@ -65,6 +65,17 @@ def report_tables(
 ) -> dict[str, DataFrame]:
     """Every table of the report, from a single pass over the rows."""
     counts = materialize(campaign_week_counts(report_rows))
+    builders = figure_tables, display.table_texts, display.matrix_texts
+    figures, table_texts, matrix_texts = concurrently(
+        counts.sparkSession, *[partial(build, counts, fragments) for build in builders]
+    )
+    return figures | {"print_tables": table_texts, "print_matrices": matrix_texts}
+
+
+def figure_tables(
+    counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS
+) -> dict[str, DataFrame]:
+    """The unrounded tables of the report, or of the many reports, that `counts` are of."""
     matrices = Matrices(counts)
     builders = {
         "overview": partial(tables.overview, counts),
@@ -76,8 +87,6 @@ def report_tables(
         "order_matrix": matrices.orders,
         "segments": partial(segments.by_segment, counts),
         "findings": partial(segments.findings, counts),
-        "print_tables": partial(display.table_texts, counts, fragments),
-        "print_matrices": partial(display.matrix_texts, counts, fragments),
     }
     return dict(zip(builders, concurrently(counts.sparkSession, *builders.values())))
 

@@ -1,6 +1,10 @@
-"""Reducing the two report sheets to the counts that every report table is made from."""
+"""Reducing the two report sheets to the counts that every report table is made from.
 
-from collections.abc import Callable
+Counts with a column `report` are those of many separate reports. Every table that is made from
+them has that column too, and holds for each report what its counts alone would give.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from leadloom.functions.dates import week_start
 from leadloom.functions.rates import percent_or_zero
 
 SHEETS = ("assignments", "conversions")
+REPORT = "report"
 
 
 def combine_sheets(assignments: DataFrame, conversions: DataFrame) -> DataFrame:
@@ -25,19 +30,34 @@ def dated_rows(report_rows: DataFrame, *sheets: str) -> DataFrame:
     )
 
 
-def campaign_week_counts(report_rows: DataFrame, campaign: str = "campaign_name") -> DataFrame:
-    """`assignments` and `conversions` per `week` and campaign, in one pass.
+def campaign_week_counts(
+    report_rows: DataFrame, campaign: str = "campaign_name", per: Sequence[str] = ()
+) -> DataFrame:
+    """`assignments` and `conversions` per `week`, campaign and the columns `per`, in one pass.
 
     Rows without a campaign and cells with only conversions are kept, because the totals count
     them. This is the only step of the report whose work grows with the sheets.
     """
     return (
         dated_rows(report_rows)
-        .groupBy(week_start("happened_at").alias("week"), campaign)
+        .groupBy(*per, week_start("happened_at").alias("week"), campaign)
         .agg(*[F.expr(f"count_if(sheet = '{sheet}') AS {sheet}") for sheet in SHEETS])
     )
 
 
+def report_key(table: DataFrame) -> list[str]:
+    """The columns that tell the reports in `table` apart: none if it is of a single report."""
+    return [REPORT] if REPORT in table.columns else []
+
+
+def with_report_totals(rows: DataFrame, whole: DataFrame, **totals: Column) -> DataFrame:
+    """Add to each row the `totals`, aggregates over what `whole` has of the row's report."""
+    if key := report_key(whole):
+        summary = whole.groupBy(*key).agg(*[total.alias(name) for name, total in totals.items()])
+        return rows.join(summary, key, "left")
+    return rows.withColumns({name: whole.agg(total).scalar() for name, total in totals.items()})
+
+
 def summed_counts() -> list[Column]:
     """Aggregates that add up both counts, giving 0 for no rows."""
     return [F.expr(f"coalesce(sum({sheet}), 0) AS {sheet}") for sheet in SHEETS]

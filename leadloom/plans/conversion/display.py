@@ -36,11 +36,9 @@ def matrix_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS)
 
 def table_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
     """The text of each figure in the report's other tables, by `report_table` and `row_key`."""
-    overview = tables.overview(counts)
-    period = F.concat(week_label("first_week"), F.lit(" - "), week_label("last_week"))
     label = F.substring("short_name", 1, TABLE_LABEL_WIDTH)
     parts = [
-        _figures("overview", overview, F.lit("all"), period),
+        _figures("overview", tables.overview(counts), F.lit("all"), period_label()),
         _figures("weekly", tables.by_week(counts), F.col("week"), F.col("week_label")),
         _figures("campaigns", tables.by_campaign(counts, fragments), F.col("campaign_name"), label),
         _figures("segments", segments.by_segment(counts), F.col("segment"), F.col("segment")),
@@ -49,15 +47,25 @@ def table_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -
     return reduce(DataFrame.union, parts)
 
 
-def _figures(name: str, table: DataFrame, key: Column, label: Column) -> DataFrame:
-    """Counts as digits, a correlation with three decimals, other figures with one, null as `-`."""
-    texts = {
+def period_label() -> Column:
+    """The first and the last week of an overview."""
+    return F.concat(week_label("first_week"), F.lit(" - "), week_label("last_week"))
+
+
+def figure_texts(table: DataFrame) -> dict[str, Column]:
+    """By column: counts as digits, a correlation with three decimals, other figures with one."""
+    return {
         column: decimal_text(column, 3 if column == "correlation" else 1)
         if kind == "double"
         else F.col(column).cast("string")
         for column, kind in table.dtypes
         if kind in ("bigint", "double")
     }
+
+
+def _figures(name: str, table: DataFrame, key: Column, label: Column) -> DataFrame:
+    """One row per figure of `table`, with null as `-`."""
+    texts = figure_texts(table)
     row = {"report_table": F.lit(name), "row_key": key.cast("string"), "row_label": label}
     cells = table.withColumns(texts | row).unpivot(list(row), list(texts), "figure", "cell_text")
     return cells.fillna("-")

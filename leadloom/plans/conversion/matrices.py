@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.rates import percent
-from leadloom.operators.ordered import with_position
-from leadloom.plans.conversion.tables import by_campaign_and_week
+from leadloom.plans.conversion.counts import report_key
+from leadloom.plans.conversion.tables import by_campaign_and_week, ranked_campaigns
 from leadloom.workspace import materialize
 
 WEEK_PREFIX = "w_"
@@ -16,9 +16,10 @@ def cells_with_shares(counts: DataFrame) -> DataFrame:
 
     It is null in a week whose hand-outs all lack one.
     """
-    named = counts.where("campaign_name IS NOT NULL").groupBy("week")
+    week = [*report_key(counts), "week"]
+    named = counts.where("campaign_name IS NOT NULL").groupBy(*week)
     cells = by_campaign_and_week(counts).join(
-        named.agg(F.expr("sum(assignments) AS named")), "week", "left"
+        named.agg(F.expr("sum(assignments) AS named")), week, "left"
     )
     return cells.withColumn("share_pct", percent("assignments", "named")).drop("named")
 
@@ -29,15 +30,18 @@ class Matrices:
     Each starts with `position`, the order in which to show its rows. They share one shuffle of
     the cells. The calendar bounds both the size of a row and the list of weeks, which is all
     that is collected.
+
+    Many reports have no weeks in common. Their rows hold two arrays instead of these columns:
+    `weeks`, and the values of those weeks.
     """
 
     def __init__(self, counts: DataFrame):
-        weeks = counts.where("assignments > 0").select("week").distinct().collect()
-        self._columns = sorted(WEEK_PREFIX + row.week.isoformat().replace("-", "") for row in weeks)
+        self._key = report_key(counts)
+        self._columns = [] if self._key else _week_columns(counts)
         cell = "struct(week, assignments, conversions, share_pct, conversion_pct)"
         self._campaigns = materialize(
             cells_with_shares(counts)
-            .groupBy("campaign_name")
+            .groupBy(*self._key, "campaign_name")
             .agg(
                 F.expr(f"sort_array(collect_list({cell})) AS cells"),
                 F.expr("avg(share_pct) AS mean_share_pct"),
@@ -63,9 +67,17 @@ class Matrices:
         return self._pivot("conversions", F.col("total"), "total")
 
     def _pivot(self, value: str, score: Column, *last: str) -> DataFrame:
-        weeks = [f"cells[{i}].{value} AS {name}" for i, name in enumerate(self._columns)]
-        ranked = with_position(self._campaigns, -score, "campaign_name")
-        return ranked.selectExpr("position", "campaign_name", *weeks, *last)
+        if self._key:
+            weeks = ["cells.week AS weeks", f"cells.{value} AS {value}"]
+        else:
+            weeks = [f"cells[{i}].{value} AS {name}" for i, name in enumerate(self._columns)]
+        ranked = ranked_campaigns(self._campaigns, score)
+        return ranked.selectExpr(*self._key, "position", "campaign_name", *weeks, *last)
+
+
+def _week_columns(counts: DataFrame) -> list[str]:
+    weeks = counts.where("assignments > 0").select("week").distinct().collect()
+    return sorted(WEEK_PREFIX + row.week.isoformat().replace("-", "") for row in weeks)
 
 
 def matrix_cells(matrix: DataFrame, value: str, value_type: str) -> DataFrame:

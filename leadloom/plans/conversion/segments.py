@@ -7,8 +7,14 @@ from leadloom.functions.rates import percent, snap_to_zero
 from leadloom.functions.rules import correlation_verdict
 from leadloom.functions.text import mentions
 from leadloom.operators.ordered import along_key, previous_row
-from leadloom.plans.conversion.counts import SHEETS, closing_rate, summed_counts
-from leadloom.plans.conversion.tables import campaign_totals, shares_of_totals
+from leadloom.plans.conversion.counts import (
+    SHEETS,
+    closing_rate,
+    report_key,
+    summed_counts,
+    with_report_totals,
+)
+from leadloom.plans.conversion.tables import with_rate_and_shares
 from leadloom.settings import BUYERS, NON_BUYERS, SEGMENTS
 from leadloom.workspace import materialize
 
@@ -22,8 +28,9 @@ def by_segment(counts: DataFrame) -> DataFrame:
         F.struct(F.lit(word).alias("segment"), *[_sum_in(word, s).alias(s) for s in SHEETS])
         for word in SEGMENTS
     ]
-    sums = campaign_totals(counts).agg(F.array(*segments).alias("segments"))
-    return sums.select(F.inline("segments")).select("*", closing_rate(), *shares_of_totals(counts))
+    key = report_key(counts)
+    sums = _campaigns(counts).groupBy(*key).agg(F.array(*segments).alias("segments"))
+    return with_rate_and_shares(sums.select(*key, F.inline("segments")), counts)
 
 
 def weekly_share(counts: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ def findings(counts: DataFrame) -> DataFrame:
     # `corr` itself raises on a constant series in ANSI mode.
     correlation = F.expr(
         """CASE
-            WHEN count(*) < 2 THEN 0d
+            WHEN count(x) < 2 THEN 0d
             WHEN min(x) < max(x) AND min(y) < max(y)
             THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))
         END AS correlation"""
@@ -56,13 +63,15 @@ def findings(counts: DataFrame) -> DataFrame:
         for word in SEGMENTS
     }
     lift = F.try_divide(F.coalesce(rate[BUYERS], F.lit(0.0)), rate[NON_BUYERS])
-    return (
-        weekly_share(counts)
-        .selectExpr("nobuy_share_pct AS x", "conversion_pct AS y")
-        .agg(F.expr("count(*) AS weeks"), correlation)
+    judged = (
+        _weeks_with_non_buyers(counts)
+        .withColumn("x", percent("nobuy_assignments", "assignments"))
+        .withColumn("y", percent("conversions", "assignments"))
+        .groupBy(*report_key(counts))
+        .agg(F.expr("count(x) AS weeks"), correlation)
         .withColumn("verdict", correlation_verdict())
-        .withColumn("lift", campaign_totals(counts).agg(lift.alias("lift")).scalar())
     )
+    return with_report_totals(judged, _campaigns(counts), lift=lift)
 
 
 def mix_effect(counts: DataFrame) -> DataFrame:
@@ -104,6 +113,12 @@ def _sum_in(segment: str, count: str) -> Column:
     return F.coalesce(F.sum(F.when(mentions("campaign_name", segment), F.col(count))), F.lit(0))
 
 
+def _campaigns(counts: DataFrame) -> DataFrame:
+    """Totals per campaign. Those without a hand-out lose their name, and so are in no segment."""
+    totals = counts.groupBy(*report_key(counts), "campaign_name").agg(*summed_counts())
+    return totals.withColumn("campaign_name", F.expr("if(assignments > 0, campaign_name, NULL)"))
+
+
 def _weeks_with_non_buyers(counts: DataFrame) -> DataFrame:
     non_buyers = [_sum_in(NON_BUYERS, sheet).alias(f"nobuy_{sheet}") for sheet in SHEETS]
-    return counts.groupBy("week").agg(*summed_counts(), *non_buyers)
+    return counts.groupBy(*report_key(counts), "week").agg(*summed_counts(), *non_buyers)

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from leadloom.functions.dates import week_label
 from leadloom.functions.rates import percent
 from leadloom.functions.text import short_label
-from leadloom.operators.ordered import with_position
-from leadloom.plans.conversion.counts import SHEETS, closing_rate, summed_counts
+from leadloom.operators.ordered import along_key, row_number
+from leadloom.plans.conversion.counts import (
+    SHEETS,
+    closing_rate,
+    report_key,
+    summed_counts,
+    with_report_totals,
+)
 from leadloom.settings import LABEL_FRAGMENTS
 
+_SHARES = ("assignment_share_pct", "conversion_share_pct")
+
 
 def overview(counts: DataFrame) -> DataFrame:
     """One row with the totals, their closing rate and the period that the hand-outs cover."""
@@ -27,53 +35,62 @@ def overview(counts: DataFrame) -> DataFrame:
         F.expr(f"count(DISTINCT {week}) AS weeks"),
         F.expr("count(DISTINCT if(assignments > 0, campaign_name, NULL)) AS campaigns"),
     ]
-    return counts.agg(*summed_counts(), *period).select(
-        *SHEETS, closing_rate(percent), "first_week", "last_week", "weeks", "campaigns"
+    key = report_key(counts)
+    totals = counts.groupBy(*key).agg(*summed_counts(), *period)
+    return totals.select(
+        *key, *SHEETS, closing_rate(percent), "first_week", "last_week", "weeks", "campaigns"
     )
 
 
 def by_week(counts: DataFrame) -> DataFrame:
     """Counts and closing rate of each week with a hand-out."""
-    weeks = counts.groupBy("week").agg(*summed_counts()).where("assignments > 0")
-    return weeks.select("week", week_label("week").alias("week_label"), *SHEETS, closing_rate())
+    week = [*report_key(counts), "week"]
+    weeks = counts.groupBy(*week).agg(*summed_counts()).where("assignments > 0")
+    return weeks.select(*week, week_label("week").alias("week_label"), *SHEETS, closing_rate())
 
 
 def campaign_totals(counts: DataFrame) -> DataFrame:
     """Counts over all weeks of each named campaign with a hand-out."""
-    named = counts.where("campaign_name IS NOT NULL")
-    return named.groupBy("campaign_name").agg(*summed_counts()).where("assignments > 0")
+    named = counts.where("campaign_name IS NOT NULL").groupBy(*report_key(counts), "campaign_name")
+    return named.agg(*summed_counts()).where("assignments > 0")
 
 
-def shares_of_totals(counts: DataFrame) -> list[Column]:
-    """A row's two counts as percentages of everything in `counts`."""
-    return [
-        percent(sheet, counts.agg(F.sum(sheet)).scalar()).alias(name)
-        for sheet, name in zip(SHEETS, ("assignment_share_pct", "conversion_share_pct"))
-    ]
+def with_rate_and_shares(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each row's closing rate, and its two counts as percentages of its whole report's."""
+    totals = {f"all_{sheet}": F.sum(sheet) for sheet in SHEETS}
+    shares = [percent(sheet, f"all_{sheet}").alias(name) for sheet, name in zip(SHEETS, _SHARES)]
+    return with_report_totals(rows, counts, **totals).select(*rows.columns, closing_rate(), *shares)
+
+
+def ranked_campaigns(campaigns: DataFrame, score: Column) -> DataFrame:
+    """Add each campaign's `position` in its report, from the highest `score` and then by name."""
+    order = [-score, "campaign_name"]
+    return along_key(campaigns, report_key(campaigns), order, position=row_number())
 
 
 def by_campaign(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
     """Counts, closing rate and shares of each campaign, numbered from the most hand-outs."""
-    campaigns = with_position(campaign_totals(counts), -F.col("assignments"), "campaign_name")
-    return campaigns.select(
+    campaigns = ranked_campaigns(campaign_totals(counts), F.col("assignments"))
+    return with_rate_and_shares(campaigns, counts).select(
+        *report_key(counts),
         "campaign_name",
         short_label("campaign_name", fragments).alias("short_name"),
         *SHEETS,
-        closing_rate(),
-        *shares_of_totals(counts),
+        "conversion_pct",
+        *_SHARES,
         "position",
     )
 
 
 def grid(counts: DataFrame) -> DataFrame:
     """Each of the report's campaigns with each of its weeks, a list that the calendar bounds."""
-    handed_out = counts.where("assignments > 0")
-    weeks = handed_out.agg(F.collect_set("week")).scalar()
-    campaigns = handed_out.select("campaign_name").where("campaign_name IS NOT NULL").distinct()
-    return campaigns.withColumn("weeks", weeks).selectExpr("campaign_name", "explode(weeks) week")
+    handed_out, campaign = counts.where("assignments > 0"), [*report_key(counts), "campaign_name"]
+    campaigns = handed_out.select(*campaign).where("campaign_name IS NOT NULL").distinct()
+    rows = with_report_totals(campaigns, handed_out, weeks=F.collect_set("week"))
+    return rows.selectExpr(*campaign, "explode(weeks) AS week")
 
 
 def by_campaign_and_week(counts: DataFrame) -> DataFrame:
     """Counts and closing rate of every cell of the grid, empty ones included."""
-    cells = grid(counts).join(counts, ["campaign_name", "week"], "left")
+    cells = grid(counts).join(counts, [*report_key(counts), "campaign_name", "week"], "left")
     return cells.fillna(0, list(SHEETS)).select("*", closing_rate())

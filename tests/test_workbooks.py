@@ -204,12 +204,14 @@ def test_a_folder_reads_like_the_table_empty_files_included(spark, tmp_path):
     for path, content in (files | hidden).items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
         (folder / path).write_bytes(content)
+    found = read_workbook_folder(spark, str(folder))
     assert_rows(
-        read_workbook_folder(spark, str(folder)),
+        found.drop("uploaded_at"),
         [(path, files.get(path), path.split("/")[0]) for path in files | hidden],
     )
+    assert all(bool(file.uploaded_at) == bool(file.file_bytes) for file in records(found))
     single = read_workbook_folder(spark, f"{folder}/conversions/b.xlsx", "audience")
-    assert_rows(single.drop("file_bytes"), [("b.xlsx", "audience")])
+    assert_rows(single.drop("file_bytes", "uploaded_at"), [("b.xlsx", "audience")])
 
 
 def test_report_rows_survive_a_trip_through_workbooks(spark, odd, odd_folder, tmp_path):
