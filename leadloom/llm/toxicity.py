@@ -15,12 +15,13 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import slices
 from leadloom.llm.columns import picked
 from leadloom.llm.word_features import WordBags
+from leadloom.sinks.files import Folder
 from leadloom.workspace import materialize
 
 # Words for groups of people. Those of one line can stand in for each other.
@@ -78,6 +79,19 @@ class ToxicityModel:
         return _sigmoid(logits + self.intercept)
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Write `model` to a new file `model.json` in `folder`, on any storage that Spark reaches."""
+    fields = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+    Folder(spark, folder).write_json("model.json", fields)
+
+
+def load_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that `save_model` wrote, which gives exactly the same scores."""
+    fields = Folder(spark, folder).read_json("model.json")
+    vocabulary = np.array(fields["vocabulary"], np.uint64)
+    return ToxicityModel(vocabulary, np.array(fields["weights"], float), fields["intercept"])
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`(doc_id, score)` for every row, between 0 and 1 and from its whole `text` alone.
 

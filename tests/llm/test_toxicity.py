@@ -32,6 +32,14 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_abuse():
     assert fair[2] > 0.7
 
 
+def test_a_saved_model_scores_alike(spark, tmp_path):
+    texts, toxic = biased_examples()
+    model = fit_texts(texts, toxic, Training())
+    toxicity.save_model(spark, model, str(tmp_path))
+    loaded = toxicity.load_model(spark, str(tmp_path))
+    assert (loaded.probabilities(pa.array(texts)) == model.probabilities(pa.array(texts))).all()
+
+
 def test_only_whole_identity_terms_are_swapped():
     pairs = counterfactuals(["A Man met a girl. Many came."], ["woman man girl", "deaf blind"])
     original = "a man met a girl"
