@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py <folder with documents.parquet> <new output folder>
+    python corpus_pipeline.py <folder with documents.parquet> <output folder>
+
+Every stage gets a subfolder of the output. Give the same folder again to resume a stopped run.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return the columns that they were given, with `n_chars` kept true where they change a
@@ -9,6 +11,7 @@ unless the second has emptied them. An empty table gives empty results.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,12 @@ from leadloom.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, read_table
 from leadloom.llm.secrets import find_secrets, redacted
 from leadloom.llm.shingles import Similarity
 from leadloom.session import build_session
+from leadloom.sinks.exports import publish
+from leadloom.sinks.files import Folder
 from leadloom.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
@@ -63,19 +70,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, each result stored in the shared folder for the next."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, each result stored as `<output>/<stage>` for the next.
+
+    By default that is a new place in the shared folder. A stage's folder appears only once it is
+    complete, and a stage whose folder exists is not run again.
+    """
+    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not folder.has(name):
+            publish(spark, folder.path, name, stage(spark, docs, sf_dir).write.parquet)
+        log.info("%s is complete", folder / name)
+        docs = spark.read.parquet(folder / name)
     return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="the folder for the results of the stages")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("corpus-pipeline"), arguments.data, arguments.output)
