@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import assert_packed, edited, prose
 from tests.support import assert_rows, records
@@ -43,6 +45,24 @@ def test_the_sample_corpus_goes_through(spark, data_root):
     assert all(len(piece.ids) == piece.length for piece in pieces)
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    spark.range(4).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def stages(**new_ids):
+        def stage(new_id):
+            return lambda spark, docs, folder: docs.selectExpr(f"{new_id} AS doc_id")
+
+        return [(name, stage(new_id)) for name, new_id in new_ids.items()]
+
+    outage = "if(doc_id = 13, raise_error('made-up outage'), doc_id)"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(first="doc_id + 10", second=outage))
+    with pytest.raises(Exception, match="made-up outage"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages(first="-1", second="doc_id * 2"))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(resumed, [(20,), (22,), (24,), (26,)])
+
+
 def test_an_empty_corpus_goes_through(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
