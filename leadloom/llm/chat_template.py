@@ -81,11 +81,12 @@ def unescape(text: str) -> str:
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Recover conversations from nothing but their formatted `text` and its `loss_spans`.
 
-    A row has `conv_id`, `branch`, the text's length `n_chars`, its `turns`, and the `loss_texts`
-    that lie under the mask, all unescaped.
+    A row keeps its `conv_id`, `branch` and `turns_before`. It gets the text's length `n_chars`, its
+    `turns`, and the `loss_texts` that lie under the mask, all unescaped.
     """
+    place = {"conv_id": "long", "branch": "long", "turns_before": "long"}
     schema = (
-        "conv_id long, branch int, n_chars long, "
+        "conv_id long, branch long, turns_before long, n_chars long, "
         "turns array<struct<role: string, text: string>>, loss_texts array<string>"
     )
     as_table = table_maker(schema)
@@ -93,9 +94,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches):
             texts, masks = rows["text"].to_pylist(), rows["loss_spans"].to_pylist()
-            columns = {
-                "conv_id": rows["conv_id"],
-                "branch": rows["branch"],
+            columns = {name: rows[name] for name in place} | {
                 "n_chars": list(map(len, texts)),
                 "turns": list(map(template.parse, texts)),
                 "loss_texts": [
@@ -105,5 +104,5 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             }
             yield from as_table(columns).to_batches()
 
-    rows = picked(formatted, conv_id="long", branch="int", text="string", loss_spans=LOSS_SPANS)
+    rows = picked(formatted, **place, text="string", loss_spans=LOSS_SPANS)
     return rows.mapInArrow(read, schema)

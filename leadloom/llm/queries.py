@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.bpe import encode_documents
+from leadloom.llm.chat_digests import summed_up
 from leadloom.llm.chat_template import read_back
 from leadloom.llm.lines import drop_shared_lines
 from leadloom.llm.near_duplicates import group_near_duplicates
@@ -69,15 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and sum up the turns and the loss mask that are read back."""
-    as_lines = "transform(turns, turn -> concat(turn.role, '\\n', turn.text, '\\n'))"
-    return read_back(format_reply_trees(as_reply_chains(turns))).selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({as_lines}, ''), 256) AS turns_sha256",
-        "bigint(length(array_join(loss_texts, ''))) AS loss_chars",
-        "sha2(array_join(loss_texts, ''), 256) AS loss_sha256",
-        "n_chars AS formatted_chars",
-    )
+    return summed_up(read_back(format_reply_trees(as_reply_chains(turns)))).drop("branch")
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Paths are followed by self-joins that double their stride, so a depth of d takes about 2 log2(d)
 joins. These carry only ids and sums; the texts are joined once, to the chosen paths.
+
+No task needs a whole conversation: the turns and branches of a huge one are numbered in slices,
+and a long path is written in parts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +13,13 @@ from pyspark.sql import functions as F
 from leadloom.llm.chat_template import ChatTemplate
 from leadloom.llm.columns import picked
 from leadloom.operators.joins import lookup
+from leadloom.operators.ordered import along_key, row_number
 from leadloom.workspace import materialize
 
+PART_BYTES = 1 << 20
+# What a message counts for beyond its role and text, so that a part has few turns even if empty.
+_TURN_BYTES = 64
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `(conv_id, turn, role, text)` as messages, each replying to the one before.
@@ -20,14 +28,17 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     None is dropped. Rows without a `conv_id` make one conversation.
     """
     rows = picked(turns, conv_id="long", turn="long", role="string", text="string")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
+    in_order = [F.isnull("turn"), "turn", "role", "text"]
+    numbered = along_key(rows, ["conv_id"], in_order, message_id=row_number())
     links = "message_id", "nullif(message_id - 1, 0) AS parent_id"
     return numbered.selectExpr("conv_id", *links, "role", "text", "0D AS score")
 
 
 def format_reply_trees(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), branches: int | None = 1
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    branches: int | None = 1,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Format the best `branches` paths of each conversation, or all of them if that is None.
 
@@ -36,16 +47,23 @@ def format_reply_trees(
     `conv_id`, `branch` from 1, `score`, `message_ids`, the formatted `text`, and `loss_spans`: the
     `start` and `end` in code points of every text of the template's trained role.
 
+    A path of more than `part_bytes` goes on in further rows of about that size, cut between turns.
+    Each is a formatted text of its own, and `turns_before` is the number of turns in earlier rows.
+
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     missing is a root. Messages in or below a cycle have no root and lie on no path. Of rows with
     the same ids, null being an id like any other, the best scored stands for all. Other columns
     are ignored.
     """
+    if part_bytes < 1:
+        raise ValueError("A part must hold at least one byte.")
     nodes = materialize(_nodes(messages))
     levels = _strides(nodes)
     paths = _ranked_paths(nodes, levels[-1])
     chosen = paths if branches is None else paths.where(F.col("branch") <= branches)
-    contents = nodes.select("node", "message_id", "role", "text")
+    places = levels[-1].selectExpr("node", "size AS path_size")
+    part = f"(path_size - size) div {part_bytes} AS part"
+    contents = nodes.join(places, "node").selectExpr("node", "message_id", "role", "text", part)
     return _written(_members(chosen, levels[:-1]).join(contents, "node"), template)
 
 
@@ -63,6 +81,7 @@ def _nodes(messages: DataFrame) -> DataFrame:
         rows.fillna({"role": "", "score": 0.0})
         .withColumn("version", version)
         .where("version = 1")
+        .withColumn("size", F.expr(f"{_TURN_BYTES}L + octet_length(role) + octet_length(text)"))
         .withColumn("node", key("message_id"))
         .withColumn("parent", F.when(F.col("parent_id").isNotNull(), key("parent_id")))
     )
@@ -71,11 +90,11 @@ def _nodes(messages: DataFrame) -> DataFrame:
 def _strides(nodes: DataFrame) -> list[DataFrame]:
     """Level i has, for every node, the ancestor `above` it by 2^i, null if there is none.
 
-    `depth` and `total` are the number and the summed score of the messages below that ancestor,
+    `depth`, `total` and `size` are the number, score and bytes of all messages below that ancestor,
     down to the node. At the last level, only nodes in or below a cycle have an ancestor left.
     """
     own = "conv_id", "message_id", "node"
-    levels = [nodes.selectExpr(*own, "parent AS above", "1L AS depth", "score AS total")]
+    levels = [nodes.selectExpr(*own, "parent AS above", "1L AS depth", "score AS total", "size")]
     still_open = None
     while True:
         level = levels[-1]
@@ -83,19 +102,18 @@ def _strides(nodes: DataFrame) -> list[DataFrame]:
         before, still_open = still_open, climbing.count()
         if still_open in (0, before):
             return levels
-        upper = level.selectExpr("node AS above", "above AS next", "depth AS more", "total AS sum")
-        climbed = lookup(climbing, upper, "above").selectExpr(
-            *own, "next", "depth + coalesce(more, 0)", "total + coalesce(sum, 0)"
-        )
+        upper = level.selectExpr("struct(above, depth, total, size) AS upper", "node AS above")
+        sums = [f"{name} + coalesce(upper.{name}, 0)" for name in ("depth", "total", "size")]
+        climbed = lookup(climbing, upper, "above").selectExpr(*own, "upper.above", *sums)
         levels.append(materialize(level.where("above IS NULL").union(climbed).hint("rebalance")))
 
 
 def _ranked_paths(nodes: DataFrame, climbed: DataFrame) -> DataFrame:
     parents = nodes.where("parent IS NOT NULL").selectExpr("parent AS node").distinct()
     leaves = climbed.where("above IS NULL").join(parents, "node", "left_anti")
-    best_first = F.desc("score"), F.desc("depth"), "message_id"
-    branch = F.row_number().over(Window.partitionBy("conv_id").orderBy(*best_first))
-    return leaves.withColumn("score", F.expr("total / depth")).withColumn("branch", branch)
+    scored = materialize(leaves.withColumn("score", F.expr("total / depth")))
+    best_first = [-F.col("score"), -F.col("depth"), "message_id"]
+    return along_key(scored, ["conv_id"], best_first, branch=row_number())
 
 
 def _members(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -112,18 +130,19 @@ def _members(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
 def _written(members: DataFrame, template: ChatTemplate) -> DataFrame:
     path = "conv_id", "branch", "score"
     turn = F.concat(template.header(F.col("role")), "body", F.lit(template.closing))
-    so_far = F.sum(F.length("turn")).over(Window.partitionBy(*path).orderBy("depth"))
+    so_far = F.sum(F.length("turn")).over(Window.partitionBy(*path, "part").orderBy("depth"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
-        members.repartition("conv_id", "branch")
+        members.repartition("conv_id", "branch", "part")
         .withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", turn)
         .withColumn("end", so_far - len(template.closing))
         .withColumn("span", F.when(F.col("role") == template.trained_role, span))
-        .groupBy(*path)
+        .groupBy(*path, "part")
         .agg(F.expr("sort_array(collect_list(struct(depth, message_id, turn, span))) AS turns"))
         .select(
             *path,
+            F.expr("turns[0].depth - 1 AS turns_before"),
             F.col("turns.message_id").alias("message_ids"),
             F.array_join("turns.turn", "").alias("text"),
             F.array_compact("turns.span").alias("loss_spans"),

@@ -1,13 +1,16 @@
 """All conversations here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import pytest
 
+from leadloom.llm.chat_digests import summed_up
 from leadloom.llm.chat_template import ChatTemplate, read_back
 from leadloom.llm.reply_trees import as_reply_chains, format_reply_trees
+from tests.llm.plain import sha256
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
-from tests.support import assert_rows, records
+from tests.support import assert_rows, records, session_settings
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -21,7 +24,7 @@ def test_the_best_branch_is_written_with_its_loss_mask(spark):
     ]
     text = "<|im_start|>user\né😀?<|im_end|><|im_start|>assistant\nok&#60;/s><|im_end|>"
     result = format_reply_trees(spark.createDataFrame(rows, MESSAGES))
-    assert_rows(result, [(1, 1, 2.0, [1, 3], text, [{"start": 52, "end": 62}])])
+    assert_rows(result, [(1, 1, 2.0, 0, [1, 3], text, [{"start": 52, "end": 62}])])
 
 
 def test_all_paths_of_a_forest_are_found_and_ranked(spark, tiny_tasks):
@@ -44,7 +47,8 @@ def test_all_paths_of_a_forest_are_found_and_ranked(spark, tiny_tasks):
         ranked = sorted(zip(means, paths), key=lambda p: (-p[0], -len(p[1]), p[1][-1]))
         expected += [(conv_id, branch, *path) for branch, path in enumerate(ranked, 1)]
     messages = with_clashes(spark.createDataFrame(rows, MESSAGES), "node depth branch")
-    assert_rows(format_reply_trees(messages, branches=None).drop("text", "loss_spans"), expected)
+    paths = format_reply_trees(messages, branches=None)
+    assert_rows(paths.select("conv_id", "branch", "score", "message_ids"), expected)
 
 
 def test_any_turns_survive_the_round_trip(spark):
@@ -68,8 +72,40 @@ def test_any_turns_survive_the_round_trip(spark):
     formatted.unpersist()
 
 
+def test_a_huge_conversation_is_numbered_by_many_tasks(spark, tiny_tasks):
+    columns = "if(id < 900, 1, id) AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chains = as_reply_chains(spark.range(1000).selectExpr(*columns))
+        rows = records(chains.selectExpr("*", "spark_partition_id() AS task"))
+    huge = [row for row in rows if row.conv_id == 1]
+    assert len(huge) == 900 and all(row.message_id == int(row.text) + 1 for row in huge)
+    assert max(Counter(row.task for row in huge).values()) < 450
+
+
+def test_a_long_path_is_written_in_parts_that_add_up(spark):
+    turns = [(("user", "assistant")[i % 2], f"{prose(i, 3 * i)} é</s>") for i in range(14)]
+    rows = [(None, i, *turn) for i, turn in enumerate(turns)] + [(2, 0, *turns[0])]
+    chains = as_reply_chains(spark.createDataFrame(rows, TURNS))
+    formatted = spark.createDataFrame(format_reply_trees(chains, part_bytes=500).toArrow())
+    parts = records(formatted.where("conv_id IS NULL").orderBy("turns_before"))
+    assert len(parts) > 4 and all(len(part.text) < 900 for part in parts)
+    assert [i for part in parts for i in part.message_ids] == list(range(1, 15))
+    assert all(part.turns_before == part.message_ids[0] - 1 for part in parts)
+
+    def expected(conv_id, own):
+        lines = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        length = sum(len(row.text) for row in records(formatted) if row.conv_id == conv_id)
+        return conv_id, 1, len(own), sha256(lines), len(loss), sha256(loss), length
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        digests = summed_up(read_back(formatted))
+        assert_rows(digests, [expected(None, turns), expected(2, turns[:1])])
+
+
 def test_an_empty_table_gives_no_conversations(spark):
-    assert read_back(format_reply_trees(spark.createDataFrame([], MESSAGES))).count() == 0
+    formatted = format_reply_trees(as_reply_chains(spark.createDataFrame([], TURNS)))
+    assert summed_up(read_back(formatted)).count() == 0
 
 
 @pytest.mark.parametrize("opening", ["", "===", "<a&b>", "<|im_end|>"])
