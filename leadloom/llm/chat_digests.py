@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 _PATH = ("conv_id", "branch")
@@ -27,8 +28,8 @@ def summed_up(parts: DataFrame) -> DataFrame:
     """One row per path, from the parts that `read_back` recovered.
 
     `turns_sha256` is of every role and text, each followed by a line feed, and `loss_sha256` is of
-    the texts under the mask. SHA-256 takes its input in order, so the parts of a path stream past
-    one hash; the path is never held whole.
+    the texts under the mask. A path of one part is hashed where it lies. SHA-256 takes its input in
+    order, so the parts of a longer one stream past one hash; the path is never held whole.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,19 +38,35 @@ def summed_up(parts: DataFrame) -> DataFrame:
         for some in batched(paths, 10_000):
             yield pa.record_batch(list(zip(*some)), _SUMMARY)
 
-    in_order = parts.repartition(*_PATH).sortWithinPartitions(*_PATH, "turns_before")
+    by_path = _hashed_if_whole(parts).repartition(*_PATH)
+    in_order = by_path.sortWithinPartitions(*_PATH, "turns_before")
     return in_order.mapInArrow(summarize, from_arrow_schema(_SUMMARY))
 
 
+def _hashed_if_whole(parts: DataFrame) -> DataFrame:
+    """Each part's `lines` and `loss` text, or only their digests if it `is_whole`."""
+    lines = F.expr("array_join(transform(turns, t -> concat(t.role, '\\n', t.text, '\\n')), '')")
+    loss, is_whole = F.array_join("loss_texts", ""), F.size("turns") == F.col("n_turns")
+    return parts.select(
+        *_PATH,
+        "n_turns",
+        "turns_before",
+        "n_chars",
+        F.length(loss).alias("loss_chars"),
+        is_whole.alias("is_whole"),
+        F.when(is_whole, F.sha2(lines, 256)).otherwise(lines).alias("lines"),
+        F.when(is_whole, F.sha2(loss, 256)).otherwise(loss).alias("loss"),
+    )
+
+
 def _summary(path: tuple, parts: Iterable[dict]) -> tuple:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = n_chars = 0
+    lines, loss = hashlib.sha256(), hashlib.sha256()
+    loss_chars = n_chars = 0
     for part in parts:
-        for turn in part["turns"]:
-            turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
-        masked = "".join(part["loss_texts"])
-        loss.update(masked.encode())
-        n_turns += len(part["turns"])
-        loss_chars += len(masked)
+        if part["is_whole"]:
+            return *path, *itemgetter("n_turns", "lines", "loss_chars", "loss", "n_chars")(part)
+        lines.update(part["lines"].encode())
+        loss.update(part["loss"].encode())
+        loss_chars += part["loss_chars"]
         n_chars += part["n_chars"]
-    return *path, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
+    return *path, part["n_turns"], lines.hexdigest(), loss_chars, loss.hexdigest(), n_chars

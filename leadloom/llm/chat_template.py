@@ -81,12 +81,12 @@ def unescape(text: str) -> str:
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Recover conversations from nothing but their formatted `text` and its `loss_spans`.
 
-    A row keeps its `conv_id`, `branch` and `turns_before`. It gets the text's length `n_chars`, its
-    `turns`, and the `loss_texts` that lie under the mask, all unescaped.
+    A row keeps its `conv_id`, `branch`, `n_turns` and `turns_before`. It gets the text's length
+    `n_chars`, its `turns`, and the `loss_texts` that lie under the mask, all unescaped.
     """
-    place = {"conv_id": "long", "branch": "long", "turns_before": "long"}
+    place = {"conv_id": "long", "branch": "long", "n_turns": "long", "turns_before": "long"}
     schema = (
-        "conv_id long, branch long, turns_before long, n_chars long, "
+        "conv_id long, branch long, n_turns long, turns_before long, n_chars long, "
         "turns array<struct<role: string, text: string>>, loss_texts array<string>"
     )
     as_table = table_maker(schema)

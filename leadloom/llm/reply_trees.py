@@ -20,6 +20,8 @@ PART_BYTES = 1 << 20
 # What a message counts for beyond its role and text, so that a part has few turns even if empty.
 _TURN_BYTES = 64
 
+_PATH = ("conv_id", "branch", "score", "n_turns")
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `(conv_id, turn, role, text)` as messages, each replying to the one before.
@@ -48,7 +50,7 @@ def format_reply_trees(
     `start` and `end` in code points of every text of the template's trained role.
 
     A path of more than `part_bytes` goes on in further rows of about that size, cut between turns.
-    Each is a formatted text of its own, and `turns_before` is the number of turns in earlier rows.
+    Each is a formatted text of its own. Of the path's `n_turns`, earlier rows hold `turns_before`.
 
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     missing is a root. Messages in or below a cycle have no root and lie on no path. Of rows with
@@ -118,19 +120,17 @@ def _ranked_paths(nodes: DataFrame, climbed: DataFrame) -> DataFrame:
 
 def _members(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Every `node` of every path with its `depth`: each stride adds the nodes halfway between."""
-    path = "conv_id", "branch", "score"
-    members = paths.select(*path, "node", "depth")
+    members = paths.withColumn("n_turns", F.col("depth")).select(*_PATH, "node", "depth")
     for power, level in reversed(list(enumerate(levels))):
         both = f"stack(2, node, depth, above, depth - {2**power}) AS (node, depth)"
         stepped = members.join(level.select("node", "above"), "node")
-        members = stepped.selectExpr(*path, both).where("depth > 0")
+        members = stepped.selectExpr(*_PATH, both).where("depth > 0")
     return members
 
 
 def _written(members: DataFrame, template: ChatTemplate) -> DataFrame:
-    path = "conv_id", "branch", "score"
     turn = F.concat(template.header(F.col("role")), "body", F.lit(template.closing))
-    so_far = F.sum(F.length("turn")).over(Window.partitionBy(*path, "part").orderBy("depth"))
+    so_far = F.sum(F.length("turn")).over(Window.partitionBy(*_PATH, "part").orderBy("depth"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
         members.repartition("conv_id", "branch", "part")
@@ -138,10 +138,10 @@ def _written(members: DataFrame, template: ChatTemplate) -> DataFrame:
         .withColumn("turn", turn)
         .withColumn("end", so_far - len(template.closing))
         .withColumn("span", F.when(F.col("role") == template.trained_role, span))
-        .groupBy(*path, "part")
+        .groupBy(*_PATH, "part")
         .agg(F.expr("sort_array(collect_list(struct(depth, message_id, turn, span))) AS turns"))
         .select(
-            *path,
+            *_PATH,
             F.expr("turns[0].depth - 1 AS turns_before"),
             F.col("turns.message_id").alias("message_ids"),
             F.array_join("turns.turn", "").alias("text"),

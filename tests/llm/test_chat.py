@@ -24,7 +24,7 @@ def test_the_best_branch_is_written_with_its_loss_mask(spark):
     ]
     text = "<|im_start|>user\né😀?<|im_end|><|im_start|>assistant\nok&#60;/s><|im_end|>"
     result = format_reply_trees(spark.createDataFrame(rows, MESSAGES))
-    assert_rows(result, [(1, 1, 2.0, 0, [1, 3], text, [{"start": 52, "end": 62}])])
+    assert_rows(result, [(1, 1, 2.0, 2, 0, [1, 3], text, [{"start": 52, "end": 62}])])
 
 
 def test_all_paths_of_a_forest_are_found_and_ranked(spark, tiny_tasks):
