@@ -1,12 +1,15 @@
 """Turning trees of replies into training conversations, one per chosen path from root to leaf.
 
-Paths are followed by self-joins that double their stride, so a depth of d takes about 2 log2(d)
-joins. These carry only ids and sums; the texts are joined once, to the chosen paths.
+Paths are followed by self-joins that double their stride, so a message at depth d takes part in
+about 2 log2(d) joins, however deep other conversations are. These carry only ids and sums. The
+texts are read apart from the links, and meet the chosen paths in a single shuffle.
 
 No task needs a whole conversation: the turns and branches of a huge one are numbered in slices,
-and a long path is written in parts.
+its texts are dealt over many tasks, and a long path is written in parts.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from leadloom.llm.chat_template import ChatTemplate
 from leadloom.llm.columns import picked
 from leadloom.operators.joins import lookup
 from leadloom.operators.ordered import along_key, row_number
+from leadloom.operators.skew import hot_keys
 from leadloom.workspace import materialize
 
 PART_BYTES = 1 << 20
@@ -21,16 +25,19 @@ PART_BYTES = 1 << 20
 _TURN_BYTES = 64
 
 _PATH = ("conv_id", "branch", "score", "n_turns")
+# What stands for a text wherever the text itself is not needed.
+_TEXT_HASH = "unhex(md5(text)) AS text_hash"
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `(conv_id, turn, role, text)` as messages, each replying to the one before.
 
-    Rows without a turn come last, and rows with the same turn are ordered by role and then text.
-    None is dropped. Rows without a `conv_id` make one conversation.
+    Rows without a turn come last, and rows with the same turn are ordered by role and then by the
+    MD5 of their text. None is dropped. Rows without a `conv_id` make one conversation.
     """
     rows = picked(turns, conv_id="long", turn="long", role="string", text="string")
-    in_order = [F.isnull("turn"), "turn", "role", "text"]
+    rows = rows.selectExpr("*", _TEXT_HASH)
+    in_order = [F.isnull("turn"), "turn", "role", "text_hash"]
     numbered = along_key(rows, ["conv_id"], in_order, message_id=row_number())
     links = "message_id", "nullif(message_id - 1, 0) AS parent_id"
     return numbered.selectExpr("conv_id", *links, "role", "text", "0D AS score")
@@ -55,77 +62,122 @@ def format_reply_trees(
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     missing is a root. Messages in or below a cycle have no root and lie on no path. Of rows with
     the same ids, null being an id like any other, the best scored stands for all. Other columns
-    are ignored.
+    are ignored. `messages` is read more than once.
     """
     if part_bytes < 1:
         raise ValueError("A part must hold at least one byte.")
-    nodes = materialize(_nodes(messages))
-    levels = _strides(nodes)
-    paths = _ranked_paths(nodes, levels[-1])
+    ids = {"conv_id": "long", "message_id": "long", "parent_id": "long"}
+    rows = picked(messages, **ids, role="string", text="string", score="double")
+    rows = rows.selectExpr("*", _TEXT_HASH)
+    nodes = materialize(_nodes(rows))
+    strides, rooted = _climb(nodes)
+    paths = _ranked_paths(nodes, rooted)
     chosen = paths if branches is None else paths.where(F.col("branch") <= branches)
-    places = levels[-1].selectExpr("node", "size AS path_size")
-    part = f"(path_size - size) div {part_bytes} AS part"
-    contents = nodes.join(places, "node").selectExpr("node", "message_id", "role", "text", part)
-    return _written(_members(chosen, levels[:-1]).join(contents, "node"), template)
+    part = f"bytes_after div {part_bytes} AS part"
+    turns = (
+        _members(materialize(chosen), strides)
+        .join(nodes.select("node", "message_id", "role", "text_hash"), "node")
+        .selectExpr(*_PATH, part, "depth", "message_id", "role", "text_hash")
+    )
+    return _formatted(materialize(turns), rows.select("conv_id", "text_hash", "text"), template)
 
 
-def _nodes(messages: DataFrame) -> DataFrame:
-    """One row per message, under one key `node`; `parent` is such a key too."""
+def _nodes(rows: DataFrame) -> DataFrame:
+    """One row per message, without its text, under one key `node`; `parent` is such a key too."""
 
     def key(message_id: str) -> Column:
         return F.format_string("%s/%s", "conv_id", message_id)
 
-    ids = {"conv_id": "long", "message_id": "long", "parent_id": "long"}
-    rows = picked(messages, **ids, role="string", text="string", score="double")
-    versions = Window.partitionBy("conv_id", "message_id")
-    version = F.row_number().over(versions.orderBy(F.desc("score"), "parent_id", "role", "text"))
+    best_first = F.desc("score"), "parent_id", "role", "text_hash"
+    versions = Window.partitionBy("conv_id", "message_id").orderBy(*best_first)
     return (
         rows.fillna({"role": "", "score": 0.0})
-        .withColumn("version", version)
-        .where("version = 1")
         .withColumn("size", F.expr(f"{_TURN_BYTES}L + octet_length(role) + octet_length(text)"))
+        .withColumn("version", F.row_number().over(versions))
+        .where("version = 1")
         .withColumn("node", key("message_id"))
         .withColumn("parent", F.when(F.col("parent_id").isNotNull(), key("parent_id")))
+        .drop("text", "version", "parent_id")
     )
 
 
-def _strides(nodes: DataFrame) -> list[DataFrame]:
-    """Level i has, for every node, the ancestor `above` it by 2^i, null if there is none.
+def _climb(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The strides taken towards the roots, and the nodes that got there.
 
-    `depth`, `total` and `size` are the number, score and bytes of all messages below that ancestor,
-    down to the node. At the last level, only nodes in or below a cycle have an ancestor left.
+    Stride i has the nodes with an ancestor `above` them by 2^i. `depth`, `total` and `size` are the
+    number, score and bytes of the messages below that ancestor, or from the root, down to the node.
+    A node that has arrived stays in the joins only for as long as others step onto it. Once a
+    stride brings none to a root, all that are left lie in or below a cycle.
     """
-    own = "conv_id", "message_id", "node"
-    levels = [nodes.selectExpr(*own, "parent AS above", "1L AS depth", "score AS total", "size")]
-    still_open = None
-    while True:
-        level = levels[-1]
-        climbing = level.where("above IS NOT NULL")
-        before, still_open = still_open, climbing.count()
-        if still_open in (0, before):
-            return levels
-        upper = level.selectExpr("struct(above, depth, total, size) AS upper", "node AS above")
-        sums = [f"{name} + coalesce(upper.{name}, 0)" for name in ("depth", "total", "size")]
-        climbed = lookup(climbing, upper, "above").selectExpr(*own, "upper.above", *sums)
-        levels.append(materialize(level.where("above IS NULL").union(climbed).hint("rebalance")))
-
-
-def _ranked_paths(nodes: DataFrame, climbed: DataFrame) -> DataFrame:
+    level = nodes.selectExpr("node", "parent AS above", "1L AS depth", "score AS total", "size")
+    sums = [f"{name} + coalesce(upper.{name}, 0) AS {name}" for name in ("depth", "total", "size")]
+    strides, rooted, before = [], [level.where("above IS NULL")], None
+    climbing = level.where("above IS NOT NULL")
+    while (still_open := climbing.count()) not in (0, before):
+        strides.append(climbing)
+        upper = level.selectExpr("node AS above", "struct(above, depth, total, size) AS upper")
+        met = materialize(lookup(climbing, upper, "above"))
+        climbed = met.selectExpr("node", "upper.above", *sums)
+        stepped_onto = met.where("upper IS NOT NULL AND upper.above IS NULL")
+        level = climbed.union(stepped_onto.selectExpr("above AS node", "upper.*").distinct())
+        rooted.append(climbed.where("above IS NULL"))
+        climbing, before = climbed.where("above IS NOT NULL"), still_open
+    return strides, reduce(DataFrame.union, rooted)
+
+
+def _ranked_paths(nodes: DataFrame, rooted: DataFrame) -> DataFrame:
+    """One row per path, with the `node` of its leaf."""
     parents = nodes.where("parent IS NOT NULL").selectExpr("parent AS node").distinct()
-    leaves = climbed.where("above IS NULL").join(parents, "node", "left_anti")
-    scored = materialize(leaves.withColumn("score", F.expr("total / depth")))
-    best_first = [-F.col("score"), -F.col("depth"), "message_id"]
-    return along_key(scored, ["conv_id"], best_first, branch=row_number())
+    leaves = nodes.select("node", "conv_id", "message_id").join(parents, "node", "left_anti")
+    sums = rooted.selectExpr("node", "total / depth AS score", "depth AS n_turns")
+    scored = materialize(leaves.join(sums, "node"))
+    best_first = [-F.col("score"), -F.col("n_turns"), "message_id"]
+    return along_key(scored, ["conv_id"], best_first, branch=row_number()).select(*_PATH, "node")
 
 
-def _members(paths: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every `node` of every path with its `depth`: each stride adds the nodes halfway between."""
-    members = paths.withColumn("n_turns", F.col("depth")).select(*_PATH, "node", "depth")
-    for power, level in reversed(list(enumerate(levels))):
-        both = f"stack(2, node, depth, above, depth - {2**power}) AS (node, depth)"
-        stepped = members.join(level.select("node", "above"), "node")
-        members = stepped.selectExpr(*_PATH, both).where("depth > 0")
-    return members
+def _members(paths: DataFrame, strides: list[DataFrame]) -> DataFrame:
+    """Every `node` of every path, with its `depth` and the `bytes_after` it.
+
+    A path sets out from its leaf with the longest stride that fits into it. Each shorter stride
+    adds the nodes halfway between those found so far.
+    """
+    leaves = paths.selectExpr("*", "n_turns AS depth", "0L AS bytes_after")
+    members = leaves.limit(0)
+    for power, stride in reversed(list(enumerate(strides))):
+        step = 2**power
+        upward = f"above, depth - {step}, bytes_after + size"
+        both = f"stack(2, node, depth, bytes_after, {upward}) AS (node, depth, bytes_after)"
+        members = (
+            members.union(leaves.where(F.col("depth").between(step + 1, 2 * step)))
+            .join(stride.select("node", "above", "size"), "node", "left")
+            .selectExpr(*_PATH, both)
+            .where("depth > 0")
+        )
+    return members.union(leaves.where("depth = 1"))
+
+
+def _formatted(turns: DataFrame, texts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Give the `turns` their texts and write them.
+
+    A conversation's turns and texts are shuffled to one place, where all that follows needs only
+    sorting. Those of a conversation too large for that are joined, and then regrouped by part.
+    """
+    both = turns.unionByName(texts, allowMissingColumns=True)
+    hot = hot_keys(both, "conv_id")
+    is_hot = hot.parts_of(F.col("conv_id")) > 1
+    same_text = Window.partitionBy("conv_id", "text_hash").orderBy("depth")
+    together = (
+        both.where(~is_hot)
+        .repartition("conv_id")
+        .withColumn("text", F.first("text").over(same_text))
+        .where("depth IS NOT NULL")
+    )
+    if not hot:
+        return _written(together, template)
+    distinct_texts = texts.where(is_hot).drop("conv_id").distinct()
+    joined = lookup(turns.where(is_hot), distinct_texts, "text_hash")
+    in_parts = joined.repartition("conv_id", "branch", "part")
+    return _written(together, template).union(_written(in_parts, template))
 
 
 def _written(members: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -133,8 +185,7 @@ def _written(members: DataFrame, template: ChatTemplate) -> DataFrame:
     so_far = F.sum(F.length("turn")).over(Window.partitionBy(*_PATH, "part").orderBy("depth"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return (
-        members.repartition("conv_id", "branch", "part")
-        .withColumn("body", template.escape(F.col("text")))
+        members.withColumn("body", template.escape(F.col("text")))
         .withColumn("turn", turn)
         .withColumn("end", so_far - len(template.closing))
         .withColumn("span", F.when(F.col("role") == template.trained_role, span))

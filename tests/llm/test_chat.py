@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from hashlib import md5
 
 import pytest
 
+from leadloom.llm import reply_trees
 from leadloom.llm.chat_digests import summed_up
 from leadloom.llm.chat_template import ChatTemplate, read_back
 from leadloom.llm.reply_trees import as_reply_chains, format_reply_trees
+from leadloom.workspace import materialize
 from tests.llm.plain import sha256
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_rows, records, session_settings
@@ -82,6 +85,42 @@ def test_a_huge_conversation_is_numbered_by_many_tasks(spark, tiny_tasks):
     assert max(Counter(row.task for row in huge).values()) < 450
 
 
+def test_a_huge_conversation_of_repeated_turns_is_written_by_many_tasks(spark, tiny_tasks):
+    said = ["again" if i % 3 else f"turn {i}" for i in range(60)]
+    rows = [(None, i, "user", text) for i, text in enumerate(said)] + [(2, 0, "user", "again")]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chains = as_reply_chains(spark.createDataFrame(rows, TURNS))
+        parts = read_back(format_reply_trees(chains, part_bytes=200))
+        parts = records(parts.selectExpr("*", "spark_partition_id() AS task"))
+    huge = sorted((part for part in parts if part.conv_id is None), key=lambda p: p.turns_before)
+    assert [turn["text"] for part in huge for turn in part.turns] == said
+    assert len(parts) == len(huge) + 1
+    assert max(Counter(part.task for part in huge).values()) < len(huge) / 2
+
+
+def test_texts_are_shuffled_once_and_stored_nowhere(spark, tmp_path, monkeypatch, capsys):
+    columns = "id div 3 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    spark.range(30).selectExpr(*columns).write.parquet(str(tmp_path / "turns"))
+    stored = []
+
+    def noted(rows):
+        stored.extend(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(reply_trees, "materialize", noted)
+    format_reply_trees(as_reply_chains(spark.read.parquet(str(tmp_path / "turns")))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert stored and "text" not in stored
+
+
+def test_tied_turns_are_all_kept_in_a_fixed_order(spark):
+    said = ["b", "a", "c", "a"]
+    chains = as_reply_chains(spark.createDataFrame([(1, 0, "user", text) for text in said], TURNS))
+    (row,) = records(read_back(format_reply_trees(chains)))
+    said.sort(key=lambda text: md5(text.encode()).digest())
+    assert [turn["text"] for turn in row.turns] == said
+
+
 def test_a_long_path_is_written_in_parts_that_add_up(spark):
     turns = [(("user", "assistant")[i % 2], f"{prose(i, 3 * i)} é</s>") for i in range(14)]
     rows = [(None, i, *turn) for i, turn in enumerate(turns)] + [(2, 0, *turns[0])]
