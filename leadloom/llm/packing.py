@@ -61,18 +61,11 @@ def pack_documents(
     cut.write.parquet(path, compression="zstd")
     pieces = spark.read.schema(cut.schema).parquet(path)
     plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
-    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
-    placements = spark.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    return (
-        _ranked(pieces)
-        .join(F.broadcast(placements), "length")
-        .withColumn("turn", F.col("rank") - F.col("first_rank"))
-        .where("turn >= 0 AND turn < count")
-        .selectExpr(
-            *pieces.columns,
-            "first_sequence + turn div per_sequence AS sequence_id",
-            "first_offset + turn % per_sequence * length AS offset",
-        )
+    turn = "(rank - first_rank)"
+    return _with_placements(_ranked(pieces), plan).selectExpr(
+        *pieces.columns,
+        f"first_sequence + {turn} div per_sequence AS sequence_id",
+        f"first_offset + {turn} % per_sequence * length AS offset",
     )
 
 
@@ -200,3 +193,24 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     ahead = counts.select("length", "salt", (so_far - F.col("count")).alias("ahead"))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*identity))
     return salted.join(ahead, ["length", "salt"]).withColumn("rank", F.col("ahead") + within - 1)
+
+
+def _with_placements(ranked: DataFrame, plan: list[Placement]) -> DataFrame:
+    """Add the fields of the placement that each piece's `length` and `rank` fall into.
+
+    A common short length fills thousands of different gaps. So a piece meets one row with all
+    placements of its length, and finds its own there by an unrolled binary search.
+    """
+    fields = "first_rank", "first_sequence", "per_sequence", "first_offset"
+    columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
+    by_length = (
+        ranked.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
+        .groupBy("length")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("placements"))
+    )
+    rows = ranked.join(F.broadcast(by_length), "length").withColumn("place", F.lit(0))
+    most = max(Counter(placement.length for placement in plan).values(), default=1)
+    for step in [1 << bit for bit in reversed(range((most - 1).bit_length()))]:
+        passed = f"get(placements, place + {step}).first_rank <= rank"
+        rows = rows.withColumn("place", F.expr(f"place + if({passed}, {step}, 0)"))
+    return rows.withColumns({name: F.expr(f"placements[place].{name}") for name in fields})

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -66,5 +67,14 @@ def test_odd_long_and_repeated_documents_are_all_packed(spark):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+def test_a_common_length_fills_many_gaps_without_meeting_them_all(spark, capsys):
+    docs = list(enumerate(["a " * count for count in range(33, 62)] + [""] * 700))
+    packed = pack_documents(documents(spark, docs), vocabulary_file(), 64, end_id=1)
+    assert assert_packed(packed, docs, 64) == math.ceil((sum(range(34, 63)) + 700) / 64)
+    packed.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("first_rank" in line for line in joins)
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_documents(documents(spark, []), vocabulary_file(), 64, end_id=1).count() == 0
