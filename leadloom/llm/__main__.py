@@ -14,7 +14,7 @@ from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import assemble_sequences, pack_documents
 from leadloom.llm.quality import judge_quality
 from leadloom.llm.repeats import remove_repeats
-from leadloom.llm.reply_trees import as_reply_chains, format_reply_trees
+from leadloom.llm.reply_trees import format_reply_chains, format_reply_trees
 from leadloom.llm.search import quantize, top_products
 from leadloom.llm.secrets import find_secrets, redacted
 from leadloom.llm.shingles import Similarity
@@ -113,8 +113,9 @@ def _toxicity(docs: DataFrame, given: Arguments) -> DataFrame:
 
 def _chats(messages: DataFrame, given: Arguments) -> DataFrame:
     """Format reply trees, or numbered turns if there is no column parent_id."""
-    trees = messages if "parent_id" in messages.columns else as_reply_chains(messages)
-    return format_reply_trees(trees, branches=given.branches)
+    if "parent_id" not in messages.columns:
+        return format_reply_chains(messages)
+    return format_reply_trees(messages, branches=given.branches)
 
 
 def _search(embeddings: DataFrame, given: Arguments) -> DataFrame:

@@ -17,7 +17,7 @@ from leadloom.llm.near_duplicates import group_near_duplicates
 from leadloom.llm.packing import pack_documents
 from leadloom.llm.quality import BASE_RULES, judge_quality
 from leadloom.llm.repeats import remove_repeats
-from leadloom.llm.reply_trees import as_reply_chains, format_reply_trees
+from leadloom.llm.reply_trees import format_reply_chains
 from leadloom.llm.search import quantize, top_products
 from leadloom.llm.secrets import PARTS, find_secrets
 from leadloom.llm.shingles import Similarity
@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format linear conversations, and sum up the turns and the loss mask that are read back."""
-    return summed_up(read_back(format_reply_trees(as_reply_chains(turns)))).drop("branch")
+    return summed_up(read_back(format_reply_chains(turns))).drop("branch")
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,21 +26,29 @@ _TURN_BYTES = 64
 
 _PATH = ("conv_id", "branch", "score", "n_turns")
 # What stands for a text wherever the text itself is not needed.
-_TEXT_HASH = "unhex(md5(text)) AS text_hash"
+_STAND_INS = "unhex(md5(text)) AS text_hash", "octet_length(text) AS text_bytes"
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Rows of `(conv_id, turn, role, text)` as messages, each replying to the one before.
 
     Rows without a turn come last, and rows with the same turn are ordered by role and then by the
-    MD5 of their text. None is dropped. Rows without a `conv_id` make one conversation.
+    MD5 of their text. None is dropped. Rows without a `conv_id` make one conversation. A message
+    also has its `text_hash` and `text_bytes`, so that reading only the links shuffles no text.
     """
     rows = picked(turns, conv_id="long", turn="long", role="string", text="string")
-    rows = rows.selectExpr("*", _TEXT_HASH)
+    rows = rows.selectExpr("*", *_STAND_INS)
     in_order = [F.isnull("turn"), "turn", "role", "text_hash"]
     numbered = along_key(rows, ["conv_id"], in_order, message_id=row_number())
-    links = "message_id", "nullif(message_id - 1, 0) AS parent_id"
-    return numbered.selectExpr("conv_id", *links, "role", "text", "0D AS score")
+    links = "message_id", "nullif(message_id - 1, 0) AS parent_id", "0D AS score"
+    return numbered.selectExpr("conv_id", *links, "role", "text", "text_hash", "text_bytes")
+
+
+def format_reply_chains(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """`format_reply_trees` for numbered turns, made trees of one branch by `as_reply_chains`."""
+    return _best_paths(as_reply_chains(turns), template, 1, part_bytes)
 
 
 def format_reply_trees(
@@ -64,11 +72,16 @@ def format_reply_trees(
     the same ids, null being an id like any other, the best scored stands for all. Other columns
     are ignored. `messages` is read more than once.
     """
-    if part_bytes < 1:
-        raise ValueError("A part must hold at least one byte.")
     ids = {"conv_id": "long", "message_id": "long", "parent_id": "long"}
     rows = picked(messages, **ids, role="string", text="string", score="double")
-    rows = rows.selectExpr("*", _TEXT_HASH)
+    return _best_paths(rows.selectExpr("*", *_STAND_INS), template, branches, part_bytes)
+
+
+def _best_paths(
+    rows: DataFrame, template: ChatTemplate, branches: int | None, part_bytes: int
+) -> DataFrame:
+    if part_bytes < 1:
+        raise ValueError("A part must hold at least one byte.")
     nodes = materialize(_nodes(rows))
     strides, rooted = _climb(nodes)
     paths = _ranked_paths(nodes, rooted)
@@ -92,12 +105,12 @@ def _nodes(rows: DataFrame) -> DataFrame:
     versions = Window.partitionBy("conv_id", "message_id").orderBy(*best_first)
     return (
         rows.fillna({"role": "", "score": 0.0})
-        .withColumn("size", F.expr(f"{_TURN_BYTES}L + octet_length(role) + octet_length(text)"))
+        .withColumn("size", F.expr(f"{_TURN_BYTES}L + octet_length(role) + text_bytes"))
         .withColumn("version", F.row_number().over(versions))
         .where("version = 1")
         .withColumn("node", key("message_id"))
         .withColumn("parent", F.when(F.col("parent_id").isNotNull(), key("parent_id")))
-        .drop("text", "version", "parent_id")
+        .drop("text", "text_bytes", "version", "parent_id")
     )
 
 

@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from hashlib import md5
 
@@ -9,7 +10,7 @@ import pytest
 from leadloom.llm import reply_trees
 from leadloom.llm.chat_digests import summed_up
 from leadloom.llm.chat_template import ChatTemplate, read_back
-from leadloom.llm.reply_trees import as_reply_chains, format_reply_trees
+from leadloom.llm.reply_trees import as_reply_chains, format_reply_chains, format_reply_trees
 from leadloom.workspace import materialize
 from tests.llm.plain import sha256
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
@@ -89,8 +90,7 @@ def test_a_huge_conversation_of_repeated_turns_is_written_by_many_tasks(spark, t
     said = ["again" if i % 3 else f"turn {i}" for i in range(60)]
     rows = [(None, i, "user", text) for i, text in enumerate(said)] + [(2, 0, "user", "again")]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        chains = as_reply_chains(spark.createDataFrame(rows, TURNS))
-        parts = read_back(format_reply_trees(chains, part_bytes=200))
+        parts = read_back(format_reply_chains(spark.createDataFrame(rows, TURNS), part_bytes=200))
         parts = records(parts.selectExpr("*", "spark_partition_id() AS task"))
     huge = sorted((part for part in parts if part.conv_id is None), key=lambda p: p.turns_before)
     assert [turn["text"] for part in huge for turn in part.turns] == said
@@ -105,18 +105,20 @@ def test_texts_are_shuffled_once_and_stored_nowhere(spark, tmp_path, monkeypatch
 
     def noted(rows):
         stored.extend(rows.columns)
+        rows.explain("formatted")
         return materialize(rows)
 
     monkeypatch.setattr(reply_trees, "materialize", noted)
-    format_reply_trees(as_reply_chains(spark.read.parquet(str(tmp_path / "turns")))).explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
+    format_reply_chains(spark.read.parquet(str(tmp_path / "turns"))).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
     assert stored and "text" not in stored
 
 
 def test_tied_turns_are_all_kept_in_a_fixed_order(spark):
     said = ["b", "a", "c", "a"]
-    chains = as_reply_chains(spark.createDataFrame([(1, 0, "user", text) for text in said], TURNS))
-    (row,) = records(read_back(format_reply_trees(chains)))
+    turns = spark.createDataFrame([(1, 0, "user", text) for text in said], TURNS)
+    (row,) = records(read_back(format_reply_chains(turns)))
     said.sort(key=lambda text: md5(text.encode()).digest())
     assert [turn["text"] for turn in row.turns] == said
 
