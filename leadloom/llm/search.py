@@ -12,18 +12,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import expand, one_chunk
 from leadloom.llm.columns import picked, shuffle_partitions
 from leadloom.llm.slabs import table_maker
+from leadloom.llm.vectors import (
+    as_matrix,
+    checked_score,
+    exact_products,
+    places,
+    quantized,
+    with_length,
+)
 from leadloom.workspace import materialize
 
-# Lengths within a class differ by this factor at most. As lengths stay below _TOO_LONG, so that
-# all products fit 64 bits, there are fewer than 230 classes.
+# Lengths within a class differ by this factor at most, so finite ones make under 4,000 classes.
 _CLASS_RATIO = 1.1
-_TOO_LONG = 2.0**31
 # The most vectors in a bucket or a block of queries, and the number that set the first thresholds.
 BLOCK_ROWS = 16_384
 SEED_ROWS = 1024
@@ -37,16 +42,9 @@ _NO_THRESHOLD = np.iinfo(np.int64).min
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """`(vec_id, vector)` with each component x of `embedding` turned into `floor(scale * x)`.
-
-    A component that is null, not finite or beyond 64 bits becomes null.
-    """
-
-    def whole(component: Column) -> Column:
-        return F.when(F.abs(component * scale) < 2.0**63, F.floor(component * scale))
-
+    """`(vec_id, vector)` with each component x of `embedding` turned into `floor(scale * x)`."""
     rows = picked(embeddings, vec_id="long", embedding="array<double>")
-    return rows.select("vec_id", F.transform("embedding", whole).alias("vector"))
+    return rows.select("vec_id", quantized("embedding", scale).alias("vector"))
 
 
 def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -55,9 +53,10 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     Both tables have a `vec_id` and a `vector` of whole numbers. Ranks count from 1, and ties go to
     the smaller id. A candidate with the query's own id is passed over.
 
-    A row takes no part if its id, its vector or a component is null, or if its length is 2^31 or
-    more. Vectors with fewer components, also empty ones, are filled up with zeros. Repeated rows
-    are separate queries and candidates. Other columns are ignored.
+    A row takes no part if its id or its vector is null, or a component is null or not finite.
+    Vectors with fewer components, also empty ones, are filled up with zeros. Repeated rows are
+    separate queries and candidates. Other columns are ignored, and an empty table gives no rows.
+    Components are read as doubles. The job fails only if a returned score does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("At least one result per query must be asked for.")
@@ -83,13 +82,12 @@ def top_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
         .applyInArrow(search, schema)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
+        .withColumn("score", checked_score("score"))
     )
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = picked(table, vec_id="long", vector="array<long>").withColumn("length", F.sqrt(squares))
-    return rows.where(F.col("vec_id").isNotNull() & (F.col("length") < _TOO_LONG))
+    return with_length(picked(table, vec_id="long", vector="array<double>"))
 
 
 def _longest(vectors: DataFrame, classes: list[tuple]) -> pa.Table:
@@ -108,12 +106,12 @@ def _with_thresholds(queries: DataFrame, seeds: pa.Table, k: int) -> DataFrame:
         for batch in batches:
             thresholds = np.full(len(batch), _NO_THRESHOLD)
             row, _, scores = bucket.best(batch, thresholds, k)
-            is_last = _places(row) == k - 1
+            is_last = places(row) == k - 1
             thresholds[row[is_last]] = scores[is_last]
             yield batch.append_column("threshold", pa.array(thresholds))
 
-    rows = queries.mapInArrow(add, "vec_id long, vector array<long>, length double, threshold long")
-    return rows.withColumn("query", F.monotonically_increasing_id())
+    schema = "vec_id long, vector array<double>, length double, threshold long"
+    return queries.mapInArrow(add, schema).withColumn("query", F.monotonically_increasing_id())
 
 
 def _deal_out(queries: DataFrame, vectors: DataFrame, classes: list[tuple]) -> list[DataFrame]:
@@ -142,7 +140,7 @@ class Bucket:
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("length", "descending")])
         self._ids, self._lengths = rows["vec_id"].to_numpy(), rows["length"].to_numpy()
-        self._vectors = _matrix(rows["vector"])
+        self._vectors = as_matrix(rows["vector"])
         self._by_coordinate: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self.products_computed = 0
 
@@ -150,13 +148,10 @@ class Bucket:
         """Query row, id and score of each query's `k` best vectors that reach its threshold."""
         found = [(np.empty(0, np.int64),) * 3]
         if len(self._ids):
-            vectors = _matrix(queries["vector"], self._vectors.shape[1])
+            vectors = as_matrix(queries["vector"], self._vectors.shape[1])
             ids, lengths = queries["vec_id"].to_numpy(), queries["length"].to_numpy()
-            # Floating point is much faster, and exact for sums of up to 53 bits.
-            kind = np.float64 if lengths.max(initial=0) * self._lengths[0] < 2.0**52 else np.int64
-            asking, stored = vectors.astype(kind), self._vectors.astype(kind)
             for rows, others in self._survivors(vectors, lengths, thresholds):
-                scores = (asking[rows] @ stored[others].T).astype(np.int64)
+                scores = exact_products(vectors[rows], self._vectors[others])
                 self.products_computed += scores.size
                 row, *rest = _top(scores, ids[rows], self._ids[others], thresholds[rows], k)
                 found.append((rows[row], *rest))
@@ -194,16 +189,6 @@ class Bucket:
         return np.arccos(cosines.clip(-1, 1))
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The vectors as rows, filled up with zeros or cut to `width`."""
-    lists = one_chunk(column)
-    row, place = expand(lists.value_lengths().to_numpy())
-    width = place.max(initial=0) + 1 if width is None else width
-    matrix, fits = np.zeros((len(lists), width), np.int64), place < width
-    matrix[row[fits], place[fits]] = lists.flatten().to_numpy()[fits]
-    return matrix
-
-
 def _top(scores: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, least: np.ndarray, k: int):
     """Row, id and score of the `k` best entries of each row that reach its `least`, best first."""
     is_own = own_ids[:, None] == ids
@@ -212,11 +197,5 @@ def _top(scores: np.ndarray, own_ids: np.ndarray, ids: np.ndarray, least: np.nda
         least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
     row, column = np.nonzero((scores >= least[:, None]) & ~is_own)
     order = np.lexsort((ids[column], -scores[row, column], row))
-    best = order[_places(row[order]) < k]
+    best = order[places(row[order]) < k]
     return row[best], ids[column[best]], scores[row[best], column[best]]
-
-
-def _places(grouped: np.ndarray) -> np.ndarray:
-    """Each value's place, from 0, in its run of equal values."""
-    firsts = np.flatnonzero(np.diff(grouped, prepend=-1))
-    return expand(np.diff(firsts, append=len(grouped)))[1]

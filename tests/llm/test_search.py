@@ -31,14 +31,24 @@ def test_results_match_brute_force(spark, monkeypatch, dimensions):
 def test_negative_and_huge_products_are_exact(spark):
     big = 2**30
     rows = [(1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [-big, 0]), (5, [-1, -1])]
-    table = vectors(spark, [*rows, (6, [2**31, 0])])
+    rows += [(6, [2**32, 0]), (7, [0, 0, 2**62]), (8, [0, 0, 1])]
+    table = vectors(spark, rows)
     assert_rows(top_products(table, table, 3), plain.top_products(rows, rows, 3))
 
 
+def test_every_finite_vector_takes_part_and_only_a_returned_score_can_be_too_large(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (50, [0.0, 1e7]), (2, [-3e38, 0.0]), (3, [0.5, 1.0])]
+    table = quantize(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    best = top_products(table.where("vec_id % 50 = 0"), table, 1)
+    assert_rows(best, [(0, 1, 1, 655_360_000_000), (50, 1, 3, 655_360_000_000)])
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        top_products(table.where("vec_id = 0"), table, 4).collect()
+
+
 def test_unusable_embeddings_take_no_part_and_few_candidates_give_few_results(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (None, [1.0, 1.0]), (3, None)]
-    rows += [(4, [None, 1.0]), (5, [nan, 1.0]), (6, [-inf, 1.0]), (7, [3e38, 1.0])]
+    rows += [(4, [None, 1.0]), (5, [nan, 1.0]), (6, [-inf, 1.0])]
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     table = with_clashes(quantize(with_clashes(embeddings, "vector")), "length class score")
     assert_rows(top_products(table, table, 5), [(1, 1, 2, 127 * 256), (2, 1, 1, 127 * 256)])
