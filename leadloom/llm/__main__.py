@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from leadloom.llm import toxicity
 from leadloom.llm.bpe import decode_documents, encode_documents
 from leadloom.llm.columns import Documents
+from leadloom.llm.embedding_duplicates import group_near_embeddings
+from leadloom.llm.hard_negatives import Mining, mine_hard_negatives
 from leadloom.llm.lines import LineIndex, drop_shared_lines
 from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import assemble_sequences, pack_documents
@@ -18,6 +20,9 @@ from leadloom.llm.reply_trees import format_reply_chains, format_reply_trees
 from leadloom.llm.search import quantize, top_products
 from leadloom.llm.secrets import find_secrets, redacted
 from leadloom.llm.shingles import Similarity
+from leadloom.llm.spill_trees import Forest
+from leadloom.llm.vectors import quantized
+from leadloom.llm.whitening import WhitenedVectors, Whitening
 from leadloom.session import build_session
 
 Arguments = argparse.Namespace
@@ -31,6 +36,10 @@ _OPTIONS = {
     "--branches": {"type": int, "default": 1, "help": "how many paths of each tree are written"},
     "--queries": {"required": True, "help": "a table of the embeddings to search for"},
     "--top": {"type": int, "default": 5, "help": "the results per query"},
+    "--cosine": {"type": float, "default": Forest.threshold, "help": "the least cosine of a link"},
+    "--fit": {"type": int, "metavar": "COMPONENTS", "help": "fit and save a new model first"},
+    "--count-copies": {"action": "store_true", "help": "let every copy of a vector count in a fit"},
+    "--percent": {"type": int, "nargs": 2, "default": (80, 100), "help": "the window of scores"},
     "--tokenizer": {"required": True, "help": "a vocabulary file of the tokenizers library"},
     "--capacity": {"type": int, "default": 4096, "help": "the tokens in a sequence"},
     "--end-id": {"type": int, "required": True, "help": "the id that ends a document"},
@@ -64,6 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     add("toxicity", _toxicity, "--model", "--labels")
     add("chats", _chats, "--branches")
     add("search", _search, "--queries", "--top")
+    add("near-embeddings", _near_embeddings, "--cosine")
+    add("whiten", _whiten, "--model", "--fit", "--count-copies")
+    add("hard-negatives", _hard_negatives, "--queries", "--top", "--percent")
     add("encode", _encode, "--tokenizer")
     add("decode", _decode, "--tokenizer")
     add("pack", _pack, "--tokenizer", "--capacity", "--end-id")
@@ -124,6 +136,28 @@ def _search(embeddings: DataFrame, given: Arguments) -> DataFrame:
     return top_products(quantize(queries), quantize(embeddings), given.top)
 
 
+def _near_embeddings(embeddings: DataFrame, given: Arguments) -> DataFrame:
+    """Group the embeddings of each label that point in nearly the same direction."""
+    return group_near_embeddings(embeddings, Forest(given.cosine))
+
+
+def _whiten(embeddings: DataFrame, given: Arguments) -> DataFrame:
+    """Give embeddings uncorrelated components of equal variance."""
+    spark, vectors = embeddings.sparkSession, embeddings.selectExpr("vec_id", "embedding AS vector")
+    if given.fit is None:
+        return WhitenedVectors(vectors, model=Whitening.load(spark, given.model)).rows()
+    whitened = WhitenedVectors(vectors, given.fit, given.count_copies)
+    whitened.model.save(spark, given.model)
+    return whitened.rows()
+
+
+def _hard_negatives(embeddings: DataFrame, given: Arguments) -> DataFrame:
+    """Find each query's best rows of its own label, and others that score nearly as high."""
+    tables = embeddings.sparkSession.read.parquet(given.queries), embeddings
+    sides = [table.withColumn("vector", quantized("embedding", 256)) for table in tables]
+    return mine_hard_negatives(*sides, Mining(given.top, given.top, *given.percent))
+
+
 def _encode(docs: DataFrame, given: Arguments) -> DataFrame:
     """Turn texts into token ids."""
     return encode_documents(docs, given.tokenizer)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from leadloom.llm.bpe import encode_documents
 from leadloom.llm.chat_digests import summed_up
 from leadloom.llm.chat_template import read_back
+from leadloom.llm.columns import picked
+from leadloom.llm.embedding_duplicates import group_near_embeddings
+from leadloom.llm.hard_negatives import Mining, mine_hard_negatives
 from leadloom.llm.lines import drop_shared_lines
 from leadloom.llm.near_duplicates import group_near_duplicates
 from leadloom.llm.packing import pack_documents
@@ -21,12 +24,17 @@ from leadloom.llm.reply_trees import format_reply_chains
 from leadloom.llm.search import quantize, top_products
 from leadloom.llm.secrets import PARTS, find_secrets
 from leadloom.llm.shingles import Similarity
+from leadloom.llm.spill_trees import Forest
 from leadloom.llm.toxicity import fit_toxicity, score_toxicity
+from leadloom.llm.vectors import quantized
+from leadloom.llm.whitening import WhitenedVectors
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 TOXIC_FROM = 0.7
 
+_FLOATS = "array<double>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`."""
@@ -132,3 +140,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("broken_rules", ",").alias("broken_rules"),
     )
+
+
+def near_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group within its label at a cosine of 0.93, and if it is kept."""
+    groups = group_near_embeddings(read_table(spark, data_dir, "embeddings"), Forest(0.93))
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading whitened components of each quantized embedding, and how good the fit is."""
+    given = picked(read_table(spark, data_dir, "embeddings"), vec_id="long", embedding=_FLOATS)
+    vectors = given.select("vec_id", quantized("embedding", 64, 1_000_000).alias("vector"))
+    fitted = WhitenedVectors(vectors, components=16, count_copies=False)
+    rows = fitted.rows(deviation=fitted.moments.scaled_deviation(F.col("vector")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.moments.weight).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fitted.model.explained)[F.col("pos")].alias("explained"),
+        F.lit(fitted.identity_error()).alias("identity_error"),
+    )
+
+
+def hard_negative_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding and its five best positives, the five hardest negatives."""
+    given = picked(embeddings, vec_id="long", label="string", embedding=_FLOATS)
+    vectors = given.select("vec_id", "label", quantized("embedding", 256).alias("vector"))
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors, Mining(5, 5, 80, 100))

@@ -6,6 +6,8 @@ import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -119,3 +121,32 @@ def top_products(queries: list[tuple], candidates: list[tuple], k: int) -> list[
         for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1):
             result.append((query_id, rank, vec_id, -score))
     return result
+
+
+def near_embedding_groups(rows: list[tuple], threshold: float) -> list[tuple]:
+    """For a list of `(id, label, vector)`: each row's id, links and the least id of its group."""
+    vectors = np.array([vector for _, _, vector in rows], float)
+    lengths, labels = np.linalg.norm(vectors, axis=1), np.array([label for _, label, _ in rows])
+    is_linked = vectors @ vectors.T / np.outer(lengths, lengths) >= threshold
+    is_linked &= labels[:, None] == labels
+    least = np.array([vec_id for vec_id, _, _ in rows])
+    while ((reached := np.where(is_linked, least, least.max()).min(axis=1)) != least).any():
+        least = reached
+    return list(zip([row[0] for row in rows], (is_linked.sum(axis=1) - 1).tolist(), least.tolist()))
+
+
+def hard_negatives(anchors: list[tuple], candidates: list[tuple], k: int, percent=(80, 100)):
+    """For lists of `(id, label, vector)`: anchor, positive, rank, negative and both scores."""
+    result = []
+    for anchor_id, label, anchor in anchors:
+        scored = sorted(
+            (-sum(x * y for x, y in zip(anchor, vector)), vec_id, other_label == label)
+            for vec_id, other_label, vector in candidates
+        )
+        positives = [(i, -score) for score, i, is_alike in scored if is_alike and i != anchor_id]
+        others = [(i, -score) for score, i, is_alike in scored if not is_alike]
+        for positive_id, top in positives[:k]:
+            near = [row for row in others if percent[0] * top <= 100 * row[1] <= percent[1] * top]
+            for rank, (negative_id, score) in enumerate(near[:k], 1):
+                result.append((anchor_id, positive_id, rank, negative_id, top, score))
+    return result

@@ -69,3 +69,12 @@ def test_chats(run, stored):
 def test_search(run, stored):
     vectors = stored(vec_id=[1, 2, 3], embedding=[[1.0, 0.0], [0.9, 0.1], [0.0, 1.0]])
     assert run("search", vectors, "--queries", vectors, "--top", "1")["vec_id"] == [2, 1, 2]
+
+
+def test_embeddings_are_grouped_whitened_and_mined(run, stored, tmp_path):
+    embeddings = [[1.0, 0.0], [0.99, 0.1], [0.9, 1.0]]
+    vectors = stored(vec_id=[1, 2, 3], label=[0, 0, 1], embedding=embeddings)
+    assert run("near-embeddings", vectors)["component_id"] == [1, 1, 3]
+    assert run("hard-negatives", vectors, "--queries", vectors)["negative_id"][0] == 3
+    fitted = run("whiten", vectors, "--model", str(tmp_path), "--fit", "1")
+    assert run("whiten", vectors, "--model", str(tmp_path)) == fitted
