@@ -1,10 +1,18 @@
 """Restricting a table to a list of keys of any size."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.operators.bloom import MIN_BITS_PER_KEY, BloomFilter, hashed_as
+from leadloom.operators.joins import lookup
+from leadloom.workspace import materialize
+
 MAX_BROADCAST_SETTING = "spark.leadloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+MAX_BLOOM_SETTING = "spark.leadloom.maxBloomFilterBytes"
+DEFAULT_MAX_BLOOM_BYTES = 128 << 20
 
 # What a key takes in a broadcast hash table beyond its own bytes.
 _BYTES_PER_ENTRY = 56
@@ -18,8 +26,10 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 class KeyFilter:
     """The non-null values of the column `key` of `listed`; without a list, everything passes.
 
-    The list is measured once. If it is small it is broadcast, and filters other tables where
-    they are scanned. Otherwise it is joined like any large table.
+    The list is measured once. If it is small it is broadcast, and filters other tables exactly
+    where they are scanned. A larger one does so through a Bloom filter of two bytes a key, and the
+    few rows that wrongly pass fall to an exact join later. A list that would overfill even the
+    largest Bloom filter allowed has only that join.
     """
 
     def __init__(self, listed: DataFrame | None, key: str):
@@ -36,12 +46,48 @@ class KeyFilter:
         """Measure a list, or pass on one that is measured already."""
         return listed if isinstance(listed, cls) else cls(listed, key)
 
+    @cached_property
+    def bloom(self) -> BloomFilter | None:
+        """The filter of a large list, built on first use."""
+        if self._keys is None or self.is_small or not hashed_as(self._keys.schema[0].dataType):
+            return None
+        settings, count = self._keys.sparkSession.conf, self.row_count
+        limit = int(settings.get(MAX_BLOOM_SETTING, str(DEFAULT_MAX_BLOOM_BYTES)))
+        if count > limit // 8:
+            # Only for a big filter is it worth a pass to find how many of the rows are repeats.
+            count = self._keys.select(F.approx_count_distinct(self._key)).first()[0]
+        fits = count * MIN_BITS_PER_KEY <= 8 * limit
+        return BloomFilter(self._keys, self._key, count, limit) if fits else None
+
     def filter_input(self, rows: DataFrame) -> DataFrame:
-        """Apply a small list, which costs no shuffle. A large one is left to `filter_result`."""
-        return rows.join(F.broadcast(self._keys), self._key, "left_semi") if self.is_small else rows
+        """Drop unlisted keys without a shuffle. The rows of a key all stay or all go."""
+        if self.is_small:
+            return rows.join(F.broadcast(self._keys), self._key, "left_semi")
+        return self.bloom.filter(rows) if self.bloom else rows
 
     def filter_result(self, rows: DataFrame) -> DataFrame:
-        """Apply a large list to rows that by now are one per key and partitioned by it."""
+        """Drop what `filter_input` let pass, from rows that by now are one per key."""
         if self._keys is None or self.is_small:
             return rows
         return rows.join(self._keys.distinct(), self._key, "left_semi")
+
+    def follow(self, rows: DataFrame, link: str) -> tuple[DataFrame, "KeyFilter"]:
+        """`filter_input(rows)`, stored, and a filter of their column `link` for the next table."""
+        if not (self.is_small or self.bloom):
+            return rows, KeyFilter(None, link)
+        kept = materialize(self.filter_input(rows))
+        return kept, KeyFilter(kept, link)
+
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add whether each row's key is listed, exactly. Only the likely rows are shuffled."""
+        if self._keys is None:
+            return rows.withColumn(flag, F.lit(True))
+        flags = self._keys.distinct().withColumn(flag, F.lit(True))
+        if self.is_small:
+            marked = rows.join(F.broadcast(flags), self._key, "left")
+        else:
+            marked = lookup(self.filter_input(rows), flags, self._key)
+            if self.bloom:
+                rest = self.bloom.filter(rows, keep=False)
+                marked = marked.unionByName(rest, allowMissingColumns=True)
+        return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

@@ -7,7 +7,7 @@ scanned, before anything large is joined to it.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.dates import newest_first
+from leadloom.functions.recency import id_of_recency, recency
 from leadloom.operators.joins import lookup, salted_join
 from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.skew import hot_keys, hot_keys_of
@@ -15,8 +15,10 @@ from leadloom.plans.customers.contacts import phone_entries
 from leadloom.settings import SALES_FUNNEL, Funnel
 from leadloom.workspace import materialize
 
-# A list is followed through to its deals if the CRM has this many times more of those.
+# A list that fits a broadcast is followed to its deals if the CRM has so many times more deals.
 SELECTIVE_LIST_RATIO = 20
+# A larger one is followed unless it reaches more than this share of the contacts' phone entries.
+MAX_FOLLOWED_SHARE = 0.75
 
 
 def funnel_stages(stages: DataFrame, funnel: Funnel = SALES_FUNNEL) -> DataFrame:
@@ -113,25 +115,27 @@ def stage_by_phone(
     so a contact with many of both gives no more rows than it has phones.
     """
     listed = KeyFilter.of(phones, "phone")
-    entries = listed.filter_input(phone_entries(contact_points, "contact_id")).dropna()
-    if listed.is_small and listed.row_count * SELECTIVE_LIST_RATIO < deals.count():
-        # Cut the deals and the stage log down where they are scanned, so little is shuffled.
-        entries = materialize(entries)
-        deals = deals.select("deal_id", "contact_id", "category_id", "created_at")
-        deals = materialize(KeyFilter(entries, "contact_id").filter_input(deals))
-        stage_history = KeyFilter(deals, "deal_id").filter_input(stage_history)
-
-    deal = F.struct(*newest_first("created_at", "deal_id"), "deal_id", "furthest_sort")
+    entries, deals, stage_history = _reached_by(
+        listed,
+        phone_entries(contact_points, "contact_id").dropna(),
+        funnel_deals(deals, funnel).select("deal_id", "contact_id", "category_id", "created_at"),
+        stage_history,
+    )
+    newest = [
+        F.expr("max(recency) AS recency"),
+        F.expr("max_by(furthest_sort, recency) AS furthest_sort"),
+    ]
     per_contact = (
         deal_milestones(deals, stage_history, stages, funnel)
+        .withColumn("recency", recency("created_at", "deal_id"))
         .groupBy("contact_id")
-        .agg(F.min(deal).alias("newest"))
+        .agg(*newest)
     )
     per_phone = (
         lookup(entries, per_contact, "contact_id", "inner")
         .groupBy("phone")
-        .agg(F.expr("min(newest) AS newest"))
-        .selectExpr("phone", "newest.deal_id", "newest.furthest_sort AS stage_sort")
+        .agg(*newest)
+        .withColumns({"deal_id": id_of_recency("recency"), "stage_sort": F.col("furthest_sort")})
     )
     by_sort = funnel_stages(stages, funnel).groupBy("stage_sort")
     return (
@@ -139,3 +143,16 @@ def stage_by_phone(
         .join(by_sort.agg(F.expr("min(stage_name) AS stage_name")), "stage_sort", "left")
         .select("phone", "deal_id", "stage_sort", "stage_name")
     )
+
+
+def _reached_by(
+    listed: KeyFilter, entries: DataFrame, deals: DataFrame, stage_history: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cut the three tables down where they are scanned: from phones to contacts, deals and log."""
+    if listed.is_small and listed.row_count * SELECTIVE_LIST_RATIO >= deals.count():
+        return listed.filter_input(entries), deals, stage_history
+    own_entries, contacts = listed.follow(entries, "contact_id")
+    if listed.bloom and contacts.row_count > MAX_FOLLOWED_SHARE * entries.count():
+        return own_entries, deals, stage_history
+    own_deals, deal_ids = contacts.follow(deals, "deal_id")
+    return own_entries, own_deals, deal_ids.filter_input(stage_history)

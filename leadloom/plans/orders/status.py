@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import newest_first
+from leadloom.functions.recency import id_of_recency, recency
 from leadloom.functions.rules import buyer_type
 from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.ordered import along_key, key_values, row_number
 from leadloom.settings import EXCLUDED_PACKAGE_TEXT
 
+# Up to so many product groups, those that a phone has bought are kept as bits instead of a set.
+MAX_NUMBERED_GROUPS = 1024
+
 
 def qualifying_orders(
     purchases: DataFrame, packages: DataFrame, excluded_text: str = EXCLUDED_PACKAGE_TEXT
@@ -36,7 +40,7 @@ def buyer_summaries(orders: DataFrame) -> DataFrame:
     """Per phone: its latest order with group and rank, and its numbers of orders and of groups.
 
     An undated order counts as the latest. This is a single aggregation whose state is bounded by
-    the catalogue's product groups, so it serves streams as well.
+    the catalogue's product groups and outlasts changes to those, so it serves streams as well.
     """
     order = F.struct(*newest_first("order_date", "order_id"), "order_id", "product_group")
     return (
@@ -72,10 +76,44 @@ def purchase_status(
     With `count_groups`, the rank is replaced by the number of groups that the phone has bought.
     """
     listed = KeyFilter.of(phones, "phone")
-    orders = listed.filter_input(qualifying_orders(purchases, packages, excluded_text))
+    names = packages.select("product_group").dropna().distinct().take(MAX_NUMBERED_GROUPS + 1)
+    if len(names) > MAX_NUMBERED_GROUPS:
+        orders = qualifying_orders(purchases, packages, excluded_text)
+        buyers = buyer_summaries(listed.filter_input(orders))
+    else:
+        groups = F.lit([*sorted(row[0] for row in names), None]).cast("array<string>")
+        number = F.coalesce(F.array_position(groups, F.col("product_group")) - 1, F.lit(len(names)))
+        numbered = packages.withColumn("group_no", number.cast("int"))
+        orders = listed.filter_input(qualifying_orders(purchases, numbered, excluded_text))
+        buyers = _numbered_summaries(orders, len(names) + 1)
+        buyers = buyers.withColumn("product_group", F.get(groups, "group_no"))
     rank = F.col("product_groups" if count_groups else "product_rank").alias("product_rank")
-    buyers = buyer_summaries(orders).select("phone", "order_id", rank, "product_group")
-    return listed.filter_result(buyers)
+    return listed.filter_result(buyers.select("phone", "order_id", rank, "product_group"))
+
+
+def _numbered_summaries(orders: DataFrame, groups: int) -> DataFrame:
+    """`buyer_summaries` by a `group_no` in alphabetical order, in a plain hash aggregation.
+
+    The groups bought are bits, and the rank of one is the number of bits up to its own.
+    """
+    words = range(-(-groups // 64))
+    bought = [f"bit_or(if(group_no div 64 = {i}, shiftleft(1L, group_no), 0)) b{i}" for i in words]
+    later = [f"greatest({64 * i + 63} - group_no, 0)" for i in words]
+    up_to_own = [f"if({later[i]} < 64, bit_count(shiftleft(b{i}, {later[i]})), 0)" for i in words]
+    latest = ["max_by(group_no, recency) AS group_no", "max(recency) AS recency"]
+    return (
+        orders.where("phone IS NOT NULL")
+        .withColumn("recency", recency("order_date", "order_id"))
+        .groupBy("phone")
+        .agg(*map(F.expr, latest + bought))
+        .select(
+            "phone",
+            id_of_recency("recency").alias("order_id"),
+            "group_no",
+            F.expr(f"bigint({' + '.join(up_to_own)}) AS product_rank"),
+            F.expr(f"bigint({' + '.join(f'bit_count(b{i})' for i in words)}) AS product_groups"),
+        )
+    )
 
 
 def buyer_types_compared(orders: DataFrame) -> DataFrame:

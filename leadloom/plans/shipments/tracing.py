@@ -64,8 +64,8 @@ def campaign_extracts(
     """Cleaned `phone` and `current_order_date` of the attributed shipments of `campaigns`.
 
     The other columns of `campaigns` are carried along. Nothing of a chain is shown, so chains
-    are only counted and each row is repeated that often. If the campaigns' shipment ids fit a
-    broadcast, the deals and leads of all others are dropped where they are read.
+    are only counted and each row is repeated that often. The deals and leads of other shipments
+    are dropped where they are read, also if the campaigns' own are too many for a broadcast.
     """
     carried = [name for name in campaigns.columns if name != "campaign_id"]
     paid = materialize(
@@ -74,12 +74,9 @@ def campaign_extracts(
         .join(campaigns, "campaign_id")
     )
     shipped = deals.where("shipment_id IS NOT NULL").select("deal_id", "shipment_id")
-    wanted = KeyFilter(paid, "shipment_id")
-    if wanted.is_small:
-        shipped = materialize(wanted.filter_input(shipped))
-        leads = KeyFilter(shipped, "deal_id").filter_input(leads)
+    shipped, deal_ids = KeyFilter(paid, "shipment_id").follow(shipped, "deal_id")
     chains = (
-        shipped.join(leads.groupBy("deal_id").count(), "deal_id", "left")
+        shipped.join(deal_ids.filter_input(leads).groupBy("deal_id").count(), "deal_id", "left")
         .groupBy("shipment_id")
         .agg(F.expr("sum(coalesce(count, 1)) AS chains"))
     )

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import io
+import json
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -50,6 +51,37 @@ def failing_commit(path_part: str, after_commit: bool = False):
         yield
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, folder: Path):
+    """A list that, after the block, has the rows which each of its stages wrote to a shuffle.
+
+    They are taken from an event log that is written to the new `folder`.
+    """
+    folder.mkdir()
+    jvm, context, counts = spark._jvm, spark._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if event["Event"] == "SparkListenerStageCompleted":
+            metrics = {m["Name"]: m["Value"] for m in event["Stage Info"]["Accumulables"]}
+            counts.append(metrics.get("internal.metrics.shuffle.write.recordsWritten", 0))
+
+
 def at(text: str) -> datetime:
     """A time from its ISO form."""
     return datetime.fromisoformat(text)
