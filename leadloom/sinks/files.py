@@ -2,23 +2,27 @@
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_THREADS = 32
+
 
 def input_files(rows: DataFrame) -> Sequence[str]:
     """The URIs of the files behind `rows`, as an array that stays in the JVM."""
     return rows._jdf.inputFiles()
 
 
-def input_file_table(rows: DataFrame) -> DataFrame:
-    """`input_files` as a table with the column `uri`."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(input_files(rows))
-    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(table.toDF(), spark).toDF("uri")
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the paths, sizes and times of the files that `rows` were read from.
+
+    No column is read. The file index that Spark has made anyway supplies all three.
+    """
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = rows.select(facts).distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
 
 
 class Folder:
@@ -26,8 +30,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._new_path = spark, spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._new_path(self / "").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -36,9 +40,19 @@ class Folder:
         """The folder's path from the root of its file system."""
         return self._files.makeQualified(self._new_path(self.path)).toUri().getPath()
 
+    def storage(self) -> tuple[str, str]:
+        """The scheme of the file system, and its host or bucket if it has one."""
+        uri = self._files.getUri()
+        return uri.getScheme(), uri.getAuthority() or ""
+
+    def usage(self) -> tuple[int, int]:
+        """The number and the bytes of all files at or below this path."""
+        summary = self._files.getContentSummary(self._new_path(self.path))
+        return summary.getFileCount(), summary.getLength()
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
-        return self._files.getContentSummary(self._new_path(self.path)).getLength()
+        return self.usage()[1]
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -55,16 +69,27 @@ class Folder:
         """Whether the path is that of a single file."""
         return self._files.getFileStatus(self._new_path(self.path)).isFile()
 
-    def hidden_paths(self) -> Iterator[str]:
-        """The absolute paths that Spark's readers skip, as their names begin with `_` or `.`."""
-        if self.is_file() and self._new_path(self.path).getName().startswith(("_", ".")):
-            yield self.absolute_path()
-        level = self.path
-        while len(self._files.globStatus(self._new_path(f"{level}/*"))):
-            for pattern in ("[_.]*", "[^_.]*._COPYING_"):
-                for status in self._files.globStatus(self._new_path(f"{level}/{pattern}")):
-                    yield status.getPath().toUri().getPath()
-            level += "/[^_.]*"
+    def file_uris(self) -> list[str]:
+        """All files at or below this path, hidden ones too. Many folders are listed at once."""
+        java, hadoop = self._spark._jvm.java, self._spark._jvm.org.apache.hadoop
+        new_array = self._spark._sc._gateway.new_array
+        roots, anything = new_array(self._new_path, 1), hadoop.fs.GlobFilter("*")
+        roots[0] = self._new_path(self.path)
+        settings = hadoop.conf.Configuration(self._spark._jsc.hadoopConfiguration())
+        settings.setInt("mapreduce.input.fileinputformat.list-status.num-threads", _LISTING_THREADS)
+        lister = hadoop.mapred.LocatedFileStatusFetcher(settings, roots, True, anything, True)
+
+        def retyped(values, kind):
+            copy = new_array(kind, len(values))
+            java.lang.System.arraycopy(values, 0, copy, 0, len(values))
+            return copy
+
+        found = hadoop.util.Lists.newArrayList(lister.getFileStatuses()).toArray()
+        paths = hadoop.fs.FileUtil.stat2Paths(retyped(found, hadoop.fs.FileStatus))
+        paths = java.util.Arrays.asList(retyped(paths, java.lang.Object))
+        # One text crosses to Python far faster than as many objects as there are files.
+        joined = hadoop.util.StringUtils.join("\0\0", paths)
+        return joined.split("\0\0") if joined else []
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
