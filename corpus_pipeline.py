@@ -12,6 +12,8 @@ unless the second has emptied them. An empty table gives empty results.
 
 import argparse
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,7 @@ from leadloom.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, read_table
 from leadloom.llm.secrets import find_secrets, redacted
 from leadloom.llm.shingles import Similarity
 from leadloom.session import build_session
-from leadloom.sinks.exports import publish
-from leadloom.sinks.files import Folder
+from leadloom.sinks.publishing import publish_once
 from leadloom.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -76,16 +77,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     By default that is a new place in the shared folder. A stage's folder appears only once it is
     complete, and a stage whose folder exists is not run again.
     """
-    folder = Folder(spark, output or scratch_folder(spark, "corpus"))
+    folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not folder.has(name):
-            publish(spark, folder.path, name, stage(spark, docs, sf_dir).write.parquet)
-        log.info("%s is complete", folder / name)
-        docs = spark.read.parquet(folder / name)
+        written = publish_once(spark, folder, name, partial(_write, stage, docs, sf_dir))
+        log.info("%s is complete", written.path)
+        docs = spark.read.parquet(written.path)
     return docs
 
 
+def _write(stage: Callable, docs: DataFrame, sf_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet")

@@ -22,8 +22,3 @@ def snap_to_zero(value: Column, tolerance: float = 1e-9) -> Column:
 def decimal_text(value: Column | str, digits: int = 1) -> Column:
     """`value` with `digits` decimals and no grouping; exact ties go to the even digit."""
     return F.call_function("format_number", value, F.lit("0." + "0" * digits))
-
-
-def dash_unless_positive(value: str, text: Column) -> Column:
-    """`text` where the column `value` is above 0, and a dash elsewhere."""
-    return F.when(F.col(value) > 0, text).otherwise("-")

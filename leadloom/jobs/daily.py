@@ -1,13 +1,14 @@
 """The daily run: all six data products under one stamp, resumable after a stop."""
 
-import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from leadloom.jobs import inputs
-from leadloom.jobs.report import Report, report_tables
+from leadloom.jobs.report import Report, write_report_tables
 from leadloom.plans.funnel.milestones import stage_by_phone
 from leadloom.plans.leads.roster import family_roster
 from leadloom.plans.orders.status import purchase_status
@@ -15,22 +16,18 @@ from leadloom.plans.routing.routes import CLASS_COLUMNS, combine_standing, route
 from leadloom.plans.shipments.tracing import campaign_extract
 from leadloom.session import concurrently
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, ROUTING_RULES, RoutingRules
-from leadloom.sinks.exports import publish, run_stamp, write_table, write_tables
-from leadloom.sinks.files import Folder
+from leadloom.sinks.exports import Export, open_export, publish_tables, run_stamp, write_tables
 from leadloom.sources.tables import Sources
 
-log = logging.getLogger(__name__)
-
-_RECORD = "_complete.json"
+Tables = dict[str, Export]
 
 
 @dataclass(frozen=True)
 class DailyRun:
     """Writes each product to `<output>/<stamp>/<product>`.
 
-    A product is made in a draft folder, which gets the product's name only once it holds all
-    rows and a record of their number. Started again with the same run time, the run keeps those
-    products and makes the others anew.
+    Each product is published on its own. Started again with the same run time, the run keeps
+    those that are complete and makes the others anew.
     """
 
     sources: Sources
@@ -71,51 +68,50 @@ class DailyRun:
             tasks = [partial(self._complete, product, make) for product, make in makers.items()]
             yield dict(zip(makers, concurrently(self.sources.spark, *tasks)))
 
-    def _complete(self, product: str, make: Callable[[str], int]) -> int:
-        spark = self.sources.spark
-        folder = Folder(spark, f"{self.output}/{self.stamp}")
-
-        def make_and_record(draft: str) -> None:
-            Folder(spark, draft).write_json(_RECORD, {"row_count": make(draft)})
+    def _complete(self, product: str, make: Callable[[str], Tables]) -> int:
+        folder = f"{self.output}/{self.stamp}"
+        tables = publish_tables(self.sources.spark, folder, product, make, resume=True)
+        if make == self._report:
+            return Report(tables).row_count
+        return sum(table.row_count for table in tables.values())
 
-        if folder.has(f"{product}/{_RECORD}"):
-            log.info("Keeping %s, which is complete", product)
-        else:
-            publish(spark, folder.path, product, make_and_record)
-        return folder.read_json(f"{product}/{_RECORD}")["row_count"]
-
-    def _deal_stages(self, path: str) -> int:
+    def _deal_stages(self, path: str) -> Tables:
         data = self.sources
         tables = (data.deals, data.stage_history, data.stages, data.contact_points)
-        return write_table(stage_by_phone(*tables, self.rules.funnel), path)
+        return _write(stage_by_phone(*tables, self.rules.funnel), path)
 
-    def _purchase_status(self, path: str) -> int:
+    def _purchase_status(self, path: str) -> Tables:
         data, rules = self.sources, self.rules
         status = purchase_status(
             data.purchases, data.packages, rules.excluded_package_text, None, rules.count_groups
         )
-        return write_table(status, path)
+        return _write(status, path)
 
-    def _lead_roster(self, path: str) -> int:
+    def _lead_roster(self, path: str) -> Tables:
         data = self.sources
         roster = family_roster(data.leads, data.campaigns, data.contact_points, self.family)
-        return write_table(roster, path)
+        return _write(roster, path)
 
-    def _shipments(self, path: str) -> int:
+    def _shipments(self, path: str) -> Tables:
         data = self.sources
         tables = (data.shipments, data.campaigns, data.deals, data.leads)
         rows = campaign_extract(*tables, self.family, self.campaign_name)
-        return 0 if rows.isEmpty() else write_table(rows, path)
+        return {} if rows.isEmpty() else _write(rows, path)
 
-    def _routed_list(self, path: str) -> int:
+    def _routed_list(self, path: str) -> Tables:
         """Routes by the two products already written instead of reading the CRM again."""
+        spark = self.sources.spark
         stages, purchases = (
-            self.sources.spark.read.parquet(f"{self.output}/{self.stamp}/{product}")
+            open_export(spark, f"{self.output}/{self.stamp}/{product}").read(spark)
             for product in ("deal_stage_by_phone", "purchase_status_by_phone")
         )
         standing = combine_standing(stages, purchases)
         routed = route_by_standing(self.sources.audience, standing, self.rules)
-        return write_table(routed.drop(*CLASS_COLUMNS), path)
+        return _write(routed.drop(*CLASS_COLUMNS), path)
+
+    def _report(self, path: str) -> Tables:
+        return write_report_tables(self.sources.report_rows, path)
+
 
-    def _report(self, path: str) -> int:
-        return Report(write_tables(report_tables(self.sources.report_rows), path)).row_count
+def _write(rows: DataFrame, path: str) -> Tables:
+    return write_tables({"": rows}, path)

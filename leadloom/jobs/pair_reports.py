@@ -5,7 +5,7 @@ and reduced to its counts once, also if it serves many pairs.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.rates import snap_to_zero
-from leadloom.jobs.report import figure_tables
+from leadloom.jobs.report import write_figures
 from leadloom.operators.joins import lookup
 from leadloom.plans.conversion.counts import REPORT, SHEETS, campaign_week_counts, summed_counts
 from leadloom.plans.conversion.pages import printed_lines
 from leadloom.settings import LABEL_FRAGMENTS, SEGMENTS
-from leadloom.sinks.exports import publish, run_stamp, write_tables
+from leadloom.sinks.exports import Export, open_export, publish_tables, run_stamp, write_tables
 from leadloom.workbooks.pairs import pair_uploads
 from leadloom.workbooks.sheets import as_workbooks
 from leadloom.workbooks.uploads import Uploads, report_workbooks
@@ -39,7 +39,7 @@ class PairReports:
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Its column `report`, if it has one, is the pair's `assignments_path`."""
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        return open_export(self.spark, self.path, name).read(self.spark)
 
     def of_pair(self, assignments_path: str, name: str = "printed") -> DataFrame:
         """One pair's rows of a report table, in order."""
@@ -56,7 +56,7 @@ def write_pair_reports(
 ) -> PairReports:
     """Report on each usable pair in a table or folder of uploads, or on two `named_sheets`.
 
-    `<output>/pair_reports_<stamp>` gets the `figure_tables`, their `printed` lines, the `rejected`
+    `<output>/pair_reports_<stamp>` gets the reports' tables, their `printed` lines, the `rejected`
     files with their reasons, and a `summary`. That has a row for every sheet of hand-outs: its
     partner and status by `pair_uploads` and, if the pair is usable, the report's main findings.
     """
@@ -64,20 +64,24 @@ def write_pair_reports(
     uploads = Uploads(sheets)
     files = uploads.statuses.join(sheets.select("file_path", "uploaded_at"), "file_path")
     pairs = materialize(pair_uploads(files))
-    figures = figure_tables(materialize(_pair_counts(pairs, uploads)), fragments)
 
-    def write(folder: str) -> None:
-        written = write_tables({name: _by_report(rows) for name, rows in figures.items()}, folder)
-        tables = {name: export.read(spark) for name, export in written.items()}
+    def write(folder: str) -> dict[str, Export]:
+        def write_sorted(tables: Mapping[str, DataFrame]) -> dict[str, Export]:
+            return write_tables({name: _by_report(rows) for name, rows in tables.items()}, folder)
+
+        def written(name: str) -> DataFrame:
+            return figures[name].read(spark)
+
+        figures = write_figures(_pair_counts(pairs, uploads), write_sorted, fragments)
         derived = {
-            "printed": _by_report(printed_lines(tables, fragments)),
-            "summary": _summary(pairs, tables["overview"], tables["segments"], tables["findings"]),
+            "printed": _by_report(printed_lines(written, spark, fragments)),
+            "summary": _summary(pairs, *map(written, ["overview", "segments", "findings"])),
             "rejected": uploads.rejected(),
         }
-        write_tables(derived, folder)
+        return figures | write_tables(derived, folder)
 
     name = f"pair_reports_{run_stamp(run_time)}"
-    publish(spark, output, name, write)
+    publish_tables(spark, output, name, write)
     log.info("Wrote the reports to %s/%s", output, name)
     return PairReports(spark, f"{output}/{name}")
 

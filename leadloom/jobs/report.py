@@ -1,7 +1,7 @@
 """Building and writing the whole conversion report."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -9,12 +9,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.plans.conversion import display, segments, tables
+from leadloom.operators.skew import rows_per_task
+from leadloom.plans.conversion import pages, segments, tables
 from leadloom.plans.conversion.counts import SHEETS, campaign_week_counts
 from leadloom.plans.conversion.matrices import Matrices
 from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS
-from leadloom.sinks.exports import Export, export_tables
+from leadloom.sinks.exports import Export, publish_tables, run_stamp, write_tables
 from leadloom.sources.tables import require_columns
 from leadloom.workbooks.sheets import as_workbooks, read_workbook_folder
 from leadloom.workbooks.uploads import Uploads, report_workbooks
@@ -60,35 +61,60 @@ class Report:
         return reduce(DataFrame.union, sections)
 
 
-def report_tables(
-    report_rows: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS
-) -> dict[str, DataFrame]:
-    """Every table of the report, from a single pass over the rows."""
-    counts = materialize(campaign_week_counts(report_rows))
-    builders = figure_tables, display.table_texts, display.matrix_texts
-    figures, table_texts, matrix_texts = concurrently(
-        counts.sparkSession, *[partial(build, counts, fragments) for build in builders]
+def write_figures(
+    counts: DataFrame,
+    write: Callable[[Mapping[str, DataFrame]], dict[str, Export]],
+    fragments: Sequence[str] = LABEL_FRAGMENTS,
+) -> dict[str, Export]:
+    """Compute each unrounded table of the report, or reports, of `counts` once, and `write` it.
+
+    Counts that are found to fit a task make every table without any further shuffle.
+    """
+    spark, counts = counts.sparkSession, materialize(counts)
+    is_small = counts.count() <= rows_per_task(spark)
+    counts = counts.coalesce(1) if is_small else counts
+
+    def side_by_side(*steps: Callable[[], dict[str, Export]]) -> dict[str, Export]:
+        return reduce(dict.__or__, concurrently(spark, *steps))
+
+    def write_matrices() -> dict[str, Export]:
+        matrices = Matrices(counts, is_small)
+        return side_by_side(
+            lambda: write({"cells": matrices.cells()}),
+            lambda: write({"mix_matrix": matrices.mix()}),
+            lambda: write({"rate_matrix": matrices.rates()}),
+            lambda: write({"order_matrix": matrices.orders()}),
+        )
+
+    return side_by_side(
+        lambda: write({"overview": tables.overview(counts)}),
+        lambda: write({"weekly": tables.by_week(counts).orderBy("week")}),
+        lambda: write({"campaigns": tables.by_campaign(counts, fragments, is_small)}),
+        write_matrices,
+        lambda: write({"segments": segments.by_segment(counts)}),
+        lambda: write({"findings": segments.findings(counts)}),
     )
-    return figures | {"print_tables": table_texts, "print_matrices": matrix_texts}
-
-
-def figure_tables(
-    counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS
-) -> dict[str, DataFrame]:
-    """The unrounded tables of the report, or of the many reports, that `counts` are of."""
-    matrices = Matrices(counts)
-    builders = {
-        "overview": partial(tables.overview, counts),
-        "weekly": lambda: tables.by_week(counts).orderBy("week"),
-        "campaigns": partial(tables.by_campaign, counts, fragments),
-        "cells": partial(tables.by_campaign_and_week, counts),
-        "mix_matrix": matrices.mix,
-        "rate_matrix": matrices.rates,
-        "order_matrix": matrices.orders,
-        "segments": partial(segments.by_segment, counts),
-        "findings": partial(segments.findings, counts),
-    }
-    return dict(zip(builders, concurrently(counts.sparkSession, *builders.values())))
+
+
+def write_report_tables(
+    report_rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    fragments: Sequence[str] = LABEL_FRAGMENTS,
+) -> dict[str, Export]:
+    """Write the figures from one pass over the rows, and from those the `printed` lines in order.
+
+    In CSV every text of a line has a column of its own, so the report opens as one sheet.
+    """
+    spark = report_rows.sparkSession
+    write = partial(write_tables, folder=folder, file_format=file_format)
+    figures = write_figures(campaign_week_counts(report_rows), write, fragments)
+    lines = pages.printed_lines(lambda name: figures[name].read(spark), spark, fragments)
+    if file_format == "csv":
+        lines = pages.in_columns(lines, max(len(table.schema) for table in figures.values()))
+    if figures["campaigns"].row_count <= rows_per_task(spark):
+        lines = lines.coalesce(1)
+    return figures | write({"printed": lines.orderBy("section_no", "line_no")})
 
 
 def write_report(
@@ -104,7 +130,7 @@ def write_report(
     sheets become such a table through `combine_sheets`.
     """
     require_columns(report_rows, "report_rows", ["sheet", "happened_at", "campaign_name"])
-    return _write(report_tables(report_rows, fragments), output, run_time, file_format)
+    return _publish(report_rows, output, run_time, file_format, fragments)
 
 
 def named_sheets(spark: SparkSession, assignments: str, conversions: str) -> DataFrame:
@@ -125,14 +151,23 @@ def write_report_from_workbooks(
     """Write the report on a table or folder of uploads, with one more table of `rejected` files."""
     uploads = Uploads(report_workbooks(as_workbooks(spark, workbooks)))
     rows = uploads.report_rows().withColumnRenamed("kind", "sheet")
-    parts = report_tables(rows, fragments) | {"rejected": uploads.rejected()}
-    return _write(parts, output, run_time, file_format)
+    return _publish(rows, output, run_time, file_format, fragments, rejected=uploads.rejected())
 
 
-def _write(
-    parts: Mapping[str, DataFrame], output: str, run_time: datetime, file_format: str
+def _publish(
+    rows: DataFrame,
+    output: str,
+    run_time: datetime,
+    file_format: str,
+    fragments: Sequence[str],
+    **others: DataFrame,
 ) -> Report:
-    report = Report(export_tables(parts, output, "conversion_report", run_time, file_format))
+    def write(folder: str) -> dict[str, Export]:
+        written = write_report_tables(rows, folder, file_format, fragments)
+        return written | write_tables(others, folder, file_format) if others else written
+
+    name = f"conversion_report_{run_stamp(run_time)}"
+    report = Report(publish_tables(rows.sparkSession, output, name, write))
     for table in report.tables.values():
         log.info("Wrote %d rows to %s", table.row_count, table.path)
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadloom.jobs import inputs
 from leadloom.plans.shipments import tracing
-from leadloom.sinks.exports import Export, export_table, publish, run_stamp
+from leadloom.sinks.exports import Export, export_table, publish_tables, run_stamp, write_tables
 from leadloom.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -22,10 +22,7 @@ def export_campaign(
     run_time: datetime,
     file_format: str = "parquet",
 ) -> Export:
-    """Write one campaign's paid shipments to `<output>/Data_Campaign_<stamp>`, if it has any.
-
-    Where frozen history and today's input are two tables, give `sources` a `SplitTable`.
-    """
+    """Write one campaign's paid shipments to `<output>/Data_Campaign_<stamp>`, if it has any."""
     sources.check(inputs.SHIPMENT_EXTRACT)
     tables = (sources.shipments, sources.campaigns, sources.deals, sources.leads)
     rows = tracing.campaign_extract(*tables, family, campaign_name)
@@ -51,15 +48,17 @@ def export_all_campaigns(sources: Sources, output: str, run_time: datetime) -> D
         sources.shipments, named.select("campaign_id", "folder"), sources.deals, sources.leads
     )
 
-    def write(path: str) -> None:
+    def write(path: str) -> dict[str, Export]:
         rows.hint("rebalance", "folder").write.partitionBy("folder").parquet(f"{path}/extracts")
-        index.write.parquet(f"{path}/index")
+        row_count = sources.spark.read.schema(rows.schema).parquet(f"{path}/extracts").count()
+        extracts = Export(f"{path}/extracts", row_count, rows.schema)
+        return write_tables({"index": index}, path) | {"extracts": extracts}
 
     name = f"campaign_extracts_{run_stamp(run_time)}"
-    publish(sources.spark, output, name, write)
-    log.info("Wrote the campaigns' extracts to %s/%s", output, name)
+    extracts = publish_tables(sources.spark, output, name, write)["extracts"]
+    log.info("Wrote the campaigns' extracts to %s", extracts.path)
 
-    written = sources.spark.read.schema(rows.schema).parquet(f"{output}/{name}/extracts")
+    written = extracts.read(sources.spark)
     counts = written.groupBy("folder").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT phone) AS phones"),

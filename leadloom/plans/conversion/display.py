@@ -1,4 +1,4 @@
-"""The report as text that is ready to print. Only here are numbers rounded."""
+"""The labels and figures of the report as text. Only here are numbers rounded and names cut."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import week_label
-from leadloom.functions.rates import dash_unless_positive, decimal_text
+from leadloom.functions.rates import decimal_text
 from leadloom.functions.text import short_label
 from leadloom.plans.conversion import segments, tables
 from leadloom.plans.conversion.matrices import cells_with_shares
@@ -15,57 +15,72 @@ from leadloom.settings import LABEL_FRAGMENTS
 
 MATRIX_LABEL_WIDTH = 35
 TABLE_LABEL_WIDTH = 42
+MISSING = "-"
+
+# The figure in the cells of each matrix, and its type.
+MATRIX_VALUES = {
+    "mix": ("share_pct", "double"),
+    "rate": ("conversion_pct", "double"),
+    "orders": ("conversions", "bigint"),
+}
+
+
+def figure_text(value: Column, name: str, kind: str) -> Column:
+    """A count as digits, a correlation with three decimals, any other figure with one."""
+    digits = 3 if name == "correlation" else 1
+    text = decimal_text(value, digits) if kind == "double" else value.cast("string")
+    return F.coalesce(text, F.lit(MISSING))
+
+
+def figure_texts(table: DataFrame) -> dict[str, Column]:
+    """The `figure_text` of each column of `table` that holds figures."""
+    figures = [(name, kind) for name, kind in table.dtypes if kind in ("bigint", "double")]
+    return {name: figure_text(F.col(name), name, kind) for name, kind in figures}
+
+
+def cell_text(matrix: str, value: Column) -> Column:
+    """A cell of a matrix, in which whatever is not above 0 counts as missing."""
+    return figure_text(F.when(value > 0, value), *MATRIX_VALUES[matrix])
+
+
+def matrix_label(fragments: Sequence[str]) -> Column:
+    """What stands before a campaign's row in a matrix."""
+    return F.substring(short_label("campaign_name", fragments), 1, MATRIX_LABEL_WIDTH)
+
+
+def row_label(table: str) -> Column:
+    """What stands before a row of one of the other tables."""
+    if table == "overview":
+        label = F.concat(week_label("first_week"), F.lit(" - "), week_label("last_week"))
+    elif table == "campaigns":
+        label = F.substring("short_name", 1, TABLE_LABEL_WIDTH)
+    else:
+        label = F.col({"weekly": "week_label", "segments": "segment", "findings": "verdict"}[table])
+    return F.coalesce(label, F.lit(MISSING))
 
 
 def matrix_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
     """The labels and the text of each cell of the `mix`, `rate` and `orders` matrices."""
-    label = F.substring(short_label("campaign_name", fragments), 1, MATRIX_LABEL_WIDTH)
-    texts = cells_with_shares(counts).select(
-        "campaign_name",
-        "week",
-        label.alias("row_label"),
-        week_label("week").alias("week_label"),
-        dash_unless_positive("share_pct", decimal_text("share_pct")).alias("mix"),
-        dash_unless_positive("conversion_pct", decimal_text("conversion_pct")).alias("rate"),
-        dash_unless_positive("conversions", F.col("conversions").cast("string")).alias("orders"),
-    )
-    place = ["campaign_name", "week", "row_label", "week_label"]
-    cells = texts.unpivot(place, ["mix", "rate", "orders"], "matrix", "cell_text")
-    return cells.select("matrix", *place, "cell_text")
+    labels = {"row_label": matrix_label(fragments), "week_label": week_label("week")}
+    texts = {name: cell_text(name, F.col(value)) for name, (value, _) in MATRIX_VALUES.items()}
+    place, cells = ["campaign_name", "week", *labels], cells_with_shares(counts)
+    long = cells.withColumns(labels | texts).unpivot(place, list(texts), "matrix", "cell_text")
+    return long.select("matrix", *place, "cell_text")
 
 
 def table_texts(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
     """The text of each figure in the report's other tables, by `report_table` and `row_key`."""
-    label = F.substring("short_name", 1, TABLE_LABEL_WIDTH)
     parts = [
-        _figures("overview", tables.overview(counts), F.lit("all"), period_label()),
-        _figures("weekly", tables.by_week(counts), F.col("week"), F.col("week_label")),
-        _figures("campaigns", tables.by_campaign(counts, fragments), F.col("campaign_name"), label),
-        _figures("segments", segments.by_segment(counts), F.col("segment"), F.col("segment")),
-        _figures("findings", segments.findings(counts), F.lit("all"), F.col("verdict")),
+        _figures("overview", tables.overview(counts), F.lit("all")),
+        _figures("weekly", tables.by_week(counts), F.col("week")),
+        _figures("campaigns", tables.by_campaign(counts, fragments), F.col("campaign_name")),
+        _figures("segments", segments.by_segment(counts), F.col("segment")),
+        _figures("findings", segments.findings(counts), F.lit("all")),
     ]
     return reduce(DataFrame.union, parts)
 
 
-def period_label() -> Column:
-    """The first and the last week of an overview."""
-    return F.concat(week_label("first_week"), F.lit(" - "), week_label("last_week"))
-
-
-def figure_texts(table: DataFrame) -> dict[str, Column]:
-    """By column: counts as digits, a correlation with three decimals, other figures with one."""
-    return {
-        column: decimal_text(column, 3 if column == "correlation" else 1)
-        if kind == "double"
-        else F.col(column).cast("string")
-        for column, kind in table.dtypes
-        if kind in ("bigint", "double")
-    }
-
-
-def _figures(name: str, table: DataFrame, key: Column, label: Column) -> DataFrame:
-    """One row per figure of `table`, with null as `-`."""
+def _figures(name: str, table: DataFrame, key: Column) -> DataFrame:
     texts = figure_texts(table)
-    row = {"report_table": F.lit(name), "row_key": key.cast("string"), "row_label": label}
-    cells = table.withColumns(texts | row).unpivot(list(row), list(texts), "figure", "cell_text")
-    return cells.fillna("-")
+    row = {"report_table": F.lit(name), "row_key": key.cast("string"), "row_label": row_label(name)}
+    return table.withColumns(texts | row).unpivot(list(row), list(texts), "figure", "cell_text")

@@ -1,10 +1,12 @@
 """The report's campaign by week matrices. They are computed as cells and pivoted last."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadloom.functions.rates import percent
-from leadloom.plans.conversion.counts import report_key
+from leadloom.plans.conversion.counts import SHEETS, report_key
 from leadloom.plans.conversion.tables import by_campaign_and_week, ranked_campaigns
 from leadloom.workspace import materialize
 
@@ -35,8 +37,8 @@ class Matrices:
     `weeks`, and the values of those weeks.
     """
 
-    def __init__(self, counts: DataFrame):
-        self._key = report_key(counts)
+    def __init__(self, counts: DataFrame, is_small: bool = False):
+        self._key, self._is_small = report_key(counts), is_small
         self._columns = [] if self._key else _week_columns(counts)
         cell = "struct(week, assignments, conversions, share_pct, conversion_pct)"
         self._campaigns = materialize(
@@ -50,6 +52,11 @@ class Matrices:
             )
         )
 
+    def cells(self) -> DataFrame:
+        """The rows of `by_campaign_and_week`, without computing them again."""
+        cells = self._campaigns.select(*self._key, "campaign_name", F.inline("cells"))
+        return cells.select(*self._key, "campaign_name", "week", *SHEETS, "conversion_pct")
+
     def assignments(self) -> DataFrame:
         """Hand-outs, in the row order of `mix`."""
         return self._pivot("assignments", F.round("mean_share_pct", 6))
@@ -71,7 +78,7 @@ class Matrices:
             weeks = ["cells.week AS weeks", f"cells.{value} AS {value}"]
         else:
             weeks = [f"cells[{i}].{value} AS {name}" for i, name in enumerate(self._columns)]
-        ranked = ranked_campaigns(self._campaigns, score)
+        ranked = ranked_campaigns(self._campaigns, score, self._is_small)
         return ranked.selectExpr(*self._key, "position", "campaign_name", *weeks, *last)
 
 
@@ -80,6 +87,19 @@ def _week_columns(counts: DataFrame) -> list[str]:
     return sorted(WEEK_PREFIX + row.week.isoformat().replace("-", "") for row in weeks)
 
 
+def with_week_arrays(matrix: DataFrame, value: str, value_type: str) -> DataFrame:
+    """A matrix of one report in the form that those of many have, with `weeks` and `value`."""
+    if report_key(matrix):
+        return matrix
+    weeks = [name for name in matrix.columns if name.startswith(WEEK_PREFIX)]
+    days = [f"DATE '{date.fromisoformat(name.removeprefix(WEEK_PREFIX))}'" for name in weeks]
+    return matrix.selectExpr(
+        *[name for name in matrix.columns if name not in weeks],
+        f"CAST(array({', '.join(days)}) AS array<date>) AS weeks",
+        f"CAST(array({', '.join(weeks)}) AS array<{value_type}>) AS {value}",
+    )
+
+
 def matrix_cells(matrix: DataFrame, value: str, value_type: str) -> DataFrame:
     """A matrix as one row per cell: its other columns, `week_column` and `value`."""
     weeks = [name for name in matrix.columns if name.startswith(WEEK_PREFIX)]

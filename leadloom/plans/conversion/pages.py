@@ -1,85 +1,76 @@
-"""The tables of many reports as numbered lines of text, in the order in which they are printed."""
+"""The tables of one or many reports as numbered lines, in the order in which they are printed."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import week_label
-from leadloom.functions.rates import decimal_text
-from leadloom.functions.text import short_label
 from leadloom.plans.conversion import display
-from leadloom.plans.conversion.counts import REPORT
+from leadloom.plans.conversion.counts import report_key
+from leadloom.plans.conversion.matrices import with_week_arrays
+from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS, SEGMENTS
 
+_MATRICES = {"mix_matrix": "mix", "rate_matrix": "rate", "order_matrix": "orders"}
+SECTIONS = ("overview", "weekly", "campaigns", *_MATRICES, "segments", "findings")
+
 
 def printed_lines(
-    tables: Mapping[str, DataFrame], fragments: Sequence[str] = LABEL_FRAGMENTS
+    table_of: Callable[[str], DataFrame],
+    spark: SparkSession,
+    fragments: Sequence[str] = LABEL_FRAGMENTS,
 ) -> DataFrame:
-    """`(report, section_no, section, line_no, label, texts)` for every row of the `tables`.
+    """`(section_no, section, line_no, label, texts)` for every row of the tables of `SECTIONS`.
 
-    Line 0 of a section has its headings, and a table without rows has no lines. A missing figure
-    or label is a dash, and so is a matrix cell that is not above 0.
+    Line 0 of a section has its headings, and a table without rows has no lines. The lines of many
+    reports begin with their `report`.
     """
-    name = F.substring("short_name", 1, display.TABLE_LABEL_WIDTH)
-    short_name = F.substring(short_label("campaign_name", fragments), 1, display.MATRIX_LABEL_WIDTH)
-    week_no = F.row_number().over(Window.partitionBy(REPORT).orderBy("week"))
-    segment_no = F.array_position(F.lit(list(SEGMENTS)), F.col("segment"))
-    sections = {
-        "overview": _figure_lines(tables["overview"], F.lit(1), display.period_label()),
-        "weekly": _figure_lines(tables["weekly"], week_no, F.col("week_label")),
-        "campaigns": _figure_lines(tables["campaigns"], F.col("position"), name),
-        "mix_matrix": _matrix_lines(tables["mix_matrix"], short_name, "share_pct"),
-        "rate_matrix": _matrix_lines(tables["rate_matrix"], short_name, "conversion_pct"),
-        "order_matrix": _matrix_lines(tables["order_matrix"], short_name, "conversions", _digits),
-        "segments": _figure_lines(tables["segments"], segment_no, F.col("segment")),
-        "findings": _figure_lines(tables["findings"], F.lit(1), F.col("verdict")),
-    }
-    numbered = [
-        lines.withColumns({"section_no": F.lit(number), "section": F.lit(section)})
-        for number, (section, lines) in enumerate(sections.items(), 1)
-    ]
-    with_headings = "explode(if(position = 1, array(0L, 1L), array(position)))"
-    return (
-        reduce(DataFrame.union, numbered)
-        .withColumn("line_no", F.expr(with_headings))
-        .selectExpr(
-            REPORT,
-            "section_no",
-            "section",
-            "line_no",
-            "if(line_no = 0, section, coalesce(label, '-')) AS label",
-            "if(line_no = 0, headings, transform(texts, text -> coalesce(text, '-'))) AS texts",
-        )
-    )
 
+    def lines_of(section: str) -> DataFrame:
+        return _section_lines(section, table_of(section), fragments)
 
-def _figure_lines(table: DataFrame, position: Column, label: Column) -> DataFrame:
-    return _lines(table, position, label, F.array(), F.array())
+    return reduce(DataFrame.union, concurrently(spark, *[partial(lines_of, s) for s in SECTIONS]))
 
 
-def _matrix_lines(
-    matrix: DataFrame, label: Column, value: str, text: Callable[[Column], Column] = decimal_text
-) -> DataFrame:
-    headings = F.transform("weeks", lambda week: week_label(week))
-    texts = F.transform(value, lambda cell: F.when(cell > 0, text(cell)))
-    return _lines(matrix, F.col("position"), label, headings, texts)
+def in_columns(lines: DataFrame, width: int) -> DataFrame:
+    """Printed lines with the columns `text_1` to `text_<width>` in place of the array `texts`."""
+    texts = [f"get(texts, {place}) AS text_{place + 1}" for place in range(width)]
+    return lines.selectExpr("* EXCEPT (texts)", *texts)
 
 
-def _lines(
-    table: DataFrame, position: Column, label: Column, headings: Column, texts: Column
-) -> DataFrame:
-    """A line per row: the given `texts` under their `headings`, and then the row's figures."""
-    figures = display.figure_texts(table.drop("position"))
-    return table.select(
-        REPORT,
-        position.cast("long").alias("position"),
+def _section_lines(section: str, table: DataFrame, fragments: Sequence[str]) -> DataFrame:
+    headings, texts = [], []
+    if matrix := _MATRICES.get(section):
+        value, kind = display.MATRIX_VALUES[matrix]
+        table, label = with_week_arrays(table, value, kind), display.matrix_label(fragments)
+        headings = [F.transform("weeks", lambda week: week_label(week))]
+        texts = [F.transform(value, lambda cell: display.cell_text(matrix, cell))]
+    else:
+        label = display.row_label(section)
+    key, figures = report_key(table), display.figure_texts(table)
+    figures.pop("position", None)
+    rows = table.select(
+        *key,
+        _position(section, key).cast("long").alias("position"),
         label.alias("label"),
-        F.concat(headings, F.lit(list(figures))).alias("headings"),
-        F.concat(texts, F.array(*figures.values())).alias("texts"),
+        F.concat(*headings, F.lit(list(figures))).alias("headings"),
+        F.concat(*texts, F.array(*figures.values())).alias("texts"),
+    )
+    line = "struct(position AS line_no, label, texts)"
+    heading = f"struct(0L AS line_no, '{section}' AS label, headings AS texts)"
+    return rows.selectExpr(
+        *key,
+        f"{SECTIONS.index(section) + 1} AS section_no",
+        f"'{section}' AS section",
+        f"inline(if(position = 1, array({heading}, {line}), array({line})))",
     )
 
 
-def _digits(count: Column) -> Column:
-    return count.cast("string")
+def _position(section: str, key: list[str]) -> Column:
+    if section == "weekly":
+        return F.row_number().over(Window.partitionBy(*key).orderBy("week"))
+    if section == "segments":
+        return F.array_position(F.lit(list(SEGMENTS)), F.col("segment"))
+    return F.lit(1) if section in ("overview", "findings") else F.col("position")

@@ -7,7 +7,7 @@ from another.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import week_label
@@ -62,15 +62,23 @@ def with_rate_and_shares(rows: DataFrame, counts: DataFrame) -> DataFrame:
     return with_report_totals(rows, counts, **totals).select(*rows.columns, closing_rate(), *shares)
 
 
-def ranked_campaigns(campaigns: DataFrame, score: Column) -> DataFrame:
-    """Add each campaign's `position` in its report, from the highest `score` and then by name."""
-    order = [-score, "campaign_name"]
-    return along_key(campaigns, report_key(campaigns), order, position=row_number())
+def ranked_campaigns(campaigns: DataFrame, score: Column, is_small: bool = False) -> DataFrame:
+    """Add each campaign's `position` in its report, from the highest `score` and then by name.
 
+    `is_small` says that they are known to fit one task, which spares looking for huge reports.
+    """
+    key, order = report_key(campaigns), [-score, "campaign_name"]
+    if not is_small:
+        return along_key(campaigns, key, order, position=row_number())
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return campaigns.withColumn("position", position.cast("long"))
 
-def by_campaign(counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS) -> DataFrame:
+
+def by_campaign(
+    counts: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS, is_small: bool = False
+) -> DataFrame:
     """Counts, closing rate and shares of each campaign, numbered from the most hand-outs."""
-    campaigns = ranked_campaigns(campaign_totals(counts), F.col("assignments"))
+    campaigns = ranked_campaigns(campaign_totals(counts), F.col("assignments"), is_small)
     return with_rate_and_shares(campaigns, counts).select(
         *report_key(counts),
         "campaign_name",

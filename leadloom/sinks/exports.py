@@ -1,11 +1,9 @@
 """Stamped exports for people and for other systems."""
 
-import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +11,7 @@ from pyspark.sql.types import StructType
 
 from leadloom.functions.text import clean_text_columns
 from leadloom.session import concurrently
-from leadloom.sinks.files import Folder
-
-T = TypeVar("T")
+from leadloom.sinks.publishing import Published, open_published, publish, publish_once
 
 # The rows of a spreadsheet below its header, so that every CSV file opens whole.
 SHEET_ROWS = 1_048_575
@@ -80,10 +76,10 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> int
 def write_tables(
     tables: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
 ) -> dict[str, Export]:
-    """Write each table to `<folder>/<its name>`, all at the same time."""
+    """Write each table to `<folder>/<its name>`, all at the same time. One table may go unnamed."""
 
     def write(name: str) -> Export:
-        rows, path = tables[name], f"{folder}/{name}"
+        rows, path = tables[name], f"{folder}/{name}".rstrip("/")
         return Export(path, write_table(rows, path, file_format), rows.schema, file_format)
 
     spark = next(iter(tables.values())).sparkSession
@@ -103,29 +99,46 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
-def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], T]) -> T:
-    """Have `write` fill a draft folder, then rename that to `<folder>/<name>`.
+def publish_tables(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    write: Callable[[str], Mapping[str, Export]],
+    resume: bool = False,
+) -> dict[str, Export]:
+    """Publish the tables that `write` puts into a folder as `<folder>/<name>`.
 
-    A folder of that name is therefore always complete, and an existing one is never changed.
+    The manifest gets the format, columns and row count of each. With `resume`, an export that is
+    complete already is kept rather than refused.
     """
-    parent = Folder(spark, folder)
-    if parent.has(name):
-        raise FileExistsError(f"{parent / name} exists already; use another run time.")
-    draft = f"_drafts/{uuid.uuid4().hex}"
-    result = write(parent / draft)
-    parent.rename(draft, name)
-    return result
+
+    def write_and_describe(path: str) -> dict[str, dict]:
+        return {
+            table: {"format": e.file_format, "rows": e.row_count, "columns": e.schema.jsonValue()}
+            for table, e in write(path).items()
+        }
+
+    return _tables((publish_once if resume else publish)(spark, folder, name, write_and_describe))
+
+
+def open_exports(spark: SparkSession, path: str) -> dict[str, Export]:
+    """The tables of the export `path` by name. It must be complete."""
+    return _tables(open_published(spark, path))
+
+
+def open_export(spark: SparkSession, path: str, table: str = "") -> Export:
+    """One table of the complete export `path`; a single one has no name."""
+    tables = open_exports(spark, path)
+    if table not in tables:
+        raise FileNotFoundError(f"{path} has no table '{table}', but {sorted(tables)}.")
+    return tables[table]
 
 
 def export_table(
     rows: DataFrame, folder: str, name: str, run_time: datetime, file_format: str = "parquet"
 ) -> Export:
     """Publish `rows` as `<folder>/<name>_<stamp>`."""
-    stamped = f"{name}_{run_stamp(run_time)}"
-    count = publish(
-        rows.sparkSession, folder, stamped, lambda path: write_table(rows, path, file_format)
-    )
-    return Export(f"{folder}/{stamped}", count, rows.schema, file_format)
+    return export_tables({"": rows}, folder, name, run_time, file_format)[""]
 
 
 def export_tables(
@@ -136,7 +149,18 @@ def export_tables(
     file_format: str = "parquet",
 ) -> dict[str, Export]:
     """Publish `tables` together, each in a subfolder of `<folder>/<name>_<stamp>`."""
-    stamped = f"{name}_{run_stamp(run_time)}"
     spark = next(iter(tables.values())).sparkSession
-    drafts = publish(spark, folder, stamped, lambda path: write_tables(tables, path, file_format))
-    return {key: replace(draft, path=f"{folder}/{stamped}/{key}") for key, draft in drafts.items()}
+    write = partial(write_tables, tables, file_format=file_format)
+    return publish_tables(spark, folder, f"{name}_{run_stamp(run_time)}", write)
+
+
+def _tables(published: Published) -> dict[str, Export]:
+    return {
+        table: Export(
+            f"{published.path}/{table}".rstrip("/"),
+            entry["rows"],
+            StructType.fromJson(entry["columns"]),
+            entry["format"],
+        )
+        for table, entry in (published.contents or {}).items()
+    }

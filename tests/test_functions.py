@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from leadloom.functions import dates, phones, rates, rules, text
+from leadloom.plans.conversion.display import cell_text
 from leadloom.settings import LABEL_FRAGMENTS
 from tests.support import at
 
@@ -95,7 +96,7 @@ def test_only_real_dates_in_the_two_formats_are_parsed(spark):
 
 
 def test_decimals_are_printed_from_the_exact_binary_value(spark):
-    shown = rates.dash_unless_positive("x", rates.decimal_text("x"))
+    shown = cell_text("rate", F.col("x"))
     expected = {6.25: "6.2", 0.35: "0.3", 0.05: "0.1", 0.04: "0.0", 1234.0: "1234.0"}
     check(spark, shown, expected | {0.0: "-", None: "-"}, "double")
 

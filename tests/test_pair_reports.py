@@ -138,7 +138,7 @@ def test_each_pair_gets_what_its_two_files_alone_would(spark, data_root, tmp_pat
     largest = max(good, key=lambda pair: len(rows[pair[0]]))
     two_files = workbooks.where(workbooks.file_path.isin(*largest))
     alone = report.write_report_from_workbooks(spark, two_files, str(tmp_path), RUN_TIME).tables
-    for name in ("overview", "weekly", "campaigns", "cells", "segments", "findings"):
+    for name in ("overview", "weekly", "campaigns", "cells", "segments", "findings", "printed"):
         assert_rows(reports.of_pair(largest[0], name), rows_of(alone[name].read(spark)))
     for name in ("mix_matrix", "rate_matrix", "order_matrix"):
         matrix = rows_of(reports.of_pair(largest[0], name).drop("weeks"))

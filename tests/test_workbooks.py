@@ -324,5 +324,6 @@ def test_two_workbooks_make_a_report_wherever_they_lie(spark, tmp_path):
     )
     pair = report.named_sheets(spark, f"{folder}/l5.xlsx", f"{folder}/l8.ods")
     written = report.write_report_from_workbooks(spark, pair, str(tmp_path), RUN_TIME)
-    texts = written.tables["print_matrices"].read(spark).select("matrix", "cell_text")
-    assert_rows(texts, [("mix", "100.0"), ("rate", "50.0"), ("orders", "1")])
+    lines = written.tables["printed"].read(spark).where("section LIKE '%matrix' AND line_no = 1")
+    texts = [("mix_matrix", "100.0"), ("rate_matrix", "50.0"), ("order_matrix", "1")]
+    assert_rows(lines.selectExpr("section", "texts[0]"), texts)
