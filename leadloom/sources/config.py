@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from leadloom.sources.locations import (
     DatabaseTable,
+    ExportedTable,
     Location,
     ParquetTable,
     Renamed,
@@ -41,6 +42,8 @@ def _location(entry: Mapping | list, databases: Mapping[str, Mapping[str, str]])
         slicing = {key: entry[key] for key in ("slices", "bounds") if key in entry}
         options = databases[entry["database"]]
         location = DatabaseTable(options, entry["table"], entry["id_column"], **slicing)
+    elif "export" in entry:
+        location = ExportedTable(entry["export"], entry.get("table", ""))
     else:
         location = ParquetTable(entry["path"])
     if "rename" in entry:

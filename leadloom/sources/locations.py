@@ -1,15 +1,18 @@
 """The places that a table can be read from, and ways to put one together from several."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.joins import lookup
+from leadloom.session import concurrently
+from leadloom.sinks.exports import open_export
+from leadloom.sources.slicing import even_slices
 
 _JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -26,6 +29,10 @@ class Location(ABC):
     def scan(self, spark: SparkSession) -> DataFrame:
         """The table with the columns and types that are really stored."""
 
+    def columns(self, spark: SparkSession) -> list[str]:
+        """The names of the stored columns, found without reading or measuring any rows."""
+        return self.scan(spark).columns
+
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The table with exactly the columns and types of `schema`; absent columns are null."""
         rows = self.scan(spark)
@@ -51,9 +58,27 @@ class ParquetTable(Location):
         return spark.read.schema(schema).parquet(self.path)
 
 
+@dataclass(frozen=True)
+class ExportedTable(Location):
+    """What an earlier job exported, or one `table` of that. An incomplete export is refused."""
+
+    path: str
+    table: str = ""
+
+    @property
+    def is_files(self) -> bool:
+        return True
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return open_export(spark, self.path, self.table).read(spark)
+
+
 @dataclass(frozen=True)
 class DatabaseTable(Location):
-    """A database table, read over JDBC in `slices` ranges of its integer `id_column` at once.
+    """A database table, read over JDBC in up to `slices` parts of equally many rows at once.
+
+    They are cut at quantiles of the integer `id_column`. If that is often repeated or null, name
+    further integer columns with it, by which the rows of one value are cut.
 
     `options` are Spark's JDBC options, such as `url`, `user` and `password`. They come from the
     caller and are never printed. Filters and column choices are pushed into the database.
@@ -61,27 +86,27 @@ class DatabaseTable(Location):
 
     options: Mapping[str, str] = field(repr=False)
     table: str
-    id_column: str
+    id_column: str | Sequence[str]
     slices: int = 8
-    # Where the ids are expected to lie; by default the database is asked. The outer slices are
-    # open-ended and the first takes null ids, so bounds decide only how even the slices are.
+    # Where the ids lie, if they are known to be spread evenly there. The database is then spared
+    # the measuring. The outer slices are open-ended, so wrong bounds lose no row.
     bounds: tuple[int, int] | None = None
 
+    def columns(self, spark: SparkSession) -> list[str]:
+        return [name.lower() for name in self._reader(spark).load(dbtable=self.table).columns]
+
     def scan(self, spark: SparkSession) -> DataFrame:
-        lower, upper = self.bounds or self._id_range(spark)
-        rows = self._reader(spark).load(
-            dbtable=self.table,
-            partitionColumn=self.id_column,
-            lowerBound=str(lower),
-            upperBound=str(upper),
-            numPartitions=str(self.slices),
-        )
+        ids = [self.id_column] if isinstance(self.id_column, str) else list(self.id_column)
+        read = partial(self._reader(spark).jdbc, self.options["url"], self.table)
+        if self.bounds:
+            rows = read(ids[0], *self.bounds, self.slices)
+        else:
+            ask = partial(self._answers, spark)
+            rows = read(predicates=even_slices(ask, self.table, ids, self.slices))
         return rows.toDF(*[name.lower() for name in rows.columns])
 
-    def _id_range(self, spark: SparkSession) -> tuple[int, int]:
-        query = f"SELECT MIN({self.id_column}) AS lo, MAX({self.id_column}) AS hi FROM {self.table}"
-        lower, upper = self._reader(spark).load(query=query).first()
-        return int(lower or 0), int(upper or 0)
+    def _answers(self, spark: SparkSession, queries: Sequence[str]) -> list[list[tuple]]:
+        return concurrently(spark, *[self._reader(spark).load(query=q).collect for q in queries])
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**{**_JDBC_DEFAULTS, **self.options})
@@ -89,17 +114,21 @@ class DatabaseTable(Location):
 
 @dataclass(frozen=True)
 class Renamed(Location):
-    """A table whose columns are stored under other names; `columns` maps those to ours."""
+    """A table whose columns are stored under other names; `names` maps those to ours."""
 
     stored: Location
-    columns: Mapping[str, str]
+    names: Mapping[str, str]
 
     @property
     def is_files(self) -> bool:
         return self.stored.is_files
 
+    def columns(self, spark: SparkSession) -> list[str]:
+        names = {stored.lower(): ours for stored, ours in self.names.items()}
+        return [names.get(name.lower(), name) for name in self.stored.columns(spark)]
+
     def scan(self, spark: SparkSession) -> DataFrame:
-        return self.stored.scan(spark).withColumnsRenamed(dict(self.columns))
+        return self.stored.scan(spark).withColumnsRenamed(dict(self.names))
 
 
 @dataclass(frozen=True)
@@ -114,10 +143,18 @@ class WithSideTable(Location):
     side: Location
     key: str
 
+    def columns(self, spark: SparkSession) -> list[str]:
+        both = [*self.main.columns(spark), *self.side.columns(spark)]
+        return list(dict.fromkeys(name.lower() for name in both))
+
     def scan(self, spark: SparkSession) -> DataFrame:
         main = self.main.scan(spark)
         others = [name for name in main.columns if name.lower() != self.key.lower()]
-        return lookup(main, self.side.scan(spark).drop(*others), self.key)
+        side = self.side.scan(spark).drop(*others)
+        if self.main.is_files:
+            return lookup(main, side, self.key)
+        # A sample would read the whole table again, so hot keys are left to adaptive execution.
+        return main.join(side, self.key, "left")
 
 
 class SplitTable(Location):
@@ -130,10 +167,13 @@ class SplitTable(Location):
     def is_files(self) -> bool:
         return all(part.is_files for part in self.parts)
 
+    def columns(self, spark: SparkSession) -> list[str]:
+        names = [set(map(str.lower, part.columns(spark))) for part in self.parts]
+        return sorted(set.intersection(*names))
+
     def scan(self, spark: SparkSession) -> DataFrame:
-        parts = [part.scan(spark) for part in self.parts]
-        shared = set.intersection(*[{name.lower() for name in part.columns} for part in parts])
-        return reduce(DataFrame.union, [part.select(*sorted(shared)) for part in parts])
+        shared = self.columns(spark)
+        return reduce(DataFrame.union, [part.scan(spark).select(*shared) for part in self.parts])
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return reduce(DataFrame.union, [part.read(spark, schema) for part in self.parts])

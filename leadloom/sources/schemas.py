@@ -134,4 +134,10 @@ SCHEMAS = {
     "control_groups": _table(
         row_id=ID, drawn_at=TIME, campaign_name=TEXT, phone=TEXT, held_back=BooleanType()
     ),
+    "call_lists": _table(
+        row_id=ID, dealt_at=TIME, phone=TEXT, campaign_mapped=TEXT, decision=TEXT, agent_id=ID
+    ),
+    "call_log": _table(
+        call_id=ID, started_at=TIME, agent_id=ID, phone=TEXT, result=TEXT, talk_seconds=CODE
+    ),
 }

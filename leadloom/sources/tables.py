@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leadloom.operators.key_filter import max_broadcast_bytes
 from leadloom.session import concurrently
 from leadloom.sinks.files import Folder
+from leadloom.sources.layout import table_in_folder
 from leadloom.sources.locations import Location, ParquetTable
 from leadloom.sources.schemas import SCHEMAS
-from leadloom.workspace import scratch_folder
+from leadloom.workspace import materialize, scratch_folder
 
 # The tables that others look a few, very uneven keys up in. They are broadcast if their files
 # are small enough, and otherwise joined by a shuffle.
@@ -48,10 +49,10 @@ def _missing(present: Iterable[str], needed: Iterable[str]) -> list[str]:
 class Sources:
     """The input tables of a run, as attributes: `sources.deals`, `sources.leads` and so on.
 
-    A table is `<folder>/<name>.parquet` unless a keyword gives it another location or a
-    DataFrame. Jobs read some tables more than once. A table in a live database is therefore
-    copied to the shared folder on first use, which spares the database and gives the whole run
-    one state of the table.
+    A table is looked for in `folder` unless a keyword gives it another location or a DataFrame.
+    Jobs read some tables more than once. A table in a live database is therefore copied to the
+    shared folder on first use, which spares the database and gives the whole run one state of the
+    table. So is one that has side tables, which are thus joined only once.
     """
 
     stages: DataFrame
@@ -67,6 +68,8 @@ class Sources:
     report_rows: DataFrame
     workbooks: DataFrame
     control_groups: DataFrame
+    call_lists: DataFrame
+    call_log: DataFrame
 
     def __init__(
         self, spark: SparkSession, folder: str | None = None, **tables: Location | DataFrame
@@ -93,13 +96,20 @@ class Sources:
         table = self.locate(name)
         return table if isinstance(table, DataFrame) else table.read(self.spark, SCHEMAS[name])
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with all the columns that it has, also those that no job needs."""
+        table = self.locate(name)
+        if isinstance(table, DataFrame):
+            return table
+        return table.scan(self.spark) if table.is_files else materialize(table.scan(self.spark))
+
     def locate(self, name: str) -> Location | DataFrame:
         """Where the table `name` comes from."""
         if name in self._tables:
             return self._tables[name]
         if self._folder is None:
             raise UnknownSourceError(f"No source is given for the table {name}.")
-        return ParquetTable(f"{self._folder}/{name}.parquet")
+        return table_in_folder(self.spark, self._folder, name)
 
     def replace(self, **tables: Location | DataFrame) -> "Sources":
         """These sources with some tables exchanged."""
@@ -140,4 +150,4 @@ class Sources:
 
     def _columns(self, name: str) -> list[str]:
         table = self.locate(name)
-        return (table if isinstance(table, DataFrame) else table.scan(self.spark)).columns
+        return table.columns if isinstance(table, DataFrame) else table.columns(self.spark)

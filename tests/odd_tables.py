@@ -36,7 +36,8 @@ CAMPAIGN_NAMES = [
     "",
 ]
 NAMES = ["Đỗ Văn An", "DO  VAN AN\x08", "Dỗ Văn An ", "Lê Hà", "", "\t"]
-REASONS = ["No answer", " no ANSWER\x0b", 'say "no", \\ later\r\nbye', "\x01", "Đắt", *"abcde"]
+REASONS = ["No answer", " no ANSWER\x0b", 'say "no", \\ later\r\nbye', "\x01", "Đắt", *"abcd"]
+REASONS += ["Asked us not to call"]
 GROUPS = ["Edu", "Babi", "Tutor", " tutor ", "Tutor for BABI\x1f", "Math", "Đọc", None]
 STAGES = [
     ("DEAL_STAGE_11", 11, "C11:NEW", "New", 10),
@@ -253,4 +254,25 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             }
             for i in range(150)
         ],
+        "call_lists": [
+            {
+                "row_id": i,
+                "dealt_at": time(),
+                "phone": phone(),
+                "campaign_mapped": pick(CAMPAIGN_NAMES, CAMPAIGN_NAMES[2]),
+                "decision": pick(["call", "call", "call", "Call", "repeat"]),
+                "agent_id": pick(range(4)),
+            }
+            for i in ids(200)
+        ],
+        "call_log": [
+            {
+                "call_id": i,
+                "started_at": time(),
+                "agent_id": pick(range(4)),
+                "phone": phone(),
+                "result": pick(["answered", "answered", "Answered ", "busy"]),
+            }
+            for i in ids(400)
+        ],
     }

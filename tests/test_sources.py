@@ -1,16 +1,25 @@
 """Reading from folders and from a database that lives in this process. All rows are made up."""
 
+import math
+import sqlite3
 import uuid
+from collections import Counter
+from contextlib import closing
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from leadloom.jobs.extracts import SNAPSHOT_COLUMNS, snapshot_paid_orders
 from leadloom.operators.key_filter import MAX_BROADCAST_SETTING
 from leadloom.settings import RUN_TIME
+from leadloom.sinks.exports import write_tables
 from leadloom.sources.config import load_sources
-from leadloom.sources.locations import DatabaseTable, ParquetTable, SplitTable
+from leadloom.sources.locations import DatabaseTable, ParquetTable, Renamed, SplitTable
+from leadloom.sources.slicing import even_slices
 from leadloom.sources.tables import MissingColumnsError, Sources, UnknownSourceError
 from leadloom.workspace import scratch_folder, shared_folder
 from tests.support import assert_rows, plan_of, rows_of, session_settings
@@ -35,6 +44,81 @@ def test_a_snapshot_is_exact_however_it_is_sliced(spark, odd, database, tmp_path
     assert_rows(snapshot.read(spark), rows_of(expected))
 
 
+CLUSTERED_IDS = {
+    "one stray id": "if(id = 0, 9000000000000, id)",
+    "clusters within clusters": "(id % 3) * 1000000000000000 + (id % 7) * 1000000000 - id",
+    "both ends of the type": f"CASE id WHEN 0 THEN {2**63 - 1} WHEN 1 THEN {-(2**63)} ELSE id END",
+}
+
+
+def slice_sizes(spark, database, rows, id_column):
+    rows.write.save(format="jdbc", dbtable="ENTRIES", **database)
+    read = DatabaseTable(database, "ENTRIES", id_column, slices=6).scan(spark)
+    found = rows_of(read.selectExpr("*", "spark_partition_id()"))
+    assert [row[:-1] for row in found] == rows_of(rows)
+    return list(Counter(row[-1] for row in found).values())
+
+
+@pytest.mark.parametrize("ids", CLUSTERED_IDS)
+def test_slices_are_even_however_the_ids_are_clustered(spark, database, ids):
+    rows = spark.range(1200).selectExpr(f"{CLUSTERED_IDS[ids]} AS ID")
+    sizes = slice_sizes(spark, database, rows, "ID")
+    assert len(sizes) == 6 and max(sizes) <= 1.1 * 200
+
+
+def test_a_repeated_or_null_id_is_cut_by_the_next_column(spark, database):
+    owner = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -7 ELSE int(id) - 600 END AS OWNER_ID"
+    rows = spark.range(1200).selectExpr(owner, "if(id < 30, NULL, id) AS ENTRY_ID")
+    sizes = slice_sizes(spark, database, rows, ["OWNER_ID", "ENTRY_ID"])
+    assert len(sizes) == 6 and max(sizes) <= 1.1 * 200
+
+
+VALUES = st.none() | st.integers(-3, 3) | st.integers(-(2**62), 2**62)
+ROWS = st.lists(st.tuples(VALUES, VALUES), max_size=30)
+
+
+@settings(deadline=None, max_examples=150, database=None)
+@given(ROWS, ROWS, st.integers(1, 9), st.integers(1, 2))
+def test_slices_hold_each_row_once_also_if_it_came_later(measured, later, slices, columns):
+    with closing(sqlite3.connect(":memory:")) as connection:
+
+        def ask(queries):
+            return [connection.execute(query).fetchall() for query in queries]
+
+        connection.create_function("FLOOR", 1, math.floor)
+        connection.execute("CREATE TABLE entries (a integer, b integer)")
+        connection.executemany("INSERT INTO entries VALUES (?, ?)", measured)
+        conditions = even_slices(ask, "entries", ["a", "b"][:columns], slices)
+        connection.executemany("INSERT INTO entries VALUES (?, ?)", later)
+        parts = ask([f"SELECT * FROM entries WHERE {condition}" for condition in conditions])
+    assert len(parts) <= slices
+    assert Counter(row for part in parts for row in part) == Counter(measured + later)
+
+
+def test_checking_columns_does_not_measure_the_table(spark, database, monkeypatch):
+    monkeypatch.setattr("leadloom.sources.locations.even_slices", pytest.fail)
+    orders = Renamed(DatabaseTable(database, "ORDERS", "ORDER_ID"), {"PACKAGE_ID": "group_id"})
+    Sources(spark, purchases=orders).check({"purchases": ["phone", "group_id"]})
+
+
+def test_a_folder_may_hold_the_tables_as_a_crm_keeps_them(spark, odd, tmp_path):
+    leads = odd.leads.withColumn("agent_login", F.expr("'agent' || agent_id"))
+    pieces = {
+        "shipments_frozen": odd.shipments,
+        "shipments_today": odd.shipments.where("freeze_price > 0"),
+        "leads": leads.drop("deal_id", "agent_login"),
+        "lead_fields": leads.select("lead_id", "deal_id").dropna(),
+        "agents": leads.select("agent_id", "agent_login").distinct(),
+        "deals": odd.deals,
+        "deal_fields": odd.deals.union(odd.deals),
+    }
+    write_tables({f"{name}.parquet": rows for name, rows in pieces.items()}, str(tmp_path))
+    found = Sources(spark, str(tmp_path))
+    assert_rows(found.shipments, rows_of(odd.shipments.union(pieces["shipments_today"])))
+    assert_rows(found.leads, rows_of(leads))
+    assert found.locate("deals") == ParquetTable(f"{tmp_path}/deals.parquet")
+
+
 def test_the_database_applies_filters_and_its_options_are_not_shown(spark, database):
     orders = DatabaseTable(database, "ORDERS", "ORDER_ID")
     paid = Sources(spark, purchases=orders).read_once("purchases").where("price > 0")
