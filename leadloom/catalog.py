@@ -16,6 +16,7 @@ SUBJECTS = (
     "jobs",
     "models",
     "plans.attribution",
+    "plans.calling",
     "plans.conversion",
     "plans.customers",
     "plans.funnel",

@@ -16,11 +16,13 @@ from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
+from leadloom.jobs.call_plans import dealt_list, export_outcomes, export_plan
 from leadloom.jobs.daily import DailyRun
+from leadloom.jobs.erasure import erase_customers
 from leadloom.jobs.pair_reports import write_pair_reports
 from leadloom.models import runs
 from leadloom.session import build_session
-from leadloom.sinks.exports import FORMATS, export_table, write_table
+from leadloom.sinks.exports import FORMATS, export_table, open_exports, write_table
 from leadloom.sources.config import load_sources
 from leadloom.sources.locations import ParquetTable
 from leadloom.sources.schemas import SCHEMAS
@@ -61,6 +63,9 @@ _OPTIONS = {
     "--workbooks": {"help": "a folder of workbooks, or one (default: the table workbooks)"},
     "--pair": {"nargs": 2, "metavar": ("ASSIGNMENTS", "CONVERSIONS"), "help": "two workbooks"},
     "--recent-days": {"type": float, "default": 30, "help": "how long a phone is left alone"},
+    "--dealt-at": {"type": datetime.fromisoformat, "help": "take only the list of this run time"},
+    "--follow-up-hours": {"type": int, "default": settings.ORDER_WINDOW_HOURS},
+    "--phones": {"help": "a Parquet list of further phones to erase"},
     "--family": {"default": settings.CAMPAIGN_FAMILY},
     "--campaign": {"default": settings.CAMPAIGN_NAME},
     "--general-prefix": {"default": settings.ROUTING_RULES.general_prefix},
@@ -122,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     job("route", _route, "--list", *_STAMPED, "--format", *_RULES)
     job("route-workbooks", _route_workbooks, "--workbooks", *_STAMPED, "--format", *_RULES)
     job("call-lists", _call_lists, "--list", "--recent-days", *_STAMPED, *_RULES)
+    job("call-outcomes", _call_outcomes, "--dealt-at", "--follow-up-hours", *_STAMPED, "--format")
+    job("call-plan", _call_plan, "--list", "--recent-days", *_STAMPED, *_RULES)
+    job("erase", _erase, "--phones", *_STAMPED)
     job("shipments", _shipments, "--family", "--campaign", *_STAMPED, "--format")
     job("shipments-per-campaign", _shipments_per_campaign, *_STAMPED)
     job("attribution", _attribution, *_STAMPED, "--format")
@@ -135,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     job("export-leads", _export_leads, *_STAMPED)
     job("snapshot-orders", _snapshot_orders, *_STAMPED)
     job("daily", _daily, *_STAMPED, "--family", "--campaign", *_RULES)
+    job("verify", _verify).add_argument("path", help="the folder of an export")
 
     for model in (*DATED_MODELS, *OTHER_MODELS):
         cutoff = ["--cutoff"] if model in DATED_MODELS else []
@@ -208,6 +217,34 @@ def _call_lists(sources: Sources, given: Arguments) -> None:
         log.info("Wrote %d rows to %s", table.row_count, table.path)
 
 
+def _call_outcomes(sources: Sources, given: Arguments) -> None:
+    """Report on the lists that were dealt out, or on one that lies in the output folder."""
+    if given.dealt_at:
+        one_list = dealt_list(sources.spark, given.output, given.dealt_at)
+        sources = sources.replace(call_lists=one_list)
+    export_outcomes(sources, given.output, given.run_time, given.follow_up_hours, given.format)
+
+
+def _call_plan(sources: Sources, given: Arguments) -> None:
+    """Route a list and plan which campaigns each agent should get."""
+    audience = ParquetTable(given.list) if given.list else sources.locate("audience")
+    earlier, recent = sources.locate("call_lists"), timedelta(days=given.recent_days)
+    export_plan(audience, sources, earlier, given.output, given.run_time, recent, _rules(given))
+
+
+def _erase(sources: Sources, given: Arguments) -> None:
+    """Store the tables without those who asked not to be called; the same run time resumes."""
+    phones = sources.spark.read.parquet(given.phones) if given.phones else None
+    erased = erase_customers(sources, given.output, given.run_time, phones)
+    erased.record.read(sources.spark).show(truncate=False)
+
+
+def _verify(sources: Sources, given: Arguments) -> None:
+    """Fail unless an export is complete, and list its tables."""
+    for table in open_exports(sources.spark, given.path).values():
+        print(f"{table.path}: {table.row_count} rows, {table.file_format}")
+
+
 def _shipments(sources: Sources, given: Arguments) -> None:
     """Export one campaign's paid shipments."""
     shipments.export_campaign(

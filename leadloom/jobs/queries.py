@@ -4,7 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
+from leadloom.jobs.call_plans import export_plan
 from leadloom.jobs.daily import DailyRun
+from leadloom.jobs.erasure import erase_customers
 from leadloom.jobs.pair_reports import write_pair_reports
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
 from leadloom.sources.tables import Sources
@@ -56,6 +58,19 @@ def agent_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return written["calls"].read(spark).union(written["set_aside"].read(spark))
 
 
+def agent_campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan each agent's rows of each campaign, so that equal workloads bring the most orders."""
+    data, output = Sources(spark, data_dir), scratch_folder(spark, "calls")
+    plan = export_plan(data.locate("audience"), data, data.locate("call_lists"), output, RUN_TIME)
+    return plan.read(spark)
+
+
+def erase_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables without the details of those who asked not to be called; count what went."""
+    output = scratch_folder(spark, "erasure")
+    return erase_customers(Sources(spark, data_dir), output, RUN_TIME).record.read(spark)
+
+
 def campaign_shipments_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export who ordered when for the paid shipments of one campaign."""
     data, output = Sources(spark, data_dir), scratch_folder(spark, "shipments")

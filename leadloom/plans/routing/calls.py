@@ -1,6 +1,7 @@
 """Who calls which row of a routed list, and what calling turns out to add."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,35 @@ from leadloom.workspace import materialize
 def call_decisions(
     routed: DataFrame, crm: Sources, run_time: datetime, recent: timedelta
 ) -> DataFrame:
-    """Each routed row's `decision`, and the `agent_id` of those to `call`.
+    """`decide_calls` with the `agent_id` of the rows to `call`.
 
-    The others are `unusable`, a `repeat` of an earlier row, recently `held_back`, or
-    `recently_called`. Calls go round the agents who recently got leads, campaign after campaign,
-    so that agents differ by one call at most, in each campaign and in all.
+    Calls go round the active agents, campaign after campaign, so that agents differ by one call at
+    most, in each campaign and in all.
     """
+    decided = decide_calls(routed, crm, run_time, recent)
+    active = active_agents(crm.leads, run_time, recent)
+    agents = materialize(with_position(active, "agent_id").selectExpr("agent_id", "position turn"))
+    calls = with_position(decided.where("decision = 'call'"), "campaign_mapped", "row_id")
+    turns = calls.withColumn("turn", (F.col("position") - 1) % max(agents.count(), 1) + 1)
+    dealt = turns.join(agents, "turn", "left").select(*decided.columns, "agent_id")
+    return dealt.unionByName(decided.where("decision <> 'call'"), allowMissingColumns=True)
 
-    def is_recent(column: str) -> Column:
-        return F.col(column).between(moment(run_time - recent), moment(run_time))
 
+def active_agents(leads: DataFrame, run_time: datetime, recent: timedelta) -> DataFrame:
+    """The `agent_id` of all who recently got a lead."""
+    handed_out = leads.where(_is_recent("distributed_at", run_time, recent))
+    return handed_out.select("agent_id").dropna().distinct()
+
+
+def decide_calls(
+    routed: DataFrame, crm: Sources, run_time: datetime, recent: timedelta
+) -> DataFrame:
+    """Each routed row's `decision`.
+
+    A row that is not to `call` is `unusable`, a `repeat` of an earlier row, recently `held_back`,
+    or `recently_called`.
+    """
+    is_recent = partial(_is_recent, run_time=run_time, recent=recent)
     listed = ["row_id", "phone", "campaign_mapped"]
     rows = materialize(routed.select(*listed))
     usable = is_real_phone() & F.expr("phone <> '' AND campaign_mapped IS NOT NULL")
@@ -45,14 +65,11 @@ def call_decisions(
     )
     verdict = F.expr("if(row_id > first_row, 'repeat', coalesce(hindrance, 'call'))")
     decision = F.when(usable, verdict).otherwise("unusable").alias("decision")
-    decided = materialize(lookup(rows, phones, "phone").select(*listed, decision))
+    return materialize(lookup(rows, phones, "phone").select(*listed, decision))
 
-    active = crm.leads.where(is_recent("distributed_at")).select("agent_id").dropna().distinct()
-    agents = materialize(with_position(active, "agent_id").selectExpr("agent_id", "position turn"))
-    calls = with_position(decided.where("decision = 'call'"), "campaign_mapped", "row_id")
-    turns = calls.withColumn("turn", (F.col("position") - 1) % max(agents.count(), 1) + 1)
-    dealt = turns.join(agents, "turn", "left").select(*decided.columns, "agent_id")
-    return dealt.unionByName(decided.where("decision <> 'call'"), allowMissingColumns=True)
+
+def _is_recent(column: str, run_time: datetime, recent: timedelta) -> Column:
+    return F.col(column).between(moment(run_time - recent), moment(run_time))
 
 
 def calling_uplift(

@@ -8,6 +8,7 @@ import pytest
 
 from leadloom import cli
 from leadloom.jobs import daily, extracts, report, routing, shipments
+from leadloom.plans.conversion import pages
 from leadloom.settings import RUN_TIME
 from leadloom.sources.schemas import SCHEMAS
 from leadloom.sources.tables import MissingColumnsError, Sources
@@ -16,8 +17,7 @@ from tests.support import assert_rows, assert_same_table, at, rows_of, run_sql,
 
 STAMP = "20250701_060000"
 REPORT_TABLES = (
-    "campaigns cells findings mix_matrix order_matrix overview print_matrices print_tables "
-    "rate_matrix segments weekly"
+    "campaigns cells findings mix_matrix order_matrix overview printed rate_matrix segments weekly"
 ).split()
 
 
@@ -107,15 +107,21 @@ def test_the_report_can_be_written_as_csv(spark, odd, odd_folder, tmp_path):
     for name, result in results.items():
         assert_same_table(result, run_sql(sql_text(name), odd_folder))
 
+    (page,) = tmp_path.glob("conversion_report_*/printed/*.csv")
+    with page.open(encoding="utf-8", newline="") as file:
+        lines = [(int(row["section_no"]), int(row["line_no"])) for row in csv.DictReader(file)]
+    sizes = enumerate((written.tables[section].row_count for section in pages.SECTIONS), 1)
+    assert lines == [(section, line) for section, size in sizes for line in range(size + 1)]
+
 
 def test_a_stopped_daily_run_keeps_what_is_complete(spark, odd, odd_folder, tmp_path, monkeypatch):
-    def stop_halfway(tables, output):
-        tables["weekly"].write.parquet(f"{output}/half")
+    def stop_halfway(rows, output):
+        rows.write.parquet(f"{output}/half")
         raise ConnectionError("made-up outage")
 
     run, folder = daily.DailyRun(odd, str(tmp_path), RUN_TIME), tmp_path / STAMP
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(daily, "write_tables", stop_halfway)
+        patch.setattr(daily, "write_report_tables", stop_halfway)
         run.run()
     assert "conversion_report" not in names_in(folder)
     kept = files_in(folder / "lead_roster")
@@ -143,6 +149,7 @@ def test_the_daily_run_checks_all_inputs_before_it_writes(odd, tmp_path):
         ("route --list {data}/audience.parquet --format csv {time}", f"audience_result_{STAMP}"),
         ("shipments {time}", f"Data_Campaign_{STAMP}"),
         ("roster {time}", f"lead_roster_{STAMP}"),
+        ("call-outcomes {time}", f"call_outcomes_{STAMP}"),
         ("load-workbooks", "rows"),
         ("suggest-products --cutoff 2025-03-01", "hit_rates.json"),
         ("cluster-buyers", "centres"),
