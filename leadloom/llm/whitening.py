@@ -11,9 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadloom.llm.arrays import one_chunk
 from leadloom.llm.columns import picked
 from leadloom.llm.vectors import Copies, as_lists, as_matrix, if_finite
 from leadloom.sinks.files import Folder
@@ -21,6 +23,9 @@ from leadloom.workspace import materialize
 
 # A variance below this share of the greatest cannot be told from rounding errors.
 _LEAST_VARIANCE = 1e-11
+# The sums of tasks travel in pieces of so many numbers, and so many pieces are added at once.
+PIECE_VALUES = 1 << 17
+FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -159,16 +164,30 @@ def _summed(
     shape: tuple[int, ...],
     term: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray:
-    """The sum of `term` over all batches of vectors and their weights: one sum a task, then all."""
+    """The sum of `term` over all batches of vectors and their weights.
+
+    Every task makes one sum, in a few large pieces. These are added up in a tree, so no task
+    receives more than `FAN_IN` of a piece and only the total is collected.
+    """
+    schema = "task long, piece long, part array<double>"
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total, task = np.zeros(shape), TaskContext.get().partitionId()
         for batch in batches:
             total += term(as_matrix(batch["vector"], width), batch["weight"].to_numpy())
-        place = np.flatnonzero(total)
-        yield pa.record_batch({"place": place, "value": total.ravel()[place]})
-
-    partial = rows.select("vector", "weight").mapInArrow(of_task, "place long, value double")
-    entries, total = partial.groupBy("place").sum("value").toArrow(), np.zeros(shape)
-    total.put(entries[0].to_numpy(), entries[1].to_numpy())
+        for first in range(0, total.size, PIECE_VALUES):
+            part = as_lists(total.reshape(1, -1)[:, first : first + PIECE_VALUES])
+            yield pa.record_batch({"task": [task], "piece": [first], "part": part})
+
+    def added(parts: pa.Table) -> pa.Table:
+        total = as_matrix(parts["part"]).sum(axis=0, keepdims=True)
+        return parts[:1].set_column(2, "part", as_lists(total))
+
+    sums = rows.select("vector", "weight").mapInArrow(of_task, schema)
+    tasks, total = rows.rdd.getNumPartitions(), np.zeros(shape)
+    while tasks > 1:
+        grouped = sums.withColumn("task", F.expr(f"task div {FAN_IN}")).groupBy("task", "piece")
+        sums, tasks = grouped.applyInArrow(added, schema), -(-tasks // FAN_IN)
+    if len(pieces := sums.toArrow().sort_by("piece")):
+        total = one_chunk(pieces["part"]).flatten().to_numpy().reshape(shape)
     return total

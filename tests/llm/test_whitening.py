@@ -2,7 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leadloom.llm.whitening import WhitenedVectors, Whitening
+from leadloom.llm import whitening
+from leadloom.llm.whitening import Moments, WhitenedVectors, Whitening
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, rows_of
 
@@ -29,6 +30,15 @@ def test_vectors_far_from_zero_match_a_plain_fit(spark, tiny_tasks, count_copies
     assert fitted.identity_error() < 1e-9
 
 
+def test_the_sums_of_many_tasks_are_added_in_pieces_and_levels(spark, monkeypatch):
+    monkeypatch.setattr(whitening, "PIECE_VALUES", 7)
+    monkeypatch.setattr(whitening, "FAN_IN", 2)
+    matrix, weights = np.random.default_rng(0).normal(size=(30, 4)), list(range(1, 31))
+    rows = spark.createDataFrame(zip(matrix.tolist(), weights), "vector array<double>, weight long")
+    covariance = Moments.of(rows.repartition(5)).covariance
+    np.testing.assert_allclose(covariance, np.cov(matrix.T, fweights=weights, bias=True))
+
+
 def test_odd_rows_and_directions_without_variance(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (1, [1.0, -0.0, 0.0]), (None, [5.0]), (2, None), (3, [None])]
     rows += [(4, [float("nan")]), (5, [float("-inf")])]
