@@ -5,7 +5,7 @@ and reduced to its counts once, also if it serves many pairs.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.functions.rates import snap_to_zero
-from leadloom.jobs.report import write_figures
+from leadloom.jobs.report import write_reports
 from leadloom.operators.joins import lookup
 from leadloom.plans.conversion.counts import REPORT, SHEETS, campaign_week_counts, summed_counts
-from leadloom.plans.conversion.pages import printed_lines
 from leadloom.settings import LABEL_FRAGMENTS, SEGMENTS
 from leadloom.sinks.exports import Export, open_export, publish_tables, run_stamp, write_tables
 from leadloom.workbooks.pairs import pair_uploads
@@ -66,19 +65,11 @@ def write_pair_reports(
     pairs = materialize(pair_uploads(files))
 
     def write(folder: str) -> dict[str, Export]:
-        def write_sorted(tables: Mapping[str, DataFrame]) -> dict[str, Export]:
-            return write_tables({name: _by_report(rows) for name, rows in tables.items()}, folder)
-
-        def written(name: str) -> DataFrame:
-            return figures[name].read(spark)
-
-        figures = write_figures(_pair_counts(pairs, uploads), write_sorted, fragments)
-        derived = {
-            "printed": _by_report(printed_lines(written, spark, fragments)),
-            "summary": _summary(pairs, *map(written, ["overview", "segments", "findings"])),
-            "rejected": uploads.rejected(),
-        }
-        return figures | write_tables(derived, folder)
+        counts = _pair_counts(pairs, uploads)
+        written = write_reports(counts, folder, fragments=fragments, arranged=_by_report)
+        figures = [written[name].read(spark) for name in ("overview", "segments", "findings")]
+        derived = {"summary": _summary(pairs, *figures), "rejected": uploads.rejected()}
+        return written | write_tables(derived, folder)
 
     name = f"pair_reports_{run_stamp(run_time)}"
     publish_tables(spark, output, name, write)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -15,11 +15,11 @@ from leadloom.plans.conversion.counts import SHEETS, campaign_week_counts
 from leadloom.plans.conversion.matrices import Matrices
 from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS
-from leadloom.sinks.exports import Export, publish_tables, run_stamp, write_tables
+from leadloom.sinks.exports import Export, publish_tables, run_stamp, write_table, write_tables
 from leadloom.sources.tables import require_columns
 from leadloom.workbooks.sheets import as_workbooks, read_workbook_folder
 from leadloom.workbooks.uploads import Uploads, report_workbooks
-from leadloom.workspace import materialize
+from leadloom.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -61,39 +61,55 @@ class Report:
         return reduce(DataFrame.union, sections)
 
 
-def write_figures(
+def write_reports(
     counts: DataFrame,
-    write: Callable[[Mapping[str, DataFrame]], dict[str, Export]],
+    folder: str,
+    file_format: str = "parquet",
     fragments: Sequence[str] = LABEL_FRAGMENTS,
+    arranged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> dict[str, Export]:
-    """Compute each unrounded table of the report, or reports, of `counts` once, and `write` it.
+    """Write the unrounded tables of the report, or reports, of `counts`, and the `printed` lines.
 
-    Counts that are found to fit a task make every table without any further shuffle.
+    Each table is computed once, and its section is printed from what was written. Counts that are
+    found to fit a task need no further shuffle. `arranged` lays out the rows of every table.
     """
     spark, counts = counts.sparkSession, materialize(counts)
     is_small = counts.count() <= rows_per_task(spark)
     counts = counts.coalesce(1) if is_small else counts
-
-    def side_by_side(*steps: Callable[[], dict[str, Export]]) -> dict[str, Export]:
-        return reduce(dict.__or__, concurrently(spark, *steps))
-
-    def write_matrices() -> dict[str, Export]:
-        matrices = Matrices(counts, is_small)
-        return side_by_side(
-            lambda: write({"cells": matrices.cells()}),
-            lambda: write({"mix_matrix": matrices.mix()}),
-            lambda: write({"rate_matrix": matrices.rates()}),
-            lambda: write({"order_matrix": matrices.orders()}),
-        )
-
-    return side_by_side(
-        lambda: write({"overview": tables.overview(counts)}),
-        lambda: write({"weekly": tables.by_week(counts).orderBy("week")}),
-        lambda: write({"campaigns": tables.by_campaign(counts, fragments, is_small)}),
-        write_matrices,
-        lambda: write({"segments": segments.by_segment(counts)}),
-        lambda: write({"findings": segments.findings(counts)}),
+    sections = f"{folder}/printed" if file_format == "parquet" else scratch_folder(spark, "printed")
+    written, printed = {}, []
+
+    def write(name: str, make: Callable[[], DataFrame]) -> None:
+        written.update(write_tables({name: arranged(make())}, folder, file_format))
+        if name in pages.SECTIONS:
+            lines = arranged(pages.printed_lines(name, written[name].read(spark), fragments))
+            path = f"{sections}/section_no={pages.SECTIONS.index(name) + 1}"
+            row_count = write_table(lines.drop("section_no"), path)
+            printed.append(Export(sections, row_count, lines.schema.toNullable()))
+
+    def write_all(**makers: Callable[[], DataFrame]) -> None:
+        concurrently(spark, *[partial(write, name, make) for name, make in makers.items()])
+
+    def write_matrices() -> None:
+        of = Matrices(counts, is_small)
+        write_all(cells=of.cells, mix_matrix=of.mix, rate_matrix=of.rates, order_matrix=of.orders)
+
+    write_others = partial(
+        write_all,
+        overview=partial(tables.overview, counts),
+        weekly=lambda: tables.by_week(counts).orderBy("week"),
+        campaigns=partial(tables.by_campaign, counts, fragments, is_small),
+        segments=partial(segments.by_segment, counts),
+        findings=partial(segments.findings, counts),
     )
+    concurrently(spark, write_matrices, write_others)
+    lines = replace(printed[0], row_count=sum(section.row_count for section in printed))
+    if file_format == "parquet":
+        return written | {"printed": lines}
+    # For people, the report is one sheet in order, in which every text has a column of its own.
+    sheet = pages.in_columns(lines.read(spark), max(len(t.schema) for t in written.values()))
+    sheet = (sheet.coalesce(1) if is_small else sheet).orderBy("section_no", "line_no")
+    return written | write_tables({"printed": sheet}, folder, file_format)
 
 
 def write_report_tables(
@@ -102,19 +118,8 @@ def write_report_tables(
     file_format: str = "parquet",
     fragments: Sequence[str] = LABEL_FRAGMENTS,
 ) -> dict[str, Export]:
-    """Write the figures from one pass over the rows, and from those the `printed` lines in order.
-
-    In CSV every text of a line has a column of its own, so the report opens as one sheet.
-    """
-    spark = report_rows.sparkSession
-    write = partial(write_tables, folder=folder, file_format=file_format)
-    figures = write_figures(campaign_week_counts(report_rows), write, fragments)
-    lines = pages.printed_lines(lambda name: figures[name].read(spark), spark, fragments)
-    if file_format == "csv":
-        lines = pages.in_columns(lines, max(len(table.schema) for table in figures.values()))
-    if figures["campaigns"].row_count <= rows_per_task(spark):
-        lines = lines.coalesce(1)
-    return figures | write({"printed": lines.orderBy("section_no", "line_no")})
+    """Write all tables of one report to `folder`, from a single pass over its rows."""
+    return write_reports(campaign_week_counts(report_rows), folder, file_format, fragments)
 
 
 def write_report(

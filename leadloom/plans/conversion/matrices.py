@@ -5,25 +5,45 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.functions.rates import percent
-from leadloom.plans.conversion.counts import SHEETS, report_key
-from leadloom.plans.conversion.tables import by_campaign_and_week, ranked_campaigns
+from leadloom.plans.conversion.counts import SHEETS, report_key, with_report_totals
+from leadloom.plans.conversion.tables import ranked_campaigns
+from leadloom.session import concurrently
 from leadloom.workspace import materialize
 
 WEEK_PREFIX = "w_"
 
 
-def cells_with_shares(counts: DataFrame) -> DataFrame:
-    """The grid's cells with `share_pct`, their part of the week's hand-outs that have a campaign.
+def campaign_rows(counts: DataFrame) -> DataFrame:
+    """Each of the report's campaigns with its `cells`, one for every week and in date order.
 
-    It is null in a week whose hand-outs all lack one.
+    A cell's `share_pct` is its part of the week's hand-outs that have a campaign, and null if none
+    has. Empty cells are filled in after the shuffle, from a list of weeks that the calendar bounds.
     """
-    week = [*report_key(counts), "week"]
-    named = counts.where("campaign_name IS NOT NULL").groupBy(*week)
-    cells = by_campaign_and_week(counts).join(
-        named.agg(F.expr("sum(assignments) AS named")), week, "left"
+    key, is_named = report_key(counts), "campaign_name IS NOT NULL"
+    handed_out = counts.where("assignments > 0").groupBy(*key, "week")
+    weeks = handed_out.agg(F.expr(f"sum(if({is_named}, assignments, 0)) AS named"))
+    campaigns = (
+        counts.where(is_named)
+        .groupBy(*key, "campaign_name")
+        .agg(F.expr("collect_list(struct(week, struct(assignments, conversions) AS n)) AS own"))
+        .where("array_max(own.n.assignments) > 0")
+    )
+    calendar = F.expr("map_from_entries(sort_array(collect_list(struct(week, named))))")
+    given, won = (f"coalesce(n.{sheet}, 0)" for sheet in SHEETS)
+    cell = f"""if(named IS NULL, NULL, named_struct(
+        'week', week, 'assignments', {given}, 'conversions', {won},
+        'share_pct', try_divide({given}, named) * 100,
+        'conversion_pct', coalesce(try_divide({won}, {given}) * 100, 0d)
+    ))"""
+    cells = f"map_values(map_zip_with(calendar, map_from_entries(own), (week, named, n) -> {cell}))"
+    return with_report_totals(campaigns, weeks, calendar=calendar).selectExpr(
+        *key, "campaign_name", f"sort_array(array_compact({cells})) AS cells"
     )
-    return cells.withColumn("share_pct", percent("assignments", "named")).drop("named")
+
+
+def cells_with_shares(counts: DataFrame) -> DataFrame:
+    """The cells of `campaign_rows`, a row each."""
+    return campaign_rows(counts).selectExpr("* EXCEPT (cells)", "inline(cells)")
 
 
 class Matrices:
@@ -39,17 +59,17 @@ class Matrices:
 
     def __init__(self, counts: DataFrame, is_small: bool = False):
         self._key, self._is_small = report_key(counts), is_small
-        self._columns = [] if self._key else _week_columns(counts)
-        cell = "struct(week, assignments, conversions, share_pct, conversion_pct)"
-        self._campaigns = materialize(
-            cells_with_shares(counts)
-            .groupBy(*self._key, "campaign_name")
-            .agg(
-                F.expr(f"sort_array(collect_list({cell})) AS cells"),
-                F.expr("avg(share_pct) AS mean_share_pct"),
-                F.expr("sum(conversion_pct) AS rate_sum"),
-                F.expr("sum(conversions) AS total"),
-            )
+        total = "aggregate(cells.{}, {}, (so_far, x) -> so_far + coalesce(x, 0))".format
+        campaigns = campaign_rows(counts).selectExpr(
+            "*",
+            f"{total('share_pct', '0d')} / size(array_compact(cells.share_pct)) AS mean_share_pct",
+            f"{total('conversion_pct', '0d')} AS rate_sum",
+            f"{total('conversions', '0L')} AS total",
+        )
+        self._campaigns, self._columns = concurrently(
+            counts.sparkSession,
+            lambda: materialize(campaigns),
+            lambda: [] if self._key else _week_columns(counts),
         )
 
     def cells(self) -> DataFrame:

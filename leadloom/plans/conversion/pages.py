@@ -1,46 +1,34 @@
 """The tables of one or many reports as numbered lines, in the order in which they are printed."""
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.functions.dates import week_label
 from leadloom.plans.conversion import display
 from leadloom.plans.conversion.counts import report_key
 from leadloom.plans.conversion.matrices import with_week_arrays
-from leadloom.session import concurrently
 from leadloom.settings import LABEL_FRAGMENTS, SEGMENTS
 
 _MATRICES = {"mix_matrix": "mix", "rate_matrix": "rate", "order_matrix": "orders"}
 SECTIONS = ("overview", "weekly", "campaigns", *_MATRICES, "segments", "findings")
 
 
-def printed_lines(
-    table_of: Callable[[str], DataFrame],
-    spark: SparkSession,
-    fragments: Sequence[str] = LABEL_FRAGMENTS,
-) -> DataFrame:
-    """`(section_no, section, line_no, label, texts)` for every row of the tables of `SECTIONS`.
-
-    Line 0 of a section has its headings, and a table without rows has no lines. The lines of many
-    reports begin with their `report`.
-    """
-
-    def lines_of(section: str) -> DataFrame:
-        return _section_lines(section, table_of(section), fragments)
-
-    return reduce(DataFrame.union, concurrently(spark, *[partial(lines_of, s) for s in SECTIONS]))
-
-
 def in_columns(lines: DataFrame, width: int) -> DataFrame:
     """Printed lines with the columns `text_1` to `text_<width>` in place of the array `texts`."""
     texts = [f"get(texts, {place}) AS text_{place + 1}" for place in range(width)]
     return lines.selectExpr("* EXCEPT (texts)", *texts)
 
 
-def _section_lines(section: str, table: DataFrame, fragments: Sequence[str]) -> DataFrame:
+def printed_lines(
+    section: str, table: DataFrame, fragments: Sequence[str] = LABEL_FRAGMENTS
+) -> DataFrame:
+    """`(section_no, section, line_no, label, texts)` for every row of the table of one section.
+
+    Line 0 has the headings, and a table without rows has no lines. The lines of many reports begin
+    with their `report`.
+    """
     headings, texts = [], []
     if matrix := _MATRICES.get(section):
         value, kind = display.MATRIX_VALUES[matrix]
@@ -51,20 +39,20 @@ def _section_lines(section: str, table: DataFrame, fragments: Sequence[str]) ->
         label = display.row_label(section)
     key, figures = report_key(table), display.figure_texts(table)
     figures.pop("position", None)
-    rows = table.select(
-        *key,
-        _position(section, key).cast("long").alias("position"),
-        label.alias("label"),
-        F.concat(*headings, F.lit(list(figures))).alias("headings"),
-        F.concat(*texts, F.array(*figures.values())).alias("texts"),
-    )
-    line = "struct(position AS line_no, label, texts)"
-    heading = f"struct(0L AS line_no, '{section}' AS label, headings AS texts)"
-    return rows.selectExpr(
-        *key,
-        f"{SECTIONS.index(section) + 1} AS section_no",
-        f"'{section}' AS section",
-        f"inline(if(position = 1, array({heading}, {line}), array({line})))",
+    is_heading = F.col("line_no") == 0
+    heading = F.concat(*headings, F.lit(list(figures)))
+    line = F.concat(*texts, F.array(*figures.values()))
+    return (
+        table.withColumn("position", _position(section, key))
+        .selectExpr("*", "explode(if(position = 1, array(0L, 1L), array(position))) AS line_no")
+        .select(
+            *key,
+            F.expr(f"{SECTIONS.index(section) + 1} AS section_no"),
+            F.expr(f"'{section}' AS section"),
+            "line_no",
+            F.when(is_heading, section).otherwise(label).alias("label"),
+            F.when(is_heading, heading).otherwise(line).alias("texts"),
+        )
     )
 
 

@@ -90,7 +90,9 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read what `write_table` wrote."""
-    return spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+    rows = spark.read.load(path, file_format, schema, **_READ_OPTIONS[file_format])
+    # Spark puts the columns that come from the names of subfolders last.
+    return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

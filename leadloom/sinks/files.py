@@ -88,8 +88,8 @@ class Folder:
         paths = hadoop.fs.FileUtil.stat2Paths(retyped(found, hadoop.fs.FileStatus))
         paths = java.util.Arrays.asList(retyped(paths, java.lang.Object))
         # One text crosses to Python far faster than as many objects as there are files.
-        joined = hadoop.util.StringUtils.join("\0\0", paths)
-        return joined.split("\0\0") if joined else []
+        joined = hadoop.util.StringUtils.join("\0", paths)
+        return joined.split("\0") if joined else []
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
