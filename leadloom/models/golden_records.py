@@ -5,10 +5,10 @@ named records are the same person if
 
 - their names are equal and they share a clue: a phone, an e-mail address or a contact id;
 - their names are equal and their phones differ in one digit; or
-- they share a phone that few names use, and one name is a slip of the other (see `_typing_errors`).
+- they share a phone, and one name is a slip of the other (see `_typing_errors`).
 
 Names are compared without case, accents or spacing, and phones in their normal form. Each rule
-is a key to group by, and only the few names on one phone are compared in pairs. A record without a
+is a key to group by, and only names that share such a key are compared in pairs. A record without a
 name joins the person who has most of the named records with one of its clues, but never joins two
 people to each other.
 """
@@ -26,8 +26,9 @@ from leadloom.workspace import materialize
 
 # In a shorter name, one letter makes another name rather than a typing error.
 MIN_FUZZY_NAME_LENGTH = 8
-# A phone with more spellings than a household and its slips make says nothing about who is who.
-MAX_NAMES_PER_PHONE = 10
+# About the spellings that a household and its slips make. Each doubling beyond that makes chance
+# likeness twice as likely, and asks for one more letter.
+HOUSEHOLD_NAMES = 10
 # A full name on this many phones is a real one rather than a slip.
 MIN_PHONES_OF_REAL_NAME = 5
 # Common Vietnamese given names, without their accents.
@@ -137,25 +138,54 @@ def _resolve(clues: DataFrame) -> DataFrame:
 def _typing_errors(named: DataFrame, spellings: DataFrame) -> DataFrame:
     """Edges from a mistyped name to the one on its phone that was meant.
 
-    Two names are alike if one letter is missing or wrong, or two are swapped. They are not if both
-    are real names or if their e-mail addresses differ. A name is taken for a slip only if it is
-    like exactly one other, which is better attested or like no third, so likeness never chains.
+    A name is taken for a slip only if it is like exactly one other, so likeness never chains. That
+    one must be better attested; or else like no third, and too long to be alike by chance among as
+    many names as the phone has.
     """
-    is_household = F.col("count").between(2, MAX_NAMES_PER_PHONE)
-    households = spellings.groupBy("phone").count().where(is_household)
+    likes = materialize(
+        _alike_names(_names_on_shared_phones(named, spellings))
+        .groupBy("slip")
+        .agg(
+            F.expr("min(meant) AS meant"),
+            F.expr("min(meant) = max(meant) AS is_sole"),
+            F.expr("every(is_outweighed) AS is_outweighed"),
+            F.expr("every(is_long) AS is_long"),
+        )
+        .where("is_sole")
+    )
+    mutual = likes.selectExpr("slip AS meant", "is_long AS is_other_long")
+    both = likes.join(mutual, "meant", "left")
+    return both.where("is_outweighed OR is_long AND is_other_long").select("slip", "meant")
+
+
+def _names_on_shared_phones(named: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Each `phone` and `name` that a typing error is possible in, with the evidence about it."""
+    shared = spellings.groupBy("phone").agg(F.expr("count(*) AS names")).where("names > 1")
     on_phones = named.where("clue LIKE 'phone:%'").withColumn("phone", _clue_value("clue"))
+    is_long = F.length("name") >= MIN_FUZZY_NAME_LENGTH + F.log2(F.col("names") / HOUSEHOLD_NAMES)
     members = materialize(
-        lookup(on_phones, households, "phone", "left_semi")
+        lookup(on_phones, shared, "phone", "inner")
         .where(F.length("name") >= MIN_FUZZY_NAME_LENGTH)
-        .select("record", "phone", "name", _node("clue").alias("node"))
+        .select("record", "phone", "name", _node("clue").alias("node"), is_long.alias("is_long"))
     )
     emails = named.where("clue LIKE 'email:%'").groupBy("record").agg(F.expr("min(clue) AS email"))
     spread = spellings.groupBy("name").agg(F.expr(f"count(*) >= {MIN_PHONES_OF_REAL_NAME} AS real"))
     names = materialize(
         lookup(members, emails, "record")
-        .groupBy("phone", "name", "node")
+        .groupBy("phone", "name", "node", "is_long")
         .agg(F.expr("count(*) AS records"), F.expr("array(min(email), max(email)) AS emails"))
     )
+    given = F.substring_index("name", " ", -1)
+    return lookup(names, spread, "name").withColumn("given", F.when(given.isin(GIVEN_NAMES), given))
+
+
+def _alike_names(names: DataFrame) -> DataFrame:
+    """The pairs on one phone with a letter missing, wrong or out of place, in both orders.
+
+    Such names become equal if each loses a letter at most, so they meet in groups that the length
+    of a name and its alphabet bound, however many a phone has. They are not alike if both are real
+    names, or if their given names or their e-mail addresses differ.
+    """
     alike = """a.name <> b.name
         AND CASE levenshtein(a.name, b.name, 2)
             WHEN 1 THEN true
@@ -164,19 +194,24 @@ def _typing_errors(named: DataFrame, spellings: DataFrame) -> DataFrame:
         AND NOT (a.real AND b.real)
         AND (a.given = b.given) IS NOT FALSE
         AND arrays_overlap(a.emails, b.emails) IS NOT FALSE"""
-    unrivalled = f"size(filter(names, a -> {alike})) = 1"
-    given = F.substring_index("name", " ", -1)
+    names = materialize(names)
+    shortened = "transform(sequence(1, length(name) + 1), i -> xxhash64(overlay(name, '', i, 1)))"
+    groups = (
+        names.selectExpr("node", "phone", f"explode(array_distinct({shortened})) AS rest")
+        .groupBy("phone", "rest")
+        .agg(F.expr("sort_array(collect_list(node)) AS nodes"))
+        .where("size(nodes) > 1")
+        .selectExpr("md5(string(nodes)) AS group", "explode(nodes) AS node")
+        .distinct()
+    )
     return (
-        lookup(names, spread, "name")
-        .withColumn("given", F.when(given.isin(GIVEN_NAMES), given))
-        .groupBy("phone")
-        .agg(F.expr("collect_list(struct(name, node, records, emails, real, given)) AS names"))
+        groups.join(names, "node")
+        .groupBy("group")
+        .agg(F.collect_list(F.struct(*names.columns)).alias("names"))
         .selectExpr("names", "explode(names) AS a")
-        .selectExpr("names", "a AS slip", f"filter(names, b -> {alike}) AS likes")
-        .where("size(likes) = 1")
-        .selectExpr("names", "slip", "explode(likes) AS b")
-        .where(f"b.records > slip.records OR {unrivalled}")
-        .select("slip.node", "b.node")
+        .selectExpr("a", f"explode(filter(names, b -> {alike})) AS b")
+        .withColumn("is_outweighed", F.expr("b.records > a.records"))
+        .selectExpr("a.node AS slip", "b.node AS meant", "is_outweighed", "a.is_long")
     )
 
 

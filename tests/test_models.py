@@ -248,6 +248,18 @@ def test_similar_people_on_one_phone_stay_apart(spark):
     assert people_of(spark, leads) == [[i] for i in range(len(leads))]
 
 
+def test_a_slip_is_found_however_many_names_share_its_phone(spark):
+    # Two made-up offices, whose other staff have names that are like no other.
+    draw, leads, slips = random.Random(1), [], []
+    for phone, staff in (("0911111111", 11), ("0922222222", 1000)):
+        slips += [[len(leads), len(leads) + 1], [len(leads) + 2, len(leads) + 3, len(leads) + 4]]
+        names = ["Nguyen Thi Phuong", "Nguyen Thi Phuogn", "Tom Baker", "Tom Baker", "Tom Bakr"]
+        names += ["Nguyen Thi Lan", "Nguyen Thi Van", "Ann Berg", "Ann Borg"]
+        names += ["".join(draw.choices("abcdefghik", k=14)) for _ in range(staff - 8)]
+        leads += [(name, phone, None) for name in names]
+    assert [person for person in people_of(spark, leads) if len(person) > 1] == slips
+
+
 def test_planted_people_are_found_with_high_precision_and_recall(spark):
     # Made-up households of three, in which everybody has three leads, one with a slip.
     draw, leads = random.Random(2), []
