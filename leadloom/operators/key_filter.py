@@ -78,16 +78,27 @@ class KeyFilter:
         kept = materialize(self.filter_input(rows))
         return kept, KeyFilter(kept, link)
 
+    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """`rows.join(table, key, "left")` for a `table` with few rows per key, all of them listed.
+
+        The rows that the filter rules out go past the join, and so are not shuffled.
+        """
+        joined = lookup(self.filter_input(rows), table, self._key)
+        if self.is_small:
+            rest = rows.join(F.broadcast(self._keys), self._key, "left_anti")
+        elif self.bloom:
+            rest = self.bloom.filter(rows, keep=False)
+        else:
+            return joined
+        return joined.unionByName(rest, allowMissingColumns=True)
+
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
-        """Add whether each row's key is listed, exactly. Only the likely rows are shuffled."""
+        """Add whether each row's key is listed, exactly. At most the likely rows are shuffled."""
         if self._keys is None:
             return rows.withColumn(flag, F.lit(True))
         flags = self._keys.distinct().withColumn(flag, F.lit(True))
         if self.is_small:
             marked = rows.join(F.broadcast(flags), self._key, "left")
         else:
-            marked = lookup(self.filter_input(rows), flags, self._key)
-            if self.bloom:
-                rest = self.bloom.filter(rows, keep=False)
-                marked = marked.unionByName(rest, allowMissingColumns=True)
+            marked = self.attach(rows, flags)
         return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
