@@ -8,19 +8,19 @@ documents in parallel.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import slices
 from leadloom.llm.columns import picked
-from leadloom.llm.word_features import WordBags
+from leadloom.llm.word_features import WordBags, word_weight
 from leadloom.sinks.files import Folder
 from leadloom.workspace import materialize
 
@@ -46,18 +46,16 @@ _TRAINING_SLICE_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Training:
-    """How a classifier is fitted. The first four fields bound what is brought to one machine.
+    """How a classifier is fitted. The first two fields bound what is brought to one machine.
 
     The sample takes up to `rows_per_label` documents of each label, chosen by a hash, for as long
     as they fit `bytes_per_label`. A feature is used if toxic texts have it at least `min_lift`
-    times as often as others, if a G-test of that gives `min_evidence`, and if it is among the best
-    `max_features`. A `counterfactual_weight` of 0 turns the penalty for swaps off.
+    times as often as others and a G-test of that gives `min_evidence`. A `counterfactual_weight`
+    of 0 turns the penalty for swaps off.
     """
 
     rows_per_label: int = 5000
     bytes_per_label: int = 12 << 20
-    max_swapped_sentences: int = 50_000
-    max_features: int = 100_000
     min_lift: float = 3.0
     min_evidence: float = 10.0
     ridge: float = 0.05
@@ -96,7 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`(doc_id, score)` for every row, between 0 and 1 and from its whole `text` alone.
 
     Null and empty texts get the score of a text with nothing suspect in it. Every row is scored,
-    also if its id is null or repeated. Other columns are ignored.
+    also if its id is null or repeated. Other columns are ignored, and an empty table gives no rows.
+    A very long text is scored whole by one task, in memory proportional to its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -128,37 +127,48 @@ def fit_texts(texts: Sequence[str], toxic: np.ndarray, training: Training) -> To
         odds = (n_toxic + 1) / (n_clean + 1)
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), float(np.log(odds)))
     vocabulary = _telling_features(texts, toxic, training)
-    pairs = counterfactuals(texts, training.identity_terms)
-    sentences = [side for pair in islice(pairs, training.max_swapped_sentences) for side in pair]
-    labelled, paired = _Design(texts, vocabulary), _Design(sentences, vocabulary)
+    terms, swaps = swap_moments(texts, training.identity_terms)
+    labelled, named = _Design(texts, vocabulary), _Design(terms, vocabulary)
     shares = np.where(toxic, 0.5 / n_toxic, 0.5 / n_clean)
     ridge = training.ridge / len(toxic)
-    penalty = training.counterfactual_weight / max(len(sentences) // 2, 1)
+    penalty = training.counterfactual_weight * swaps / word_weight(1) ** 2
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, intercept = parameters[:-1], parameters[-1]
-        logits, sides = labelled.times(weights) + intercept, paired.times(weights)
-        errors, changes = shares * (_sigmoid(logits) - toxic), sides[::2] - sides[1::2]
+        logits, of_terms = labelled.times(weights) + intercept, named.times(weights)
+        errors, pulls = shares * (_sigmoid(logits) - toxic), penalty @ of_terms
         loss = shares @ (np.logaddexp(0, logits) - toxic * logits)
-        loss += ridge * weights @ weights + penalty * changes @ changes
-        pulls = 2 * penalty * np.stack([changes, -changes], axis=1).ravel()
-        slope = labelled.transposed_times(errors) + paired.transposed_times(pulls)
+        loss += ridge * weights @ weights + of_terms @ pulls
+        slope = labelled.transposed_times(errors) + named.transposed_times(2 * pulls)
         return loss, np.append(slope + 2 * ridge * weights, errors.sum())
 
     best = _minimize(objective, np.zeros(len(vocabulary) + 1))
     return ToxicityModel(vocabulary, best[:-1], float(best[-1]))
 
 
-def counterfactuals(texts: Sequence[str], groups: Sequence[str]) -> Iterator[tuple[str, str]]:
-    """Each sentence that has identity terms, paired with each version that names other groups."""
+def swap_moments(texts: Sequence[str], groups: Sequence[str]) -> tuple[list[str], np.ndarray]:
+    """The identity terms, and a matrix M by which `t @ M @ t` is the mean squared change of logits.
+
+    Here t holds what each term adds to a logit. The mean is over every sentence with identity terms
+    and each version of it that names other groups. A logit is a sum over words, so a swap changes
+    it only through the terms, and this matrix stands exactly for any number of sentences.
+    """
     places = {term: (line.split(), i) for line in groups for i, term in enumerate(line.split())}
+    numbers, sentences = {term: number for number, term in enumerate(places)}, Counter()
     for text in texts:
         for sentence in _SENTENCE.findall(text.lower()):
             words = re.findall(r"\w+", sentence)
-            named = {i: places[word] for i, word in enumerate(words) if word in places}
-            for step in range(1, max((len(terms) for terms, _ in named.values()), default=0)):
-                swaps = {i: terms[(at + step) % len(terms)] for i, (terms, at) in named.items()}
-                yield " ".join(words), " ".join(swaps.get(*word) for word in enumerate(words))
+            sentences[tuple(sorted(word for word in words if word in places)), len(words)] += 1
+    moments, pairs = np.zeros((len(places), len(places))), 0
+    for (named, length), copies in sentences.items():
+        for step in range(1, max((len(places[term][0]) for term in named), default=0)):
+            change = Counter(named)
+            change.subtract(line[(at + step) % len(line)] for line, at in map(places.get, named))
+            changed = [numbers[term] for term in change]
+            amounts = np.array(list(change.values())) * word_weight(length)
+            moments[np.ix_(changed, changed)] += copies * np.outer(amounts, amounts)
+            pairs += copies
+    return list(places), moments / max(pairs, 1)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
@@ -176,9 +186,11 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"), F.xxhash64("text").alias("lot"))
     )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("lot"))
-    fitting = chosen.select("lot", (so_far <= training.bytes_per_label).alias("fits")).where("fits")
-    return chosen.join(fitting, "lot", "left_semi").toArrow().sort_by("lot")
+    sizes = chosen.selectExpr("lot", "toxic", "octet_length(text) AS size").toArrow().to_pandas()
+    so_far = sizes.sort_values("lot").groupby("toxic")["size"].cumsum()
+    last = sizes[so_far.sort_index() <= training.bytes_per_label].groupby("toxic")["lot"].max()
+    fits = [f"toxic = {label} AND lot <= {lot}" for label, lot in last.items()]
+    return chosen.where(" OR ".join(fits) or "false").toArrow().sort_by("lot")
 
 
 def _in_slices(texts: Sequence[str]) -> Iterator[tuple[int, WordBags]]:
@@ -202,8 +214,7 @@ def _telling_features(texts: Sequence[str], toxic: np.ndarray, training: Trainin
     rates = holders / shares
     evidence = 2 * (holders * np.log(np.maximum(rates, 1e-9) / holders.sum(axis=0))).sum(axis=0)
     evidence[rates[1] < training.min_lift * rates[0]] = 0
-    best = np.argsort(-evidence, kind="stable")[: training.max_features]
-    return np.sort(features[best[evidence[best] >= training.min_evidence]])
+    return np.sort(features[evidence >= training.min_evidence])
 
 
 class _Design:

@@ -20,6 +20,11 @@ _PASSAGE_WORDS = 1000
 _PRIOR_WORDS = 20
 
 
+def word_weight(passage_words: np.ndarray | float) -> np.ndarray:
+    """What one word counts for in a passage of so many."""
+    return 1 / np.sqrt(passage_words + _PRIOR_WORDS)
+
+
 class WordBags:
     """The words of some texts, without regard to case and punctuation.
 
@@ -34,7 +39,7 @@ class WordBags:
         self._text, place = expand(counts)
         self._passages = np.maximum(-(-counts // _PASSAGE_WORDS), 1)
         self._passage = place * self._passages[self._text] // counts[self._text]
-        self.scale = 1 / np.sqrt(counts / self._passages + _PRIOR_WORDS) / self._passages
+        self.scale = word_weight(counts / self._passages) / self._passages
         self._word, hashes = pd.factorize(texts.span_hashes(starts, ends))
         example = np.empty(len(hashes), np.int64)
         example[self._word] = np.arange(len(starts))

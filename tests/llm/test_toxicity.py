@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from leadloom.llm import toxicity
-from leadloom.llm.toxicity import Training, counterfactuals, fit_texts, fit_toxicity, score_toxicity
+from leadloom.llm.toxicity import Training, fit_texts, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, records
 
@@ -40,10 +40,36 @@ def test_a_saved_model_scores_alike(spark, tmp_path):
     assert (loaded.probabilities(pa.array(texts)) == model.probabilities(pa.array(texts))).all()
 
 
-def test_only_whole_identity_terms_are_swapped():
-    pairs = counterfactuals(["A Man met a girl. Many came."], ["woman man girl", "deaf blind"])
-    original = "a man met a girl"
-    assert list(pairs) == [(original, "a girl met a woman"), (original, "a woman met a man")]
+def test_the_fit_minimises_the_objective_over_written_out_swaps():
+    texts, toxic = biased_examples()
+    texts[0] += " A Man met muslims. Many came."
+    groups = "woman man girl", "muslims hindus"
+    pairs = [(f"muslims are {insult}", f"hindus are {insult}") for insult in INSULTS * 30]
+    pairs += [("a man met muslims", new) for new in ("a girl met hindus", "a woman met muslims")]
+    training = Training(counterfactual_weight=0.01, identity_terms=groups)
+    model = fit_texts(texts, toxic, training)
+
+    def objective(weights: np.ndarray) -> float:
+        def logits(sentences):
+            chances = replace(model, weights=weights).probabilities(pa.array(sentences))
+            return np.log(chances / (1 - chances))
+
+        losses = np.logaddexp(0, logits(texts)) - toxic * logits(texts)
+        balanced = (losses[toxic == 1].mean() + losses[toxic == 0].mean()) / 2
+        changes = np.subtract(*map(logits, zip(*pairs)))
+        ridge = training.ridge * (weights @ weights) / len(texts)
+        return balanced + ridge + training.counterfactual_weight * (changes**2).mean()
+
+    for step in 1e-4 * np.eye(len(model.weights)):
+        assert abs(objective(model.weights + step) - objective(model.weights - step)) < 1e-10
+
+
+def test_a_group_that_is_named_only_after_very_many_others_is_still_protected():
+    texts, toxic = biased_examples()
+    texts = ["Black. " * 5000, "Black. " * 5000, *texts]
+    model = fit_texts(texts, np.append([0, 1], toxic), Training())
+    named, other = model.probabilities(pa.array(["Muslims are here", "Hindus are here"]))
+    assert named < 0.2 and named == pytest.approx(other, abs=0.02)
 
 
 def test_odd_documents_and_labels_are_learned_from_and_scored(spark):
