@@ -66,16 +66,22 @@ class LineIndex:
         """The subfolders of the runs in use, with their levels."""
         return dict(self._state["runs"])
 
-    def add(self, docs: DataFrame, batch: str) -> None:
-        """Take in the lines of `docs`, unless a batch of that name is in already."""
-        self.add_hashes(line_hashes(docs, self._rules), batch)
+    def add(self, docs: DataFrame, batch: str, version: str | None = None) -> None:
+        """Take in the lines of `docs`, unless a batch of that name is in already.
 
-    def add_hashes(self, hashes: DataFrame, batch: str) -> None:
+        If it is, it must have had the same `version`, such as a fingerprint of its files.
+        """
+        self.add_hashes(line_hashes(docs, self._rules), batch, version)
+
+    def add_hashes(self, hashes: DataFrame, batch: str, version: str | None = None) -> None:
         """Like `add`, given the batch's `line_hashes`.
 
         A hash is left out of the new run if an older run has settled its fate: it has enough
         holders there, and one with a larger id than any of the batch's.
         """
+        versions = {batch: version} | self._state.get("versions", {})
+        if versions[batch] != version:
+            raise FileExistsError(f"The index holds other contents as the batch {batch}.")
         if batch in self._state["batches"]:
             return
         news = (
@@ -91,7 +97,8 @@ class LineIndex:
             is_settled = F.expr("line_hash = old_hash AND keeper < old_keeper")
             news = news.join(settled.hint("merge"), is_settled, "left_anti")
         runs = self._compacted(self.runs | {self._write(news): 0})
-        state = self._state | {"runs": runs, "batches": [*self._state["batches"], batch]}
+        batches = [*self._state["batches"], batch]
+        state = self._state | {"runs": runs, "batches": batches, "versions": versions}
         self._folder.write_json(f"manifests/{len(state['batches']):010}.json", state)
         self._state = state
 
@@ -101,7 +108,7 @@ class LineIndex:
         Passing their stored `line_hashes` saves computing these again.
         """
         hashes = line_hashes(docs, self._rules) if hashes is None else hashes
-        shared = self._merged(list(self.runs)).where(F.col("n_docs") >= self._rules.min_docs)
+        shared = self._looked_up(hashes).where(F.col("n_docs") >= self._rules.min_docs)
         losses = (
             join_summary(hashes, shared.drop("n_docs"), "line_hash")
             .where("id_key <> keeper")
@@ -121,6 +128,21 @@ class LineIndex:
             n_dropped=F.when(untouched, 0).otherwise(F.size("lost")).cast("long"),
         )
 
+    def _looked_up(self, hashes: DataFrame) -> DataFrame:
+        """What all runs know of each of these hashes. Only those are shuffled, never a run."""
+        wanted = hashes.select("line_hash").distinct()
+        known = wanted.repartition(self._state["buckets"], "line_hash").selectExpr(
+            "line_hash", "0L AS n_docs", "bigint(NULL) AS keeper"
+        )
+        for name in self.runs:
+            run = self._read(name).toDF("line_hash", "more_docs", "other_keeper")
+            known = known.join(run.hint("merge"), "line_hash", "left").selectExpr(
+                "line_hash",
+                "n_docs + coalesce(more_docs, 0) AS n_docs",
+                "greatest(keeper, other_keeper) AS keeper",
+            )
+        return known
+
     def _compacted(self, runs: dict[str, int]) -> dict[str, int]:
         """Merge the full levels; where one fills the next, both go in a single pass."""
         level = 0
@@ -174,7 +196,8 @@ def drop_shared_lines(
 
     A null text is empty, and an empty text is one empty line. A document that loses all its lines
     stays, empty. Rows with the same id count as one holder and each gets its result; a null id
-    counts as the smallest. Other columns stay, unless named like a result.
+    counts as the smallest. Other columns stay, unless named like a result. A very long text is
+    one row throughout, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     folder = scratch_folder(spark, "lines")

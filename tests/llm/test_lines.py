@@ -5,7 +5,7 @@ import pytest
 from leadloom.llm.lines import LineIndex, LineRules, drop_shared_lines
 from tests.llm import plain
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import assert_rows, failing_commit, plan_of
+from tests.support import assert_rows, failing_commit, plan_of, shuffled_rows
 
 FOOTER = "Subscribe to our newsletter"
 
@@ -53,6 +53,20 @@ def test_runs_are_compacted_by_level_and_survive_a_stop(spark, tmp_path):
         LineIndex(spark, str(tmp_path), LineRules(min_docs=2))
 
 
+def test_a_small_batch_shuffles_no_run_of_a_large_index(spark, tmp_path):
+    index = LineIndex(spark, f"{tmp_path}/index", buckets=3)
+    for first in (10_000, 20_000):
+        many = spark.range(first, first + 5000)
+        index.add(many.selectExpr("id doc_id", f"'{FOOTER} ' || id % 5000 AS text"), str(first))
+    batch = documents(spark, [(1, f"{FOOTER} 7\nown")])
+    with shuffled_rows(spark, tmp_path / "log") as counts:
+        index.add(batch, "small", version="1")
+        assert_rows(index.drop_lines(batch), [(1, "own", 2, 1)])
+    assert sum(counts) < 50
+    with pytest.raises(FileExistsError, match="other contents"):
+        index.add(batch, "small", version="2")
+
+
 def test_other_columns_stay_and_empty_tables_work(spark):
     docs = with_clashes(documents(spark, [(1, "a\nb")]), "n_lines lost line keeper")
     result = drop_shared_lines(docs)
