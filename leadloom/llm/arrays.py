@@ -49,6 +49,18 @@ def blocks(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(weights)])
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` nodes, the least one that the edges `(a, b)` connect it to."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces with about `limit` bytes in their column `text`."""
     for batch in batches:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup
@@ -66,6 +66,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     return lookup(rows, materialize(summary), key, how)
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """`rows.groupBy(*keys)`, shuffled by all of them.
+
+    Spark would otherwise keep an earlier partitioning by some of them, and so leave all pieces of a
+    group that was cut up in one task.
+    """
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import expand, one_chunk
-from leadloom.llm.columns import join_summary, picked
+from leadloom.llm.arrays import expand, least_connected, one_chunk
+from leadloom.llm.columns import dealt_by, join_summary, picked
 from leadloom.llm.spill_trees import Forest, leaves_with_neighbours
 from leadloom.llm.vectors import Copies, as_matrix, if_finite, unit_rows, with_sizes
 from leadloom.operators.components import connected_components
@@ -85,11 +85,11 @@ def _links_in_leaves(points: DataFrame, threshold: float) -> DataFrame:
         a, b = _new_links(tile, threshold)
         keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-        roots = keys[_roots(a, b, len(tile))]
+        roots = keys[least_connected(a, b, len(tile))]
         rows = pa.table({"key": keys, "links": links.astype(np.int64), "root": roots})
         return rows.filter(pa.array(links > 0))
 
-    tiles = in_tiles(members).groupBy("label", "leaf", "first", "second")
+    tiles = dealt_by(in_tiles(members), "label", "leaf", "first", "second")
     return tiles.applyInArrow(compare, "key long, links long, root long")
 
 
@@ -147,15 +147,3 @@ def _new_links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray
         is_new = ~np.isin(leaf[a] * len(tile) + b, entries) if len(a) else slice(0)
         a, b = a[is_new], b[is_new]
     return a, b
-
-
-def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of `size` nodes, the least one that the edges `(a, b)` connect it to."""
-    roots = np.arange(size)
-    while len(a):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[a] != roots[b]
-        a, b = roots[a[apart]], roots[b[apart]]
-    return roots

@@ -4,9 +4,12 @@
 2. Nodes that agree in a band share a bucket, whose least node is its pivot. All buckets with one
    pivot make a family, so a node's text travels once per family rather than once per band.
 3. Each family is checked in blocks that a task can hold, each with the pivot. A block returns only
-   a spanning forest of its links. For all but crowded families, that is the whole check.
-4. In a crowded family, most nodes now lie in one component. The others, the strays, are compared
-   block by block with everything that they could still be linked to.
+   a spanning forest of its links. For all but crowded families, that is the whole check. Those
+   overlap heavily, so here a node is checked only in the heaviest of them.
+4. In a crowd of near copies, most nodes now lie in one component. The others, the strays, are
+   compared block by block with everything that they could still be linked to. Overlapping families
+   are merged first where that saves comparisons, and texts are reduced once to the few shingles in
+   which they differ from what is usual in their family.
 
 No candidate is skipped unless it is connected already or provably too different, and pairs never
 become rows. Only step 4 can grow faster than the corpus: with strays times family size.
@@ -15,21 +18,27 @@ become rows. Only step 4 can grow faster than the corpus: with strays times fami
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import list_array, mix, offsets_of
-from leadloom.llm.columns import Documents, id_key, join_summary
+from leadloom.llm.arrays import least_connected, list_array, mix, offsets_of
+from leadloom.llm.columns import Documents, dealt_by, id_key, join_summary
 from leadloom.llm.parcels import PARCELS, answered, bucket_count, to_buckets, unpack
-from leadloom.llm.shingles import ShingleSets, Similarity
+from leadloom.llm.shingles import ShingleSets, Similarity, similar_pairs
 from leadloom.llm.slabs import Columns, Slabs, table_maker, texts_of, with_slab
-from leadloom.operators.components import connected_components
+from leadloom.operators.components import connected_components, with_component
 from leadloom.operators.joins import lookup
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.workspace import materialize
 
 # A block has about this many bytes, and a node weighs enough to make that at most 512 nodes.
 BLOCK_BYTES = 2 << 20
 _LEAST_WEIGHT = 4096
+# A block of differences has at most 2,048 nodes. About so many members say what is usual.
+_LEAST_DIFFERENCE_WEIGHT = 1024
+_REFERENCE_MEMBERS = 9
+# Merged families may take this many times the comparisons, since their texts travel only once.
+_MERGE_ALLOWANCE = 4
 
 _SKETCHES = (
     "row_id long, doc_id long, weight long, n_shingles long, shingles binary, bands array<long>"
@@ -44,7 +53,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     `component_id` is the least id that links lead to, the row's own included. Null and empty
     texts, and those without words, have no shingles and no links. Rows with the same id are
     separate documents. A null id is never the least of a group that has another. Other columns are
-    ignored.
+    ignored, and an empty table gives no rows. A very long text is held by one task, in memory
+    proportional to its length.
     """
     slabs = Slabs(docs)
     sketches = materialize(slabs.map(lambda slab: _sketch(slab, similarity), _SKETCHES))
@@ -70,11 +80,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows that are equal in id and text, one stays. Null ids count as one id here.
     """
     groups = group_near_duplicates(docs, similarity)
-    keepers = groups.where("doc_id <=> component_id").selectExpr("doc_id AS keeper")
+    by_id = groups.groupBy(id_key(F.col("doc_id")).alias("id_key"))
+    verdicts = by_id.agg(F.expr("any(doc_id <=> component_id) AS stays"), F.expr("count(*) rows"))
+    doubtful = materialize(verdicts.where("rows > 1 OR NOT stays"))
     documents = Documents(docs)
-    kept = documents.rows.join(keepers, F.col("id_key") == id_key(F.col("keeper")), "left_semi")
-    copy = F.row_number().over(Window.partitionBy(*Documents.KEY).orderBy("doc_id"))
-    return documents.with_results(kept.withColumn("copy", copy).where("copy = 1"))
+    rows = KeyFilter(doubtful, "id_key").mark(documents.rows, "is_doubtful")
+    kept, repeated = rows.where("NOT is_doubtful"), doubtful.where("stays")
+    if not repeated.isEmpty():
+        copy = F.row_number().over(Window.partitionBy(*Documents.KEY).orderBy("doc_id"))
+        copies = rows.where("is_doubtful").join(repeated, "id_key", "left_semi")
+        kept = kept.unionByName(copies.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return documents.with_results(kept)
 
 
 def _sketch(slab: pa.Table, similarity: Similarity) -> Columns:
@@ -104,6 +120,34 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _layouts(members: DataFrame, family: str = "pivot") -> DataFrame:
+    """Each family that has strays: its `heaviest` component, that one's weight and theirs."""
+    parts = members.groupBy(family, "component").agg(F.sum("weight").alias("weight"))
+    layouts = parts.groupBy(family).agg(
+        F.expr("max(struct(weight, component)).component AS heaviest"),
+        F.expr("max(weight) AS main"),
+        F.expr("sum(weight) - max(weight) AS strays"),
+    )
+    return layouts.where("strays > 0").withColumn("work", F.expr("1d * strays * (strays + main)"))
+
+
+def _merged_families(members: DataFrame) -> DataFrame:
+    """The families that have strays, overlapping ones as one wherever that is no great loss."""
+    members = materialize(join_summary(members, _layouts(members).select("pivot", "work"), "pivot"))
+    homes = members.groupBy("node").agg(F.min("pivot").alias("home"))
+    overlaps = members.join(homes, "node").select("pivot", "home")
+    families = with_component(members.select("pivot", "work").distinct(), "pivot", overlaps)
+    families = materialize(families.withColumnRenamed("component", "clan"))
+    members = lookup(members.drop("work"), families.drop("work"), "pivot")
+    apart = families.groupBy("clan").agg(F.sum("work").alias("work_apart"))
+    together = _layouts(members.drop("pivot").distinct(), "clan").join(apart, "clan")
+    merged = together.selectExpr("clan", f"work <= {_MERGE_ALLOWANCE} * work_apart AS is_merged")
+    renamed = join_summary(members, merged, "clan").selectExpr(
+        "if(is_merged, clan, pivot) AS pivot", "node", "component", "weight"
+    )
+    return materialize(renamed.distinct())
+
+
 def _block_count(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_BYTES)
 
@@ -122,14 +166,21 @@ class _Verifier:
         """`(node, component)` for the nodes that have a link."""
         sizes = families.groupBy("pivot").agg(_block_count(F.sum("weight")).alias("blocks"))
         members = materialize(join_summary(families, sizes, "pivot"))
-        blocks = F.when(F.expr("node = pivot"), F.expr("sequence(0L, blocks - 1)"))
-        links = self._links(members, blocks.otherwise(F.array(_block_of_node("blocks"))))
-        labels = materialize(connected_components(links))
-        crowded = members.where("blocks > 1")
-        if crowded.isEmpty():
+        if members.where("blocks > 1").isEmpty():
+            return materialize(connected_components(self._links(members)))
+        heaviest = F.expr("max(struct(blocks, -pivot, pivot)).pivot AS home")
+        homes = members.where("blocks > 1").groupBy("node").agg(heaviest)
+        members = materialize(members.join(homes, "node", "left"))
+        in_crowds = members.groupBy("pivot").agg(F.expr("every(home IS NOT NULL) AS waits"))
+        members = materialize(join_summary(members, in_crowds, "pivot"))
+        at_once = members.where("NOT waits OR pivot = home OR pivot = node AND blocks > 1")
+        labels = materialize(connected_components(self._links(at_once)))
+        undecided = self._within_reach(materialize(_labelled(members.where("waits"), labels)))
+        undecided = undecided.select("pivot", "node", "component", "weight")
+        if _layouts(undecided).isEmpty():
             return labels
-        undecided = self._within_reach(materialize(_labelled(crowded, labels)))
-        return connected_components(labels.union(self._stray_links(undecided)))
+        differences = materialize(self._differences(_merged_families(undecided)))
+        return connected_components(labels.union(self._stray_links(differences)))
 
     def _within_reach(self, members: DataFrame) -> DataFrame:
         """The members that other components have enough shingles of for a link to be possible.
@@ -169,45 +220,82 @@ class _Verifier:
         notes = rows.unionByName(replies, allowMissingColumns=True)
         return self._slabs.map_with(notes, count, "node long, n_shingles long, n_foreign long")
 
+    def _differences(self, members: DataFrame) -> DataFrame:
+        """The members with `n_shingles` and `differences`, and the `weight` of the latter."""
+        sizes = members.groupBy("pivot").agg(
+            _block_count(F.sum("weight")).alias("blocks"), F.count("*").alias("size")
+        )
+        is_reference = F.pmod(F.xxhash64("pivot", "node"), "size") < _REFERENCE_MEMBERS
+        placed = join_summary(members, sizes, "pivot").withColumn("is_reference", is_reference)
+        width, carried = self._similarity.shingle_words, ["pivot", "node", "component"]
+        schema = "pivot long, node long, component long, n_shingles long, differences array<long>"
+        as_table = table_maker(schema)
+
+        def subtract(block: pa.Table) -> pa.Table:
+            sets = ShingleSets(block["text"], width)
+            differences = sets.differences(block["is_reference"].to_numpy())
+            found = {"n_shingles": sets.sizes, "differences": differences}
+            return as_table({name: block[name] for name in carried} | found).filter(block["is_own"])
+
+        rows = self._in_blocks(placed, "is_reference").applyInArrow(subtract, schema)
+        weight = F.expr(f"greatest(8L * size(differences), {_LEAST_DIFFERENCE_WEIGHT})")
+        return rows.withColumn("weight", weight)
+
     def _stray_links(self, members: DataFrame) -> DataFrame:
-        """Check each block of strays against every other block of their family.
+        """Check each block of strays against every block of their family, by their differences.
 
         Blocks of strays are numbered first, and then those of the family's heaviest component.
         """
-        parts = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
-        layouts = parts.groupBy("pivot").agg(
-            F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-            _block_count(F.max("weight")).alias("main_blocks"),
-            _block_count(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+        ratio = self._similarity.ratio
+
+        def verify(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by("block")
+            split = int((tile["block"].to_numpy() == tile["first"].to_numpy()).sum())
+            is_one_block = tile["first"][0] == tile["second"][0]
+            sides = (tile, tile) if is_one_block else (tile[:split], tile[split:])
+            a, b = similar_pairs(*sides, ratio)
+            nodes = tile["node"].to_numpy()
+            roots = nodes[least_connected(a, b + len(tile) - len(sides[1]), len(tile))]
+            return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+        counts = {"strays": _block_count(F.col("strays")), "main": _block_count(F.col("main"))}
+        is_stray, strays = F.expr("component <> heaviest"), F.col("strays")
+        own = F.when(is_stray, _block_of_node("strays")).otherwise(strays + _block_of_node("main"))
+        others = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("main")).otherwise(0) - 1)
+        tiles = (
+            join_summary(members, _layouts(members).withColumns(counts), "pivot")
+            .select(*members.columns, own.alias("block"), F.explode(others).alias("other"))
+            .selectExpr("*", "least(block, other) AS first", "greatest(block, other) AS second")
+        )
+        by_tile = dealt_by(tiles, "pivot", "first", "second")
+        return by_tile.applyInArrow(verify, "node long, root long")
+
+    def _in_blocks(self, members: DataFrame, in_all: str) -> GroupedData:
+        """The members with their `text`, by `pivot` and `block`; those `in_all` are in each."""
+        every_block, own = F.expr("sequence(0L, blocks - 1)"), _block_of_node("blocks")
+        places = F.collect_list(F.struct(*members.columns)).alias("places")
+        wanted = members.groupBy(F.col("node").alias("row_id")).agg(places)
+        blocks = F.when(F.expr(in_all), every_block).otherwise(F.array(own))
+        return (
+            self._slabs.with_text(wanted)
+            .select("text", F.inline("places"))
+            .withColumn("block", F.explode(blocks))
+            .withColumn("is_own", F.col("block") == own)
+            .groupBy("pivot", "block")
         )
-        is_stray, strays = F.expr("component <> heaviest"), F.col("stray_blocks")
-        total = strays + F.col("main_blocks")
-        own = F.when(is_stray, _block_of_node("stray_blocks"))
-        own = own.otherwise(strays + _block_of_node("main_blocks"))
-        others = F.sequence(F.lit(0), F.when(is_stray, total).otherwise(strays) - 1)
-        tiles = F.transform(others, lambda i: F.least(own, i) * total + F.greatest(own, i))
-        return self._links(join_summary(members, layouts.where(strays > 0), "pivot"), tiles)
-
-    def _links(self, members: DataFrame, tiles: Column) -> DataFrame:
-        """A spanning forest of the links among the members of a family that share a tile."""
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        """A spanning forest of the links within each block of each family."""
         similarity, schema = self._similarity, "node long, root long"
         as_table = table_maker(schema)
 
         def verify(tile: pa.Table) -> pa.Table:
-            nodes = tile["row_id"].to_numpy()
+            nodes = tile["node"].to_numpy()
             sets = ShingleSets(tile["text"], similarity.shingle_words)
             roots = nodes[sets.clusters(similarity.ratio)]
             return as_table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-        places = F.collect_list(F.struct("pivot", tiles.alias("tiles"))).alias("places")
-        wanted = members.groupBy(F.col("node").alias("row_id")).agg(places)
-        return (
-            self._slabs.with_text(wanted)
-            .select("row_id", "text", F.inline("places"))
-            .select("row_id", "text", "pivot", F.explode("tiles").alias("tile"))
-            .groupBy("pivot", "tile")
-            .applyInArrow(verify, schema)
-        )
+        return self._in_blocks(members, "node = pivot").applyInArrow(verify, schema)
 
 
 def _holdings(shingles: np.ndarray, least: np.ndarray, greatest: np.ndarray):

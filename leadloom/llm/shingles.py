@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leadloom.llm.arrays import GOLDEN_RATIO, Texts, blocks, expand, mix, offsets_of
+from leadloom.llm.arrays import GOLDEN_RATIO, Texts, blocks, expand, list_array, mix, offsets_of
 from leadloom.llm.columns import WHITESPACE
 
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITESPACE.encode()))
@@ -124,6 +125,17 @@ class ShingleSets:
                 reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
         return roots
 
+    def differences(self, is_reference: np.ndarray) -> pa.ListArray:
+        """What each set has beyond, or lacks of, the shingles that most reference sets have.
+
+        Two sets differ from each other in exactly what their differences do, and for pages of one
+        template these are a small part of them.
+        """
+        shingles, holders = np.unique(self.hashes[is_reference[self.owners]], return_counts=True)
+        usual = shingles[2 * holders > is_reference.sum()]
+        parts = [np.setxor1d(own, usual, True) for own in np.split(self.hashes, self.bounds[1:-1])]
+        return list_array(offsets_of(list(map(len, parts))), np.concatenate(parts).view(np.int64))
+
     def _intersections(self) -> np.ndarray:
         """The sizes of all intersections, from the incidence matrix of the shared shingles."""
         _, shingle, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
@@ -137,3 +149,26 @@ class ShingleSets:
             holds[rows[chosen], columns[chosen] - first] = 1
             common += (holds @ holds.T).astype(np.int64)
         return common
+
+
+def similar_pairs(left: pa.Table, right: pa.Table, ratio: Fraction) -> tuple[np.ndarray, ...]:
+    """The rows of two tables of `n_shingles` and `differences` that are at least that similar."""
+    sides = [side["differences"].combine_chunks() for side in (left, right)]
+    values = [side.flatten().to_numpy() for side in sides]
+    owners = [expand(side.value_lengths().to_numpy())[0] for side in sides]
+    if left is right:
+        on_both = pd.unique(values[0][pd.Index(values[0]).duplicated()])
+    else:
+        on_both = np.intersect1d(*map(pd.unique, values))
+    columns = [pd.Index(on_both).get_indexer(own) for own in values]
+    apart = np.add.outer(*[side.value_lengths().to_numpy() for side in sides]).astype(np.int64)
+    for first in range(0, len(on_both), _COLUMNS_AT_ONCE):
+        width = min(_COLUMNS_AT_ONCE, len(on_both) - first)
+        holds = [np.zeros((len(side), width), np.float32) for side in sides]
+        for matrix, row, column in zip(holds, owners, columns):
+            chosen = (column >= first) & (column < first + width)
+            matrix[row[chosen], column[chosen] - first] = 1
+        apart -= 2 * (holds[0] @ holds[1].T).astype(np.int32)
+    sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy())
+    part, whole = ratio.numerator, ratio.denominator
+    return np.nonzero(apart * (whole + part) <= sizes * (whole - part))

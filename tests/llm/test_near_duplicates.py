@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -49,6 +51,23 @@ def test_a_family_of_many_blocks_loses_no_link(spark, monkeypatch, as_one_family
     assert_rows(group_near_duplicates(documents(spark, docs), Similarity(0.85)), expected)
 
 
+def test_pages_of_one_template_are_compared_once_and_by_their_differences(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000)
+    stray_links, compared = near_duplicates._Verifier._stray_links, []
+
+    def measured(verifier, members):
+        compared.extend(members.selectExpr("count(*)", "avg(size(differences))").first())
+        return stray_links(verifier, members)
+
+    monkeypatch.setattr(near_duplicates._Verifier, "_stray_links", measured)
+    chance, parts = random.Random(0), [prose(seed, 30) for seed in range(10)]
+    docs = [(i, " ".join(f"{part} v{chance.randrange(4)}" for part in parts)) for i in range(300)]
+    expected = plain.near_duplicate_groups(docs, 88)
+    assert 20 < len({component for _, _, component in expected}) < 280
+    assert_rows(group_near_duplicates(documents(spark, docs), Similarity(0.88)), expected)
+    assert compared[0] <= len(docs) and compared[1] < 0.25 * 300
+
+
 def one_family(nodes):
     pivot = nodes.groupBy().min("node").first()[0]
     return nodes.selectExpr(f"{pivot}L AS pivot", "node", "weight")
