@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import list_array, offsets_of, one_chunk
-from leadloom.llm.columns import picked, shuffle_partitions
+from leadloom.llm.columns import dealt_by, picked, shuffle_partitions
 from leadloom.llm.cover_tree import Balls, CoverTree, Windows, lifted
 from leadloom.llm.vectors import SCORE_LIMIT, as_matrix, checked_score, with_length, with_sizes
 from leadloom.session import concurrently
@@ -196,7 +196,7 @@ def _search(
         yield from _search_shard(block, shard, k, same_label)
 
     best_first = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "vec_id")
-    found = tiled.groupBy("cell", "shard", "block").applyInArrow(search, _FOUND)
+    found = dealt_by(tiled, "cell", "shard", "block").applyInArrow(search, _FOUND)
     return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
 

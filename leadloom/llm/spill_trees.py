@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.llm.columns import dealt_by
 from leadloom.llm.vectors import as_lists, as_matrix, unit_rows, with_sizes
 from leadloom.workspace import materialize
 
@@ -130,7 +131,7 @@ def _grow(dealt: DataFrame, forest: Forest, is_root: bool) -> DataFrame:
             nodes = _chance(nodes[0]).integers(1 << 63, size=trees).tolist()
         yield from map(part.descend, nodes)
 
-    return dealt.groupBy("node", "part").applyInArrow(grow, _GROWN)
+    return dealt_by(dealt, "node", "part").applyInArrow(grow, _GROWN)
 
 
 class _NodePart:
