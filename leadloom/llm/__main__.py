@@ -15,6 +15,7 @@ from leadloom.llm.lines import LineIndex, drop_shared_lines
 from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import assemble_sequences, pack_documents
 from leadloom.llm.quality import judge_quality
+from leadloom.llm.repeat_groups import repeat_groups
 from leadloom.llm.repeats import remove_repeats
 from leadloom.llm.reply_trees import format_reply_chains, format_reply_trees
 from leadloom.llm.search import quantize, top_products
@@ -24,13 +25,14 @@ from leadloom.llm.spill_trees import Forest
 from leadloom.llm.vectors import quantized
 from leadloom.llm.whitening import WhitenedVectors, Whitening
 from leadloom.session import build_session
+from leadloom.sinks.files import fingerprint
 
 Arguments = argparse.Namespace
 
 _OPTIONS = {
     "--index": {"help": "a line index of earlier batches, to which the input is added"},
     "--threshold": {"type": float, "default": Similarity.threshold, "help": "the least similarity"},
-    "--min-bytes": {"type": int, "default": 50, "help": "the shortest passage that is removed"},
+    "--min-bytes": {"type": int, "default": 50, "help": "the shortest passage that counts"},
     "--model": {"required": True, "help": "the folder of the model"},
     "--labels": {"help": "a table of doc_id and toxic, to fit and save a new model first"},
     "--branches": {"type": int, "default": 1, "help": "how many paths of each tree are written"},
@@ -70,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add("lines", _lines, "--index")
     add("near-duplicates", _near_duplicates, "--threshold")
     add("passages", _passages, "--min-bytes")
+    add("repeats", _repeats, "--min-bytes")
     add("toxicity", _toxicity, "--model", "--labels")
     add("chats", _chats, "--branches")
     add("search", _search, "--queries", "--top")
@@ -99,7 +102,7 @@ def _lines(docs: DataFrame, given: Arguments) -> DataFrame:
     if not given.index:
         return drop_shared_lines(docs)
     index = LineIndex(docs.sparkSession, given.index)
-    index.add(docs, given.input)
+    index.add(docs, given.input, fingerprint(docs))
     return index.drop_lines(docs)
 
 
@@ -114,6 +117,11 @@ def _passages(docs: DataFrame, given: Arguments) -> DataFrame:
     return remaining.selectExpr("doc_id", "make_valid_utf8(string(kept)) AS text", "removed")
 
 
+def _repeats(docs: DataFrame, given: Arguments) -> DataFrame:
+    """List every occurrence of every maximal repeat."""
+    return repeat_groups(docs, given.min_bytes)
+
+
 def _toxicity(docs: DataFrame, given: Arguments) -> DataFrame:
     """Score each document for toxicity."""
     spark = docs.sparkSession

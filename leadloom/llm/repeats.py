@@ -10,11 +10,12 @@ that share a window. A run of windows with one anchor is a segment, some tens of
 3. Slabs turn the answers into places in their texts.
 
 A slab sends an anchor or a segment once, with its count, so a passage in a third of all documents
-reaches its bucket only once per slab. A repeat is maximal within its segments: a longer passage
-comes out as a chain of overlapping repeats.
+reaches its bucket only once per slab. A repeat is here maximal within its segments, and a longer
+passage is a chain of overlapping ones. That is all that removal needs; `repeat_groups` goes on from
+there to the maximal repeats of whole texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,44 +42,46 @@ _WINDOWS_AT_ONCE = 1 << 15
 _SEGMENTS_AT_ONCE = 10_000
 _OCCURRENCES_AT_ONCE = 500_000
 
+WINDOWS = "row_id long, start long, end long, window binary, before long"
 
-def repeat_groups(docs: DataFrame, min_length: int = 50) -> DataFrame:
-    """One row for every occurrence of every maximal repeat of at least `min_length` UTF-8 bytes.
 
-    A row has the `repeat` itself, its `doc_id` and `start` in bytes, and of its group the size
-    `n_occurrences` and the least id `first_doc_id`. Repeats within one text count, and none runs
-    from one text into the next. Within text that repeats with a period shorter than half of
-    `min_length`, only the occurrences of that shortest length are sure to be all listed.
+def recurring_windows(length: int) -> Callable[[pa.Table, Texts, Iterator], Columns]:
+    """For `map_occurrences`: the `window` with which each occurrence begins, as `WINDOWS`.
 
-    Null and empty texts have no repeats. Every row counts, also if its id is null or repeated.
-    Other columns are ignored.
+    `before` is the byte before it, or -1, and `end` is as far as the windows from it on all recur.
     """
 
-    def list_occurrences(slab: pa.Table, texts: Texts, found: Iterator) -> Columns:
-        starts, repeats = map(np.concatenate, zip((np.empty(0, int), np.empty(0, _REPEAT)), *found))
-        rows, ends = texts.owners(starts), starts + repeats["length"]
-        first_docs = np.ascontiguousarray(repeats["first_doc"])
+    def list_windows(slab: pa.Table, texts: Texts, found: Iterator) -> Columns:
+        begins, steps = np.zeros(len(texts.data), bool), np.zeros(len(texts.data) + 1, np.int32)
+        for starts, repeats in found:
+            begins[starts] = True
+            np.add.at(steps, starts, np.int32(1))
+            np.add.at(steps, starts + repeats["length"] - length + 1, np.int32(-1))
+        starts = np.flatnonzero(begins)
+        _, run_ends = texts.runs(np.cumsum(steps[:-1], dtype=np.int32) > 0)
+        rows, ends = texts.owners(starts), run_ends[np.searchsorted(run_ends, starts, "right")]
+        origins = texts.bounds[rows]
         return {
-            "repeat": texts.take(starts, ends),
-            "doc_id": slab["doc_id"].take(rows),
-            "start": starts - texts.bounds[rows],
-            "n_occurrences": np.ascontiguousarray(repeats["n"]),
-            "first_doc_id": pa.array(first_docs, mask=first_docs == _IDS.max),
+            "row_id": slab["row_id"].take(rows),
+            "start": starts - origins,
+            "end": ends + length - 1 - origins,
+            "window": texts.take(starts, starts + length),
+            "before": np.where(starts > origins, texts.data[starts - 1].astype(np.int64), -1),
         }
 
-    schema = "repeat binary, doc_id long, start long, n_occurrences long, first_doc_id long"
-    return _map_occurrences(docs, min_length, list_occurrences, schema)
+    return list_windows
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     """Remove every string of `min_length` UTF-8 bytes that a document with a smaller id has too.
 
-    Those are the occurrences in `repeat_groups` outside their group's first document. Each row
+    Those are the occurrences of each repeat outside the first document of its group. Each row
     gets `doc_id`, `n_bytes`, the longest runs `removed` as `start` and `end` in bytes, and the
     `kept` bytes. A run may end within a character; `make_valid_utf8` turns `kept` into text.
 
     A null text is empty. Rows with the same id take nothing from each other, and a row with a null
-    id neither loses bytes nor makes others lose any. Other columns are ignored.
+    id neither loses bytes nor makes others lose any. Other columns are ignored, and an empty table
+    gives no rows. A very long text is held by one task, in memory proportional to its length.
     """
 
     def remove(slab: pa.Table, texts: Texts, found: Iterator) -> Columns:
@@ -102,14 +105,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
         }
 
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return _map_occurrences(docs, min_length, remove, schema)
+    return map_occurrences(Slabs(docs), min_length, remove, schema)
 
 
-def _map_occurrences(docs: DataFrame, min_length: int, function, schema: str) -> DataFrame:
+def map_occurrences(slabs: Slabs, min_length: int, function, schema: str) -> DataFrame:
     """Call `function` with each slab, its texts, and batches of `(starts, repeats)` in them."""
     if not 8 <= min_length <= 1000:
         raise ValueError("The shortest repeat must have between 8 and 1000 bytes.")
-    slabs = Slabs(docs)
     segments = 2 * slabs.total_bytes() // (min_length - _anchor_bytes(min_length) + 2)
     search = _Search(min_length, bucket_count(slabs.spark, segments))
     anchors = slabs.map(search.send_anchors, PARCELS)

@@ -150,3 +150,48 @@ def hard_negatives(anchors: list[tuple], candidates: list[tuple], k: int, percen
             for rank, (negative_id, score) in enumerate(near[:k], 1):
                 result.append((anchor_id, positive_id, rank, negative_id, top, score))
     return result
+
+
+def repeat_groups(docs: list[tuple], length: int) -> list[tuple]:
+    """Each occurrence of each maximal repeat: its bytes, id, start, group size and least id."""
+    windows, result = defaultdict(list), []
+    for doc_id, text in docs:
+        data = (text or "").encode()
+        for start in range(len(data) - length + 1):
+            windows[data[start : start + length]].append((doc_id, data, start))
+    pending = list(windows.items())
+    while pending:
+        repeat, places = pending.pop()
+        if len({data[start - 1] if start else object() for _, data, start in places}) < 2:
+            continue
+        longer = defaultdict(list)
+        for doc_id, data, start in places:
+            longer[data[start : start + len(repeat) + 1]].append((doc_id, data, start))
+        if longer.pop(repeat, None) or len(longer) > 1:
+            least = min({doc_id for doc_id, _, _ in places} - {None}, default=None)
+            result += [(repeat, doc_id, start, len(places), least) for doc_id, _, start in places]
+        pending += longer.items()
+    return result
+
+
+def linked_secrets(text: str, parts: tuple, scope_break: str, reach: int) -> list[tuple]:
+    """Kind, start, end and whether it is linked, of each reported span, by trying all pairs."""
+    breaks = [match.start() for match in re.finditer(scope_break, text, re.ASCII)]
+    spans = [
+        (part, *match.span(), sum(place < match.start() for place in breaks))
+        for part in parts
+        for match in re.finditer(part.pattern, text, re.ASCII)
+        if len(match[part.value_group]) >= part.shortest
+    ]
+    sure = [(start, end) for part, start, end, _ in spans if not part.weak]
+    spans = [s for s in spans if not (s[0].weak and any(a <= s[1] and s[2] <= b for a, b in sure))]
+    result = []
+    for part, start, end, scope in sorted(spans, key=lambda span: span[1]):
+        is_linked = any(
+            scope == other_scope and start - reach <= other_end and other_start <= end + reach
+            for other, other_start, other_end, other_scope in spans
+            if part.role in other.goes_with and other.role in part.goes_with
+        )
+        if is_linked or not part.weak:
+            result.append((part.kind, start, end, is_linked))
+    return result

@@ -7,11 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from leadloom.llm import slabs
-from leadloom.llm.repeats import remove_repeats, repeat_groups
+from leadloom.llm.repeat_groups import repeat_groups
+from leadloom.llm.repeats import remove_repeats
 from leadloom.llm.suffix_array import PADDING, maximal_repeats
 from tests.llm import plain
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import records, sort_rows
+from tests.support import assert_rows, records, sort_rows
 
 
 @given(st.dictionaries(st.text("ab\0", min_size=2, max_size=9), st.booleans(), min_size=1))
@@ -79,5 +80,24 @@ def test_groups_list_all_occurrences_of_their_repeat(spark):
         assert (sorted(places), size, first) == (expected, len(expected), expected[0][0])
 
 
+@pytest.mark.parametrize("length", [8, 50])
+def test_groups_are_the_maximal_repeats_of_whole_texts(spark, monkeypatch, length):
+    monkeypatch.setattr(slabs, "SLICE_BYTES", 3000)
+    monkeypatch.setattr("leadloom.llm.repeat_groups.BLOCK_ENTRIES", 5)
+    chance, passage, base = random.Random(1), prose(1, 330), prose(2, 60)
+    texts = [f"{mark}{passage}{mark}" for mark in "123"] + [*ODD_TEXTS, *ODD_TEXTS]
+    texts += [edited(base, seed, seed % 3) for seed in range(20)]
+    texts += [unit * times for unit in ("a", "ab", "é😀") for times in (51, 90)]
+    texts += ["".join(chance.choices(["ab" * 9, "a", "b" * 7], k=12)) for _ in range(6)]
+    docs = [*enumerate(texts), (None, base), (None, prose(3, 20)), (None, prose(3, 20)), (7, base)]
+    expected = plain.repeat_groups(docs, length)
+    assert [row for row in expected if row[1] == 0 and len(row[0]) >= 50] == [
+        (passage.encode(), 0, 1, 3, 0)
+    ]
+    table = with_clashes(documents(spark, docs), "repeat start window")
+    assert_rows(repeat_groups(table, length), expected)
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
+    assert repeat_groups(documents(spark, [])).count() == 0
