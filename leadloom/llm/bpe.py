@@ -46,7 +46,8 @@ def encode_documents(
     name holds the ids decoded again, which saves the second pass of `decode_documents`.
 
     Null and empty texts have no ids. Every row gets a result, also if its id is null or repeated.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows. A very long text is held by one
+    task, in memory proportional to its length.
     """
     slabs, tokenizer = Slabs(docs), SharedTokenizer(docs.sparkSession, tokenizer_path)
 

@@ -51,7 +51,8 @@ def pack_documents(
 
     A null or empty text is one piece of only `end_id`. Every row is packed, also if its id is null
     or repeated; equally long pieces are placed in an order that depends only on their content and
-    the number of shuffle partitions. Other columns are ignored.
+    the number of shuffle partitions. Other columns are ignored, and an empty table gives no rows.
+    A very long text is encoded by one task, in memory proportional to its length.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
@@ -70,7 +71,10 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each sequence of `pack_documents`: its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """Each sequence of `pack_documents`: its `ids`, and its pieces' `doc_ids` and `offsets`.
+
+    Null and repeated document ids are listed as they are. Without pieces there are no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

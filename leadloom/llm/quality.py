@@ -94,6 +94,7 @@ def judge_quality(
     There is no shuffle, and the work per text grows no faster than sorting its words. A null text
     is empty, has measures of 0 and is too short. Every row is judged on its own, so repeated rows
     and null ids get a result like any other. Other columns stay, unless named like a result.
+    A very long text is measured whole, and an empty table gives no rows.
     """
 
     def verdict(measures: Column) -> Column:

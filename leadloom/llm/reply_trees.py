@@ -70,7 +70,7 @@ def format_reply_trees(
     A null role or text is empty, and a null or NaN score is 0. A message whose parent is null or
     missing is a root. Messages in or below a cycle have no root and lie on no path. Of rows with
     the same ids, null being an id like any other, the best scored stands for all. Other columns
-    are ignored. `messages` is read more than once.
+    are ignored, and an empty table gives no rows. `messages` is read more than once.
     """
     ids = {"conv_id": "long", "message_id": "long", "parent_id": "long"}
     rows = picked(messages, **ids, role="string", text="string", score="double")

@@ -78,7 +78,8 @@ def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     overlap, but a weak one that lies within one that is not weak is left out.
 
     Null and empty texts have no secrets. Every row gets the result of its own text, also if its
-    id is null or repeated. Other columns stay, unless named like the result.
+    id is null or repeated. Other columns stay, unless named like the result. A very long text is
+    scanned whole, and an empty table gives no rows.
     """
     documents = Documents(docs)
     candidates = materialize(_candidates(documents.rows, parts))

@@ -78,3 +78,8 @@ def test_a_common_length_fills_many_gaps_without_meeting_them_all(spark, capsys)
 
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack_documents(documents(spark, []), vocabulary_file(), 64, end_id=1).count() == 0
+
+
+def test_no_pieces_make_no_sequences(spark):
+    packed = pack_documents(documents(spark, []), vocabulary_file(), 8, 1)
+    assert assemble_sequences(packed).count() == 0

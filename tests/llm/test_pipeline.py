@@ -1,7 +1,9 @@
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import assert_packed, edited, prose
+from tests.llm.support import assert_packed, documents, edited, prose, with_clashes
 from tests.support import assert_rows, records
 
 COLUMNS = "doc_id long, text string, lang string, n_chars long, kept string, secrets int"
@@ -63,6 +65,36 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, mo
     assert_rows(resumed, [(20,), (22,), (24,), (26,)])
 
 
+def test_a_run_is_not_resumed_with_other_files_or_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    spark.range(4).write.parquet(str(tmp_path / "documents.parquet"))
+    run()
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="in: packing"):
+        patch.setattr(corpus_pipeline, "SEQUENCE_TOKENS", 512)
+        run()
+    spark.range(1).write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(FileExistsError, match="in: input"):
+        run()
+
+
+def test_each_stage_takes_null_empty_and_repeated_rows(spark):
+    own, shared = prose(1, 30), prose(2, 30)
+    rows = [(1, None), (2, ""), (3, own), (3, own), (4, shared), (5, f"{shared}\nhi"), (6, shared)]
+    expected = [
+        rows[2:],
+        [(3, own), (3, own), (6, shared)],
+        [(1, None), (2, ""), (3, own), (4, shared)],
+        [(1, ""), *rows[1:]],
+    ]
+    docs = with_clashes(documents(spark, rows), "row secrets is_doubtful")
+    for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
+        result = stage(spark, docs, "")
+        assert result.columns == docs.columns
+        assert_rows(result.select("doc_id", "text"), kept)
+    assert_packed(corpus_pipeline.pack_sequences(spark, docs, ""), rows, 4096)
+
+
 def test_an_empty_corpus_goes_through(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
