@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadloom.catalog import named_queries
 from leadloom.plans.routing.controls import forecast
@@ -15,6 +16,22 @@ STAGES = (
     "category_id entity_id status_id stage_sort",
     *[(11, "DEAL_STAGE_11", f"S{sort}", sort) for sort in (20, 30, 40, 100)],
 )
+POINTS = "entity_id element_id type_id contact_value"
+PACKAGES = (
+    "package_id package_name category_status product_group",
+    *[(1, "Start", 1, "Edu"), (2, "Plus", 1, "Tutor"), (3, "Junior", 1, "Babi")],
+)
+PURCHASES = (
+    "order_id phone order_date price package_id campaign_name",
+    (1, "a", "2024-01-31 23:00", 100, 1, "A"),
+    (2, "a", "2024-02-01 01:00", 50, 2, "A"),
+    (3, "a", "2024-02-11", 30, 3, "A"),
+    (4, "b", "2024-01-10", 10, 1, "A"),
+    (5, "b", "2024-01-15", 20, 1, "unknown"),
+    (6, "c", "2024-01-01", 0, 1, "A"),
+)
+CAMPAIGNS = "campaign_id campaign_name level2 level3", (1, "A", "F", "f"), (2, "A", "G", None)
+JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
 
 @pytest.fixture
@@ -224,3 +241,179 @@ def test_control_group_uplift(run):
         report_rows=numbered(SHEET, *orders, (OUT, "2024-01-01", None, "149")),
     ).first()
     assert result[1:] == pytest.approx((70, 56, 80, 48, 1, 20, 5.24, 33.39, 14), abs=0.005)
+
+
+def test_agent_call_lists(run):
+    phones = ["a", "a", "0000000000", "held", "called", "long ago", "d", "e", "f"]
+    result = run(
+        "agent_call_lists",
+        audience=numbered("row_id phone tier", *zip(phones, "111111122"), ("g", None)),
+        control_groups=("drawn_at phone held_back", ("2025-06-01 06:00", "held", True)),
+        report_rows=numbered(
+            SHEET, (OUT, "2025-07-01", "A", "called"), (OUT, "2025-06-01 05:59", "A", "long ago")
+        ),
+        leads=("agent_id distributed_at", (7, "2025-06-20"), (8, "2025-06-21"), (9, "2025-01-01")),
+    )
+    decisions = ["call", "repeat", "unusable", "held_back", "recently_called", *["call"] * 4]
+    assert_rows(result.select("row_id", "decision"), enumerate([*decisions, "unusable"], 1))
+    by_tier = result.dropna().groupBy("agent_id", F.expr("right(campaign_mapped, 1)")).count()
+    assert_rows(by_tier, [(7, "1", 2), (8, "1", 1), (7, "2", 1), (8, "2", 1)])
+
+
+def test_frozen_revenue_bridge(run):
+    shipments = numbered(
+        "shipment_id table_source order_date current_order_date freeze_price current_price",
+        ("FREEZE", "2024-01-05", "2024-01-20", 100, 90),
+        ("FREEZE", "2024-01-31", "2024-02-01", 40, None),
+        ("TODAY", "2024-02-02", None, 7, 9),
+        ("FREEZE", "2024-01-05", "2024-01-05", 0, 500),
+    )
+    expected = [(JANUARY, 140, 40, 0, -10, 90), (FEBRUARY, 7, 7, 40, 0, 40), (None, 0, 0, 7, 2, 9)]
+    assert all(old - gone + come + change == new for _, old, gone, come, change, new in expected)
+    assert_rows(run("frozen_revenue_bridge", shipments=shipments), expected)
+
+
+def test_cohort_conversion(run):
+    handed_out = [(OUT, "2024-01-03", "A", phone) for phone in ("a", "b", "c", "d", None)]
+    times = {"a": "2024-01-03", "b": "2024-01-15", "c": "2024-01-22", "d": "2024-01-02"}
+    ordered = [(ORDER, time, "B", phone) for phone, time in (times | {None: "2024-01-04"}).items()]
+    result = run("cohort_conversion", report_rows=numbered(SHEET, *handed_out, *ordered))
+    assert_rows(result, [(JANUARY, "A", 5, 1, 1, 2, 40.0)])
+
+
+def test_crm_weekly_conversion(run):
+    log = (1, "S100", "2024-01-02"), (2, "S100", "2024-01-07"), (3, "S40", "2024-01-02")
+    columns = "shipment_id table_source campaign_id freeze_price current_order_date"
+    shipments = (1, "FREEZE", 1, 5, "2024-01-03"), (1, "TODAY", 1, 5, "2024-01-03")
+    result = run(
+        "crm_weekly_conversion",
+        stages=STAGES,
+        campaigns=CAMPAIGNS,
+        deals=numbered("deal_id category_id campaign_id", *[(11, 1)] * 3),
+        stage_history=numbered(LOG, *log),
+        shipments=(columns, *shipments),
+    )
+    assert_rows(result, [(JANUARY, "F", 2, 1, 50.0)])
+
+
+def test_customer_profile(run):
+    points = [("LEAD", 1, "PHONE", "a")] * 2 + [("CONTACT", 1, "PHONE", "z")]
+    result = run(
+        "customer_profile",
+        packages=PACKAGES,
+        purchases=PURCHASES[:4],
+        contact_points=(POINTS, *points),
+        leads=("lead_id created_at", (1, "2023-12-24")),
+        deals=numbered("deal_id contact_id", (1,), (1,)),
+    )
+    buyer = "a", 1, 0, 2, 150, ["Edu", "Tutor"], at("2023-12-24"), at("2024-02-01 01:00")
+    assert_rows(result, [buyer, ("z", 0, 2, 0, 0, [], None, None)])
+
+
+def test_match_audience_phones(run):
+    expected = [
+        (1, "0911111111", "0911111111", "exact"),
+        (2, "911111111.0", "0911111111", "normalized"),
+        (3, "0922222222", "0922222222", "normalized"),
+        (4, "0933333333", "0933333333", "unknown"),
+        (5, "0000000000", None, "invalid"),
+    ]
+    points = ("CONTACT", 1, "PHONE", "+84 922 222 222"), ("LEAD", 1, "PHONE", "0933333333")
+    result = run(
+        "match_audience_phones",
+        audience=("row_id phone", *[row[:2] for row in expected]),
+        purchases=("phone", ("0911111111",), ("0000000000",)),
+        contact_points=(POINTS, *points),
+    )
+    assert_rows(result, expected)
+
+
+def test_stage_transitions(run):
+    minutes = [(1, "A", 0), (1, "B", 1), (1, "A", 3), (1, "B", 6), (2, "A", 0), (2, "A", 0)]
+    log = numbered(LOG, *[(deal, stage, f"2024-01-01 00:{m:02}") for deal, stage, m in minutes])
+    expected = [("A", "B", 2, 1, 200 / 3, 120.0), ("A", "A", 1, 1, 100 / 3, 0.0)]
+    expected += [("B", "A", 1, 1, 100.0, 120.0)]
+    assert_rows(run("stage_transitions", stage_history=log), expected)
+
+
+def test_lead_failure_reasons(run):
+    reasons = [(1, reason) for reason in (" Too\tDEAR", "too dear\x0b", *"edcba", "a", " ", None)]
+    leads = numbered("lead_id campaign_id failure_reason", *reasons, (9, "no such campaign"))
+    ranked = [("a", 2, 25.0), ("too dear", 2, 25.0), *[(reason, 1, 12.5) for reason in "bcd"]]
+    result = run("lead_failure_reasons", leads=leads, campaigns=CAMPAIGNS)
+    assert_rows(result, [(1, "A", position, *row) for position, row in enumerate(ranked, 1)])
+
+
+def test_lead_handout_speed(run):
+    handed_out = ["2024-01-03", "2024-01-02", "2024-01-03 00:00:01", "2024-01-01", None]
+    rows = [("desk", "2024-01-02", *row) for row in zip(handed_out, ["CONVERTED", *["NEW"] * 4])]
+    leads = numbered("lead_id distributor created_at distributed_at status_id", *rows)
+    others = [("desk", speed, 1, 0, 0.0, 20.0) for speed in ("later", "unknown", "not_handed_out")]
+    expected = [("desk", "within_24h", 2, 1, 50.0, 40.0), *others]
+    assert_rows(run("lead_handout_speed", leads=leads), expected)
+
+
+def test_mistyped_lead_phones(run):
+    names = ["Đỗ An", "DO  AN", "do an", "do an", "Le Ha"]
+    phones = ["0911111111", "0911111111", "0911111711", "0911111177", "0911111112"]
+    points = [("LEAD", lead_id, "PHONE", phone) for lead_id, phone in enumerate(phones)]
+    leads = "lead_id full_name", *enumerate(names)
+    result = run("mistyped_lead_phones", leads=leads, contact_points=(POINTS, *points))
+    assert_rows(result, [("do an", "0911111111", "0911111711", 8, 2, 1)])
+
+
+def test_repeat_leads(run):
+    times = ["2024-01-01", "2024-01-01", "2024-01-31", "2024-03-01 00:00:01", None]
+    leads = numbered("lead_id created_at campaign_id", *zip(times, [1, 1, None, None, 1]))
+    points = POINTS, *[("LEAD", lead_id, "PHONE", "a") for lead_id in (1, 2, 2, 3, 4, 5)]
+    expected = [("a", 2, 1, 0, True), ("a", 3, 2, 720 * 3600, False)]
+    assert_rows(run("repeat_leads", leads=leads, contact_points=points), expected)
+
+
+def test_cross_sell_paths(run):
+    result = run("cross_sell_paths", purchases=PURCHASES, packages=PACKAGES)
+    assert_rows(result, [("Edu", "Tutor", 1, 1, 50.0, 1.0), ("Edu", "Edu", 1, 1, 50.0, 5.0)])
+
+
+def test_monthly_orders_by_family(run):
+    tables = {"purchases": PURCHASES, "packages": PACKAGES, "campaigns": CAMPAIGNS}
+    expected = [(JANUARY, "F", "Edu", 2, 2, 110), (JANUARY, None, "Edu", 1, 1, 20)]
+    expected += [(FEBRUARY, "F", "Tutor", 1, 1, 50)]
+    assert_rows(run("monthly_orders_by_family", **tables), expected)
+
+
+def test_repeat_purchase_cohorts(run):
+    result = run("repeat_purchase_cohorts", purchases=PURCHASES, packages=PACKAGES)
+    assert_rows(result, [(JANUARY, 0, 2, 2, 100.0, 130, 130), (JANUARY, 1, 2, 1, 50.0, 50, 180)])
+
+
+def test_misrouted_assignments(run):
+    handed_out = numbered(
+        SHEET,
+        (OUT, "2024-01-15", "NoBuy", "b"),
+        (OUT, "2024-01-10", "isbuy", "b"),
+        (OUT, "2024-01-11", "isbuy", "b"),
+        (OUT, "2024-03-01", "nobuy", "c"),
+        (OUT, "2024-03-01", "nobuy isbuy", "b"),
+    )
+    tables = {"report_rows": handed_out, "purchases": PURCHASES, "packages": PACKAGES}
+    expected = [(1, "b", "NoBuy", "buyer_in_nobuy", 1, at("2024-01-10"))]
+    expected += [(2, "b", "isbuy", "non_buyer_in_isbuy", 0, None)]
+    assert_rows(run("misrouted_assignments", **tables), expected)
+
+
+def test_revenue_by_campaign_and_by_advert(run):
+    shipments = (
+        "shipment_id table_source campaign_id phone freeze_price",
+        *[(1, "FREEZE", 1, "a", 90), (1, "TODAY", 1, "a", 90), (2, "FREEZE", 2, "a", 10)],
+        (3, "FREEZE", 2, "b", 0),
+    )
+    first = [(3, "F", "f", "A"), (2, "F", "f", None), (1, "F", None, None)]
+    second = [(3, "G", None, "A"), (2, "G", None, None), (1, "G", None, None)]
+    expected = [(*group, 1, 1, 90) for group in first] + [(*group, 1, 1, 10) for group in second]
+    rollup = run("campaign_revenue_rollup", shipments=shipments, campaigns=CAMPAIGNS)
+    assert_rows(rollup, [(0, None, None, None, 2, 1, 100), *expected])
+
+    deals = numbered("deal_id shipment_id utm_content", (1, "x"), (1, "x"), (1, None), (3, None))
+    adverts = run("utm_content_revenue", shipments=shipments, deals=deals)
+    assert_rows(adverts, [("x", 2, 2, 100.0, 60.0), (None, 2, 1, 50.0, 30.0)])
