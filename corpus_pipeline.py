@@ -2,12 +2,13 @@
 
     python corpus_pipeline.py <folder with documents.parquet> <output folder>
 
-Every stage gets a subfolder of the output. Give the same folder again to resume a stopped run.
+Every stage gets a subfolder of the output. Give the same folder again to resume a stopped run; that
+is refused if the input files or the settings have changed.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return the columns that they were given, with `n_chars` kept true where they change a
-text. Null and empty texts go in the first stage, and repeated rows in the third at the latest,
-unless the second has emptied them. An empty table gives empty results.
+the last return the columns that they were given, whatever their names, with `n_chars` kept true
+where they change a text. Rows with a null id are treated like any other. Very long texts are taken
+whole, each by one task. An empty table gives empty results.
 """
 
 import argparse
@@ -18,47 +19,67 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.columns import Documents
-from leadloom.llm.lines import drop_shared_lines
+from leadloom.llm.columns import WHITESPACE, WORD_CHARACTER, Documents
+from leadloom.llm.lines import LineRules, drop_shared_lines
 from leadloom.llm.near_duplicates import drop_near_duplicates
 from leadloom.llm.packing import pack_documents
-from leadloom.llm.quality import judge_quality
+from leadloom.llm.quality import PROSE_RULES, judge_quality
 from leadloom.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, read_table, tokenizer_file
-from leadloom.llm.secrets import find_secrets, redacted
+from leadloom.llm.secrets import PARTS, find_secrets, redacted
 from leadloom.llm.shingles import Similarity
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.session import build_session
-from leadloom.sinks.publishing import publish_once
-from leadloom.workspace import scratch_folder
+from leadloom.sinks.files import fingerprint
+from leadloom.sinks.publishing import publish_once, require_same_run
+from leadloom.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+SIMILARITY = Similarity(threshold=0.8, shingle_words=5)
+MIN_WORDS = next(rule.at_least for rule in PROSE_RULES if rule.name == "too_short")
+
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty ones do. Repeats stay."""
     documents = Documents(docs)
     return documents.with_results(judge_quality(documents.rows).where("kept"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line that three or more documents share in only one of them."""
+    """Leave each line that three or more documents share in only one of them.
+
+    A document that is then shorter than the quality rules allow goes, as do null and empty ones.
+    Repeated rows count as one document, and stay.
+    """
     documents = Documents(docs)
-    return documents.with_text(drop_shared_lines(documents.rows), F.col("text"))
+    enough_words = rf"\A(?:[{WHITESPACE}]*+{WORD_CHARACTER}++){{{MIN_WORDS}}}"
+    remaining = drop_shared_lines(documents.rows).where(F.col("text").rlike(enough_words))
+    return documents.with_text(remaining, F.col("text"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    return drop_near_duplicates(docs, Similarity(threshold=0.8, shingle_words=5))
+    """Keep the least id of every group of near duplicates, once. Texts without words all stay."""
+    return drop_near_duplicates(docs, SIMILARITY)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials, and the parts that are linked to them, by a marker."""
+    """Replace credentials, and the parts that are linked to them, by a marker.
+
+    All rows stay, and a null text becomes empty. Only the texts that have secrets are shuffled.
+    """
     documents = Documents(docs)
-    found = find_secrets(documents.rows)
-    return documents.with_text(found, redacted(F.col("text"), F.col("secrets")))
+    rows = documents.rows.withColumn("row", F.concat_ws(":", *Documents.KEY))
+    with_secrets = find_secrets(rows).where("size(secrets) > 0")
+    found = materialize(with_secrets.select("row", "secrets").distinct())
+    rows = KeyFilter(found, "row").attach(rows, found)
+    return documents.with_text(rows, redacted(F.col("text"), F.coalesce("secrets", F.array())))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, also a repeated one. A null or empty text is just the closing id.
+    """
     return pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
@@ -74,11 +95,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to `documents`, each result stored as `<output>/<stage>` for the next.
 
-    By default that is a new place in the shared folder. A stage's folder appears only once it is
-    complete, and a stage whose folder exists is not run again.
+    By default that is a new place in the shared folder. A stage that is complete in `output` is not
+    run again, provided that it was made from the same files with the same settings.
     """
     folder = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    if output:
+        require_same_run(spark, output, {"input": fingerprint(docs), **_settings()})
     for name, stage in STAGES:
         written = publish_once(spark, folder, name, partial(_write, stage, docs, sf_dir))
         log.info("%s is complete", written.path)
@@ -86,6 +109,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _settings() -> dict[str, str]:
+    settings = {
+        "stages": [name for name, _ in STAGES],
+        "quality rules": PROSE_RULES,
+        "line rules": LineRules(),
+        "similarity": SIMILARITY,
+        "secrets": PARTS,
+        "packing": (tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID),
+    }
+    return {name: repr(value) for name, value in settings.items()}
+
+
 def _write(stage: Callable, docs: DataFrame, sf_dir: str, path: str) -> None:
     stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
 
