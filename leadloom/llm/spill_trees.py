@@ -34,7 +34,8 @@ _AXES_TRIED = 4
 _MAX_SPILL = 0.25
 _MIN_SIDE = 0.125
 
-_GROWN = "node long, key long, direction array<short>, is_leaf boolean, is_core boolean"
+_ROWS = "node long, key long, lot long, direction array<short>"
+_GROWN = f"{_ROWS}, is_leaf boolean, is_core boolean"
 
 
 @dataclass(frozen=True)
@@ -86,17 +87,19 @@ class Forest:
 def leaves_with_neighbours(points: DataFrame, forest: Forest) -> DataFrame:
     """`(key, leaf, is_core)` for every leaf in which a point may have a link.
 
-    Points have a unique `key` and a finite `vector` other than zero; each `label` has its own
-    trees. All points of a crowd are listed. Its core are those within half the greatest angle of
-    its centre, every two of which are certainly linked. The largest crowds have the least numbers.
+    Each `label` has its own trees, and its points have a unique `key` and a distinct, finite
+    `vector` other than zero. All points of a crowd are listed. Its core are those within half the
+    greatest angle of its centre, every two of which are certainly linked. The largest crowds have
+    the least numbers.
     """
-    roots = points.select(F.xxhash64(F.lit(forest.seed), "label").alias("node"), "key", "vector")
-    rows = roots.mapInArrow(_with_directions, "node long, key long, direction array<short>")
+    root = F.xxhash64(F.lit(forest.seed), "label").alias("node")
+    roots = points.select(root, "key", F.xxhash64("vector").alias("lot"), "vector")
+    rows = roots.mapInArrow(_with_directions, _ROWS)
     nodes, leaves = roots, []
     while not leaves or not rows.isEmpty():
         grown = materialize(_grow(_dealt_out(rows, nodes, forest), forest, is_root=not leaves))
         leaves.append(grown.where("is_leaf").selectExpr("key", "node AS leaf", "is_core"))
-        nodes = rows = grown.where("NOT is_leaf").select("node", "key", "direction")
+        nodes = rows = grown.where("NOT is_leaf").select(*rows.columns)
     return reduce(DataFrame.union, leaves)
 
 
@@ -112,7 +115,7 @@ def _dealt_out(rows: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
     large = nodes.groupBy("node").count().where(F.col("count") > forest.task_rows)
     sized = with_sizes(rows, large, "node").fillna({"count": 1})
     parts = F.ceil(F.col("count") / forest.task_rows)
-    is_guide = F.pmod(F.xxhash64("node", "direction"), "count") < forest.task_rows // 4
+    is_guide = F.pmod(F.xxhash64("node", "lot"), "count") < forest.task_rows // 4
     own = F.struct(F.pmod(F.xxhash64("key"), parts).alias("part"), F.lit(False).alias("is_guide"))
     guiding = F.transform(
         F.sequence(F.lit(0), parts - 1),
@@ -140,7 +143,8 @@ class _NodePart:
     def __init__(self, rows: pa.Table, forest: Forest):
         self._forest, self._is_whole = forest, rows["count"][0].as_py() == 1
         is_guide, directions = rows["is_guide"].to_numpy(), as_matrix(rows["direction"])
-        self._keys, self._rows = rows["key"].to_numpy()[~is_guide], directions[~is_guide]
+        self._keys, self._lots = (rows[name].to_numpy()[~is_guide] for name in ("key", "lot"))
+        self._rows = directions[~is_guide]
         self._guides = self._rows if self._is_whole else directions[is_guide]
         self.node_size = len(self._rows) if self._is_whole else rows["count"][0].as_py()
         # More than the rounding of two directions can change their angle or their cosine.
@@ -160,6 +164,7 @@ class _NodePart:
             {
                 "node": np.repeat(nodes, sizes),
                 "key": self._keys[rows],
+                "lot": self._lots[rows],
                 "direction": as_lists(self._rows).take(pa.array(rows, mask=is_leaf)),
                 "is_leaf": is_leaf,
                 "is_core": np.concatenate(is_core),

@@ -55,7 +55,8 @@ def test_crowds_chains_and_copies_match_brute_force(spark, monkeypatch):
     assert_rows(result, plain.near_embedding_groups(rows, 0.93))
 
 
-def test_a_tight_crowd_is_linked_without_being_compared(spark, monkeypatch):
+@pytest.mark.parametrize("cosine, task_rows", [(0.995, 16_384), (1 - 1e-15, 1024)])
+def test_a_tight_crowd_is_linked_without_being_compared(spark, monkeypatch, cosine, task_rows):
     monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 100)
     in_tiles, sent = embedding_duplicates.in_tiles, []
 
@@ -67,8 +68,9 @@ def test_a_tight_crowd_is_linked_without_being_compared(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "in_tiles", counted)
     chance = np.random.default_rng(3)
     others = unit_rows(chance.normal(size=(4000, 32)))
-    rows = numbered(turned(chance, np.tile(np.eye(32)[0], (2000, 1)), 0.995), others)
-    result = group_near_embeddings(spark.createDataFrame(rows, COLUMNS))
+    rows = numbered(turned(chance, np.tile(np.eye(32)[0], (2000, 1)), cosine), others)
+    table = spark.createDataFrame(rows, COLUMNS)
+    result = group_near_embeddings(table, Forest(task_rows=task_rows))
     groups = result.groupBy("n_links").agg(F.count("*"), F.countDistinct("component_id"))
     assert_rows(groups, [(1999, 2000, 1), (0, 4000, 4000)])
     # Tiles of the crowd would take 40,000 rows. Only what spilled into small leaves is sent.
