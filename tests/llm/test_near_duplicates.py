@@ -61,7 +61,7 @@ def test_pages_of_one_template_are_compared_once_and_by_their_differences(spark,
 
     monkeypatch.setattr(near_duplicates._Verifier, "_stray_links", measured)
     chance, parts = random.Random(0), [prose(seed, 30) for seed in range(10)]
-    docs = [(i, " ".join(f"{part} v{chance.randrange(4)}" for part in parts)) for i in range(300)]
+    docs = [(i, " ".join(f"{part} v{chance.randrange(5)}" for part in parts)) for i in range(300)]
     expected = plain.near_duplicate_groups(docs, 88)
     assert 20 < len({component for _, _, component in expected}) < 280
     assert_rows(group_near_duplicates(documents(spark, docs), Similarity(0.88)), expected)
