@@ -9,6 +9,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import offsets_of
 from leadloom.llm.columns import shuffle_partitions
@@ -16,6 +17,7 @@ from leadloom.llm.slabs import Columns, slab_id, table_maker
 
 PARCELS = "slab long, bucket long, size long, records binary"
 RECORDS_PER_BUCKET = 500_000
+_MAX_TASKS = 1 << 16
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
@@ -29,6 +31,12 @@ def to_buckets(slab: pa.Table, records: np.ndarray, buckets: np.ndarray) -> Colu
     return parcels | {"slab": [slab_id(slab)] * len(parcels["size"])}
 
 
+def evenly_dealt(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Shuffle the parcels for `answered` to a task per bucket, or to equally many buckets each."""
+    tasks = max(shuffle_partitions(parcels.sparkSession), min(buckets, _MAX_TASKS))
+    return parcels.withColumn("bucket", F.expr("int(bucket)")).repartitionById(tasks, "bucket")
+
+
 def answered(
     parcels: DataFrame,
     dtype: np.dtype,

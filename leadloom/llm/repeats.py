@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from leadloom.llm.arrays import Texts, blocks, expand, list_array, mix, offsets_of, ranges
-from leadloom.llm.parcels import PARCELS, answered, bucket_count, to_buckets, unpack
+from leadloom.llm.parcels import PARCELS, answered, bucket_count, evenly_dealt, to_buckets, unpack
 from leadloom.llm.slabs import Columns, Slabs
 from leadloom.llm.suffix_array import PADDING, as_items, maximal_repeats
 from leadloom.workspace import materialize
@@ -114,9 +114,9 @@ def map_occurrences(slabs: Slabs, min_length: int, function, schema: str) -> Dat
         raise ValueError("The shortest repeat must have between 8 and 1000 bytes.")
     segments = 2 * slabs.total_bytes() // (min_length - _anchor_bytes(min_length) + 2)
     search = _Search(min_length, bucket_count(slabs.spark, segments))
-    anchors = slabs.map(search.send_anchors, PARCELS)
+    anchors = evenly_dealt(slabs.map(search.send_anchors, PARCELS), search.buckets)
     recurring = materialize(answered(anchors, _TAG, _recurring_tags))
-    sent = slabs.map_with(recurring, search.send_segments, PARCELS)
+    sent = evenly_dealt(slabs.map_with(recurring, search.send_segments, PARCELS), search.buckets)
     repeats = answered(sent, search.record_type, search.find_repeats)
 
     def finish(slab: pa.Table, parcels: pa.Table) -> Columns:
