@@ -77,7 +77,7 @@ def write_reports(
     is_small = counts.count() <= rows_per_task(spark)
     counts = counts.coalesce(1) if is_small else counts
     sections = f"{folder}/printed" if file_format == "parquet" else scratch_folder(spark, "printed")
-    written, printed = {}, []
+    written, printed = {}, {}
 
     def write(name: str, make: Callable[[], DataFrame]) -> None:
         written.update(write_tables({name: arranged(make())}, folder, file_format))
@@ -85,7 +85,7 @@ def write_reports(
             lines = arranged(pages.printed_lines(name, written[name].read(spark), fragments))
             path = f"{sections}/section_no={pages.SECTIONS.index(name) + 1}"
             row_count = write_table(lines.drop("section_no"), path)
-            printed.append(Export(sections, row_count, lines.schema.toNullable()))
+            printed[name] = Export(sections, row_count, lines.schema.toNullable())
 
     def write_all(**makers: Callable[[], DataFrame]) -> None:
         concurrently(spark, *[partial(write, name, make) for name, make in makers.items()])
@@ -103,7 +103,7 @@ def write_reports(
         findings=partial(segments.findings, counts),
     )
     concurrently(spark, write_matrices, write_others)
-    lines = replace(printed[0], row_count=sum(section.row_count for section in printed))
+    lines = replace(printed["overview"], row_count=sum(s.row_count for s in printed.values()))
     if file_format == "parquet":
         return written | {"printed": lines}
     # For people, the report is one sheet in order, in which every text has a column of its own.

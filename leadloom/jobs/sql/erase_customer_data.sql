@@ -39,6 +39,7 @@ SELECT
     count(content) FILTER (NOT is_erased) AS remaining_values
 FROM treated
 LEFT JOIN (
-    SELECT *, (phone IN (FROM requested) OR owner IN (FROM affected)) IS TRUE AS is_erased FROM cells
+    SELECT *, (phone IN (FROM requested) OR owner IN (FROM affected)) IS TRUE AS is_erased
+    FROM cells
 ) USING (table_name, column_name)
 GROUP BY table_name, column_name

@@ -1,6 +1,7 @@
 WITH tries AS (
     SELECT started_at, result, CASE
-        WHEN (started_at <= lag(started_at) OVER series + INTERVAL 336 HOUR) IS NOT TRUE THEN 'first'
+        WHEN (started_at <= lag(started_at) OVER series + INTERVAL 336 HOUR) IS NOT TRUE
+            THEN 'first'
         WHEN lag(result) OVER series = 'answered' THEN 'follow_up'
         ELSE 'retry'
     END AS attempt
