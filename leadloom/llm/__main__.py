@@ -23,7 +23,7 @@ from leadloom.llm.secrets import find_secrets, redacted
 from leadloom.llm.shingles import Similarity
 from leadloom.llm.spill_trees import Forest
 from leadloom.llm.vectors import quantized
-from leadloom.llm.whitening import WhitenedVectors, Whitening
+from leadloom.llm.whitening import WhitenedVectors, load_whitening, save_whitening
 from leadloom.session import build_session
 from leadloom.sinks.files import fingerprint
 
@@ -153,9 +153,9 @@ def _whiten(embeddings: DataFrame, given: Arguments) -> DataFrame:
     """Give embeddings uncorrelated components of equal variance."""
     spark, vectors = embeddings.sparkSession, embeddings.selectExpr("vec_id", "embedding AS vector")
     if given.fit is None:
-        return WhitenedVectors(vectors, model=Whitening.load(spark, given.model)).rows()
+        return WhitenedVectors(vectors, model=load_whitening(spark, given.model)).rows()
     whitened = WhitenedVectors(vectors, given.fit, given.count_copies)
-    whitened.model.save(spark, given.model)
+    save_whitening(spark, whitened.model, given.model)
     return whitened.rows()
 
 

@@ -106,18 +106,19 @@ class Whitening:
         schema = f"{rows.schema.toNullable().toDDL()}, whitened array<double>"
         return rows.mapInArrow(whiten, schema)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the map to a new file `whitening.json` in `folder`."""
-        fields = {name: value.tolist() for name, value in vars(self).items()}
-        Folder(spark, folder).write_json("whitening.json", fields)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
-        """The map that `save` wrote."""
-        stored = Folder(spark, folder).read_json("whitening.json")
-        fields = {name: np.array(value, float) for name, value in stored.items()}
-        shape = len(fields["origin"]), len(fields["variances"])
-        return cls(**fields | {"components": fields["components"].reshape(shape)})
+def save_whitening(spark: SparkSession, model: Whitening, folder: str) -> None:
+    """Write `model` to a new file `whitening.json` in `folder`."""
+    fields = {name: value.tolist() for name, value in vars(model).items()}
+    Folder(spark, folder).write_json("whitening.json", fields)
+
+
+def load_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The model that `save_whitening` wrote."""
+    stored = Folder(spark, folder).read_json("whitening.json")
+    fields = {name: np.array(value, float) for name, value in stored.items()}
+    shape = len(fields["origin"]), len(fields["variances"])
+    return Whitening(**fields | {"components": fields["components"].reshape(shape)})
 
 
 class WhitenedVectors:

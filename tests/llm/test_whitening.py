@@ -1,9 +1,13 @@
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from leadloom.llm import whitening
-from leadloom.llm.whitening import Moments, WhitenedVectors, Whitening
+from leadloom.llm.whitening import Moments, WhitenedVectors, load_whitening, save_whitening
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, rows_of
 
@@ -63,7 +67,14 @@ def test_without_variance_there_are_no_components(spark, rows):
 
 def test_a_saved_model_whitens_later_vectors(spark, tmp_path):
     corners = [(1, [3.0, 0.0]), (2, [-3.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, -1.0])]
-    WhitenedVectors(spark.createDataFrame(corners, COLUMNS)).model.save(spark, str(tmp_path))
+    model = WhitenedVectors(spark.createDataFrame(corners, COLUMNS)).model
+    save_whitening(spark, model, str(tmp_path))
     later = spark.createDataFrame([(9, [3.0, 2.0, 77.0])], COLUMNS)
-    result = WhitenedVectors(later, model=Whitening.load(spark, str(tmp_path))).rows()
+    result = WhitenedVectors(later, model=load_whitening(spark, str(tmp_path))).rows()
     assert_rows(result.selectExpr("whitened[0]", "whitened[1]"), [(2**0.5, 8**0.5)])
+
+
+def test_the_model_reaches_an_executor_that_lacks_this_package():
+    load = "import pickle, sys; sys.modules['leadloom'] = None; pickle.load(sys.stdin.buffer)"
+    sent = cloudpickle.dumps(whitening.Whitening)
+    subprocess.run([sys.executable, "-c", load], input=sent, check=True)
