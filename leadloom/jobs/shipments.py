@@ -24,6 +24,8 @@ def export_campaign(
 ) -> Export:
     """Write one campaign's paid shipments to `<output>/Data_Campaign_<stamp>`, if it has any."""
     sources.check(inputs.SHIPMENT_EXTRACT)
+    named = tracing.campaign_ids(sources.campaigns, family, campaign_name)
+    sources = tracing.reached_by_campaigns(sources, named)
     tables = (sources.shipments, sources.campaigns, sources.deals, sources.leads)
     rows = tracing.campaign_extract(*tables, family, campaign_name)
     if rows.isEmpty():

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from leadloom.operators.bloom import MIN_BITS_PER_KEY, BloomFilter, hashed_as
 from leadloom.operators.joins import lookup
@@ -46,10 +47,22 @@ class KeyFilter:
         """Measure a list, or pass on one that is measured already."""
         return listed if isinstance(listed, cls) else cls(listed, key)
 
+    @property
+    def key_type(self) -> DataType | None:
+        """The type of the keys, if there is a list."""
+        return None if self._keys is None else self._keys.schema[0].dataType
+
+    def values(self, limit: int) -> list | None:
+        """The distinct keys in order, if the list is small and they are no more than `limit`."""
+        if not self.is_small:
+            return None
+        found = self._keys.distinct().limit(limit + 1).toArrow()[0].to_pylist()
+        return sorted(found) if len(found) <= limit else None
+
     @cached_property
     def bloom(self) -> BloomFilter | None:
         """The filter of a large list, built on first use."""
-        if self._keys is None or self.is_small or not hashed_as(self._keys.schema[0].dataType):
+        if self._keys is None or self.is_small or not hashed_as(self.key_type):
             return None
         settings, count = self._keys.sparkSession.conf, self.row_count
         limit = int(settings.get(MAX_BLOOM_SETTING, str(DEFAULT_MAX_BLOOM_BYTES)))
@@ -65,6 +78,14 @@ class KeyFilter:
             return rows.join(F.broadcast(self._keys), self._key, "left_semi")
         return self.bloom.filter(rows) if self.bloom else rows
 
+    def filter_column(self, rows: DataFrame, column: str) -> DataFrame:
+        """`filter_input` for a table that stores the key under another name or in another type."""
+        if self._keys is None:
+            return rows
+        places = [f"_{i}" for i in range(len(rows.columns))]
+        keyed = rows.select("*", rows[column].try_cast(self.key_type)).toDF(*places, self._key)
+        return self.filter_input(keyed).select(places).toDF(*rows.columns)
+
     def filter_result(self, rows: DataFrame) -> DataFrame:
         """Drop what `filter_input` let pass, from rows that by now are one per key."""
         if self._keys is None or self.is_small:

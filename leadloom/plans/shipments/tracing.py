@@ -13,6 +13,7 @@ from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.skew import hot_keys, hot_keys_of
 from leadloom.plans.funnel.milestones import with_family
 from leadloom.plans.shipments.versions import IS_PAID
+from leadloom.sources.tables import Sources
 from leadloom.workspace import materialize
 
 # The labels of a shipment whose order date is as it was frozen, and of any other.
@@ -102,5 +103,26 @@ def campaign_extract(
     campaign_name: str,
 ) -> DataFrame:
     """The extract of all campaign ids that have exactly this family and name."""
-    named = campaigns.where((F.col("level2") == family) & (F.col("campaign_name") == campaign_name))
-    return campaign_extracts(shipments, named.select("campaign_id"), deals, leads)
+    named = campaign_ids(campaigns, family, campaign_name)
+    return campaign_extracts(shipments, named, deals, leads)
+
+
+def campaign_ids(campaigns: DataFrame, family: str, campaign_name: str) -> DataFrame:
+    """The `campaign_id` of all campaigns that have exactly this family and name."""
+    is_named = (F.col("level2") == family) & (F.col("campaign_name") == campaign_name)
+    return campaigns.where(is_named).select("campaign_id")
+
+
+def reached_by_campaigns(crm: Sources, campaigns: DataFrame) -> Sources:
+    """`crm` narrowed to the shipments of `campaigns`, the paid ones' deals, and their leads."""
+    if not crm.needs_copy("shipments", "deals", "leads"):
+        return crm
+    named = KeyFilter(campaigns, "campaign_id")
+    crm = crm.narrowed("shipments", "campaign_id", named)
+    if not crm.needs_copy("deals", "leads"):
+        return crm
+    paid = KeyFilter(named.filter_input(crm.shipments.where(IS_PAID)), "shipment_id")
+    crm = crm.narrowed("deals", "shipment_id", paid)
+    if not crm.needs_copy("leads"):
+        return crm
+    return crm.narrowed("leads", "deal_id", KeyFilter(paid.filter_input(crm.deals), "deal_id"))

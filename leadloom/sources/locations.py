@@ -1,18 +1,29 @@
 """The places that a table can be read from, and ways to put one together from several."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.operators.joins import lookup
+from leadloom.operators.key_filter import KeyFilter
+from leadloom.operators.skew import rows_per_task
 from leadloom.session import concurrently
 from leadloom.sinks.exports import open_export
+from leadloom.sources.key_requests import (
+    Request,
+    can_request,
+    key_requests,
+    max_requested_keys,
+    parts_of,
+)
 from leadloom.sources.slicing import even_slices
+from leadloom.workspace import scratch_folder
 
 _JDBC_DEFAULTS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
@@ -40,6 +51,20 @@ class Location(ABC):
         filled = rows.withColumns({name: F.lit(None) for name in set(schema.names) - present})
         return filled.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in schema])
 
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> "Location":
+        """The table with all rows whose `column` is listed, and as few others as is cheap."""
+        return _Selection(listed.filter_column(self.scan(spark), column))
+
+
+@dataclass(frozen=True)
+class _Selection(Location):
+    """Some rows of another location."""
+
+    rows: DataFrame
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return self.rows
+
 
 @dataclass(frozen=True)
 class ParquetTable(Location):
@@ -96,17 +121,63 @@ class DatabaseTable(Location):
         return [name.lower() for name in self._reader(spark).load(dbtable=self.table).columns]
 
     def scan(self, spark: SparkSession) -> DataFrame:
-        ids = [self.id_column] if isinstance(self.id_column, str) else list(self.id_column)
         read = partial(self._reader(spark).jdbc, self.options["url"], self.table)
         if self.bounds:
-            rows = read(ids[0], *self.bounds, self.slices)
+            rows = read(self._ids[0], *self.bounds, self.slices)
         else:
             ask = partial(self._answers, spark)
-            rows = read(predicates=even_slices(ask, self.table, ids, self.slices))
+            rows = read(predicates=even_slices(ask, self.table, self._ids, self.slices))
         return rows.toDF(*[name.lower() for name in rows.columns])
 
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
+        """A short list is handed to the database. A long one filters the slices as they arrive."""
+        fields = self._reader(spark).load(dbtable=self.table).schema
+        stored = {entry.name.lower(): entry for entry in fields}[column.lower()]
+        is_comparable = can_request(stored, listed.key_type)
+        keys = listed.values(max_requested_keys(spark)) if is_comparable else None
+        if keys is None:
+            return super().narrowed(spark, column, listed)
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+        requests = key_requests(dialect.quoteIdentifier(stored.name), keys)
+        rows = self._requested(spark, stored.name, requests)
+        return _Selection(rows.toDF(*[name.lower() for name in rows.columns]))
+
+    @property
+    def _ids(self) -> list[str]:
+        return [self.id_column] if isinstance(self.id_column, str) else list(self.id_column)
+
+    def _requested(self, spark: SparkSession, column: str, requests: list[Request]) -> DataFrame:
+        """Exactly the rows of the requests' keys, over no more than `slices` connections."""
+        numbers, conditions = zip(*self._evened(spark, requests))
+        url, asked_by = self.options["url"], F.lit(list(numbers))[F.spark_partition_id()]
+        sent = self._reader(spark).jdbc(url, self.table, predicates=list(conditions))
+        keys = [key for request in requests for key in request.keys]
+        if not keys:
+            return sent
+        owners = [number for number, request in enumerate(requests) for _ in request.keys]
+        wanted = spark.createDataFrame(pa.table({"_key": keys, "_owner": owners}))
+        is_own = (sent[column] == F.col("_key")) & (F.col("_request") == F.col("_owner"))
+        own = sent.withColumn("_request", asked_by).join(F.broadcast(wanted), is_own, "left_semi")
+        return own.drop("_request").coalesce(self.slices)
+
+    def _evened(self, spark: SparkSession, requests: list[Request]) -> Iterator[tuple[int, str]]:
+        """Each request's number and condition; one with a hot key is cut at quantiles of the id."""
+        ask = partial(self._answers, spark)
+        matches = [f"FROM {self.table} WHERE {request.condition}" for request in requests]
+        counts = ask([f"SELECT COUNT(*) AS row_count {rows}" for rows in matches])
+        sizes = [int(answer[0][0]) for answer in counts]
+        share = max(rows_per_task(spark), sum(sizes) / self.slices)
+        for number, request in enumerate(requests):
+            ids = f"(SELECT {', '.join(self._ids)} {matches[number]}) requested"
+            for part in even_slices(ask, ids, self._ids, round(sizes[number] / share)):
+                yield number, f"({request.condition}) AND {part}"
+
     def _answers(self, spark: SparkSession, queries: Sequence[str]) -> list[list[tuple]]:
-        return concurrently(spark, *[self._reader(spark).load(query=q).collect for q in queries])
+        def answer(query: str) -> list[tuple]:
+            return self._reader(spark).load(query=query).collect()
+
+        turns = parts_of([partial(answer, query) for query in queries], self.slices)
+        return [rows for turn in turns for rows in concurrently(spark, *turn)]
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(**{**_JDBC_DEFAULTS, **self.options})
@@ -130,6 +201,11 @@ class Renamed(Location):
     def scan(self, spark: SparkSession) -> DataFrame:
         return self.stored.scan(spark).withColumnsRenamed(dict(self.names))
 
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
+        stored_as = {ours.lower(): stored for stored, ours in self.names.items()}
+        rows = self.stored.narrowed(spark, stored_as.get(column.lower(), column), listed)
+        return Renamed(rows, self.names)
+
 
 @dataclass(frozen=True)
 class WithSideTable(Location):
@@ -156,6 +232,18 @@ class WithSideTable(Location):
         # A sample would read the whole table again, so hot keys are left to adaptive execution.
         return main.join(side, self.key, "left")
 
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
+        """The table that has `column` is cut down first, and its keys then cut down the other."""
+        is_in_main = column.lower() in map(str.lower, self.main.columns(spark))
+        first, second = (self.main, self.side) if is_in_main else (self.side, self.main)
+        found = ParquetTable(scratch_folder(spark, "listed"))
+        first.narrowed(spark, column, listed).scan(spark).write.parquet(found.path)
+        linked = second.narrowed(spark, self.key, KeyFilter(found.scan(spark), self.key))
+        main, side = (found, linked) if is_in_main else (linked, found)
+        return _Selection(
+            listed.filter_column(WithSideTable(main, side, self.key).scan(spark), column)
+        )
+
 
 class SplitTable(Location):
     """One table kept in several places, like frozen shipments and today's. Overlap is kept."""
@@ -177,3 +265,6 @@ class SplitTable(Location):
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         return reduce(DataFrame.union, [part.read(spark, schema) for part in self.parts])
+
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
+        return SplitTable(*[part.narrowed(spark, column, listed) for part in self.parts])

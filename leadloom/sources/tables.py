@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.key_filter import max_broadcast_bytes
+from leadloom.operators.key_filter import KeyFilter, max_broadcast_bytes
 from leadloom.session import concurrently
 from leadloom.sinks.files import Folder
 from leadloom.sources.layout import table_in_folder
@@ -52,7 +52,8 @@ class Sources:
     A table is looked for in `folder` unless a keyword gives it another location or a DataFrame.
     Jobs read some tables more than once. A table in a live database is therefore copied to the
     shared folder on first use, which spares the database and gives the whole run one state of the
-    table. So is one that has side tables, which are thus joined only once.
+    table. So is one that has side tables, which are thus joined only once. A job that is about a
+    list has only the rows copied that the list reaches; see `narrowed`.
     """
 
     stages: DataFrame
@@ -117,6 +118,24 @@ class Sources:
         changed._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
         return changed
 
+    def needs_copy(self, *names: str) -> bool:
+        """Whether any of the tables has yet to be copied from a database or put together."""
+        tables = [self.locate(name) for name in names if name not in self._opened]
+        return any(isinstance(table, Location) and not table.is_files for table in tables)
+
+    def narrowed(self, name: str, column: str, listed: KeyFilter) -> "Sources":
+        """These sources for a job that needs only the rows of `name` whose `column` is listed.
+
+        Other rows are dropped before the table is copied, or never leave its database. Some may
+        stay, and all do in plain files, which the job filters just as well itself.
+        """
+        if listed.key_type != SCHEMAS[name][column].dataType or not self.needs_copy(name):
+            return self
+        if _missing(self._columns(name), [column]):
+            return self
+        rows = self.locate(name).narrowed(self.spark, column, listed)
+        return self.replace(**{name: rows})
+
     def check(self, *needs: Mapping[str, Iterable[str]]) -> None:
         """Raise one error that names every needed column that is absent.
 
