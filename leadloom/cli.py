@@ -16,7 +16,7 @@ from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
-from leadloom.jobs.call_plans import dealt_list, export_outcomes, export_plan
+from leadloom.jobs.call_plans import deal_out_by_plan, dealt_list, export_outcomes, export_plan
 from leadloom.jobs.daily import DailyRun
 from leadloom.jobs.erasure import erase_customers
 from leadloom.jobs.pair_reports import write_pair_reports
@@ -63,6 +63,7 @@ _OPTIONS = {
     "--workbooks": {"help": "a folder of workbooks, or one (default: the table workbooks)"},
     "--pair": {"nargs": 2, "metavar": ("ASSIGNMENTS", "CONVERSIONS"), "help": "two workbooks"},
     "--recent-days": {"type": float, "default": 30, "help": "how long a phone is left alone"},
+    "--planned": {"action": "store_true", "help": "deal by the best plan instead of in turn"},
     "--dealt-at": {"type": datetime.fromisoformat, "help": "take only the list of this run time"},
     "--follow-up-hours": {"type": int, "default": settings.ORDER_WINDOW_HOURS},
     "--phones": {"help": "a Parquet list of further phones to erase"},
@@ -126,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job("route", _route, "--list", *_STAMPED, "--format", *_RULES)
     job("route-workbooks", _route_workbooks, "--workbooks", *_STAMPED, "--format", *_RULES)
-    job("call-lists", _call_lists, "--list", "--recent-days", *_STAMPED, *_RULES)
+    job("call-lists", _call_lists, "--list", "--recent-days", "--planned", *_STAMPED, *_RULES)
     job("call-outcomes", _call_outcomes, "--dealt-at", "--follow-up-hours", *_STAMPED, "--format")
     job("call-plan", _call_plan, "--list", "--recent-days", *_STAMPED, *_RULES)
     job("erase", _erase, "--phones", *_STAMPED)
@@ -209,10 +210,11 @@ def _route_workbooks(sources: Sources, given: Arguments) -> None:
 def _call_lists(sources: Sources, given: Arguments) -> None:
     """Route a list and deal it out to the agents."""
     audience = ParquetTable(given.list) if given.list else sources.locate("audience")
-    recent = timedelta(days=given.recent_days)
-    written = call_lists.deal_out_to_agents(
-        audience, sources, given.output, given.run_time, recent, _rules(given)
-    )
+    run = given.output, given.run_time, timedelta(days=given.recent_days), _rules(given)
+    if given.planned:
+        written = deal_out_by_plan(audience, sources, sources.locate("call_lists"), *run)
+    else:
+        written = call_lists.deal_out_to_agents(audience, sources, *run)
     for table in written.values():
         log.info("Wrote %d rows to %s", table.row_count, table.path)
 

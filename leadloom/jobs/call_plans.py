@@ -7,16 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.functions.dates import moment
 from leadloom.jobs import inputs
+from leadloom.jobs.call_lists import call_tables
 from leadloom.plans.calling.outcomes import list_outcomes
-from leadloom.plans.calling.workloads import plan_workloads
+from leadloom.plans.calling.workloads import assign_by_plan, plan_workloads
 from leadloom.plans.orders.status import qualifying_orders
 from leadloom.plans.routing.calls import active_agents, decide_calls
 from leadloom.plans.routing.routes import route
 from leadloom.session import concurrently
 from leadloom.settings import ORDER_WINDOW_HOURS, ROUTING_RULES, RoutingRules
-from leadloom.sinks.exports import Export, export_table, no_rows, open_export, run_stamp
+from leadloom.sinks.exports import (
+    Export,
+    export_table,
+    export_tables,
+    no_rows,
+    open_export,
+    run_stamp,
+)
 from leadloom.sources.schemas import SCHEMAS
 from leadloom.sources.tables import Location, Sources
+from leadloom.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +69,41 @@ def export_plan(
     The plan is sorted by agent, so that a reader of one agent's skips the others.
     """
     crm = crm.replace(audience=audience, call_lists=earlier_lists)
+    _, plan = _decide_and_plan(crm, run_time, recent, rules)
+    export = export_table(_by_agent(plan), output, "call_plan", run_time)
+    log.info("Wrote a plan of %d rows to %s", export.row_count, export.path)
+    return export
+
+
+def deal_out_by_plan(
+    audience: Location | DataFrame,
+    crm: Sources,
+    earlier_lists: Location | DataFrame,
+    output: str,
+    run_time: datetime,
+    recent: timedelta = timedelta(days=30),
+    rules: RoutingRules = ROUTING_RULES,
+) -> dict[str, Export]:
+    """Route a list, and give each row to call to the agent that the best plan has for it.
+
+    `<output>/calls_<stamp>` gets the `calls` and the rows `set_aside` as from `deal_out_to_agents`,
+    so `dealt_list` reads either, and also the `plan`.
+    """
+    crm = crm.replace(audience=audience, call_lists=earlier_lists)
+    decided, plan = _decide_and_plan(crm, run_time, recent, rules)
+    plan = materialize(plan)
+    calls = assign_by_plan(decided.where("decision = 'call'"), plan)
+    rows = calls.unionByName(decided.where("decision <> 'call'"), allowMissingColumns=True)
+    return export_tables(call_tables(rows) | {"plan": _by_agent(plan)}, output, "calls", run_time)
+
+
+def _by_agent(plan: DataFrame) -> DataFrame:
+    return plan.hint("rebalance", "agent_id").sortWithinPartitions("agent_id")
+
+
+def _decide_and_plan(
+    crm: Sources, run_time: datetime, recent: timedelta, rules: RoutingRules
+) -> tuple[DataFrame, DataFrame]:
     crm.check(inputs.ROUTING, inputs.CALL_LISTS, inputs.LIST_OUTCOMES)
     orders = qualifying_orders(crm.purchases, crm.packages, rules.excluded_package_text)
     decided, outcomes = concurrently(
@@ -69,8 +113,4 @@ def export_plan(
         lambda: list_outcomes(crm.call_lists, no_rows(crm.spark, SCHEMAS["call_log"]), orders),
     )
     agents = active_agents(crm.leads, run_time, recent)
-    plan = plan_workloads(decided.where("decision = 'call'"), agents, outcomes)
-    by_agent = plan.hint("rebalance", "agent_id").sortWithinPartitions("agent_id")
-    export = export_table(by_agent, output, "call_plan", run_time)
-    log.info("Wrote a plan of %d rows to %s", export.row_count, export.path)
-    return export
+    return decided, plan_workloads(decided.where("decision = 'call'"), agents, outcomes)

@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from leadloom.jobs import call_lists, extracts, ingest, inputs, report, routing, shipments
-from leadloom.jobs.call_plans import export_plan
+from leadloom.jobs.call_plans import deal_out_by_plan, export_plan
 from leadloom.jobs.daily import DailyRun
 from leadloom.jobs.erasure import erase_customers
 from leadloom.jobs.pair_reports import write_pair_reports
@@ -65,6 +65,14 @@ def agent_campaign_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.read(spark)
 
 
+def planned_call_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal the routed list out so that each agent calls the campaigns that the plan gives them."""
+    data, output = Sources(spark, data_dir), scratch_folder(spark, "calls")
+    earlier = data.locate("call_lists")
+    written = deal_out_by_plan(data.locate("audience"), data, earlier, output, RUN_TIME)
+    return written["calls"].read(spark).union(written["set_aside"].read(spark))
+
+
 def erase_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables without the details of those who asked not to be called; count what went."""
     output = scratch_folder(spark, "erasure")

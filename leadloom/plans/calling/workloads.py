@@ -54,3 +54,21 @@ def plan_workloads(
     return pairs.join(best_even_deal(pairs), ["worker", "kind"]).selectExpr(
         "agent_id", "campaign_mapped", "campaign_rows", "value expected_rate", "rows planned_rows"
     )
+
+
+def assign_by_plan(calls: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to `calls` the `agent_id` and `expected_rate` that their `plan_workloads` calls for.
+
+    An agent's rows of a campaign are spread evenly over it, so nobody gets only the top or the tail
+    of the list. Calls and planned seats are both numbered and joined one to one, whatever the size
+    of a campaign. Without agents, both columns are null.
+    """
+    seats = repeat_rows(plan.where("planned_rows > 0"), "planned_rows").selectExpr(
+        "campaign_mapped", "(copy_no + 0.5d) / planned_rows AS depth", "agent_id", "expected_rate"
+    )
+    seats = with_position(seats, "campaign_mapped", "depth", "agent_id")
+    return (
+        with_position(calls, "campaign_mapped", "row_id")
+        .join(seats.select("position", "agent_id", "expected_rate"), "position", "left")
+        .drop("position")
+    )
