@@ -22,6 +22,8 @@ _LEVEL_RATIO = 1.3
 LEAF_ROWS = 256
 # A smaller child is not worth a bound: its vectors are verified when its parent is opened.
 MIN_CHILD_ROWS = 16
+# Nor is a leaf with a wider radius, whose bounds span most of all possible products.
+MAX_LEAF_RADIUS = 1.0
 _CENTRES_AT_ONCE = 64
 # Angles are widened by this much, so that rounding never rules out a result.
 _SLACK = 1e-6
@@ -74,6 +76,9 @@ class Windows:
         fits = (scores[:, None] >= self.floors[queries]) & (scores[:, None] <= self.highs[queries])
         result, window = np.nonzero(fits)
         offered = queries[result] * self.floors.shape[1] + window
+        ties_last = self._is_taken[offered, -1] & (scores[result] == self._scores[offered, -1])
+        may_enter = ~ties_last | (ids[result] < self._ids[offered, -1])
+        result, offered = result[may_enter], offered[may_enter]
         touched = np.unique(offered)
         old, old_place = np.nonzero(self._is_taken[touched])
         slots = np.append(offered, touched[old])
@@ -175,7 +180,8 @@ def _divide(points: np.ndarray, centre: int, members: np.ndarray) -> tuple[float
             break
     parent[nearest < covering] = -1
     centres, sizes = np.unique(parent, return_counts=True)
-    centres = centres[(centres >= 0) & (sizes >= MIN_CHILD_ROWS)]
+    is_wide = np.isin(centres, parent[nearest < math.cos(MAX_LEAF_RADIUS)])
+    centres = centres[(centres >= 0) & (sizes >= np.where(is_wide, LEAF_ROWS + 1, MIN_CHILD_ROWS))]
     children = [(child, members[parent == child]) for child in centres]
     return radius, members[~np.isin(parent, centres)], children
 

@@ -7,6 +7,9 @@ The top level of that second tree spans the cluster. Its centres come from a bou
 candidate goes to the cell of the nearest, and the covering radii are measured over all candidates.
 An anchor is sent only to the cells whose bounds meet one of its windows. Cells of any size are cut
 into shards, and a task searches the `CoverTree` of one shard for one block of anchors.
+
+Copies of one candidate tie in every search, and no bound can part them. So only those of their rows
+that could ever be returned enter the trees.
 """
 
 from collections.abc import Iterator
@@ -76,6 +79,7 @@ def mine_hard_negatives(
     asked, stored = concurrently(
         spark, lambda: materialize(numbered), lambda: materialize(_usable(candidates))
     )
+    stored = leading_copies(stored, max(mining.positives, mining.negatives))
     count = stored.count()
     shard_rows = min(MAX_SHARD_ROWS, max(MIN_SHARD_ROWS, count // shuffle_partitions(spark)))
 
@@ -119,6 +123,30 @@ def _usable(table: DataFrame) -> DataFrame:
     return with_length(rows.where("label IS NOT NULL"))
 
 
+def leading_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """The candidates without most of those that `k` copies precede, whoever the anchor is.
+
+    Ties go to the smaller id, and an anchor rules out one id, its own. So of many rows with one
+    label and vector, `k` rows each of the `k + 1` least ids are enough. No others are shuffled.
+    Copies are told by a hash of 128 bits.
+    """
+    names, hashed = candidates.columns, candidates.withColumn("lot", F.xxhash64("label", "vector"))
+    frequent = materialize(hashed.groupBy("lot").count().where(F.col("count") > 2 * k))
+    if frequent.isEmpty():
+        return candidates
+    counted = with_sizes(hashed, frequent, "lot")
+    by_id = Window.partitionBy("lot", F.xxhash64(F.lit(1), "label", "vector")).orderBy("vec_id")
+    leading = (
+        counted.where("count IS NOT NULL")
+        .groupBy("lot", *names)
+        .agg(F.least(F.count("*"), F.lit(k)).alias("repeats"))
+        .withColumn("place", F.row_number().over(by_id))
+        .where(F.col("place") <= k + 1)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    )
+    return materialize(counted.where("count IS NULL").select(names).union(leading.select(names)))
+
+
 def _top_level(stored: DataFrame, count: int, cells: int) -> tuple[DataFrame, Balls]:
     """The candidates with their `cell`, and the ball that covers each cell."""
     extent = "greatest(max(length), 1d)", "greatest(max(size(vector)), 1)"
