@@ -51,11 +51,12 @@ class Copies:
         values = [name for name in rows.columns if name != "vec_id"]
         halves = [F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (0, 1)]
         fingerprint = F.concat_ws(":", *halves).alias("fingerprint")
+        # Nulls go last: Spark would compute the values anew for a filter that it can push down.
         groups = (
-            rows.dropna(subset=values)
-            .groupBy(*values)
+            rows.groupBy(*values)
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
             .select("*", fingerprint, F.monotonically_increasing_id().alias("key"))
+            .dropna(subset=values)
         )
         has_null = F.array_contains(F.array(*map(F.isnull, values)), True)
         members = rows.select("vec_id", F.when(~has_null, fingerprint).alias("fingerprint"))
