@@ -2,22 +2,34 @@
 
 There are records for every few bytes of a corpus, and a Spark row apiece would be several times
 their size. So all that one slab has for one bucket travels as one compressed row, a parcel.
+
+A slab has a fixed size, but the buckets grow in number with the corpus, until a parcel would hold a
+single record. From there on records go by way of relays, as in a butterfly network: each gathers
+what a group of senders has for a group of receivers, and passes it on to narrower groups.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.llm.arrays import offsets_of
+from leadloom.llm.arrays import mix, offsets_of
 from leadloom.llm.columns import shuffle_partitions
 from leadloom.llm.slabs import Columns, slab_id, table_maker
 
 PARCELS = "slab long, bucket long, size long, records binary"
 RECORDS_PER_BUCKET = 500_000
 _MAX_TASKS = 1 << 16
+# Up to so many buckets, even small parcels cost less than another shuffle would.
+MAX_DIRECT_BUCKETS = 8192
+# Beyond, a slab or a relay divides its records into no more than about so many parcels.
+MAX_FAN_OUT = 1024
+
+Answer = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
@@ -33,15 +45,11 @@ def to_buckets(slab: pa.Table, records: np.ndarray, buckets: np.ndarray) -> Colu
 
 def evenly_dealt(parcels: DataFrame, buckets: int) -> DataFrame:
     """Shuffle the parcels for `answered` to a task per bucket, or to equally many buckets each."""
-    tasks = max(shuffle_partitions(parcels.sparkSession), min(buckets, _MAX_TASKS))
+    tasks = _task_count(parcels.sparkSession, buckets)
     return parcels.withColumn("bucket", F.expr("int(bucket)")).repartitionById(tasks, "bucket")
 
 
-def answered(
-    parcels: DataFrame,
-    dtype: np.dtype,
-    answer: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-) -> DataFrame:
+def answered(parcels: DataFrame, dtype: np.dtype, answer: Answer) -> DataFrame:
     """The parcels that the buckets send back to the slabs.
 
     `answer` gets all records of a bucket. It returns replies, and for each the index of the record
@@ -71,11 +79,125 @@ def unpack(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     return rows.ravel().view(dtype)
 
 
+@dataclass(frozen=True)
+class Post:
+    """The way of records to so many `buckets` and of replies back, in one shuffle each."""
+
+    buckets: int
+
+    def send(self, slab: pa.Table, records: np.ndarray, buckets: np.ndarray) -> Columns:
+        """The parcels with which a slab's records set out for their buckets."""
+        return to_buckets(slab, records, buckets)
+
+    def exchange(
+        self, sent: DataFrame, dtype: np.dtype, answer: Answer, reply_type: np.dtype
+    ) -> DataFrame:
+        """The parcels of replies to what was `sent`, each for the slab that it names."""
+        return answered(evenly_dealt(sent, self.buckets), dtype, answer)
+
+    def receive(self, parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """The replies in a slab's parcels, and the bucket that each comes from."""
+        sizes = parcels["size"].to_numpy() // dtype.itemsize
+        return unpack(parcels, dtype), np.repeat(parcels["bucket"].to_numpy(), sizes)
+
+
+@dataclass(frozen=True)
+class RelayedPost(Post):
+    """The same in several `hops`, on which each record is a letter that names its slab and bucket.
+
+    Buckets are lanes, and slabs are hashed into as many. With every hop a parcel stands for
+    `fan_out` times more lanes of senders and as many times fewer of receivers, so a relay holds
+    about as many records as a bucket.
+    """
+
+    hops: int
+    fan_out: int
+
+    def send(self, slab: pa.Table, records: np.ndarray, buckets: np.ndarray) -> Columns:
+        return self.bundled(_letters(records, slab_id(slab), buckets), "bucket", 1)
+
+    def exchange(
+        self, sent: DataFrame, dtype: np.dtype, answer: Answer, reply_type: np.dtype
+    ) -> DataFrame:
+        as_table = table_maker(PARCELS)
+
+        def reply(bucket: pa.Table) -> pa.Table:
+            letters = unpack(bucket, _letter_type(dtype))
+            replies, asked_by = answer(_contents(letters, dtype))
+            back = _letters(replies, letters["slab"][asked_by], letters["bucket"][0])
+            return as_table(self.bundled(back, "slab", 1))
+
+        arrived = evenly_dealt(self._relayed(sent, dtype, "bucket"), self.buckets)
+        replies = arrived.groupBy("bucket").applyInArrow(reply, PARCELS)
+        return self._relayed(replies, reply_type, "slab")
+
+    def receive(self, parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        letters = unpack(parcels, _letter_type(dtype))
+        return _contents(letters, dtype), letters["bucket"]
+
+    def bundled(self, letters: np.ndarray, receiver: str, hop: int) -> Columns:
+        """The parcels for one hop, counted from 1, of letters that have come together so far."""
+        sender, hops_left = "slab" if receiver == "bucket" else "bucket", self.hops - hop
+        groups = self._lanes(letters, receiver) // self.fan_out**hops_left
+        parcels = _pack(letters, receiver, groups if hops_left else letters[receiver])
+        senders = self._lanes(letters[:1], sender) // self.fan_out**hop
+        return parcels | {sender: np.repeat(senders, len(parcels["size"]))}
+
+    def _lanes(self, letters: np.ndarray, side: str) -> np.ndarray:
+        numbers = letters[side].astype(np.uint64)
+        lanes = mix(numbers) % np.uint64(self.buckets) if side == "slab" else numbers
+        return lanes.astype(np.int64)
+
+    def _relayed(self, parcels: DataFrame, dtype: np.dtype, receiver: str) -> DataFrame:
+        as_table, tasks = table_maker(PARCELS), _task_count(parcels.sparkSession, self.buckets)
+        kind = _letter_type(dtype)
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda gathered: as_table(self.bundled(unpack(gathered, kind), receiver, hop))
+
+        for hop in range(2, self.hops + 1):
+            at_relays = parcels.repartition(tasks, "slab", "bucket").groupBy("slab", "bucket")
+            parcels = at_relays.applyInArrow(relay(hop), PARCELS)
+        return parcels
+
+
+def post_for(buckets: int) -> Post:
+    """The way with the fewest shuffles on which parcels for so many buckets stay large."""
+    if buckets <= MAX_DIRECT_BUCKETS:
+        return Post(buckets)
+    hops = next(hops for hops in count(2) if MAX_FAN_OUT**hops >= buckets)
+    return RelayedPost(buckets, hops, next(fan for fan in count(2) if fan**hops >= buckets))
+
+
+def _task_count(spark: SparkSession, buckets: int) -> int:
+    return max(shuffle_partitions(spark), min(buckets, _MAX_TASKS))
+
+
+def _letter_type(dtype: np.dtype) -> np.dtype:
+    fields = dtype.descr if dtype.names else [("value", dtype)]
+    return np.dtype([*fields, ("slab", "<i8"), ("bucket", "<i8")])
+
+
+def _letters(records: np.ndarray, slabs, buckets) -> np.ndarray:
+    letters = np.empty(len(records), _letter_type(records.dtype))
+    _as_bytes(letters)[:, : records.itemsize] = _as_bytes(records)
+    letters["slab"], letters["bucket"] = slabs, buckets
+    return letters
+
+
+def _contents(letters: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    return _as_bytes(letters)[:, : dtype.itemsize].flatten().view(dtype)
+
+
+def _as_bytes(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(-1, records.itemsize)
+
+
 def _pack(records: np.ndarray, column: str, receivers: np.ndarray) -> Columns:
     """Numbers are stored byte position by byte position, which makes long runs of equal bytes."""
     order = np.argsort(receivers, kind="stable")
     names, firsts = np.unique(receivers[order], return_index=True)
-    rows, plain = records.view(np.uint8).reshape(-1, records.itemsize), _text_bytes(records.dtype)
+    rows, plain = _as_bytes(records), _text_bytes(records.dtype)
     parts = np.split(rows[order], firsts)[1:]
     contents = (part[:, :plain].tobytes() + part[:, plain:].T.tobytes() for part in parts)
     codec = pa.Codec("zstd", 3)

@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from leadloom.llm.arrays import Texts, blocks, expand, list_array, mix, offsets_of, ranges
-from leadloom.llm.parcels import PARCELS, answered, bucket_count, evenly_dealt, to_buckets, unpack
+from leadloom.llm.parcels import PARCELS, Post, bucket_count, post_for
 from leadloom.llm.slabs import Columns, Slabs
 from leadloom.llm.suffix_array import PADDING, as_items, maximal_repeats
 from leadloom.workspace import materialize
@@ -113,17 +113,18 @@ def map_occurrences(slabs: Slabs, min_length: int, function, schema: str) -> Dat
     if not 8 <= min_length <= 1000:
         raise ValueError("The shortest repeat must have between 8 and 1000 bytes.")
     segments = 2 * slabs.total_bytes() // (min_length - _anchor_bytes(min_length) + 2)
-    search = _Search(min_length, bucket_count(slabs.spark, segments))
-    anchors = evenly_dealt(slabs.map(search.send_anchors, PARCELS), search.buckets)
-    recurring = materialize(answered(anchors, _TAG, _recurring_tags))
-    sent = evenly_dealt(slabs.map_with(recurring, search.send_segments, PARCELS), search.buckets)
-    repeats = answered(sent, search.record_type, search.find_repeats)
+    post = post_for(bucket_count(slabs.spark, segments))
+    search = _Search(min_length, post)
+    anchors = slabs.map(search.send_anchors, PARCELS)
+    recurring = materialize(post.exchange(anchors, _TAG, _recurring_tags, _TAG))
+    sent = slabs.map_with(recurring, search.send_segments, PARCELS)
+    repeats = post.exchange(sent, search.record_type, search.find_repeats, _REPEAT)
 
     def finish(slab: pa.Table, parcels: pa.Table) -> Columns:
         texts, has_tags = Texts(slab["text"]), parcels["has_tags"].to_numpy()
         shared = search.shared_segments(texts, parcels.filter(has_tags))
-        found = _occurrences(shared, unpack(parcels.filter(~has_tags), _REPEAT))
-        return function(slab, texts, found)
+        replies, _ = post.receive(parcels.filter(~has_tags), _REPEAT)
+        return function(slab, texts, _occurrences(shared, replies))
 
     both = recurring.selectExpr("*", "true AS has_tags").union(repeats.selectExpr("*", "false"))
     return slabs.map_with(both, finish, schema)
@@ -150,7 +151,7 @@ class _Search:
     """The steps that slabs and buckets take."""
 
     min_length: int
-    buckets: int
+    post: Post
 
     @property
     def windows(self) -> int:
@@ -169,12 +170,12 @@ class _Search:
     def send_anchors(self, slab: pa.Table) -> Columns:
         keys = np.sort(self._segments(Texts(slab["text"]))[2])
         keys = keys[np.diff(keys, prepend=-1) != 0]
-        return to_buckets(slab, keys.astype(_TAG), keys >> 32)
+        return self.post.send(slab, keys.astype(_TAG), keys >> 32)
 
     def shared_segments(self, texts: Texts, recurring: pa.Table) -> _Shared:
         starts, lengths, keys = self._segments(texts)
-        sizes = recurring["size"].to_numpy() // _TAG.itemsize
-        elsewhere = np.repeat(recurring["bucket"].to_numpy(), sizes) << 32 | unpack(recurring, _TAG)
+        tags, buckets = self.post.receive(recurring, _TAG)
+        elsewhere = buckets << 32 | tags
         chosen = _recurs(np.append(keys, elsewhere))[: len(keys)]
         starts, lengths, keys = starts[chosen], lengths[chosen], keys[chosen]
         rows = sliding_window_view(np.pad(texts.data, (0, self.width)), self.width)[starts]
@@ -191,7 +192,7 @@ class _Search:
         records["content"], records["length"] = shared.content, shared.lengths
         records["lane"] = shared.keys & 0xFF
         records["first_doc"], records["n"] = _totals(shared.distinct, ids, 1, len(records))
-        return to_buckets(slab, records, shared.keys >> 32)
+        return self.post.send(slab, records, shared.keys >> 32)
 
     def find_repeats(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A bucket's answers. It divides its segments further by anchor, to bound its memory."""
@@ -231,7 +232,7 @@ class _Search:
         run, part = expand(-(-counts // self.windows))
         counts = np.minimum(counts[run] - part * self.windows, self.windows)
         hashes = (mix(anchors[run]) >> np.uint64(1)).view(np.int64)
-        keys = (hashes >> 32) % self.buckets << 32 | hashes & 0xFFFFFFFF
+        keys = (hashes >> 32) % self.post.buckets << 32 | hashes & 0xFFFFFFFF
         return starts[run] + part * self.windows, counts + self.min_length - 1, keys
 
     def _anchor_runs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

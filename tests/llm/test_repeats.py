@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from leadloom.llm import slabs
+from leadloom.llm import parcels, slabs
 from leadloom.llm.repeat_groups import repeat_groups
 from leadloom.llm.repeats import remove_repeats
 from leadloom.llm.suffix_array import PADDING, maximal_repeats
@@ -35,9 +35,13 @@ def test_the_interval_scan_finds_exactly_the_maximal_repeats(recurs):
     assert sorted(groups) == sorted(expected)
 
 
-@pytest.mark.parametrize("length", [8, 50])
-def test_removal_matches_brute_force(spark, monkeypatch, length):
+@pytest.mark.parametrize("length, is_relayed", [(8, False), (50, False), (50, True)])
+def test_removal_matches_brute_force(spark, monkeypatch, length, is_relayed):
     monkeypatch.setattr(slabs, "SLICE_BYTES", 5000)
+    if is_relayed:
+        monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 2000)
+        monkeypatch.setattr(parcels, "MAX_DIRECT_BUCKETS", 3)
+        monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
     chance, base = random.Random(0), prose(1, 120)
     texts = [
         *ODD_TEXTS * 2,
