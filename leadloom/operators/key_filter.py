@@ -4,10 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 from leadloom.operators.bloom import MIN_BITS_PER_KEY, BloomFilter, hashed_as
 from leadloom.operators.joins import lookup
+from leadloom.operators.key_ranges import Range, covering, stretch_of, within
 from leadloom.workspace import materialize
 
 MAX_BROADCAST_SETTING = "spark.leadloom.maxBroadcastBytes"
@@ -30,17 +31,29 @@ class KeyFilter:
     The list is measured once. If it is small it is broadcast, and filters other tables exactly
     where they are scanned. A larger one does so through a Bloom filter of two bytes a key, and the
     few rows that wrongly pass fall to an exact join later. A list that would overfill even the
-    largest Bloom filter allowed has only that join.
+    largest Bloom filter allowed has only that join. Integer keys, however many, also give a few
+    `ranges`, outside which a source need not even read.
     """
 
     def __init__(self, listed: DataFrame | None, key: str):
         self._key, self._keys = key, None
         self.row_count, self.is_small = None, False
+        self.ranges: list[Range] | None = None
         if listed is not None:
             self._keys = listed.select(key).where(f"{key} IS NOT NULL")
-            size = f"coalesce(sum(octet_length(string({key})) + {_BYTES_PER_ENTRY}), 0)"
-            self.row_count, size_bytes = self._keys.selectExpr("count(*)", size).first()
-            self.is_small = size_bytes <= max_broadcast_bytes(listed.sparkSession)
+            self._measure()
+
+    def _measure(self) -> None:
+        size = f"coalesce(sum(octet_length(string({self._key})) + {_BYTES_PER_ENTRY}), 0)"
+        key, measures = F.col(self._key), [F.count("*"), F.expr(size)]
+        if isinstance(self.key_type, IntegralType):
+            stretches = self._keys.groupBy(stretch_of(key).alias("stretch"))
+            parts = stretches.agg(*measures, F.min(key), F.max(key)).drop("stretch").collect()
+            self.ranges = covering(part[2:] for part in parts)
+        else:
+            parts = self._keys.select(measures).collect()
+        self.row_count, size_bytes = (sum(part[i] for part in parts) for i in (0, 1))
+        self.is_small = size_bytes <= max_broadcast_bytes(self._keys.sparkSession)
 
     @classmethod
     def of(cls, listed: "KeyFilter | DataFrame | None", key: str) -> "KeyFilter":
@@ -74,6 +87,15 @@ class KeyFilter:
 
     def filter_input(self, rows: DataFrame) -> DataFrame:
         """Drop unlisted keys without a shuffle. The rows of a key all stay or all go."""
+        return self._likely(self._in_ranges(rows, self._key))
+
+    def _in_ranges(self, rows: DataFrame, column: str) -> DataFrame:
+        if self.ranges is None:
+            return rows
+        is_number = isinstance(rows.select(column).schema[0].dataType, IntegralType | DecimalType)
+        return rows.where(within(rows[column], self.ranges)) if is_number else rows
+
+    def _likely(self, rows: DataFrame) -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self._keys), self._key, "left_semi")
         return self.bloom.filter(rows) if self.bloom else rows
@@ -82,9 +104,9 @@ class KeyFilter:
         """`filter_input` for a table that stores the key under another name or in another type."""
         if self._keys is None:
             return rows
-        places = [f"_{i}" for i in range(len(rows.columns))]
+        rows, places = self._in_ranges(rows, column), [f"_{i}" for i in range(len(rows.columns))]
         keyed = rows.select("*", rows[column].try_cast(self.key_type)).toDF(*places, self._key)
-        return self.filter_input(keyed).select(places).toDF(*rows.columns)
+        return self._likely(keyed).select(places).toDF(*rows.columns)
 
     def filter_result(self, rows: DataFrame) -> DataFrame:
         """Drop what `filter_input` let pass, from rows that by now are one per key."""
@@ -104,7 +126,7 @@ class KeyFilter:
 
         The rows that the filter rules out go past the join, and so are not shuffled.
         """
-        joined = lookup(self.filter_input(rows), table, self._key)
+        joined = lookup(self._likely(rows), table, self._key)
         if self.is_small:
             rest = rows.join(F.broadcast(self._keys), self._key, "left_anti")
         elif self.bloom:

@@ -7,10 +7,13 @@ from leadloom.functions.dates import hours, newest_first, seconds_between
 from leadloom.functions.phones import PHONE_DIGITS
 from leadloom.functions.text import name_key
 from leadloom.operators.joins import repeat_rows, salted_join
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.operators.ordered import along_key, previous_row, running_sum
 from leadloom.operators.skew import hot_keys
 from leadloom.plans.customers.contacts import near_phone_sets, phone_entries, under_each_phone
+from leadloom.session import concurrently
 from leadloom.settings import CAMPAIGN_FAMILY
+from leadloom.sources.tables import Sources
 from leadloom.workspace import materialize
 
 ROSTER_COLUMNS = (
@@ -39,12 +42,18 @@ def family_roster(
     """The leads of a campaign family, a row per phone entry, numbered newest first per phone.
 
     Nothing is deduplicated, and leads without a phone are numbered together. Only ids, times and
-    phones are ranked, with repeated entries as one weighted row; the long texts join in last.
+    phones are ranked, with repeated entries as one weighted row; the long texts join in last. The
+    phones of other families' leads are dropped where they are read.
     """
     members = leads.join(campaigns.where(F.col("level2") == family), "campaign_id")
     entries = phone_entries(contact_points, "lead_id")
-    hot_leads = hot_keys(entries, "lead_id")
-    phones = entries.groupBy("lead_id", "phone").agg(F.expr("count(*) AS copies"))
+    hot_leads, in_family = concurrently(
+        leads.sparkSession,
+        lambda: hot_keys(entries, "lead_id"),
+        lambda: KeyFilter(members, "lead_id"),
+    )
+    own_entries = in_family.filter_input(entries)
+    phones = own_entries.groupBy("lead_id", "phone").agg(F.expr("count(*) AS copies"))
     listed = salted_join(
         members.select("lead_id", "created_at"), phones, "lead_id", "left", right_hot=hot_leads
     )
@@ -62,6 +71,18 @@ def family_roster(
     )
 
 
+def reached_by_family(crm: Sources, family: str) -> Sources:
+    """`crm` narrowed to the leads of a campaign family and to their contact points."""
+    if not crm.needs_copy("leads", "contact_points"):
+        return crm
+    named = KeyFilter(crm.campaigns.where(F.col("level2") == family), "campaign_id")
+    crm = crm.narrowed("leads", "campaign_id", named)
+    if not crm.needs_copy("contact_points"):
+        return crm
+    members = KeyFilter(named.filter_input(crm.leads), "lead_id")
+    return crm.narrowed("contact_points", "element_id", members)
+
+
 def repeats(leads: DataFrame, contact_points: DataFrame, within_hours: int = 720) -> DataFrame:
     """Leads that follow another lead on the same phone within `within_hours`."""
     dated = leads.where("created_at IS NOT NULL").select("lead_id", "created_at", "campaign_id")

@@ -51,12 +51,19 @@ def failing_commit(path_part: str, after_commit: bool = False):
         yield
 
 
-@contextmanager
 def shuffled_rows(spark: SparkSession, folder: Path):
-    """A list that, after the block, has the rows which each of its stages wrote to a shuffle.
+    """A list that, after the `with` block, has the rows which each stage wrote to a shuffle."""
+    return _stage_metric(spark, folder, "internal.metrics.shuffle.write.recordsWritten")
+
+
+def scanned_rows(spark: SparkSession, folder: Path):
+    """A list that, after the `with` block, has the rows which each stage got from its sources."""
+    return _stage_metric(spark, folder, "internal.metrics.input.recordsRead")
 
-    They are taken from an event log that is written to the new `folder`.
-    """
+
+@contextmanager
+def _stage_metric(spark: SparkSession, folder: Path, metric: str):
+    """The values are taken from an event log that is written to the new `folder`."""
     folder.mkdir()
     jvm, context, counts = spark._jvm, spark._jsc.sc(), []
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -79,7 +86,7 @@ def shuffled_rows(spark: SparkSession, folder: Path):
     for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
         if event["Event"] == "SparkListenerStageCompleted":
             metrics = {m["Name"]: m["Value"] for m in event["Stage Info"]["Accumulables"]}
-            counts.append(metrics.get("internal.metrics.shuffle.write.recordsWritten", 0))
+            counts.append(metrics.get(metric, 0))
 
 
 def at(text: str) -> datetime:

@@ -12,7 +12,7 @@ from leadloom.plans.leads.roster import family_roster
 from leadloom.plans.orders.status import purchase_status
 from leadloom.plans.routing.routes import route
 from leadloom.plans.shipments.tracing import attribute, campaign_extract
-from leadloom.settings import RUN_TIME
+from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME
 from tests.odd_tables import PHONES
 from tests.support import plan_of, table
 
@@ -91,5 +91,8 @@ def test_one_campaigns_extract_drops_other_leads_before_counting(odd, monkeypatc
         return rows
 
     monkeypatch.setattr("leadloom.plans.shipments.tracing.repeat_rows", note_plan)
-    campaign_extract(odd.shipments, odd.campaigns, odd.deals, odd.leads, "a family", "a name")
+    tables = odd.shipments, odd.campaigns, odd.deals, odd.leads
+    campaign_extract(*tables, CAMPAIGN_FAMILY, CAMPAIGN_NAME)
     assert re.search(r"HashJoin LeftSemi.*\n(.*Filter.*\n)?.*Scan parquet", plans[0])
+    campaign_extract(*tables, "a family", "a name")
+    assert "leads.parquet" in plans[0] and "leads.parquet" not in plans[1]
