@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from leadloom.plans.shipments.tracing import campaign_extract
 from leadloom.session import concurrently
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, ROUTING_RULES, RoutingRules
 from leadloom.sinks.exports import Export, open_export, publish_tables, run_stamp, write_tables
+from leadloom.sinks.publishing import require_same_run
 from leadloom.sources.tables import Sources
 
 Tables = dict[str, Export]
@@ -27,7 +28,8 @@ class DailyRun:
     """Writes each product to `<output>/<stamp>/<product>`.
 
     Each product is published on its own. Started again with the same run time, the run keeps
-    those that are complete and makes the others anew.
+    those that are complete and makes the others anew. It refuses to do so with other rules, family
+    or campaign, as its products would then not belong together.
     """
 
     sources: Sources
@@ -51,9 +53,8 @@ class DailyRun:
 
         The products of one phase are made side by side; the second builds on the first.
         """
-        self.sources.check(
-            inputs.ROUTING, inputs.LEAD_ROSTER, inputs.SHIPMENT_EXTRACT, inputs.REPORT
-        )
+        chosen = {"rules": repr(self.rules), "family": self.family, "campaign": self.campaign_name}
+        require_same_run(self._inputs.spark, f"{self.output}/{self.stamp}", chosen)
         first = {
             "deal_stage_by_phone": self._deal_stages,
             "purchase_status_by_phone": self._purchase_status,
@@ -68,6 +69,11 @@ class DailyRun:
             tasks = [partial(self._complete, product, make) for product, make in makers.items()]
             yield dict(zip(makers, concurrently(self.sources.spark, *tasks)))
 
+    @cached_property
+    def _inputs(self) -> Sources:
+        needs = inputs.ROUTING, inputs.LEAD_ROSTER, inputs.SHIPMENT_EXTRACT, inputs.REPORT
+        return self.sources.needing(*needs)
+
     def _complete(self, product: str, make: Callable[[str], Tables]) -> int:
         folder = f"{self.output}/{self.stamp}"
         tables = publish_tables(self.sources.spark, folder, product, make, resume=True)
@@ -76,24 +82,24 @@ class DailyRun:
         return sum(table.row_count for table in tables.values())
 
     def _deal_stages(self, path: str) -> Tables:
-        data = self.sources
+        data = self._inputs
         tables = (data.deals, data.stage_history, data.stages, data.contact_points)
         return _write(stage_by_phone(*tables, self.rules.funnel), path)
 
     def _purchase_status(self, path: str) -> Tables:
-        data, rules = self.sources, self.rules
+        data, rules = self._inputs, self.rules
         status = purchase_status(
             data.purchases, data.packages, rules.excluded_package_text, None, rules.count_groups
         )
         return _write(status, path)
 
     def _lead_roster(self, path: str) -> Tables:
-        data = self.sources
+        data = self._inputs
         roster = family_roster(data.leads, data.campaigns, data.contact_points, self.family)
         return _write(roster, path)
 
     def _shipments(self, path: str) -> Tables:
-        data = self.sources
+        data = self._inputs
         tables = (data.shipments, data.campaigns, data.deals, data.leads)
         rows = campaign_extract(*tables, self.family, self.campaign_name)
         return {} if rows.isEmpty() else _write(rows, path)
@@ -106,11 +112,11 @@ class DailyRun:
             for product in ("deal_stage_by_phone", "purchase_status_by_phone")
         )
         standing = combine_standing(stages, purchases)
-        routed = route_by_standing(self.sources.audience, standing, self.rules)
+        routed = route_by_standing(self._inputs.audience, standing, self.rules)
         return _write(routed.drop(*CLASS_COLUMNS), path)
 
     def _report(self, path: str) -> Tables:
-        return write_report_tables(self.sources.report_rows, path)
+        return write_report_tables(self._inputs.report_rows, path)
 
 
 def _write(rows: DataFrame, path: str) -> Tables:

@@ -23,7 +23,7 @@ def export_campaign(
     file_format: str = "parquet",
 ) -> Export:
     """Write one campaign's paid shipments to `<output>/Data_Campaign_<stamp>`, if it has any."""
-    sources.check(inputs.SHIPMENT_EXTRACT)
+    sources = sources.needing(inputs.SHIPMENT_EXTRACT)
     named = tracing.campaign_ids(sources.campaigns, family, campaign_name)
     sources = tracing.reached_by_campaigns(sources, named)
     tables = (sources.shipments, sources.campaigns, sources.deals, sources.leads)
@@ -42,7 +42,7 @@ def export_all_campaigns(sources: Sources, output: str, run_time: datetime) -> D
     Below `<output>/campaign_extracts_<stamp>`, each family and name that has rows gets a folder
     `extracts/folder=<name>`, and the table `index` says which.
     """
-    sources.check(inputs.SHIPMENT_EXTRACT)
+    sources = sources.needing(inputs.SHIPMENT_EXTRACT)
     pair = ["level2", "campaign_name"]
     named = sources.campaigns.dropna(subset=pair).withColumn("folder", _folder_name(*pair))
     index = named.select(*pair, "folder").distinct()

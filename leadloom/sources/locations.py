@@ -1,7 +1,7 @@
 """The places that a table can be read from, and ways to put one together from several."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -55,6 +55,31 @@ class Location(ABC):
         """The table with all rows whose `column` is listed, and as few others as is cheap."""
         return _Selection(listed.filter_column(self.scan(spark), column))
 
+    def pruned(self, spark: SparkSession, needed: Collection[str]) -> "Location":
+        """The table with those of the lower-case columns `needed` that it has, and few others."""
+        return _Pruned(self, [name for name in self.columns(spark) if name.lower() in needed])
+
+
+@dataclass(frozen=True)
+class _Pruned(Location):
+    """Some columns of another location."""
+
+    stored: Location
+    names: Sequence[str]
+
+    @property
+    def is_files(self) -> bool:
+        return self.stored.is_files
+
+    def columns(self, spark: SparkSession) -> list[str]:
+        return list(self.names)
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        return self.stored.scan(spark).select(*self.names)
+
+    def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
+        return _Pruned(self.stored.narrowed(spark, column, listed), self.names)
+
 
 @dataclass(frozen=True)
 class _Selection(Location):
@@ -123,10 +148,10 @@ class DatabaseTable(Location):
     def scan(self, spark: SparkSession) -> DataFrame:
         read = partial(self._reader(spark).jdbc, self.options["url"], self.table)
         if self.bounds:
-            rows = read(self._ids[0], *self.bounds, self.slices)
+            rows = read(self.id_columns[0], *self.bounds, self.slices)
         else:
             ask = partial(self._answers, spark)
-            rows = read(predicates=even_slices(ask, self.table, self._ids, self.slices))
+            rows = read(predicates=even_slices(ask, self.table, self.id_columns, self.slices))
         return rows.toDF(*[name.lower() for name in rows.columns])
 
     def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
@@ -143,9 +168,14 @@ class DatabaseTable(Location):
         return _Selection(rows.toDF(*[name.lower() for name in rows.columns]))
 
     @property
-    def _ids(self) -> list[str]:
+    def id_columns(self) -> list[str]:
+        """The columns by which the table is cut."""
         return [self.id_column] if isinstance(self.id_column, str) else list(self.id_column)
 
+    def answer(self, spark: SparkSession, query: str) -> DataFrame:
+        """The result of a query that the database computes itself and sends in one piece."""
+        return self._reader(spark).load(query=query)
+
     def _requested(self, spark: SparkSession, column: str, requests: list[Request]) -> DataFrame:
         """Exactly the rows of the requests' keys, over no more than `slices` connections."""
         numbers, conditions = zip(*self._evened(spark, requests))
@@ -168,15 +198,15 @@ class DatabaseTable(Location):
         sizes = [int(answer[0][0]) for answer in counts]
         share = max(rows_per_task(spark), sum(sizes) / self.slices)
         for number, request in enumerate(requests):
-            ids = f"(SELECT {', '.join(self._ids)} {matches[number]}) requested"
-            for part in even_slices(ask, ids, self._ids, round(sizes[number] / share)):
+            ids = f"(SELECT {', '.join(self.id_columns)} {matches[number]}) requested"
+            for part in even_slices(ask, ids, self.id_columns, round(sizes[number] / share)):
                 yield number, f"({request.condition}) AND {part}"
 
     def _answers(self, spark: SparkSession, queries: Sequence[str]) -> list[list[tuple]]:
-        def answer(query: str) -> list[tuple]:
-            return self._reader(spark).load(query=query).collect()
+        def rows_of(query: str) -> list[tuple]:
+            return self.answer(spark, query).collect()
 
-        turns = parts_of([partial(answer, query) for query in queries], self.slices)
+        turns = parts_of([partial(rows_of, query) for query in queries], self.slices)
         return [rows for turn in turns for rows in concurrently(spark, *turn)]
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
@@ -206,6 +236,11 @@ class Renamed(Location):
         rows = self.stored.narrowed(spark, stored_as.get(column.lower(), column), listed)
         return Renamed(rows, self.names)
 
+    def pruned(self, spark: SparkSession, needed: Collection[str]) -> Location:
+        stored_as = {ours.lower(): stored.lower() for stored, ours in self.names.items()}
+        names = {stored_as.get(name, name) for name in needed}
+        return Renamed(self.stored.pruned(spark, names), self.names)
+
 
 @dataclass(frozen=True)
 class WithSideTable(Location):
@@ -244,6 +279,15 @@ class WithSideTable(Location):
             listed.filter_column(WithSideTable(main, side, self.key).scan(spark), column)
         )
 
+    def pruned(self, spark: SparkSession, needed: Collection[str]) -> Location:
+        """A side table that supplies none of the columns is neither read nor joined."""
+        lacking = set(needed) - set(map(str.lower, self.main.columns(spark)))
+        supplied = lacking.intersection(map(str.lower, self.side.columns(spark)))
+        if not supplied:
+            return self.main.pruned(spark, needed)
+        main = self.main.pruned(spark, {*needed, self.key.lower()})
+        return WithSideTable(main, self.side.pruned(spark, {*supplied, self.key.lower()}), self.key)
+
 
 class SplitTable(Location):
     """One table kept in several places, like frozen shipments and today's. Overlap is kept."""
@@ -268,3 +312,6 @@ class SplitTable(Location):
 
     def narrowed(self, spark: SparkSession, column: str, listed: KeyFilter) -> Location:
         return SplitTable(*[part.narrowed(spark, column, listed) for part in self.parts])
+
+    def pruned(self, spark: SparkSession, needed: Collection[str]) -> Location:
+        return SplitTable(*[part.pruned(spark, needed) for part in self.parts])

@@ -46,6 +46,14 @@ def _missing(present: Iterable[str], needed: Iterable[str]) -> list[str]:
     return [column for column in needed if column not in lowered]
 
 
+def _merged(needs: Iterable[Mapping[str, Iterable[str]]]) -> dict[str, dict[str, None]]:
+    needed: dict[str, dict[str, None]] = {}
+    for need in needs:
+        for name, columns in need.items():
+            needed.setdefault(name, {}).update(dict.fromkeys(columns))
+    return needed
+
+
 class Sources:
     """The input tables of a run, as attributes: `sources.deals`, `sources.leads` and so on.
 
@@ -53,7 +61,8 @@ class Sources:
     Jobs read some tables more than once. A table in a live database is therefore copied to the
     shared folder on first use, which spares the database and gives the whole run one state of the
     table. So is one that has side tables, which are thus joined only once. A job that is about a
-    list has only the rows copied that the list reaches; see `narrowed`.
+    list has only the rows copied that the list reaches, and only the columns that it names; see
+    `narrowed` and `needing`.
     """
 
     stages: DataFrame
@@ -141,15 +150,23 @@ class Sources:
 
         A declared schema reads an absent column as nulls, so jobs call this before they write.
         """
-        needed: dict[str, dict[str, None]] = {}
-        for need in needs:
-            for name, columns in need.items():
-                needed.setdefault(name, {}).update(dict.fromkeys(columns))
+        needed = _merged(needs)
         stored = concurrently(self.spark, *[partial(self._columns, name) for name in needed])
         missing = {name: _missing(columns, needed[name]) for name, columns in zip(needed, stored)}
         if any(missing.values()):
             raise MissingColumnsError({name: gaps for name, gaps in missing.items() if gaps})
 
+    def needing(self, *needs: Mapping[str, Iterable[str]]) -> "Sources":
+        """These sources, checked, for a job that reads no other columns of the tables named.
+
+        A copy is made before Spark knows what will be read from it. So the other columns are left
+        out here, and may then be null, and so are the side tables that hold only such columns.
+        """
+        self.check(*needs)
+        copied = {name: kept for name, kept in _merged(needs).items() if self.needs_copy(name)}
+        pruned = {name: self.locate(name).pruned(self.spark, kept) for name, kept in copied.items()}
+        return self.replace(**pruned) if pruned else self
+
     def _open(self, name: str) -> DataFrame:
         table = self.locate(name)
         if isinstance(table, DataFrame):

@@ -1,7 +1,6 @@
 """Handing lists of keys to a database that lives in this process. All rows are made up."""
 
 import sqlite3
-import uuid
 from collections import Counter
 from contextlib import closing
 
@@ -10,38 +9,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leadloom.jobs import inputs
+from leadloom.jobs.extracts import export_roster
 from leadloom.jobs.shipments import export_campaign
 from leadloom.operators.key_filter import MAX_BROADCAST_SETTING, KeyFilter
+from leadloom.plans.leads.roster import reached_by_family
 from leadloom.plans.routing.routes import reached_by_phones, route
 from leadloom.plans.shipments.tracing import campaign_ids, reached_by_campaigns
 from leadloom.settings import CAMPAIGN_FAMILY, CAMPAIGN_NAME, RUN_TIME, SALES_FUNNEL
 from leadloom.sources.key_requests import MAX_REQUESTED_SETTING, key_requests
 from leadloom.sources.locations import DatabaseTable, Renamed, SplitTable, WithSideTable
 from leadloom.sources.tables import Sources
-from tests.support import assert_rows, rows_of, session_settings
+from leadloom.sql_text import sql_text
+from tests.support import assert_rows, assert_same_table, rows_of, run_sql, session_settings
 
 # Made up for the test: keys that would change a statement if they were written into it.
 HOSTILE = ["' OR '1'='1", "x'); DROP TABLE T; --", "a\\' OR 1=1 --", "09%", "0_1", "?", "{fn x}"]
 
 
-@pytest.fixture
-def stored():
-    """A function that puts rows into a new table of one in-memory database."""
-    options = {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}
-
-    def store(rows, id_column, slices=4, as_varchar=True) -> DatabaseTable:
-        rows, name = rows.toDF(*map(str.upper, rows.columns)), f"T{uuid.uuid4().hex}"
-        texts = [column for column, kind in rows.dtypes if kind == "string"]
-        rows.write.save(format="jdbc", dbtable=name, **options)
-        if as_varchar and texts:
-            # Spark stores text as CLOB, which Derby cannot compare.
-            cast = [f"CAST({c} AS VARCHAR(500)) AS {c}" if c in texts else c for c in rows.columns]
-            name = f"(SELECT {', '.join(cast)} FROM {name}) typed"
-        return DatabaseTable(options, name, id_column, slices)
-
-    return store
-
-
 @pytest.fixture
 def no_full_scans(monkeypatch):
     monkeypatch.setattr(DatabaseTable, "scan", lambda *_: pytest.fail("A table was read whole."))
@@ -148,3 +132,17 @@ def test_an_extract_follows_its_campaign_through_side_tables(
     reached = reached_by_campaigns(crm, campaign_ids(files.campaigns, *campaign))
     for name in tables:
         assert getattr(reached, name).count() < getattr(files, name).count() / 3
+
+
+def test_a_roster_fetches_only_its_family(spark, data_root, stored, tmp_path, no_full_scans):
+    files = Sources(spark, str(data_root / "sf0.001"))
+    tables = {
+        "leads": stored(files.leads, "LEAD_ID", as_varchar=False),
+        "contact_points": stored(files.contact_points, "ELEMENT_ID", as_varchar=False),
+    }
+    crm = files.replace(**tables)
+    roster = export_roster(crm, CAMPAIGN_FAMILY, str(tmp_path), RUN_TIME)
+    assert_same_table(roster.read(spark), run_sql(sql_text("lead_roster"), data_root / "sf0.001"))
+    reached = reached_by_family(crm, CAMPAIGN_FAMILY)
+    for name in tables:
+        assert 0 < getattr(reached, name).count() < 0.8 * getattr(files, name).count()
