@@ -17,6 +17,7 @@ from leadloom.sources.locations import (
     SplitTable,
     WithSideTable,
 )
+from leadloom.sources.mirror import MirroredTable
 from leadloom.sources.tables import Sources
 
 
@@ -42,6 +43,8 @@ def _location(entry: Mapping | list, databases: Mapping[str, Mapping[str, str]])
         slicing = {key: entry[key] for key in ("slices", "bounds") if key in entry}
         options = databases[entry["database"]]
         location = DatabaseTable(options, entry["table"], entry["id_column"], **slicing)
+        if "mirror" in entry:
+            location = MirroredTable(location, **entry["mirror"])
     elif "export" in entry:
         location = ExportedTable(entry["export"], entry.get("table", ""))
     else:
