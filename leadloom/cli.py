@@ -66,6 +66,7 @@ _OPTIONS = {
     "--planned": {"action": "store_true", "help": "deal by the best plan instead of in turn"},
     "--dealt-at": {"type": datetime.fromisoformat, "help": "take only the list of this run time"},
     "--follow-up-hours": {"type": int, "default": settings.ORDER_WINDOW_HOURS},
+    "--contents": {"action": "store_true", "help": "also read every row"},
     "--phones": {"help": "a Parquet list of further phones to erase"},
     "--family": {"default": settings.CAMPAIGN_FAMILY},
     "--campaign": {"default": settings.CAMPAIGN_NAME},
@@ -144,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     job("export-leads", _export_leads, *_STAMPED)
     job("snapshot-orders", _snapshot_orders, *_STAMPED)
     job("daily", _daily, *_STAMPED, "--family", "--campaign", *_RULES)
-    job("verify", _verify).add_argument("path", help="the folder of an export")
+    job("verify", _verify, "--contents").add_argument("path", help="the folder of an export")
 
     for model in (*DATED_MODELS, *OTHER_MODELS):
         cutoff = ["--cutoff"] if model in DATED_MODELS else []
@@ -243,7 +244,7 @@ def _erase(sources: Sources, given: Arguments) -> None:
 
 def _verify(sources: Sources, given: Arguments) -> None:
     """Fail unless an export is complete, and list its tables."""
-    for table in open_exports(sources.spark, given.path).values():
+    for table in open_exports(sources.spark, given.path, given.contents).values():
         print(f"{table.path}: {table.row_count} rows, {table.file_format}")
 
 
@@ -271,8 +272,8 @@ def _roster(sources: Sources, given: Arguments) -> None:
 
 def _report(sources: Sources, given: Arguments) -> None:
     """Write the conversion report."""
-    sources.check(inputs.REPORT)
-    report.write_report(sources.report_rows, given.output, given.run_time, given.format)
+    rows = sources.needing(inputs.REPORT).report_rows
+    report.write_report(rows, given.output, given.run_time, given.format)
 
 
 def _report_sheets(sources: Sources, given: Arguments) -> DataFrame | str:

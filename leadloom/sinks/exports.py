@@ -5,13 +5,21 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadloom.functions.text import clean_text_columns
 from leadloom.session import concurrently
-from leadloom.sinks.publishing import Published, open_published, publish, publish_once
+from leadloom.sinks.publishing import (
+    IncompleteExportError,
+    Published,
+    open_published,
+    publish,
+    publish_once,
+)
 
 # The rows of a spreadsheet below its header, so that every CSV file opens whole.
 SHEET_ROWS = 1_048_575
@@ -31,6 +39,7 @@ _READ_OPTIONS = {
     "parquet": {},
     "csv": _CSV_DIALECT | {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"},
 }
+_STRICT_READING = {"ignoreCorruptFiles": "false", "parquet.page.verify-checksum.enabled": "true"}
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
@@ -54,6 +63,23 @@ class Export:
             return no_rows(spark, self.schema)
         return read_table(spark, self.path, self.schema, self.file_format)
 
+    def verify(self, spark: SparkSession) -> None:
+        """Have tasks decode every value, and raise unless all rows and no others are there.
+
+        Parquet pages are also held against their checksums.
+        """
+        options = _READ_OPTIONS[self.file_format] | _STRICT_READING
+        rows = spark.read.load(self.path, self.file_format, self.schema, **options)
+        seen = Observation()
+        try:
+            rows.observe(seen, F.expr("count(*) AS rows")).write.save(format="noop", mode="append")
+        except (Py4JJavaError, PySparkException) as problem:
+            if "FAILED_READ_FILE" not in str(problem):
+                raise
+            raise IncompleteExportError(f"{self.path} has a file that cannot be read.") from problem
+        if (found := seen.get["rows"]) != self.row_count:
+            raise IncompleteExportError(f"{self.path} has {found} rows, not {self.row_count}.")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which Spark removes from the plans that use it."""
@@ -120,12 +146,17 @@ def publish_tables(
             for table, e in write(path).items()
         }
 
-    return _tables((publish_once if resume else publish)(spark, folder, name, write_and_describe))
+    published = (publish_once if resume else publish)(spark, folder, name, write_and_describe)
+    return _tables(spark, published)
 
 
-def open_exports(spark: SparkSession, path: str) -> dict[str, Export]:
-    """The tables of the export `path` by name. It must be complete."""
-    return _tables(open_published(spark, path))
+def open_exports(spark: SparkSession, path: str, verify: bool = False) -> dict[str, Export]:
+    """The tables of the export `path` by name. It must be complete.
+
+    With `verify` they are read through first. So they are if the folder has grown since its
+    manifest was written, as when a task that was given up for lost still delivers its file.
+    """
+    return _tables(spark, open_published(spark, path), verify)
 
 
 def open_export(spark: SparkSession, path: str, table: str = "") -> Export:
@@ -156,8 +187,8 @@ def export_tables(
     return publish_tables(spark, folder, f"{name}_{run_stamp(run_time)}", write)
 
 
-def _tables(published: Published) -> dict[str, Export]:
-    return {
+def _tables(spark: SparkSession, published: Published, verify: bool = False) -> dict[str, Export]:
+    tables = {
         table: Export(
             f"{published.path}/{table}".rstrip("/"),
             entry["rows"],
@@ -166,3 +197,6 @@ def _tables(published: Published) -> dict[str, Export]:
         )
         for table, entry in (published.contents or {}).items()
     }
+    if verify or published.has_grown:
+        concurrently(spark, *[partial(table.verify, spark) for table in tables.values()])
+    return tables

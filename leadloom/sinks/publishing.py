@@ -25,15 +25,16 @@ DEFAULT_ATOMIC_RENAME_SCHEMES = "file,hdfs,webhdfs,swebhdfs"
 
 
 class IncompleteExportError(FileNotFoundError):
-    """A result was never finished, or has lost files since."""
+    """A result was never finished, or is no longer what was written."""
 
 
 @dataclass(frozen=True)
 class Published:
-    """A complete folder, and what its writer had to say about its `contents`."""
+    """A complete folder, what its writer said of its `contents`, and whether it has more now."""
 
     path: str
     contents: Any
+    has_grown: bool = False
 
 
 def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], Any]) -> Published:
@@ -84,7 +85,7 @@ def open_published(spark: SparkSession, path: str) -> Published:
     own_size = Folder(spark, folder / MANIFEST).size()
     if files - 1 < manifest["files"] or size - own_size < manifest["bytes"]:
         raise IncompleteExportError(f"{folder.path} lacks files or bytes that its manifest counts.")
-    return Published(folder.path, manifest["contents"])
+    return Published(folder.path, manifest["contents"], size - own_size > manifest["bytes"])
 
 
 def require_same_run(spark: SparkSession, folder: str, description: dict[str, Any]) -> None:

@@ -5,7 +5,7 @@ import pytest
 from leadloom import cli
 from leadloom.jobs import daily
 from leadloom.settings import RUN_TIME
-from leadloom.sinks.exports import export_table, export_tables, open_export
+from leadloom.sinks.exports import FORMATS, export_table, export_tables, open_export
 from leadloom.sinks.files import Folder
 from leadloom.sinks.publishing import (
     ATOMIC_RENAME_SETTING,
@@ -101,3 +101,36 @@ def test_a_daily_run_resumes_on_an_object_store(spark, odd, odd_folder, tmp_path
     assert [path.name for path in tmp_path.glob("*/*.2")] == ["deal_stage_by_phone.2"]
     routed = open_export(spark, f"{tmp_path}/{STAMP}/route_audience").read(spark)
     assert_same_table(routed, run_sql(sql_text("route_audience"), odd_folder))
+
+
+def test_a_daily_run_is_not_resumed_with_other_settings(odd, tmp_path):
+    with failing_commit("_RUN.json", after_commit=True), pytest.raises(ConnectionError):
+        daily.DailyRun(odd, str(tmp_path), RUN_TIME).run()
+    with pytest.raises(FileExistsError, match="differs in: family"):
+        daily.DailyRun(odd, str(tmp_path), RUN_TIME, family="Other").run()
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_a_file_that_a_task_delivers_too_late_is_noticed(spark, tmp_path, file_format):
+    export = export_table(spark.range(100), str(tmp_path), "numbers", RUN_TIME, file_format)
+    folder = tmp_path / f"numbers_{STAMP}"
+    (folder / "_NOTE.txt").write_text("Readers pass over this file.")
+    assert open_export(spark, export.path) == export
+    (folder / f"part-late.{file_format}").write_bytes(max(folder.glob("part-*")).read_bytes())
+    with pytest.raises(IncompleteExportError, match="rows, not 100"):
+        open_export(spark, export.path)
+
+
+def test_reading_the_contents_finds_a_flipped_bit(spark, tmp_path):
+    rows = spark.range(2000, numPartitions=1).selectExpr("xxhash64(id) AS lot")
+    export = export_table(rows, str(tmp_path), "lots", RUN_TIME)
+    assert cli.main(["verify", "--contents", export.path]) == 0
+    (tmp_path / "copy").mkdir()
+    for file in (tmp_path / f"lots_{STAMP}").glob("[!.]*"):
+        content = bytearray(file.read_bytes())
+        if file.suffix == ".parquet":
+            # Damaged on purpose, in the middle of a page of values.
+            content[8000] ^= 1
+        (tmp_path / "copy" / file.name).write_bytes(content)
+    assert cli.main(["verify", f"{tmp_path}/copy"]) == 0
+    assert cli.main(["verify", "--contents", f"{tmp_path}/copy"]) == 1
