@@ -3,7 +3,7 @@
 A forest of spill trees proposes leaves, whose members are compared in double precision. Pairs
 never leave a task. Each belongs to the first leaf that holds both its vectors, which a task tells
 from the lists of earlier leaves that they carry. So a leaf reports only each member's number of new
-links and one edge towards its component.
+links and one edge towards its component. Near vectors that many trees find are verified only once.
 
 Exact copies are one vector with a weight. The core of a crowd of near copies is linked without
 being compared, and the rest of a crowd is compared in tiles that many tasks share.
@@ -44,7 +44,8 @@ def group_near_embeddings(embeddings: DataFrame, forest: Forest = Forest()) -> D
     leaves = F.expr("sort_array(collect_set(leaf)) AS leaves")
     listed = by_point.agg(leaves, F.expr("min_by(is_core, leaf) AS is_core"))
     points = materialize(copies.distinct.join(listed, "key"))
-    found = materialize(_links_in_leaves(points, forest.threshold).union(_links_in_cores(points)))
+    pooled = _pooled(points, forest.leaf_rows)
+    found = materialize(_links_in_leaves(pooled, forest.threshold).union(_links_in_cores(points)))
 
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("key", "root")).toDF("key", "component")
@@ -62,6 +63,15 @@ def group_near_embeddings(embeddings: DataFrame, forest: Forest = Forest()) -> D
     )
 
 
+def _pooled(points: DataFrame, rows: int) -> DataFrame:
+    """Merge a label's neighbourhoods, mostly mere pairs, into leaves of about so many `rows`."""
+    pools = F.expr(f"ceil(sum(size(filter(leaves, leaf -> leaf >= 0))) / {rows}) AS pools")
+    large = points.groupBy("label").agg(pools).where("pools > 1")
+    pool = "shiftrightunsigned(xxhash64(label, leaf % coalesce(pools, 1)), 1)"
+    leaves = f"sort_array(array_distinct(transform(leaves, leaf -> if(leaf < 0, leaf, {pool}))))"
+    return with_sizes(points, large, "label").withColumn("leaves", F.expr(leaves))
+
+
 def _links_in_cores(points: DataFrame) -> DataFrame:
     """`(key, links, root)` among the points that are in the core of their first leaf."""
     members = points.where("is_core").selectExpr("key", "copies", "leaves[0] AS leaf")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadloom.llm.arrays import GOLDEN_RATIO, least_connected, mix
 from leadloom.llm.columns import dealt_by
 from leadloom.llm.vectors import as_lists, as_matrix, unit_rows, with_sizes
 from leadloom.workspace import materialize
@@ -89,8 +90,9 @@ def leaves_with_neighbours(points: DataFrame, forest: Forest) -> DataFrame:
 
     Each `label` has its own trees, and its points have a unique `key` and a distinct, finite
     `vector` other than zero. All points of a crowd are listed. Its core are those within half the
-    greatest angle of its centre, every two of which are certainly linked. The largest crowds have
-    the least numbers.
+    greatest angle of its centre, every two of which are certainly linked. Crowds have negative
+    numbers, and the largest the least. Any other leaf is listed as its neighbourhoods, between
+    which there is no link. They are numbered by their members, alike in all trees that find them.
     """
     root = F.xxhash64(F.lit(forest.seed), "label").alias("node")
     roots = points.select(root, "key", F.xxhash64("vector").alias("lot"), "vector")
@@ -162,7 +164,7 @@ class _NodePart:
         is_leaf = np.repeat(is_leaf, sizes)
         return pa.record_batch(
             {
-                "node": np.repeat(nodes, sizes),
+                "node": np.concatenate(list(map(np.broadcast_to, nodes, sizes))),
                 "key": self._keys[rows],
                 "lot": self._lots[rows],
                 "direction": as_lists(self._rows).take(pa.array(rows, mask=is_leaf)),
@@ -171,7 +173,7 @@ class _NodePart:
             }
         )
 
-    def _ends(self, top: int) -> Iterator[tuple[int, np.ndarray, bool, np.ndarray]]:
+    def _ends(self, top: int) -> Iterator[tuple[int | np.ndarray, np.ndarray, bool, np.ndarray]]:
         forest, all_guides = self._forest, len(self._guides)
         fits_a_task = all_guides * forest.task_rows / self.node_size / 2
         few = forest.leaf_rows if self._is_whole else max(all_guides / 32, fits_a_task)
@@ -184,8 +186,8 @@ class _NodePart:
             elif node != top and not self._is_whole:
                 yield node, rows, False, np.zeros(len(rows), bool)
             elif is_small:
-                rows = rows[self._have_neighbours(rows)]
-                yield node, rows, True, np.zeros(len(rows), bool)
+                numbers, rows = self._neighbourhoods(rows)
+                yield numbers, rows, True, np.zeros(len(rows), bool)
             else:
                 angles = _angle_to_centre(self._guides[guides])(self._rows[rows].astype(float))
                 size = len(rows) if self._is_whole else self.node_size
@@ -214,11 +216,17 @@ class _NodePart:
             yield (lambda points, axis=axis: points @ axis), overlap, _MIN_SIDE * len(sample)
         yield _angle_to_centre(sample), self._forest.angle + self._error, 1
 
-    def _have_neighbours(self, rows: np.ndarray) -> np.ndarray:
+    def _neighbourhoods(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the neighbourhoods of those `rows` that may have a link, and the rows."""
         points = self._rows[rows].astype(np.float32) / _DIRECTION_SCALE
         cosines = points @ points.T
         np.fill_diagonal(cosines, -1)
-        return cosines.max(axis=1) >= self._forest.threshold - self._error
+        is_near = cosines >= self._forest.threshold - self._error
+        a, b = np.divmod(np.flatnonzero(is_near), len(rows))
+        roots, sums = least_connected(a, b, len(rows)), np.zeros(len(rows), np.uint64)
+        np.add.at(sums, roots, mix(self._keys[rows].astype(np.uint64) + GOLDEN_RATIO))
+        near = np.unique(a)
+        return (sums[roots[near]] >> np.uint64(1)).astype(np.int64), rows[near]
 
 
 def _chance(node: int) -> np.random.Generator:

@@ -55,17 +55,32 @@ def test_crowds_chains_and_copies_match_brute_force(spark, monkeypatch):
     assert_rows(result, plain.near_embedding_groups(rows, 0.93))
 
 
-@pytest.mark.parametrize("cosine, task_rows", [(0.995, 16_384), (1 - 1e-15, 1024)])
-def test_a_tight_crowd_is_linked_without_being_compared(spark, monkeypatch, cosine, task_rows):
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 100)
-    in_tiles, sent = embedding_duplicates.in_tiles, []
+@pytest.fixture
+def sent(monkeypatch) -> list[int]:
+    """The number of vectors that each run sends to be verified."""
+    in_tiles, counts = embedding_duplicates.in_tiles, []
 
     def counted(members):
         tiles = in_tiles(members)
-        sent.append(tiles.count())
+        counts.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(embedding_duplicates, "in_tiles", counted)
+    return counts
+
+
+def test_a_pair_that_many_trees_find_is_verified_once(spark, sent):
+    chance = np.random.default_rng(4)
+    bases = unit_rows(chance.normal(size=(700, 48)))
+    table = spark.createDataFrame(numbered(bases, turned(chance, bases, 0.99)), COLUMNS)
+    result = group_near_embeddings(table, SMALL_FOREST)
+    assert_rows(result, [(i, 1, i % 700) for i in range(1400)])
+    assert SMALL_FOREST.trees_for(1400, 1.0) > 3 and sent == [1400]
+
+
+@pytest.mark.parametrize("cosine, task_rows", [(0.995, 16_384), (1 - 1e-15, 1024)])
+def test_a_tight_crowd_is_linked_without_comparing(spark, monkeypatch, sent, cosine, task_rows):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 100)
     chance = np.random.default_rng(3)
     others = unit_rows(chance.normal(size=(4000, 32)))
     rows = numbered(turned(chance, np.tile(np.eye(32)[0], (2000, 1)), cosine), others)
