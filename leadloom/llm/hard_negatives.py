@@ -9,10 +9,10 @@ An anchor is sent only to the cells whose bounds meet one of its windows. Cells
 into shards, and a task searches the `CoverTree` of one shard for one block of anchors.
 
 Copies of one candidate tie in every search, and no bound can part them. So only those of their rows
-that could ever be returned enter the trees.
+that could ever be returned enter the trees, and many copies of one anchor share their searches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadloom.llm.arrays import list_array, offsets_of, one_chunk
-from leadloom.llm.columns import dealt_by, picked, shuffle_partitions
+from leadloom.llm.columns import dealt_by, join_summary, picked, shuffle_partitions
 from leadloom.llm.cover_tree import Balls, CoverTree, Windows, lifted
-from leadloom.llm.vectors import SCORE_LIMIT, as_matrix, checked_score, with_length, with_sizes
+from leadloom.llm.vectors import (
+    SCORE_LIMIT,
+    as_matrix,
+    checked_score,
+    fingerprint_of,
+    with_length,
+    with_sizes,
+)
+from leadloom.operators.joins import lookup
 from leadloom.session import concurrently
 from leadloom.workspace import materialize
 
@@ -34,6 +42,8 @@ MIN_SHARD_ROWS = 256
 # These bound all that is collected and broadcast: the sample, and the centres chosen from it.
 SAMPLE_ROWS = 4096
 MAX_CELLS = 512
+# Fewer copies of an anchor are searched one by one, which is cheaper than grouping them.
+MIN_SHARED_ANCHORS = 256
 _ANCHORS_AT_ONCE = 2048
 
 _FOUND = "anchor long, window long, vec_id long, score long"
@@ -86,9 +96,16 @@ def mine_hard_negatives(
     # Rare labels share a cell, so that there are no more cells than full shards.
     cell = F.pmod(F.xxhash64("label"), F.lit(count // shard_rows + 1)).alias("cell")
     any_score = F.lit([-SCORE_LIMIT]).alias("lows"), F.lit([SCORE_LIMIT]).alias("highs")
-    by_label = asked.select("*", cell, *any_score), stored.select("*", cell)
+
+    def positives_of(rows: DataFrame) -> DataFrame:
+        by_label = rows.select("*", cell, *any_score), stored.select("*", cell)
+        return _search(*by_label, shard_rows, mining.positives, same_label=True)
+
+    shared = shared_searches(asked, positives_of)
+    if shared is not None:
+        asked = materialize(asked.join(shared.where("anchor <> searched"), "anchor", "left_anti"))
     positives = materialize(
-        _search(*by_label, shard_rows, mining.positives, same_label=True)
+        positives_of(asked)
         .groupBy("anchor")
         .agg(F.expr("sort_array(collect_list(struct(rank, vec_id, score))) AS positives"))
         .join(asked, "anchor")
@@ -104,9 +121,10 @@ def mine_hard_negatives(
     negatives = _search(
         _sent_to(windowed, cells), in_cells, shard_rows, mining.negatives, same_label=False
     )
-    return (
+    triplets = (
         negatives.join(positives.selectExpr("anchor", "vec_id AS anchor_id", "positives"), "anchor")
         .selectExpr(
+            "anchor AS searched",
             "anchor_id",
             "positives[int(window)].vec_id AS positive_id",
             "rank",
@@ -116,6 +134,39 @@ def mine_hard_negatives(
         )
         .withColumn("positive_score", checked_score("positive_score"))
     )
+    if shared is None:
+        return triplets.drop("searched")
+    triplets = materialize(triplets)
+    copies = shared.where("anchor <> searched").selectExpr("searched", "vec_id AS anchor_id")
+    copied = lookup(copies, triplets.drop("anchor_id"), "searched", "inner")
+    return triplets.unionByName(copied).drop("searched")
+
+
+def shared_searches(
+    asked: DataFrame, positives_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame | None:
+    """`(anchor, vec_id, searched)`: whose results each of many copies shares, if there are any.
+
+    Anchors of one label and vector differ only in the id that each rules out. That matters only if
+    it is among the positives of an anchor which rules out none. So a group of any size needs one
+    search for each such id, and one for all its other members.
+    """
+    numbers = asked.select("anchor", "vec_id", fingerprint_of("label", "vector"))
+    groups = materialize(
+        numbers.groupBy("fingerprint")
+        .agg(F.min("anchor").alias("anchor"), F.count("*").alias("copies"))
+        .where(F.col("copies") >= MIN_SHARED_ANCHORS)
+    )
+    if groups.isEmpty():
+        return None
+    one_each = with_sizes(asked, groups.select("anchor"), "anchor", "inner")
+    best = positives_of(one_each.withColumn("vec_id", F.lit(None).cast("long")))
+    best = best.join(groups, "anchor").groupBy("fingerprint").agg(F.expr("collect_set(vec_id) ids"))
+    members = join_summary(numbers, best, "fingerprint").selectExpr(
+        "anchor", "vec_id", "fingerprint || ':' || array_position(ids, vec_id) AS search"
+    )
+    searches = members.groupBy("search").agg(F.min("anchor").alias("searched"))
+    return materialize(join_summary(members, searches, "search").drop("search"))
 
 
 def _usable(table: DataFrame) -> DataFrame:
@@ -238,12 +289,15 @@ def _search_shard(
     label_codes = labels.indices.to_numpy()
 
     def best_for(rows: pa.Table) -> pa.RecordBatch:
-        own_ids, windows = rows["vec_id"].to_numpy(), _windows(rows, k)
+        own_ids, windows = rows["vec_id"].fill_null(0).to_numpy(), _windows(rows, k)
+        lacks_id = rows["vec_id"].is_null().to_numpy()
         own_codes = pc.index_in(rows["label"], labels.dictionary).fill_null(-1).to_numpy()
 
         def admits(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
             is_alike = own_codes[anchor] == label_codes[row]
-            return is_alike & (own_ids[anchor] != ids[row]) if same_label else ~is_alike
+            if not same_label:
+                return ~is_alike
+            return is_alike & (lacks_id[anchor] | (own_ids[anchor] != ids[row]))
 
         tree.search(as_matrix(rows["vector"], vectors.shape[1]), windows, admits)
         anchor, *found = windows.results()

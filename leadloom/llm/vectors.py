@@ -40,6 +40,12 @@ def with_length(rows: DataFrame) -> DataFrame:
     return measured.where(F.col("vec_id").isNotNull() & (F.col("length") < float("inf")))
 
 
+def fingerprint_of(*columns: str) -> Column:
+    """A hash of 128 bits, by which rows with equal values are told."""
+    halves = [F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (0, 1)]
+    return F.concat_ws(":", *halves).alias("fingerprint")
+
+
 class Copies:
     """The rows of a table, grouped into those that differ in nothing but their `vec_id`.
 
@@ -49,8 +55,7 @@ class Copies:
 
     def __init__(self, rows: DataFrame):
         values = [name for name in rows.columns if name != "vec_id"]
-        halves = [F.hex(F.xxhash64(F.lit(seed), *values)) for seed in (0, 1)]
-        fingerprint = F.concat_ws(":", *halves).alias("fingerprint")
+        fingerprint = fingerprint_of(*values)
         # Nulls go last: Spark would compute the values anew for a filter that it can push down.
         groups = (
             rows.groupBy(*values)
