@@ -1,17 +1,15 @@
 """Tables about deals that follow the stage log."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadloom.operators.joins import salted_join
-from leadloom.operators.skew import hot_keys
+from leadloom.operators.joins import lookup
+from leadloom.operators.key_filter import KeyFilter
 from leadloom.plans.funnel.milestones import deal_milestones
-from leadloom.plans.funnel.moves import IS_ENTRY, stays
+from leadloom.plans.funnel.moves import ENTRY_ORDER, IS_ENTRY, stays
 from leadloom.session import concurrently
 from leadloom.settings import SALES_FUNNEL, Funnel
-from leadloom.sinks.stored_table import StoredTable, id_stripes, latest_versions
+from leadloom.sinks.stored_table import FEW_PARTITIONS, StoredTable, id_stripes
 from leadloom.workspace import materialize
 
 
@@ -53,15 +51,17 @@ class StayHistory:
     A late entry can split a stay, and only the stay's own entries tell how many fall on either
     side. So entries are kept beside the stays, and a load works out a deal's stays anew from the
     last one that began before its earliest new entry. More entries never make fewer stays, so these
-    simply supersede those with their numbers. Rows without deal, stage or time go to `quarantine`.
+    simply supersede those with their numbers. Deals without stored stays need none of that, and
+    get theirs straight from the load. Rows without deal, stage or time go to `quarantine`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        latest = partial(latest_versions, keys=["deal_id", "stay_no"], version="load_no")
         self.entries = StoredTable(spark, f"{path}/entries", id_stripes("deal_id"))
-        self.stays = StoredTable(spark, f"{path}/stays", id_stripes("deal_id"), latest)
+        self.stays = StoredTable(spark, f"{path}/stays", id_stripes("deal_id"), _latest_stays)
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        # Only for reading the stays together with their superseded versions.
+        self._versions = StoredTable(spark, f"{path}/stays")
 
     def apply(self, stage_history: DataFrame, load: str) -> None:
         """Upsert new stage-log rows."""
@@ -69,36 +69,75 @@ class StayHistory:
         if load in applied:
             return
         new = stage_history.where(IS_ENTRY)
-        concurrently(
+        is_scattered = len(self.entries.partitions_of(new)) > FEW_PARTITIONS
+
+        def changes() -> DataFrame:
+            changed = self._changed(new, load) if applied else stays(new)
+            return changed.withColumn("load_no", F.lit(len(applied)))
+
+        commits = concurrently(
             new.sparkSession,
-            lambda: self.entries.append(new, load),
-            lambda: self.quarantine.append(stage_history.where(f"NOT ({IS_ENTRY})"), load),
+            lambda: self.entries.prepare(new, load, rebalance=is_scattered),
+            lambda: self.quarantine.prepare(stage_history.where(f"NOT ({IS_ENTRY})"), load),
+            lambda: self.stays.prepare(changes(), load, rebalance=is_scattered),
         )
-        redone = self._tails(new) if applied else stays(new)
-        self.stays.append(redone.withColumn("load_no", F.lit(len(applied))), load)
+        # The stays come last, because their commit marks the whole load as applied.
+        for commit in commits:
+            commit()
 
     def read(self) -> DataFrame:
         """The stays according to all loads so far."""
         return self.stays.read().drop("first_entry", "load_no")
 
-    def _tails(self, new: DataFrame) -> DataFrame:
-        """The stays that the `new` entries, which are stored already, can have changed."""
+    def _starts(self, new: DataFrame) -> DataFrame:
+        """The deals of `new` that have stays, with the last that began before their new entries.
+
+        Versions need not be reduced for this. A load rewrites a deal's stays up to the end, so the
+        latest load that wrote any stay from before that time also wrote the last such stay.
+        """
         earliest = materialize(new.groupBy("deal_id").agg(F.min("entered_at").alias("earliest")))
-        footprint = self.stays.footprint(earliest, "deal_id")
-        entries = self.entries.read(*footprint)
-        join = partial(salted_join, key="deal_id", left_hot=hot_keys(entries, "deal_id"))
-        unharmed = (
-            join(self.stays.read(*footprint), earliest)
-            .where("valid_from < earliest")
+        versions = self._versions.read(*self.stays.footprint(earliest, "deal_id"))
+        stay = "struct(load_no, stay_no, valid_from, first_entry)"
+        return materialize(
+            lookup(versions, earliest, "deal_id", "inner")
             .groupBy("deal_id")
-            .agg(
-                F.expr("max(stay_no) - 1 AS kept"),
-                F.expr("max(valid_from) AS since"),
-                F.expr("max_by(first_entry, stay_no) AS since_id"),
+            .agg(F.expr(f"max(if(valid_from < earliest, {stay}, NULL)) AS start"))
+            .selectExpr(
+                "deal_id",
+                "coalesce(start.stay_no - 1, 0) AS kept",
+                "start.valid_from AS since",
+                "start.first_entry AS since_id",
             )
         )
-        starts = materialize(earliest.join(unharmed, "deal_id", "left"))
+
+    def _changed(self, new: DataFrame, load: str) -> DataFrame:
+        """The stays that the `new` entries of `load` add or can have changed."""
+        starts = self._starts(new)
+        partitions, known = self.entries.footprint(starts, "deal_id")
+        entries = self.entries.read(partitions, known).select("deal_id", "stage_id", *ENTRY_ORDER)
+        if load not in self.entries.loads():
+            entries = entries.union(known.filter_input(new).select(*entries.columns))
         in_tail = "if(entered_at = since, history_id < since_id, entered_at < since) IS NOT TRUE"
-        redone = stays(materialize(join(entries, starts).where(in_tail).select(*entries.columns)))
-        numbered = join(redone, starts).withColumn("stay_no", F.expr("stay_no + coalesce(kept, 0)"))
-        return numbered.select(*redone.columns)
+
+        def tails() -> DataFrame:
+            if known.is_small:
+                rows = entries.join(F.broadcast(starts), "deal_id")
+            else:
+                rows = lookup(entries, starts, "deal_id", "inner")
+            return stays(materialize(rows.where(in_tail).drop("since", "since_id")), earlier="kept")
+
+        added, redone = concurrently(new.sparkSession, lambda: stays(known.exclude(new)), tails)
+        return added.unionByName(redone)
+
+
+def _latest_stays(versions: DataFrame) -> DataFrame:
+    """The latest version of each stay. Those of deals that only one load wrote are not shuffled.
+
+    Whatever a load writes of a deal ends in one current stay, so these count the deal's loads.
+    """
+    loads = versions.where("is_current").groupBy("deal_id").count()
+    rewritten = KeyFilter(materialize(loads.where("count > 1").select("deal_id")), "deal_id")
+    doubtful, single = rewritten.split(versions)
+    later = doubtful.selectExpr("deal_id AS deal", "stay_no AS stay", "load_no AS later_load")
+    supersedes = F.expr("deal = deal_id AND stay = stay_no AND later_load > load_no")
+    return single.unionByName(doubtful.join(later, supersedes, "left_anti"))

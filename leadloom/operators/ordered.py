@@ -7,12 +7,13 @@ that are not hot are one slice, so the bulk of the data is still shuffled only o
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadloom.operators.skew import hot_keys_in_sample, rows_per_task, sample_fraction
+from leadloom.operators.skew import NO_HOT_KEYS, hot_keys_in_sample, rows_per_task, sample_fraction
 from leadloom.workspace import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -160,6 +161,14 @@ class KeyOrder:
             .drop(*carried.columns)
         )
 
+    def apart(self, rows: DataFrame) -> list[tuple[DataFrame, "KeyOrder"]]:
+        """`rows` in parts with an order each, so that only hot keys are sliced and joined."""
+        if not self._hot:
+            return [(rows, self)]
+        plain = copy(self)
+        plain._hot, plain._cuts = NO_HOT_KEYS, None
+        return [(rows.where(~self._is_hot()), plain), (rows.where(self._is_hot()), self)]
+
     def _position(self) -> Column:
         return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(self._order)])
 

@@ -1,5 +1,7 @@
 """The stage log read in order: moves, waiting times, stays and where deals stood each week."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,10 +69,17 @@ def dwell_quantiles(stage_history: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
-def stays(stage_history: DataFrame) -> DataFrame:
-    """The periods that deals spent in one stage; consecutive entries of a stage are one stay."""
+def stays(stage_history: DataFrame, earlier: str = "0") -> DataFrame:
+    """The periods that deals spent in one stage; consecutive entries of a stage are one stay.
+
+    `earlier` is an SQL expression for the number of stays that a deal had before these entries.
+    """
     entries = stage_history.where(IS_ENTRY)
-    order = KeyOrder(entries, ["deal_id"], ENTRY_ORDER)
+    parts = KeyOrder(entries, ["deal_id"], ENTRY_ORDER).apart(entries)
+    return reduce(DataFrame.union, [_stays(rows, order, earlier) for rows, order in parts])
+
+
+def _stays(entries: DataFrame, order: KeyOrder, earlier: str) -> DataFrame:
     numbered = order.measure(
         entries, before=previous_row("stage_id"), entry_no=row_number(), total=key_sum(F.lit(1))
     )
@@ -79,7 +88,7 @@ def stays(stage_history: DataFrame) -> DataFrame:
         arrivals, stay_no=row_number(), after=next_row("entered_at", "entry_no")
     ).selectExpr(
         "deal_id",
-        "stay_no",
+        f"stay_no + ({earlier}) AS stay_no",
         "stage_id",
         "entered_at AS valid_from",
         "after.entered_at AS valid_to",

@@ -22,6 +22,8 @@ from leadloom.sinks.exports import no_rows
 from leadloom.sinks.files import Folder
 
 FAN_IN = 16
+# Up to this many partitions, a file for each from every task costs less than a shuffle.
+FEW_PARTITIONS = 16
 
 
 def id_stripes(id_column: str, width: int = 1 << 22, stripes: int = 1024) -> Column:
@@ -92,18 +94,28 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, load: str, partitions: Collection[str]) -> None:
         """Put `rows` in the place of `partitions`, unless `load` is applied already."""
+        self.prepare(rows, load, partitions)()
+
+    def prepare(
+        self, rows: DataFrame, load: str, replaced: Collection[str] = (), rebalance: bool = True
+    ) -> Callable[[], None]:
+        """Write `rows`, unless `load` is applied already; return the function that commits them.
+
+        Without `rebalance` they are not shuffled, and each task writes a file to each partition.
+        """
         applied = self.loads()
         if load in applied:
-            return
-        written, number = self._write(rows), len(applied) + 1
+            return lambda: None
+        written, number = self._write(rows, rebalance), len(applied) + 1
         commit = {
             "loads": [load],
             "own": list(written.values()),
             "written": written,
-            "replaced": sorted(partitions),
+            "replaced": sorted(replaced),
             "schema": rows.schema.jsonValue(),
         }
-        self._folder.write_json(_commit_file(number), self._compacted(commit, number))
+        file = _commit_file(number)
+        return lambda: self._folder.write_json(file, self._compacted(commit, number))
 
     def footprint(self, changes: DataFrame, key: str) -> tuple[set[str], KeyFilter]:
         """The partitions and the values of `key` whose stored rows `changes` can affect."""
@@ -129,11 +141,13 @@ class StoredTable:
             "replaced": sorted({name for entry in covered for name in entry["replaced"]}),
         }
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> dict[str, str]:
         """Write `rows` to a new folder, and return the subfolder of each partition."""
         folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives small partitions one file and deals large ones over many tasks.
-        labelled = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        labelled = rows.withColumn("part", self._partition)
+        if rebalance:
+            # Rebalancing gives small partitions one file and deals large ones over many tasks.
+            labelled = labelled.hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(self._folder / folder)
         names = [name for name in self._folder.names(folder) if name.startswith("part=")]
         return {name.removeprefix("part="): f"{folder}/{name}" for name in names}

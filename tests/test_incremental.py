@@ -9,10 +9,20 @@ from leadloom.incremental.backfill import backfill
 from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
+from leadloom.operators.key_filter import MAX_BLOOM_SETTING, MAX_BROADCAST_SETTING
 from leadloom.plans.funnel.moves import IS_ENTRY
-from leadloom.sinks.stored_table import StoredTable, id_stripes
+from leadloom.sinks.stored_table import FEW_PARTITIONS, StoredTable, id_stripes
 from leadloom.sql_text import sql_text
-from tests.support import assert_rows, assert_same_table, failing_commit, rows_of, run_sql, table
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    failing_commit,
+    rows_of,
+    run_sql,
+    session_settings,
+    shuffled_rows,
+    table,
+)
 
 # Each table's SQL, with its input, how to open it and the commit that ends a load.
 TABLES = {
@@ -139,3 +149,57 @@ def test_a_late_entry_redoes_only_the_stays_from_its_own_on(spark, tmp_path):
     written = history.stays.last_written().select("stay_no", "stage_id")
     assert_rows(written, [(29, "B"), (30, "C"), (31, "A")])
     assert history.read().count() == 32
+
+
+def test_entries_of_new_deals_are_shuffled_once_and_their_stays_never(spark, tmp_path):
+    log = spark.range(0, 10_000, numPartitions=2).selectExpr(
+        "id AS history_id",
+        "(id + 50) div 100 AS deal_id",
+        "string(id % 2) AS stage_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01') AS entered_at",
+    )
+    history = StayHistory(spark, f"{tmp_path}/stays")
+    history.apply(log.where("history_id < 5000"), "1")
+    with shuffled_rows(spark, tmp_path / "load") as by_load:
+        history.apply(log.where("history_id >= 5000"), "2")
+    with shuffled_rows(spark, tmp_path / "read") as by_read:
+        assert len(rows_of(history.read())) == 10_000
+    assert sum(by_load) < 6000
+    assert sum(by_read) < 500
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {MAX_BROADCAST_SETTING: "0"}, {MAX_BROADCAST_SETTING: "0", MAX_BLOOM_SETTING: "0"}],
+    ids=["broadcast", "bloom", "join"],
+)
+def test_stays_are_right_however_stored_deals_are_found(
+    spark, odd, odd_folder, tmp_path, tiny_tasks, limits
+):
+    with session_settings(spark, limits):
+        found = backfill(StayHistory(spark, str(tmp_path)), odd.stage_history, "history_id")
+        assert_same_table(found, run_sql(sql_text("stage_intervals_upsert"), odd_folder))
+
+
+def test_superseded_and_compacted_stays_do_not_mislead_a_later_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadloom.sinks.stored_table.FAN_IN", 3)
+    loads = [[("A", 2), ("B", 6)], [("B", 4)], [("B", 8)], [("C", 1), ("C", 9)]]
+    history = StayHistory(spark, str(tmp_path))
+    for name, load in zip("1234", loads):
+        rows = [(day, 1, stage, f"2024-01-0{day}") for stage, day in load]
+        columns = "history_id deal_id stage_id entered_at"
+        history.apply(table(spark, "stage_history", columns, *rows), name)
+    found = history.read().selectExpr("stay_no", "stage_id", "day(valid_to)", "entries")
+    assert_rows(found, [(1, "C", 2, 1), (2, "A", 4, 1), (3, "B", 9, 3), (4, "C", None, 1)])
+
+
+def test_a_load_over_many_stripes_writes_one_file_to_each(spark, tmp_path):
+    stripes = FEW_PARTITIONS + 1
+    log = spark.range(0, 4 * stripes, numPartitions=4).selectExpr(
+        "id AS history_id",
+        f"shiftleft(id % {stripes}, 22) AS deal_id",
+        "'A' AS stage_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS entered_at",
+    )
+    StayHistory(spark, str(tmp_path)).apply(log, "1")
+    assert len(list((tmp_path / "entries").rglob("*.parquet"))) == stripes

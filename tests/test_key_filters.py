@@ -99,3 +99,13 @@ def test_a_large_campaign_cuts_deals_and_leads_before_their_shuffles(spark, tmp_
     )
     assert result == expected and len(result) == 200
     assert max(uncut) >= 10_000 and max(cut) < 1000
+
+
+def test_excluding_keeps_the_keys_that_an_overfull_bloom_filter_lets_pass(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 999) AS id")
+    with session_settings(spark, {MAX_BROADCAST_SETTING: "0", MAX_BLOOM_SETTING: "32"}):
+        listed = KeyFilter(spark.range(100), "id")
+        likely, rest = listed.split(rows)
+        assert likely.count() > 100 and rest.count() > 0
+        assert_rows(likely.union(rest), rows.collect())
+        assert_rows(listed.exclude(rows), [(key,) for key in [None, *range(100, 999)]])
