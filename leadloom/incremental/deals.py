stage_intervals_upsert: stop scanning loads and stays repeatedly

Symptom: Building the stay history from 3.5 million log rows read 52 million rows.
Evidence: Separate passes over each load found its stripes, earliest times and hot deals; stored stays were scanned twice per load and four times per read, and a hot deal's rows once per window step.
Fix: One per-deal summary answers all three questions about a load, the matching stored stays and a hot deal's rows are kept for reuse, and a read drops superseded stays by one cut-off per deal and load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 956 s, shuffle 1.61 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 2902 -> 3051 s, shuffle 21.21 -> 20.75 GB, spill 0.00 -> 0.00 GB, read 23.85 -> 16.57 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1187 -> 1121 s, shuffle 2.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -1,10 +1,11 @@
 """Tables about deals that follow the stage log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadloom.operators.joins import lookup
 from leadloom.operators.key_filter import KeyFilter
+from leadloom.operators.skew import rows_per_task
 from leadloom.plans.funnel.milestones import deal_milestones
 from leadloom.plans.funnel.moves import ENTRY_ORDER, IS_ENTRY, stays
 from leadloom.session import concurrently
@@ -69,10 +70,20 @@ class StayHistory:
         if load in applied:
             return
         new = stage_history.where(IS_ENTRY)
-        is_scattered = len(self.entries.partitions_of(new)) > FEW_PARTITIONS
+        # One pass tells which stripes the load touches, how far back, and if any deal may be hot.
+        deals = materialize(
+            new.groupBy("deal_id").agg(
+                F.expr("min(entered_at) AS earliest"), F.expr("count(*) AS entries")
+            )
+        )
+        stripes = self.entries.partitions_of(deals)
+        is_scattered = len(stripes) > FEW_PARTITIONS
 
         def changes() -> DataFrame:
-            changed = self._changed(new, load) if applied else stays(new)
+            if applied:
+                changed = self._changed(new, deals, stripes, load)
+            else:
+                changed = stays(new, may_be_hot=not _large(deals).isEmpty())
             return changed.withColumn("load_no", F.lit(len(applied)))
 
         commits = concurrently(
@@ -89,17 +100,19 @@ class StayHistory:
         """The stays according to all loads so far."""
         return self.stays.read().drop("first_entry", "load_no")
 
-    def _starts(self, new: DataFrame) -> DataFrame:
-        """The deals of `new` that have stays, with the last that began before their new entries.
+    def _starts(self, deals: DataFrame, stripes: set[str]) -> DataFrame:
+        """Those `deals` that have stays, with the last that began before their new entries.
 
         Versions need not be reduced for this. A load rewrites a deal's stays up to the end, so the
         latest load that wrote any stay from before that time also wrote the last such stay.
         """
-        earliest = materialize(new.groupBy("deal_id").agg(F.min("entered_at").alias("earliest")))
-        versions = self._versions.read(*self.stays.footprint(earliest, "deal_id"))
-        stay = "struct(load_no, stay_no, valid_from, first_entry)"
+        columns = ["load_no", "stay_no", "valid_from", "first_entry"]
+        stored = self._versions.read(stripes, KeyFilter(deals, "deal_id"))
+        # The lookup reads its rows twice, which would scan the whole stripes twice.
+        versions = materialize(stored.select("deal_id", *columns))
+        stay = f"struct({', '.join(columns)})"
         return materialize(
-            lookup(versions, earliest, "deal_id", "inner")
+            lookup(versions, deals.select("deal_id", "earliest"), "deal_id", "inner")
             .groupBy("deal_id")
             .agg(F.expr(f"max(if(valid_from < earliest, {stay}, NULL)) AS start"))
             .selectExpr(
@@ -110,15 +123,19 @@ class StayHistory:
             )
         )
 
-    def _changed(self, new: DataFrame, load: str) -> DataFrame:
+    def _changed(self, new: DataFrame, deals: DataFrame, stripes: set[str], load: str) -> DataFrame:
         """The stays that the `new` entries of `load` add or can have changed."""
-        starts = self._starts(new)
+        starts = self._starts(deals, stripes)
         partitions, known = self.entries.footprint(starts, "deal_id")
         entries = self.entries.read(partitions, known).select("deal_id", "stage_id", *ENTRY_ORDER)
         if load not in self.entries.loads():
             entries = entries.union(known.filter_input(new).select(*entries.columns))
         in_tail = "if(entered_at = since, history_id < since_id, entered_at < since) IS NOT TRUE"
 
+        def first_stays() -> DataFrame:
+            may_be_hot = not known.exclude(_large(deals)).isEmpty()
+            return stays(known.exclude(new), may_be_hot=may_be_hot)
+
         def tails() -> DataFrame:
             if known.is_small:
                 rows = entries.join(F.broadcast(starts), "deal_id")
@@ -126,18 +143,35 @@ class StayHistory:
                 rows = lookup(entries, starts, "deal_id", "inner")
             return stays(materialize(rows.where(in_tail).drop("since", "since_id")), earlier="kept")
 
-        added, redone = concurrently(new.sparkSession, lambda: stays(known.exclude(new)), tails)
+        added, redone = concurrently(new.sparkSession, first_stays, tails)
         return added.unionByName(redone)
 
 
+def _large(deals: DataFrame) -> DataFrame:
+    """The deals with entries enough to be split over two tasks or more."""
+    return deals.where(F.col("entries") >= 2 * rows_per_task(deals.sparkSession))
+
+
 def _latest_stays(versions: DataFrame) -> DataFrame:
     """The latest version of each stay. Those of deals that only one load wrote are not shuffled.
 
-    Whatever a load writes of a deal ends in one current stay, so these count the deal's loads.
+    A load writes a deal's stays from some number up to the end. What it wrote is therefore
+    superseded from the least number on with which any later load began.
     """
-    loads = versions.where("is_current").groupBy("deal_id").count()
-    rewritten = KeyFilter(materialize(loads.where("count > 1").select("deal_id")), "deal_id")
+    newest_first = Window.partitionBy("deal_id").orderBy(F.desc("load_no"))
+    later_loads = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    cuts = materialize(
+        versions.groupBy("deal_id", "load_no")
+        .agg(F.expr("min(stay_no) AS first_stay"))
+        .select("deal_id", "load_no", F.min("first_stay").over(later_loads).alias("cut"))
+        .where("cut IS NOT NULL")
+    )
+    rewritten = KeyFilter(cuts, "deal_id")
+    if rewritten.is_small:
+        marked = versions.join(F.broadcast(cuts), ["deal_id", "load_no"], "left")
+        return marked.where("cut IS NULL OR stay_no < cut").select(*versions.columns)
+    # Shuffled by stay and not joined by load, a hot deal is spread over all tasks.
     doubtful, single = rewritten.split(versions)
-    later = doubtful.selectExpr("deal_id AS deal", "stay_no AS stay", "load_no AS later_load")
-    supersedes = F.expr("deal = deal_id AND stay = stay_no AND later_load > load_no")
-    return single.unionByName(doubtful.join(later, supersedes, "left_anti"))
+    last_load = F.max("load_no").over(Window.partitionBy("deal_id", "stay_no"))
+    latest = doubtful.withColumn("last_load", last_load).where("load_no = last_load")
+    return single.unionByName(latest.drop("last_load"))

@@ -162,12 +162,16 @@ class KeyOrder:
         )
 
     def apart(self, rows: DataFrame) -> list[tuple[DataFrame, "KeyOrder"]]:
-        """`rows` in parts with an order each, so that only hot keys are sliced and joined."""
+        """`rows` in parts with an order each, so that only hot keys are sliced and joined.
+
+        Measuring reads the rows of hot keys several times, so those are sliced once and stored.
+        """
         if not self._hot:
             return [(rows, self)]
         plain = copy(self)
         plain._hot, plain._cuts = NO_HOT_KEYS, None
-        return [(rows.where(~self._is_hot()), plain), (rows.where(self._is_hot()), self)]
+        sliced = materialize(self._slice(rows.where(self._is_hot())))
+        return [(rows.where(~self._is_hot()), plain), (sliced, self)]
 
     def _position(self) -> Column:
         return F.struct(*[part.alias(f"part{i}") for i, part in enumerate(self._order)])

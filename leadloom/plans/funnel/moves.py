@@ -69,13 +69,15 @@ def dwell_quantiles(stage_history: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
-def stays(stage_history: DataFrame, earlier: str = "0") -> DataFrame:
+def stays(stage_history: DataFrame, earlier: str = "0", may_be_hot: bool = True) -> DataFrame:
     """The periods that deals spent in one stage; consecutive entries of a stage are one stay.
 
     `earlier` is an SQL expression for the number of stays that a deal had before these entries.
+    Without `may_be_hot`, the pass that looks for deals too large for one task is spared.
     """
     entries = stage_history.where(IS_ENTRY)
-    parts = KeyOrder(entries, ["deal_id"], ENTRY_ORDER).apart(entries)
+    searched = entries if may_be_hot else entries.limit(0)
+    parts = KeyOrder(searched, ["deal_id"], ENTRY_ORDER).apart(entries)
     return reduce(DataFrame.union, [_stays(rows, order, earlier) for rows, order in parts])
 
 

@@ -10,6 +10,8 @@ from leadloom.incremental.deals import MilestoneTable, StayHistory
 from leadloom.incremental.shipments import ShipmentHistory
 from leadloom.incremental.weekly_counts import WeeklyCounts
 from leadloom.operators.key_filter import MAX_BLOOM_SETTING, MAX_BROADCAST_SETTING
+from leadloom.operators.skew import ROWS_PER_TASK_SETTING
+from leadloom.plans.funnel import moves
 from leadloom.plans.funnel.moves import IS_ENTRY
 from leadloom.sinks.stored_table import FEW_PARTITIONS, StoredTable, id_stripes
 from leadloom.sql_text import sql_text
@@ -19,6 +21,7 @@ from tests.support import (
     failing_commit,
     rows_of,
     run_sql,
+    scanned_rows,
     session_settings,
     shuffled_rows,
     table,
@@ -168,6 +171,57 @@ def test_entries_of_new_deals_are_shuffled_once_and_their_stays_never(spark, tmp
     assert sum(by_read) < 500
 
 
+def stored_log(spark, path, ids, deal_id):
+    """A Parquet stage log with an entry for each of `ids`, each in another stage than the last."""
+    spark.range(ids.start, ids.stop, numPartitions=1).selectExpr(
+        "id AS history_id",
+        f"bigint({deal_id}) AS deal_id",
+        "string(id % 2) AS stage_id",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-01-01') AS entered_at",
+    ).write.parquet(str(path))
+    return spark.read.parquet(str(path))
+
+
+def test_a_load_scans_the_stored_tables_once_and_a_read_twice(spark, tmp_path):
+    # The even deals are stored. Among the odd ones that follow, one entry is of a stored deal.
+    first = stored_log(spark, tmp_path / "first", range(10_000), "id div 100 * 2")
+    deal_id = "if(id = 10000, 100, (id - 10000) div 10 * 2 + 1)"
+    second = stored_log(spark, tmp_path / "second", range(10_000, 11_000), deal_id)
+    history = StayHistory(spark, f"{tmp_path}/stays")
+    history.apply(first, "1")
+    with scanned_rows(spark, tmp_path / "load") as by_load:
+        history.apply(second, "2")
+    with scanned_rows(spark, tmp_path / "read") as by_read:
+        assert len(rows_of(history.read())) == 11_000
+    # The load is read for its summary, entries, quarantine, new deals and stored deals.
+    assert sum(by_load) <= 2 * 10_000 + 5 * 1000
+    assert sum(by_read) <= 2 * 11_001
+
+
+def test_the_log_is_not_scanned_again_for_each_step_over_a_hot_deal(spark, tmp_path):
+    log = stored_log(spark, tmp_path / "log", range(2000), "if(id < 1000, 0, id)")
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        with scanned_rows(spark, tmp_path / "events") as scanned:
+            found = [row[1] for row in rows_of(moves.stays(log))]
+    assert found == [*range(1, 1001), *[1] * 1000]
+    assert sum(scanned) <= 3 * 2000
+
+
+@pytest.mark.parametrize("limits", [{}, {MAX_BROADCAST_SETTING: "0"}], ids=["broadcast", "bloom"])
+def test_stays_count_repeated_rows_and_survive_loads_without_entries(spark, tmp_path, limits):
+    twice = [(1, 1, "A", "2024-01-01"), (2, 1, "B", "2024-01-03")] * 2
+    unusable = [(3, None, "A", "2024-01-01"), (4, 1, None, "2024-01-02"), (5, 2, "A", None)] * 2
+    late = [(6, 1, "", "2024-01-02"), (2, 1, "B", "2024-01-03")]
+    history = StayHistory(spark, str(tmp_path))
+    with session_settings(spark, limits):
+        for name, rows in zip("1234", [[], twice, unusable, late]):
+            columns = "history_id deal_id stage_id entered_at"
+            history.apply(table(spark, "stage_history", columns, *rows), name)
+        found = history.read().selectExpr("stay_no", "stage_id", "day(valid_to)", "entries")
+        assert_rows(found, [(1, "A", 2, 2), (2, "", 3, 1), (3, "B", None, 3)])
+    assert history.quarantine.read().count() == len(unusable)
+
+
 @pytest.mark.parametrize(
     "limits",
     [{}, {MAX_BROADCAST_SETTING: "0"}, {MAX_BROADCAST_SETTING: "0", MAX_BLOOM_SETTING: "0"}],
