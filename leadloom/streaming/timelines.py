@@ -18,7 +18,7 @@ from leadloom.plans.conversion.counts import dated_rows
 from leadloom.plans.funnel.moves import IS_ENTRY
 from leadloom.session import concurrently
 from leadloom.settings import ORDER_WINDOW_HOURS
-from leadloom.sinks.stored_table import StoredTable, id_stripes
+from leadloom.sinks.stored_table import FEW_PARTITIONS, StoredTable, id_stripes
 from leadloom.streaming.base import CurrentRows, StreamJob, batch_name
 from leadloom.workspace import materialize
 
@@ -29,11 +29,16 @@ class StageBurstStream(StreamJob):
     Shorter runs are stored as well, because a late entry may extend one or join two. A deal's
     runs lie more than `gap_minutes` apart, so the calendar bounds their number, however many
     entries the deal has. A run keeps only its ends, its count and the set of its stages.
+
+    A batch stores its runs in pieces, one per deal and slot of time. Reading and compacting have
+    to join the runs of different batches anyway, and join the pieces in the same step.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30, min_entries: int = 3):
         super().__init__(spark, path)
         self.runs = StoredTable(spark, f"{path}/runs", id_stripes("deal_id"), self._join_runs)
+        # `runs` would return a lone batch's pieces unjoined, so they are read through this.
+        self._pieces = StoredTable(spark, f"{path}/runs")
         self._gap = f"INTERVAL {gap_minutes:d} MINUTES"
         self._min_entries = min_entries
 
@@ -41,7 +46,7 @@ class StageBurstStream(StreamJob):
         return stream.where(IS_ENTRY).writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
-        bursts = self.runs.read().where(F.col("entries") >= self._min_entries)
+        bursts = self._join_runs(self._pieces.read()).where(F.col("entries") >= self._min_entries)
         return bursts.withColumn("stages", F.expr("bigint(size(stages))"))
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
@@ -53,7 +58,9 @@ class StageBurstStream(StreamJob):
             F.expr("count(*) AS entries"),
             F.expr("collect_set(stage_id) AS stages"),
         )
-        self.runs.append(self._join_runs(slots.drop("slot")), batch_name(batch_id))
+        is_scattered = len(self.runs.partitions_of(entries)) > FEW_PARTITIONS
+        commit = self.runs.prepare(slots.drop("slot"), batch_name(batch_id), rebalance=is_scattered)
+        commit()
 
     def _join_runs(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("deal_id").orderBy("started_at")

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadloom.cli import STREAMS
+from leadloom.sinks.stored_table import FEW_PARTITIONS
 from leadloom.sources.locations import ParquetTable
 from leadloom.sql_text import sql_text
 from leadloom.streaming.base import CurrentRows, Replay, file_stream
@@ -17,6 +18,8 @@ from tests.support import (
     failing_commit,
     rows_of,
     run_sql,
+    session_settings,
+    shuffled_rows,
     table,
 )
 
@@ -87,6 +90,39 @@ def test_a_late_entry_joins_two_runs_into_a_burst(spark, tmp_path):
     assert_rows(feed(job, "stage_history", columns, (1, "a", middle)), [(1, start, end, 3, 2)])
 
 
+def test_a_batch_of_entries_is_shuffled_once_and_a_loop_hardly_at_all(spark, tmp_path):
+    job, columns = StageBurstStream(spark, f"{tmp_path}/job"), "deal_id stage_id entered_at"
+    time = at("2024-01-01 10:00")
+    rows = [(deal, "a", time) for deal in range(1, 1001)] + [(0, "a", time)] * 5000
+    with shuffled_rows(spark, tmp_path / "events") as shuffled:
+        bursts = feed(job, "stage_history", columns, *rows)
+    assert sum(shuffled) < 1500
+    assert_rows(bursts, [(0, time, time, 5000, 1)])
+
+
+def test_bursts_are_whole_after_a_lone_batch_and_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("leadloom.sinks.stored_table.FAN_IN", 2)
+    job, columns = StageBurstStream(spark, str(tmp_path)), "deal_id stage_id entered_at"
+    start, middle, end = at("2024-01-01 10:20"), at("2024-01-01 10:40"), at("2024-01-01 11:10")
+    unusable = [(None, "a", start), (1, None, middle), (1, "c", None)] * 3
+    batches = [
+        ([(1, "a", start), (1, "", middle), (1, "", middle), *unusable], (1, start, middle, 3, 2)),
+        ([(1, "b", end), (1, "b", at("2024-01-01 11:40:01"))], (1, start, end, 4, 3)),
+        (unusable, (1, start, end, 4, 3)),
+    ]
+    for rows, burst in batches:
+        assert_rows(feed(job, "stage_history", columns, *rows), [burst])
+
+
+def test_a_batch_over_many_stripes_writes_one_file_to_each(spark, tmp_path):
+    job, columns = StageBurstStream(spark, str(tmp_path)), "deal_id stage_id entered_at"
+    deals = [stripe << 22 for stripe in range(FEW_PARTITIONS + 1)]
+    rows = [(deal, "a", f"2024-01-0{day}") for day in range(1, 9) for deal in deals]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed(job, "stage_history", columns, *rows)
+    assert len(list((tmp_path / "runs").rglob("*.parquet"))) == len(deals)
+
+
 def test_an_order_may_come_first_and_a_late_earlier_one_replaces_it(spark, tmp_path):
     job, columns = OrderMatchStream(spark, str(tmp_path)), "row_id sheet happened_at phone"
     arrivals = [
