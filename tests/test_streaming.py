@@ -8,6 +8,7 @@ from leadloom.cli import STREAMS
 from leadloom.sinks.stored_table import FEW_PARTITIONS
 from leadloom.sources.locations import ParquetTable
 from leadloom.sql_text import sql_text
+from leadloom.streaming.aggregates import COUNT_STATE_ROWS_SETTING, DealStageStream
 from leadloom.streaming.base import CurrentRows, Replay, file_stream
 from leadloom.streaming.timelines import OrderMatchStream, StageBurstStream
 from leadloom.workbooks.uploads import Uploads, report_workbooks
@@ -83,6 +84,29 @@ def feed(job, source, columns, *rows):
     return job.catch_up(file_stream(job.spark, source, inbox))
 
 
+def test_deal_state_is_not_counted_unless_asked_for_and_resumes_either_way(spark, tmp_path):
+    deals = table(spark, "deals", "deal_id category_id", (1, 11), (2, 11), (3, 12), (None, 11))
+    funnel = [(11, "DEAL_STAGE_11", "a", 20), (11, "DEAL_STAGE_11", "b", 30)]
+    stages = table(spark, "stages", "category_id entity_id status_id stage_sort", *funnel)
+    job, inbox = DealStageStream(f"{tmp_path}/job", deals, stages), f"{tmp_path}/inbox"
+    first, second = at("2024-01-01"), at("2024-01-02")
+
+    def state_after(*rows):
+        log = table(spark, "stage_history", "history_id deal_id stage_id entered_at", *rows)
+        log.write.mode("append").parquet(inbox)
+        query = job.start(file_stream(spark, "stage_history", inbox))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    with session_settings(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
+        assert state_after((1, 1, "b", first), (2, 3, "a", first)).numRowsTotal == 2
+    repeated = [(3, 1, "a", second), (3, 1, "a", second), (4, 2, "a", first), (4, 2, "b", first)]
+    unusable = [(5, None, "a", first), (6, 1, None, second), (7, 2, "a", None)]
+    state = state_after(*repeated, *unusable)
+    assert (state.numRowsUpdated, state.numRowsTotal) == (2, 0)
+    assert_rows(job.read(), [(1, "a", second, 30, True, 3), (2, "b", first, 30, False, 2)])
+
+
 def test_a_late_entry_joins_two_runs_into_a_burst(spark, tmp_path):
     job, columns = StageBurstStream(spark, str(tmp_path)), "deal_id stage_id entered_at"
     start, middle, end = at("2024-01-01 10:00"), at("2024-01-01 10:30"), at("2024-01-01 11:00")
